@@ -59,8 +59,10 @@ def utc_hour(time: Column | str) -> Column:
 
 def utc_digits(time: Column | str) -> Column:
     """``time`` in UTC as ``yyyyMMddHHmmss``."""
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("timestamp_ntz '1970-01-01'"))
-    return F.translate(wall_clock.cast("string"), "-: ", "")
+    date, second = utc_date(time), F.pmod(F.unix_seconds(time), F.lit(86_400))
+    day = F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
+    clock = F.floor(second / 3_600) * 10_000 + F.floor(second / 60) % 60 * 100 + second % 60
+    return F.lpad((day * 1_000_000 + clock).cast("string"), 14, "0")
 
 
 def parse_instant(text: Column) -> Column:

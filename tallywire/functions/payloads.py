@@ -28,9 +28,9 @@ def fields_of(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object. Null if absent."""
-    name = F.substring_index(F.schema_of_variant(value), "<", 1)
+def json_type(variant_schema: Column) -> Column:
+    """JSON's name for a variant's type: string, number, boolean, null, array or object."""
+    name = F.substring_index(variant_schema, "<", 1)
     return (
         F.when(name == "STRING", "string")
         .when(~name.isin("VOID", "BOOLEAN", "ARRAY", "OBJECT"), "number")
@@ -41,7 +41,8 @@ def json_type(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A variant as a double if it is a finite JSON number. Quoted numbers are not."""
-    return F.when(json_type(value) == "number", finite(F.try_variant_get(value, "$", "double")))
+    is_number = json_type(F.schema_of_variant(value)) == "number"
+    return F.when(is_number, finite(F.try_variant_get(value, "$", "double")))
 
 
 def event_json() -> Column:

@@ -10,15 +10,16 @@ from tallywire.functions.clock import parse_instant
 from tallywire.functions.payloads import event_json, fields_of, json_number, json_type, read_json
 from tallywire.schemas import EVENT_FIELDS, WIRE_EVENT
 
-# No value is of the wrong type for this layout, so ``unparsed`` is set only if the JSON itself is broken.
-_LENIENT_EVENT = WIRE_EVENT.replace("amount double", "amount variant") + ", unparsed string"
-
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _EPOCH_MILLIS = r"\A[0-9]{13}\z"
 
 
-def _typed(amount: Column) -> list[Column]:
-    converted = {"amount": amount, "event_time": parse_instant(F.col("event_time"))}
+def _as_sent() -> Column:
+    return read_json("msg_value", "map<string, variant>")
+
+
+def _typed() -> list[Column]:
+    converted = {"amount": finite(), "event_time": parse_instant(F.col("event_time"))}
     return [converted.get(name, F.col(name)).alias(name) for name in EVENT_FIELDS]
 
 
@@ -28,7 +29,7 @@ def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A bad field becomes null, and a payload that is not a JSON object gives six nulls. Nothing fails.
     """
     parsed = records.select(*keep, fields_of(read_json("msg_value", WIRE_EVENT)))
-    return parsed.select(*keep, fields_of(F.struct(*_typed(finite()))))
+    return parsed.select(*keep, fields_of(F.struct(*_typed())))
 
 
 def encode(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -42,15 +43,15 @@ def encode(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def validate(records: DataFrame) -> DataFrame:
     """Decode log records and add ``reason``: the first ground for rejecting one, or null if it is usable."""
-    parsed = records.select("*", fields_of(read_json("msg_value", _LENIENT_EVENT)))
-    opens_object = F.col("msg_value").cast("string").rlike(r"\A[ \t\r\n]*\{")
+    parsed = records.select("*", fields_of(read_json("msg_value", f"{WIRE_EVENT}, unparsed string")))
+    # Only a payload that raises a doubt is read a second time, with the JSON types of its values.
+    doubtful = F.col("unparsed").isNotNull() | F.col("transaction_id").isNull() | ~is_finite()
     unreadable = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty_payload")
-        .when(F.col("unparsed").isNotNull(), "malformed_json")
-        .when(F.col("transaction_id").isNull() & ~opens_object, "malformed_json")
-        .when(~json_type(F.col("amount")).isin("number", "null"), "bad_amount")
+        .when(_as_sent().isNull(), "malformed_json")
+        .when(~json_type(F.schema_of_variant(_as_sent()["amount"])).isin("number", "null"), "bad_amount")
     )
-    typed = F.struct(*_typed(json_number(F.col("amount"))), unreadable.alias("reason"))
+    typed = F.struct(*_typed(), F.when(doubtful, unreadable).alias("reason"))
     return parsed.select(*records.columns, fields_of(typed)).withColumn(
         "reason", F.coalesce("reason", _missing_field())
     )
@@ -72,7 +73,7 @@ def repair(dead_letters: DataFrame) -> DataFrame:
     """
     records = validate(dead_letters.drop("reason"))
     records = records.where(~F.col("reason").isin("empty_payload", "malformed_json"))
-    records = records.withColumn("sent", read_json("msg_value", "amount variant, event_time variant"))
+    records = records.withColumn("sent", _as_sent())
     amount_text = F.try_variant_get("sent.amount", "$", "string")
     time_text = F.try_variant_get("sent.event_time", "$", "string")
     key_text = F.col("msg_key").cast("string")
@@ -97,9 +98,8 @@ def repair(dead_letters: DataFrame) -> DataFrame:
 
 def field_census(records: DataFrame) -> DataFrame:
     """How often, and over what period, senders used each top-level field with each JSON type."""
-    fields = records.select(
-        "log_time", F.explode(read_json("msg_value", "map<string, variant>")).alias("field_name", "value")
-    )
+    fields = records.select("log_time", F.explode(_as_sent()).alias("field_name", "value"))
+    fields = fields.select("log_time", "field_name", F.schema_of_variant("value").alias("kind"))
     name, seen = F.col("field_name"), F.col("json_type")
     expected = F.when(name == "amount", "number").otherwise("string")
     verdict = (
@@ -108,7 +108,7 @@ def field_census(records: DataFrame) -> DataFrame:
         .otherwise("wrong_type")
     )
     return (
-        fields.groupBy(name, json_type(F.col("value")).alias("json_type"))
+        fields.groupBy(name, json_type(F.col("kind")).alias("json_type"))
         .agg(
             F.count("*").alias("record_count"),
             F.min("log_time").alias("first_seen"),

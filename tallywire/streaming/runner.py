@@ -19,6 +19,12 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On one machine, Spark's default way to rename a checkpoint file starts several processes each time.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 0.25
 
 
@@ -57,6 +63,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: Target) -> Stre
     """Start ``writer`` on the checkpoint and trigger of ``target``, leaving the session's settings as found."""
     settings = dict(_DEFAULT_SETTINGS)
     if is_local(spark):
+        settings |= _LOCAL_SETTINGS
         # Every partition is a state store, and adaptive execution cannot merge those.
         settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": interval(target.every)} if target.every else {"availableNow": True}
