@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MILLISECOND = timedelta(milliseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -23,7 +24,7 @@ def micros(span: timedelta) -> int:
 
 def interval(span: timedelta) -> str:
     """``span`` as the text that windows, watermarks and triggers expect."""
-    return f"{span // timedelta(milliseconds=1)} milliseconds"
+    return f"{span // MILLISECOND} milliseconds"
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

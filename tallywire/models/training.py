@@ -2,11 +2,12 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywire.session import cached
 from tallywire.storage import folders
 
 SEED = 17
@@ -15,17 +16,12 @@ _ROWS_PER_TASK = 100_000
 _DIGITS = 9
 
 
-@contextmanager
-def training_set(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
+def training_set(rows: DataFrame, key: str, size: int) -> AbstractContextManager[DataFrame]:
     """About ``size`` cached rows in an arrangement that depends on their unique ``key`` alone.
 
     Seeded sampling and floating-point sums then come out the same whatever the files or the cluster.
     """
-    arranged = rows.repartition(math.ceil(size / _ROWS_PER_TASK), key).sortWithinPartitions(key).persist()
-    try:
-        yield arranged
-    finally:
-        arranged.unpersist()
+    return cached(rows.repartition(math.ceil(size / _ROWS_PER_TASK), key).sortWithinPartitions(key))
 
 
 def reproducible(values: Iterable[float]) -> list[float]:

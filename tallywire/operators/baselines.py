@@ -1,5 +1,6 @@
 """Alternatives to the running mean: a trailing period, the median, and a mean trimmed of its outliers."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
@@ -10,7 +11,8 @@ from tallywire.functions.amounts import is_finite, without_noise
 from tallywire.functions.clock import DAY, floor_time, shift
 from tallywire.functions.joins import join_on
 from tallywire.operators.anomalies import ACCOUNT, STANDARD_RULE, AnomalyRule, timed_amounts
-from tallywire.operators.quantiles import with_median
+from tallywire.operators.quantiles import with_selected_median, with_sorted_median
+from tallywire.operators.skew import find_hot_keys
 from tallywire.operators.timeline import Timeline, count, highest, total
 from tallywire.storage.folders import materialize
 
@@ -67,15 +69,20 @@ def median_outliers(transactions: DataFrame, min_rows: int = 6, limit: float = R
     keys = ["account_id", "currency"]
     rows = transactions.where(is_finite()).select(*keys, "transaction_id", "amount")
     distance = F.col("amount") - F.col("median_amount")
-    by_amount = with_median(Timeline.of(rows, keys, ["amount"]).overall(size=count()), "median_amount")
-    by_deviation = by_amount.where(F.col("size") >= min_rows).with_columns(deviation=F.abs(distance))
-    return (
-        with_median(by_deviation.reordered(["deviation"]), "median_deviation")
-        .rows()
-        .withColumn("robust_score", F.try_divide(ROBUST_SCALE * distance, "median_deviation"))
-        .where(F.abs("robust_score") > limit)
-        .select(*rows.columns, "median_amount", "median_deviation", "robust_score")
-    )
+
+    def outliers(groups: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
+        centred = with_median(groups, keys, "amount", "median_amount").where(F.col("size") >= min_rows)
+        return (
+            with_median(centred.withColumn("deviation", F.abs(distance)), keys, "deviation", "median_deviation")
+            .withColumn("robust_score", F.try_divide(ROBUST_SCALE * distance, "median_deviation"))
+            .where(F.abs("robust_score") > limit)
+            .select(*rows.columns, "median_amount", "median_deviation", "robust_score")
+        )
+
+    if not (hot := find_hot_keys(rows, keys)):
+        return outliers(rows, with_sorted_median)
+    ordinary = outliers(rows.where(~hot.condition), with_sorted_median)
+    return ordinary.unionByName(outliers(rows.where(hot.condition), with_selected_median))
 
 
 def trimmed_baselines(

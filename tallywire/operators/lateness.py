@@ -11,15 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import finite, sum_where
-from tallywire.functions.clock import elapsed, floor_time, micros, period_end, shift, utc_date
+from tallywire.functions.clock import MILLISECOND, elapsed, floor_time, micros, period_end, shift, utc_date
 from tallywire.functions.joins import join_on
-from tallywire.operators.quantiles import nearest_rank
+from tallywire.operators.quantiles import nearest_rank, values_at
 from tallywire.operators.rollups import LATENESS, STANDARD_ROLLUP, TRIGGER_INTERVAL, RollupSpec, totals
 from tallywire.operators.timeline import Timeline, highest
 from tallywire.storage.folders import materialize
 
-_MILLISECOND = timedelta(milliseconds=1)
-
 
 def _in_batches(transactions: DataFrame, trigger: timedelta) -> DataFrame:
     timed = transactions.where(F.col("event_time").isNotNull())
@@ -47,7 +45,7 @@ def with_watermark(
         _with_newest_seen(_in_batches(transactions, trigger), [], batches_back=2)
         .withColumn("window_start", floor_time("event_time", spec.window))
         .withColumn("window_end", shift("window_start", spec.window))
-        .withColumn("watermark", shift(floor_time("newest_seen", _MILLISECOND), -spec.lateness))
+        .withColumn("watermark", shift(floor_time("newest_seen", MILLISECOND), -spec.lateness))
         .withColumn("is_late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
     )
 
@@ -121,12 +119,8 @@ def delay_profile(
     timed = transactions.where(F.col("event_time").isNotNull())
     timed = timed.select("source_system", "event_time", "arrived_at")
     measures = {"arrival_date": utc_date("arrived_at"), "delay": elapsed("event_time", "arrived_at")}
-    names = {percent: f"p{percent}_delay_us" for percent in percents}
-    percentiles = (
-        nearest_rank(timed.withColumns(measures), keys, "delay", percents)
-        .groupBy(*keys)
-        .agg(*(F.max(F.when(F.col("percent") == p, F.col("delay"))).alias(name) for p, name in names.items()))
-    )
+    positions = {f"p{percent}_delay_us": nearest_rank(percent) for percent in percents}
+    percentiles = values_at(timed.withColumns(measures), keys, "delay", positions)
     counts = (
         with_backwardness(timed, ["source_system"])
         .withColumns(measures)
@@ -139,5 +133,5 @@ def delay_profile(
         )
     )
     return join_on(counts, percentiles, keys).select(
-        *keys, "row_count", *names.values(), "max_delay_us", "late_count", "out_of_order_count"
+        *keys, "row_count", *positions, "max_delay_us", "late_count", "out_of_order_count"
     )

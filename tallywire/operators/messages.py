@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywire.functions.amounts import finite
+from tallywire.functions.amounts import finite, is_finite
 from tallywire.functions.clock import parse_instant
-from tallywire.functions.payloads import event_json, fields_of, json_number, json_type, read_json
+from tallywire.functions.payloads import event_json, fields_of, json_type, read_json
 from tallywire.schemas import EVENT_FIELDS, WIRE_EVENT
 
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"

@@ -1,55 +1,69 @@
 """Exact order statistics of groups of any size. Spark's own hold a whole group in one task's memory."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions.joins import join_on
-from tallywire.operators.timeline import Timeline, count, highest, lowest, total
+from tallywire.operators.timeline import Timeline, total
 from tallywire.storage.folders import materialize
 
 _BINS_PER_E_FOLD = 64
 
 
-def with_median(timeline: Timeline, name: str) -> Timeline:
-    """Add the median of the column that orders ``timeline``, whose rows carry their group's ``size``."""
-    (value,) = timeline.order
-    middle = F.when(F.abs(2 * F.col("_position") - F.col("size") - 1) <= 1, F.col(value))
-    return (
-        timeline.through(_position=count())
-        .overall(_lower=lowest(middle), _upper=highest(middle))
-        .with_columns(**{name: F.col("_lower") / 2 + F.col("_upper") / 2})
-    )
+def nearest_rank(percent: int) -> Column:
+    """The position of a percentile in a group of ``size`` values: ceil(percent * size / 100)."""
+    return F.expr(f"({percent:d} * size + 99) div 100")
 
 
-def nearest_rank(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """Per group and ``percent``, the ``value`` at ascending position ceil(percent * n / 100).
+def values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]) -> DataFrame:
+    """Each group's ``size`` and, under the names in ``positions``, its ``value`` at those ascending positions.
 
-    A histogram on a logarithmic scale, which is combined before the shuffle, tells in which bin each
-    position falls. Only the values of those few bins are then sorted.
+    A position counts from 1 and is an expression of ``size``. A histogram on a logarithmic scale, which is
+    combined before the shuffle, tells in which bin it falls. Only the values of those few bins are sorted.
     """
-    bin_of = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
-    binned = rows.select(*keys, value, bin_of.cast("int").alias("bin"))
-    in_order = Window.partitionBy(*keys).orderBy("bin")
-    histogram = binned.groupBy(*keys, "bin").agg(F.count("*").alias("held"))
-    histogram = histogram.withColumns(
-        {
-            "below": F.sum("held").over(in_order) - F.col("held"),
-            "size": F.sum("held").over(Window.partitionBy(*keys)),
-        }
-    )
-    places = F.array(
-        *(F.expr(f"struct({p:d} AS percent, ({p:d} * size + 99) div 100 - below AS place)") for p in percents)
+    bin_of = F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
+    binned = rows.select(*keys, value, bin_of.alias("bin"))
+    held, reach = F.col("count"), F.col("reach")
+    holds = {name: position.between(reach - held + 1, reach) for name, position in positions.items()}
+    group = Window.partitionBy(*keys)
+    bins = materialize(
+        binned.groupBy(*keys, "bin")
+        .count()
+        .withColumns({"reach": F.sum(held).over(group.orderBy("bin")), "size": F.sum(held).over(group)})
+        .where(F.array_contains(F.array(*holds.values()), True))
+        .select(*keys, "bin", "size", (reach - held).alias("below"))
     )
-    inside = F.filter(places, lambda wanted: wanted["place"].between(1, F.col("held")))
-    bins = materialize(histogram.select(*keys, "bin", inside.alias("wanted")).where(F.size("wanted") > 0))
-    candidates = join_on(binned, bins, [*keys, "bin"]).groupBy(*keys, "bin", "wanted", value).count()
+    candidates = materialize(join_on(binned, bins, [*keys, "bin"]).groupBy(*bins.columns, value).count())
     return (
-        Timeline.of(materialize(candidates), [*keys, "bin"], [value])
-        .through(reach=total("count"))
+        Timeline.of(candidates, [*keys, "bin"], [value])
+        .through(reach=total(held))
         .rows()
-        .select("*", F.inline("wanted"))
-        .where(F.col("place").between(F.col("reach") - F.col("count") + 1, F.col("reach")))
-        .select(*keys, "percent", value)
+        .withColumn("reach", F.col("below") + reach)
+        .groupBy(*keys, "size")
+        .agg(*(F.max(F.when(here, F.col(value))).alias(name) for name, here in holds.items()))
     )
+
+
+def with_sorted_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each group's ``size`` and median ``value`` by sorting it in one task. For groups of ordinary size."""
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle = F.when(F.abs(2 * F.col(name) - F.col("size") - 1) <= 1, F.col(value))
+    return (
+        rows.withColumns({"size": F.count("*").over(group), name: F.row_number().over(ascending).cast("long")})
+        .withColumn(name, middle)
+        .withColumn(name, _halfway(F.min(name).over(group), F.max(name).over(group)))
+    )
+
+
+def with_selected_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each group's ``size`` and median ``value`` without moving its rows. For a few very large groups."""
+    middles = values_at(rows, keys, value, {"lower": nearest_rank(50), "upper": F.expr("size div 2 + 1")})
+    medians = middles.select(*keys, "size", _halfway(F.col("lower"), F.col("upper")).alias(name))
+    return join_on(rows.drop("size"), materialize(medians), keys)
+
+
+def _halfway(lower: Column, upper: Column) -> Column:
+    return lower / 2 + upper / 2

@@ -16,6 +16,8 @@ SLICE_ROWS = "spark.tallywire.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
 
 _SAMPLES_PER_SLICE = 50
+# Slices reach their tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     hot = {key: count for key, count in counts.items() if count > limit}
     if not hot:
         return None
-    slices = math.ceil(sum(hot.values()) / fraction / slice_rows)
-    return HotKeys(fingerprint.isin(list(hot)), min(slices, 4 * tasks))
+    shares = min(sum(hot.values()) / fraction / slice_rows, tasks)
+    return HotKeys(fingerprint.isin(list(hot)), math.ceil(_SLICES_PER_TASK * shares))
 
 
 def cut_into_slices(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:

@@ -10,12 +10,13 @@ from tallywire.operators.messages import decode, field_census
 from tallywire.operators.rollups import flatten
 from tallywire.plans.replay import CUTOVER, postings_with_restart, target, workspace
 from tallywire.sources.csv_exports import unpack_exports
+from tallywire.sources.log import FolderLog
 from tallywire.sources.tables import read_table, stream_table
 from tallywire.storage.folders import scratch_folder
 from tallywire.streaming.csv_replay import replay_exports
 from tallywire.streaming.dedup import first_arrivals
 from tallywire.streaming.intake import POSITION, Intake
-from tallywire.streaming.publisher import publish_to_folder
+from tallywire.streaming.publisher import publish_messages
 from tallywire.streaming.sinks import to_commits
 
 
@@ -26,10 +27,10 @@ def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the postings as JSON messages keyed by account, and return them with their fields read back."""
-    postings = read_table(spark, data_dir, "posted_txns")
-    log = publish_to_folder(postings, f"{workspace(spark, root)}/topic", delivery="posted_txns")
+    log = FolderLog(f"{workspace(spark, root)}/topic")
+    publish_messages(read_table(spark, data_dir, "posted_txns"), log, delivery="posted_txns")
     message = ["msg_key", "msg_value"]
-    return decode(log.read(), keep=message).withColumns({name: F.col(name).cast("string") for name in message})
+    return decode(log.read(spark), keep=message).withColumns({name: F.col(name).cast("string") for name in message})
 
 
 def _validated_log(spark: SparkSession, data_dir: str, root: str | None) -> Intake:

@@ -1,22 +1,22 @@
 """The revenue job on the transaction log."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.operators.rollups import IDLE_LIMIT, flatten
-from tallywire.plans.replay import CUTOVER, LogReplay, job_on_whole_log, workspace
-from tallywire.sources.log import KafkaTopic
-from tallywire.streaming.detectors import RunningMean
+from tallywire.plans.replay import CATCH_UP, CUTOVER, REPLAY_TRIGGER, LogReplay, job_on_whole_log, workspace
+from tallywire.sources.log import FolderLog, KafkaTopic
+from tallywire.sources.tables import stream_table
+from tallywire.storage import folders
+from tallywire.streaming.detectors import ExpiringMean, RunningMean
 from tallywire.streaming.job import ALERTS, LIVE_VIEW, ROLLUPS, JobOptions, RevenueJob
-from tallywire.streaming.runner import stop_all
+from tallywire.streaming.publisher import keep_publishing
+from tallywire.streaming.runner import await_all, stopping
 
 ALERT_COLUMNS = ("account_id", "transaction_id", "amount", "running_mean_before")
 
-_REHEARSAL_TRIGGER = timedelta(milliseconds=200)
-
 
 def finalised_rollups(job: RevenueJob) -> DataFrame:
     """A job's rollup table with plain window columns and without the time of writing."""
@@ -44,6 +44,17 @@ def rollups_and_alerts_job(spark: SparkSession, data_dir: str, root: str | None
     return _both_tables(job)
 
 
+def publish_then_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the whole system: publish the postings to a log as they appear, and run the revenue job on that log."""
+    root = workspace(spark, root)
+    log = FolderLog(folders.create(spark, f"{root}/topic"))
+    postings = stream_table(spark, data_dir, "posted_txns")
+    await_all([keep_publishing(postings, log, "posted_txns", f"{root}/checkpoints/publisher")])
+    job = RevenueJob(spark, log, root, CATCH_UP)
+    job.run()
+    return _both_tables(job)
+
+
 def stream_windowed_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log into finalised 2-minute totals per account and source system."""
     job = job_on_whole_log(spark, data_dir, root)
@@ -58,6 +69,13 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, root: str | None =
     return job.alerts().select(*ALERT_COLUMNS, "is_anomaly")
 
 
+def stream_baseline_trace(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the log into a verdict on every amount, with the baseline it met, to audit the live alerts."""
+    job = job_on_whole_log(spark, data_dir, root, detector=RunningMean(trace=True))
+    job.run([ALERTS])
+    return job.alerts().select(*ALERT_COLUMNS, "prior_count", "is_anomaly")
+
+
 def stream_live_rollup_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
@@ -80,9 +98,8 @@ def wall_clock_state_expiry(
     their history; all others start afresh after ``cutover``, as ``prior_count`` shows.
     """
     replay = LogReplay(spark, data_dir, root, cutover - expire_after, cutover)
-    detector = RunningMean(expire_after=expire_after)
     for number, now in enumerate([cutover - expire_after, cutover, cutover + expire_after / 2], start=1):
-        job = replay.deliver(number, [ALERTS], detector=replace(detector, clock=lambda now=now: now))
+        job = replay.deliver(number, [ALERTS], detector=ExpiringMean(expire_after, now=now))
     return job.alerts().select(*ALERT_COLUMNS, "prior_count", "is_anomaly")
 
 
@@ -102,11 +119,8 @@ def live_broker_run(
         job = RevenueJob(spark, broker, workspace(spark, root), options)
         job.run()
         return _both_tables(job)
-    job = job_on_whole_log(spark, data_dir, root, bounded=False, every=_REHEARSAL_TRIGGER)
-    queries = job.start()
-    try:
+    job = job_on_whole_log(spark, data_dir, root, bounded=False, every=REPLAY_TRIGGER)
+    with stopping(job.start()) as queries:
         for query in queries:
             query.processAllAvailable()
-    finally:
-        stop_all(queries)
     return _both_tables(job)

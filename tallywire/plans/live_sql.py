@@ -2,12 +2,14 @@
 
 from tallywire.plans.common_sql import (
     ALERT,
+    BY_ARRIVAL,
     BY_LOG,
     CUTOVER,
     DECODED,
     FLAGGED,
     KEPT_ACROSS_RESTART,
     LOG_HISTORY,
+    POSTED,
     history,
     rollups,
     watermark,
@@ -23,14 +25,27 @@ WITH {DECODED}
 SELECT {ALERT}, 'true' AS is_anomaly FROM {LOG_HISTORY} WHERE {FLAGGED}
 """
 
+LOG_VERDICTS = f"""
+WITH {DECODED}
+SELECT {ALERT}, prior_count, ({FLAGGED})::VARCHAR AS is_anomaly FROM {LOG_HISTORY}
+"""
+
+_AS_ROLLUP = """'windowed_aggregates' AS output_table, account_id, window_start, source_system, total_amount,
+       txn_count, aggregation_id"""
+
 ROLLUPS_AND_ALERTS = f"""
-SELECT 'windowed_aggregates' AS output_table, account_id, window_start, source_system, total_amount,
-       txn_count, aggregation_id
-FROM ({FINALISED_LOG_ROLLUPS})
+SELECT {_AS_ROLLUP} FROM ({FINALISED_LOG_ROLLUPS})
 UNION ALL BY NAME
 SELECT 'anomalies' AS output_table, {ALERT} FROM ({LOG_ALERTS})
 """
 
+PUBLISHED_ROLLUPS_AND_ALERTS = f"""
+WITH {POSTED}
+SELECT {_AS_ROLLUP} FROM {rollups("posted")} WHERE window_end <= {watermark("posted")}
+UNION ALL BY NAME
+SELECT 'anomalies' AS output_table, {ALERT} FROM {history("amounts", BY_ARRIVAL)} WHERE {FLAGGED}
+"""
+
 LIVE_ROLLUPS = f"""
 WITH {DECODED}
 SELECT * FROM {rollups(KEPT_ACROSS_RESTART)}

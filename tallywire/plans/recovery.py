@@ -17,7 +17,7 @@ from tallywire.sources.tables import read_table
 from tallywire.storage.compaction import compact_rollups
 from tallywire.streaming.job import ALERTS, ROLLUPS
 from tallywire.streaming.layout import IncompatibleCheckpoint
-from tallywire.streaming.runner import stop_all
+from tallywire.streaming.runner import stopping
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,13 @@ def restart_rollups(
     return finalised_rollups(LogReplay(spark, data_dir, root, cutover).deliver_all([ROLLUPS]))
 
 
+def open_windows_at_stop(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """Stop the rollup stream at ``cutover`` and list the unpublished totals that a fresh start would lose."""
+    return LogReplay(spark, data_dir, root, cutover).deliver(1, [ROLLUPS]).open_windows()
+
+
 def restart_anomaly_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
@@ -56,15 +63,13 @@ class _CrashOnce:
 
 
 def _await_crashes(queries: list[StreamingQuery]) -> None:
-    try:
+    with stopping(queries):
         for query in queries:
             try:
                 query.awaitTermination()
             except StreamingQueryException as failure:
                 if _CrashOnce.MESSAGE not in str(failure):
                     raise
-    finally:
-        stop_all(queries)
 
 
 def crash_recovery_exactly_once(

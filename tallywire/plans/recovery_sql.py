@@ -20,6 +20,12 @@ WITH {DECODED}
 SELECT * FROM {rollups(KEPT_ACROSS_RESTART)} WHERE window_end <= {watermark("decoded")}
 """
 
+OPEN_WINDOWS = f"""
+WITH {DECODED},
+seen AS (SELECT * FROM decoded WHERE log_time < {CUTOVER})
+SELECT * EXCLUDE (aggregation_id) FROM {rollups("seen")} WHERE window_end > {watermark("seen")}
+"""
+
 ALERTS_BY_RUN = f"""
 WITH {DECODED}
 SELECT {ALERT}, CASE WHEN log_time < {CUTOVER} THEN 1 ELSE 2 END AS run_no FROM {LOG_HISTORY} WHERE {FLAGGED}

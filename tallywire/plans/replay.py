@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from tallywire.streaming.runner import Flow, Target
 # Replays are interrupted at the close of the first quarter unless told otherwise.
 CUTOVER = datetime(2024, 4, 1, tzinfo=UTC)
 CATCH_UP = JobOptions(start="earliest", bounded=True)
+REPLAY_TRIGGER = timedelta(milliseconds=100)
 
 
 def workspace(spark: SparkSession, root: str | None) -> str:
@@ -67,6 +68,6 @@ def postings_with_restart(
     """Run a query on the postings that arrived before ``cutover``, restart it for the rest, and read its table."""
     deliveries = Deliveries.cut_at(read_table(spark, data_dir, "posted_txns"), "arrived_at", [cutover])
     deliveries.release(1)
-    start(deliveries.stream()).result()
+    start(deliveries.stream()).wait()
     deliveries.release(2)
     return start(deliveries.stream()).result()

@@ -1,5 +1,7 @@
 """Windowed totals of the postings, and what late arrivals do to them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,13 @@ from tallywire.functions.amounts import finite
 from tallywire.operators import lateness
 from tallywire.operators.restatements import merge_late_rows, publish_rollups
 from tallywire.operators.rollups import account_sessions, flatten, hourly_figures, rollup, sliding_revenue
-from tallywire.plans.replay import target, workspace
-from tallywire.session import overridden
+from tallywire.plans.replay import REPLAY_TRIGGER, target, workspace
 from tallywire.sources.deliveries import Deliveries
 from tallywire.sources.tables import read_table, stream_table
 from tallywire.storage.tables import publish
+from tallywire.streaming.runner import stopping
 from tallywire.streaming.sinks import to_parquet
 
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def rollup_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the whole table of 2-minute totals in one batch run, replacing any earlier one."""
@@ -25,17 +25,17 @@ def rollup_backfill(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def stream_rollups_late_drop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Catch up on a backlog one arrival day per batch, dropping the rows that fall behind the watermark."""
-    into = target(spark, root, "caught_up_rollups")
     days = Deliveries.daily(read_table(spark, data_dir, "posted_txns"), "arrived_at")
-    totals = rollup(days.stream())
-    # A stream with a backlog is never idle, and an idle batch would advance the watermark early.
-    with overridden(spark, _NO_IDLE_BATCHES):
-        for day in days.pending()[:-1]:
+    # A stream with a backlog is never idle, and an idle batch would advance the watermark early. Instead, an
+    # empty day after the last one closes the remaining windows.
+    into = replace(target(spark, root, "caught_up_rollups"), every=REPLAY_TRIGGER, idle_batches=False)
+    backlog = days.pending()
+    flow = to_parquet(rollup(days.stream()), into)
+    with stopping([flow.query]):
+        for day in [*backlog, max(backlog, default=0) + 1]:
             days.release(day)
-            to_parquet(totals, into).wait()
-    for last_day in days.pending():
-        days.release(last_day)
-    return flatten(to_parquet(totals, into).result())
+            flow.query.processAllAvailable()
+    return flatten(flow.read())
 
 
 def stream_hourly_from_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Building a Spark session and reading its settings."""
+"""Building a Spark session, and borrowing its settings and its cache."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -45,3 +45,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Spark recomputes whatever a lost executor held of them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

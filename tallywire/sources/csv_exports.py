@@ -1,6 +1,6 @@
 """CSV exports of transactions, one record per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import finite
@@ -23,11 +23,17 @@ def unpack_exports(lines: DataFrame, path: str) -> None:
 def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` and ``line_text`` of every line of the files under ``path``, as they appear."""
     lines = spark.readStream.text(path, lineSep="\n", recursiveFileLookup=True)
-    unpacked_from = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
-    name = F.coalesce(F.nullif(unpacked_from, F.lit("")), "_metadata.file_name")
+    # The name of an unpacked export is escaped twice: as a partition value and as part of a URI.
+    path = _unescaped(F.col("_metadata.file_path"))
+    unpacked_from = _unescaped(F.regexp_extract(path, "/file_name=([^/]+)/", 1))
+    name = F.coalesce(F.nullif(unpacked_from, F.lit("")), F.substring_index(path, "/", -1))
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each line, and a ``reason`` if it is unusable. Blanks and headers are skipped."""
     text = F.regexp_replace("line_text", r"\r\z", "")

@@ -15,7 +15,7 @@ class Deliveries:
 
     def __init__(self, rows: DataFrame, delivery: Column):
         self._spark = rows.sparkSession
-        self._schema = rows.schema
+        self._rows = rows
         root = folders.scratch_folder(self._spark, "replay")
         self._waiting = f"{root}/waiting"
         self.inbox = folders.create(self._spark, f"{root}/inbox")
@@ -37,11 +37,14 @@ class Deliveries:
         return sorted(int(name.removeprefix("delivery=")) for name in names)
 
     def release(self, number: int) -> None:
-        """Make all files of a delivery appear in the inbox at once."""
-        source = f"{self._waiting}/delivery={number}"
-        if folders.exists(self._spark, source):
-            folders.move(self._spark, source, f"{self.inbox}/{number}")
+        """Make all files of a delivery appear in the inbox at once. One without rows still makes a batch."""
+        source, target = f"{self._waiting}/delivery={number}", f"{self.inbox}/{number}"
+        if folders.exists(self._spark, target):
+            return
+        if not folders.exists(self._spark, source):
+            self._rows.limit(0).write.parquet(source)
+        folders.move(self._spark, source, target)
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
-        return self._spark.readStream.schema(self._schema).parquet(self.inbox, recursiveFileLookup=True)
+        return self._spark.readStream.schema(self._rows.schema).parquet(self.inbox, recursiveFileLookup=True)

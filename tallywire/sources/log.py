@@ -56,6 +56,10 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
         return options
 
+    def write_options(self) -> dict[str, str]:
+        """Connector options for writing: all replicas acknowledge, and the client's retries keep the order."""
+        return {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.client_options(), "topic": self.topic}
+
     def stream(self, spark: SparkSession, start: Start, bookmark: str) -> DataFrame:
         """The topic's records. The connector itself remembers where it started."""
         return from_kafka(spark.readStream.format("kafka").options(**self.read_options(start)).load())
@@ -75,9 +79,13 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderLog:
-    """Log records in a Parquet file, or in a folder to which newer records are added as new files."""
+    """Log records in a Parquet file, or in a folder to which newer records are added as new files.
+
+    ``partitions`` matters only to a publisher.
+    """
 
     path: str
+    partitions: int = 16
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the log holds now."""

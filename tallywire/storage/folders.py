@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from tallywire.session import is_local
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _MOVING = threading.Lock()
+_SHORT_LIVED: ContextVar[list[str] | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -106,11 +110,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     path = create(spark, f"{shared.rstrip('/')}/tallywire-{label}-{uuid.uuid4().hex}")
-    files, location = _locate(spark, path)
-    files.deleteOnExit(location)
+    if (made := _SHORT_LIVED.get()) is not None:
+        made.append(path)
+    else:
+        files, location = _locate(spark, path)
+        files.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made as soon as it ends, for work that repeats without end."""
+    made: list[str] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 

@@ -7,7 +7,7 @@ a time and needs a file system that renames folders atomically.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,27 +86,30 @@ class VersionedTable:
         self.schema = _struct(schema)
         self.keys = tuple(keys)
         self._compact_every = compact_every
-        self._written: dict[int, folders.Draft] = {}
+        self._written: dict[str, folders.Draft] = {}
 
     def versions(self) -> list[int]:
         """The stored version numbers, oldest first."""
-        return [self._number(name) for name in folders.children(self.spark, self.path)]
+        return sorted({self._number(name) for name in folders.children(self.spark, self.path)})
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or was ``before`` a version; optionally only the keys in ``matching``."""
-        paths = [f"{self.path}/{name}" for name in self._layers(before)]
-        if not paths:
+        """The table as it is now, or was ``before`` a version; optionally only the keys in ``matching``.
+
+        The snapshot only loses its changed keys, which takes no shuffle while the changes are small.
+        """
+        layers = self._layers(before)
+        if not layers:
             nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nothing).limit(0)
-        stored = StructType(list(self.schema)).add("version", "long")
-        rows = self.spark.read.schema(stored).parquet(*paths)
-        if matching is not None:
-            rows = join_on(rows, matching.select(*self.keys).distinct(), self.keys, "left_semi")
-        if len(paths) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-            newest = F.max_by(values, F.coalesce("version", F.lit(-1)))
-            rows = rows.groupBy(*self.keys).agg(newest.alias("newest")).select(*self.keys, "newest.*")
-        return rows.select(*self.schema.names)
+        rows = self._scan(layers[:1], matching).select(*self.schema.names)
+        if len(layers) == 1:
+            return rows
+        changes = self._scan(layers[1:], matching)
+        unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
+        if len(layers) > 2:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+            changes = changes.withColumn("version", F.row_number().over(newest_first)).where("version = 1")
+        return unchanged.unionByName(changes.drop("version"))
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table, as ``version`` or as the next free one."""
@@ -115,22 +118,26 @@ class VersionedTable:
         outgoing = self._layers(version)
         self._write(rows.select(*self.schema.names), version, "snapshot", partition_by)
         oldest_needed = self._number(outgoing[0]) if outgoing else version
-        for number in [number for number in self._written if number < oldest_needed]:
-            self._written.pop(number).discard()
+        for name in [name for name in self._written if self._number(name) < oldest_needed]:
+            self._written.pop(name).discard()
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert ``rows``, one per key, in place of those with the same key. Null keys match too."""
-        rows = rows.select(*self.schema.names)
-        if self._compact_every and len(self._layers(version)) >= self._compact_every:
-            untouched = join_on(self.read(before=version), rows.select(*self.keys), self.keys, "left_anti")
-            self.replace(rows.unionByName(untouched), version)
-        else:
-            self._write(rows.withColumn("version", F.lit(version).cast("long")), version, "changes")
+        self._write(rows.select(*self.schema.names, F.lit(version).cast("long").alias("version")), version, "changes")
+        if self._compact_every and len(self._layers(version + 1)) > self._compact_every:
+            self.replace(self.read(before=version + 1), version)
+
+    def _scan(self, layers: list[str], matching: DataFrame | None) -> DataFrame:
+        stored = StructType(list(self.schema)).add("version", "long")
+        rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in layers))
+        if matching is None:
+            return rows
+        return join_on(rows, matching.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> None:
         draft = folders.Draft(rows, self.path, tuple(partition_by))
-        if draft.publish(f"{version:012d}-{kind}"):
-            self._written[version] = draft
+        if draft.publish(name := f"{version:012d}-{kind}"):
+            self._written[name] = draft
 
     def _layers(self, before: int | None) -> list[str]:
         names = folders.children(self.spark, self.path)

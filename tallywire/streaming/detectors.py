@@ -4,11 +4,11 @@ In each of them an account's stored baseline joins the batch as one row that sor
 stands for all it has absorbed. The result is therefore the same wherever arrivals are cut into batches.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import is_finite, without_noise
@@ -19,82 +19,121 @@ from tallywire.operators.recurrences import accumulate
 from tallywire.operators.rollups import IDLE_LIMIT, STANDARD_ROLLUP, flatten, rollup
 from tallywire.operators.timeline import Timeline, total
 from tallywire.schemas import ARRIVAL_ORDER, LOG_ORDER
-from tallywire.streaming.stateful import outcome
+from tallywire.storage.tables import AppendTable
+from tallywire.streaming.runner import Flow, Target
+from tallywire.streaming.sinks import CommitCheck, computed_once, for_each_batch
+from tallywire.streaming.state_store import earlier_baselines, stored_baselines
+from tallywire.streaming.stateful import outcome, state_table, with_state
 
 _ALERT = "account_id string, transaction_id string, amount double"
 _ALERT_COLUMNS = ("account_id", "transaction_id", "amount")
+_VERDICT = f"{_ALERT}, running_mean_before double, is_anomaly string, detected_at timestamp, prior_count bigint"
 _BASELINE = "running_count bigint, running_mean double"
 
 
-def _utc_now() -> datetime:
-    return datetime.now(UTC)
-
-
 def _amounts(stream: DataFrame, order: Sequence[str]) -> DataFrame:
     return stream.where(is_finite()).select(*dict.fromkeys([*_ALERT_COLUMNS, *order]))
 
 
-def _continued(batch: DataFrame, state: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-    rows = batch.unionByName(state, allowMissingColumns=True)
+def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
     return Timeline.of(rows.withColumn("is_new", F.col("running_count").isNull()), keys, ["is_new", *order])
 
 
+def _continued(batch: DataFrame, state: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    return _in_order(batch.unionByName(state, allowMissingColumns=True), keys, order).mark_last("is_last")
+
+
 def _with_mean(timeline: Timeline, amount: str = "amount") -> Timeline:
     """Add the baseline before each row, and turn ``running_count`` and ``running_mean`` into that after it."""
     weight = F.coalesce("running_count", F.lit(1))
     mass = F.coalesce(F.col("running_count") * F.col("running_mean"), amount)
-    count_after = F.coalesce("prior_count", F.lit(0)) + weight
-    return timeline.before(prior_count=total(weight), prior_total=total(mass)).with_columns(
-        running_mean_before=F.col("prior_total") / F.col("prior_count"),
-        running_count=count_after,
-        running_mean=(F.coalesce("prior_total", F.lit(0.0)) + mass) / count_after,
+    prior_count = F.coalesce("prior_weight", F.lit(0))
+    return timeline.before(prior_weight=total(weight), prior_mass=total(mass)).with_columns(
+        prior_count=prior_count,
+        running_mean_before=F.coalesce(F.col("prior_mass") / F.col("prior_weight"), amount),
+        running_count=prior_count + weight,
+        running_mean=(F.coalesce("prior_mass", F.lit(0.0)) + mass) / (prior_count + weight),
     )
 
 
 def _detected_at() -> Column:
-    return F.lit(_utc_now()).alias("detected_at")
+    return F.lit(datetime.now(UTC)).alias("detected_at")
+
+
+def _verdict(rule: AnomalyRule) -> list:
+    return [*_ALERT_COLUMNS, "running_mean_before", as_flag(rule.flags()), _detected_at(), "prior_count"]
 
 
 @dataclass(frozen=True)
 class RunningMean:
     """Flag amounts against the mean of all of the account's earlier ones, taken in ``order``.
 
-    With ``expire_after``, an account that sends no amount for that long by the wall clock starts afresh
-    and leaves the state.
+    With ``trace``, the verdicts on amounts that are not flagged are written as well.
     """
 
     order: tuple[str, ...] = LOG_ORDER
     rule: AnomalyRule = STANDARD_RULE
-    expire_after: timedelta | None = None
-    clock: Callable[[], datetime] = _utc_now
+    trace: bool = False
 
-    output_schema = (
-        f"{_ALERT}, running_mean_before double, is_anomaly string, detected_at timestamp, prior_count bigint"
-    )
-    state_schema = f"account_id string, {_BASELINE}, saved_at timestamp"
+    output_schema = _VERDICT
+    state_schema = f"account_id string, {_BASELINE}"
+    state_keys = ACCOUNT
+
+    def start(self, transactions: DataFrame, target: Target, before_commit: CommitCheck | None = None) -> Flow:
+        """Append the alerts on a stream of ``transactions`` to ``target``."""
+        return with_state(transactions, self, target, before_commit=before_commit)
 
-    @property
-    def state_keys(self) -> tuple[str, ...]:
-        return () if self.expire_after else ACCOUNT
+    def baselines(self, spark: SparkSession, target: Target) -> DataFrame:
+        """The count and mean that the query on ``target`` holds for each account."""
+        return state_table(spark, self, target).read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _amounts(stream, self.order)
 
     def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        now = self.clock()
-        if self.expire_after:
-            state = state.where(F.col("saved_at") >= F.lit(now - self.expire_after))
-        judged = _with_mean(_continued(batch, state, ACCOUNT, self.order).mark_last("is_last"))
-        flagged = self.rule.flags()
         return outcome(
-            judged.rows().withColumns({"detected_at": F.lit(now), "saved_at": F.coalesce("saved_at", F.lit(now))}),
-            emit_if=flagged,
-            emit=[*_ALERT_COLUMNS, "running_mean_before", as_flag(flagged), "detected_at", "prior_count"],
+            _with_mean(_continued(batch, state, ACCOUNT, self.order)).rows(),
+            emit_if=F.col("is_new") if self.trace else self.rule.flags(),
+            emit=_verdict(self.rule),
             keep_if=F.col("is_last"),
-            keep=["account_id", "running_count", "running_mean", "saved_at"],
+            keep=[*ACCOUNT, "running_count", "running_mean"],
         )
 
 
+@dataclass(frozen=True)
+class ExpiringMean:
+    """:class:`RunningMean` for accounts that are forgotten after ``expire_after`` of processing time.
+
+    Its baselines are in Spark's state store, whose timers release them even while no input comes. A replay
+    can give ``now``, the time at which its batches count as processed.
+    """
+
+    expire_after: timedelta = IDLE_LIMIT
+    order: tuple[str, ...] = LOG_ORDER
+    rule: AnomalyRule = STANDARD_RULE
+    now: datetime | None = None
+
+    output_schema = _VERDICT
+
+    def start(self, transactions: DataFrame, target: Target, before_commit: CommitCheck | None = None) -> Flow:
+        """Append the alerts on a stream of ``transactions`` to ``target``."""
+        table = AppendTable(transactions.sparkSession, target.output, self.output_schema, before_commit)
+
+        @computed_once
+        def judge(batch: DataFrame, batch_id: int) -> None:
+            judged = _with_mean(_in_order(batch, ACCOUNT, self.order)).rows()
+            table.append_batch(judged.where(self.rule.flags()).select(*_verdict(self.rule)), batch_id)
+
+        amounts = _amounts(transactions, self.order)
+        rows = amounts.unionByName(earlier_baselines(amounts, self.expire_after, self.now), allowMissingColumns=True)
+        # Timers ask for idle batches for ever, so a bounded run has to do without them.
+        return Flow(for_each_batch(rows, replace(target, idle_batches=bool(target.every)), judge), table.read)
+
+    def baselines(self, spark: SparkSession, target: Target) -> DataFrame:
+        """The count and mean that the query on ``target`` holds for each account."""
+        return stored_baselines(spark, target.checkpoint)
+
+
 @dataclass(frozen=True)
 class SpellMean:
     """Flag amounts against the account's current spell of activity; ``idle`` between arrivals ends one."""
@@ -110,7 +149,7 @@ class SpellMean:
         return _amounts(stream, ARRIVAL_ORDER)
 
     def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        timeline = _continued(batch, state, ACCOUNT, ARRIVAL_ORDER).mark_last("is_last")
+        timeline = _continued(batch, state, ACCOUNT, ARRIVAL_ORDER)
         spells = with_burst_start(
             timeline, "arrived_at", self.idle, "spell_start", F.coalesce("began_at", "arrived_at")
         )
@@ -148,7 +187,7 @@ class WeightedMean:
 
         is_new = F.col("is_new")
         judged = accumulate(
-            _continued(batch, state, ACCOUNT, ARRIVAL_ORDER).mark_last("is_last"),
+            _continued(batch, state, ACCOUNT, ARRIVAL_ORDER),
             compose,
             rows=F.coalesce("running_count", F.lit(1)).cast("double"),
             origin=F.coalesce("running_mean", "amount"),
@@ -189,7 +228,7 @@ class WindowSpikes:
         return windows.select("window_start", *self.state_keys, "total_amount", "row_count")
 
     def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        timeline = _continued(batch, state, self.state_keys, ["window_start"]).mark_last("is_last")
+        timeline = _continued(batch, state, self.state_keys, ["window_start"])
         history = [F.col("prior_count").alias("prior_windows"), F.col("running_mean_before").alias("mean_before")]
         return outcome(
             _with_mean(timeline, "total_amount").rows(),

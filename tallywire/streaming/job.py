@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywire.functions.clock import DAY
 from tallywire.operators.messages import decode
 from tallywire.operators.rollups import STANDARD_ROLLUP, TRIGGER_INTERVAL, RollupSpec, flatten, rollup
 from tallywire.schemas import LOG_ORDER
 from tallywire.sources.log import LogSource, Start
 from tallywire.storage.tables import AppendTable, VersionedTable
-from tallywire.streaming.detectors import RunningMean
+from tallywire.streaming.detectors import ExpiringMean, RunningMean
 from tallywire.streaming.layout import IncompatibleCheckpoint, Layout
 from tallywire.streaming.runner import Flow, Target, await_all, stop_all
 from tallywire.streaming.sinks import CommitCheck, to_commits, to_upserts
-from tallywire.streaming.stateful import state_table, with_state
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ class JobOptions:
     bounded: bool = False
     every: timedelta = TRIGGER_INTERVAL
     rollup: RollupSpec = STANDARD_ROLLUP
-    detector: RunningMean = RunningMean()
+    detector: RunningMean | ExpiringMean = RunningMean()
 
 
 class RevenueJob:
@@ -70,7 +70,7 @@ class RevenueJob:
             options.clear_output,
             self.layout.output,
         )
-        self._check_grouping()
+        self._check_state_layout()
         start = self.layout.first_value(spark, "start", options.start)
         records = source.stream(spark, start, f"{self.layout.checkpoints}/log_end")
         self._transactions = decode(records, keep=LOG_ORDER)
@@ -102,6 +102,12 @@ class RevenueJob:
         schema = f"window_start timestamp, window_end timestamp, {self._rollup_fields()}"
         return VersionedTable(self.spark, self._target(LIVE_VIEW).output, schema, self.options.rollup.group).read()
 
+    def open_windows(self) -> DataFrame:
+        """The totals that the rollup's checkpoint holds back until the watermark passes their window."""
+        state = self.spark.read.format("statestore").load(self._target(ROLLUPS).checkpoint)
+        held = [F.col("value.sum").alias("total_amount"), F.col("value.count").alias("txn_count")]
+        return flatten(state.select("key.*", *held))
+
     def alert_table(self) -> AppendTable:
         """The table of anomaly alerts, with one commit per batch."""
         return AppendTable(self.spark, self._target(ALERTS).output, self.options.detector.output_schema)
@@ -112,16 +118,16 @@ class RevenueJob:
 
     def baselines(self) -> DataFrame:
         """The count and mean that the job holds for each account."""
-        return state_table(self.spark, self.options.detector, self._target(ALERTS)).read()
+        return self.options.detector.baselines(self.spark, self._target(ALERTS))
 
     def _start(self, table: str, before_commit: CommitCheck | None) -> Flow:
         target, spec = self._target(table), self.options.rollup
         if table == ALERTS:
-            return with_state(self._transactions, self.options.detector, target, before_commit=before_commit)
+            return self.options.detector.start(self._transactions, target, before_commit)
         totals = rollup(self._transactions, spec).withColumn("batch_timestamp", F.current_timestamp())
         if table == LIVE_VIEW:
-            # A total changes only until its window closes, so there is little for a compaction to merge.
-            return to_upserts(flatten(totals), target, spec.group, compact_every=None)
+            # A total changes only until its window closes, so the table is worth rewriting only once a day.
+            return to_upserts(flatten(totals), target, spec.group, compact_every=DAY // self.options.every + 1)
         return to_commits(totals, target, before_commit=before_commit)
 
     def _target(self, table: str) -> Target:
@@ -135,13 +141,16 @@ class RevenueJob:
         keys = ", ".join(f"{key} string" for key in self.options.rollup.keys)
         return f"{keys}, total_amount double, txn_count bigint, aggregation_id string, batch_timestamp timestamp"
 
-    def _check_grouping(self) -> None:
+    def _check_state_layout(self) -> None:
         """Spark compares only the types of stored keys, so it would take one grouping for another."""
         spec = self.options.rollup
-        wanted = f"windows of {spec.window} by {', '.join(spec.keys)}"
-        stored = self.layout.first_value(self.spark, "grouping", wanted)
-        if stored != wanted:
-            raise IncompatibleCheckpoint(
-                f"checkpoint version {self.options.checkpoint_version} holds {stored}, not {wanted}; "
-                "choose a new checkpoint version or force a fresh start"
-            )
+        layouts = {
+            "grouping": f"windows of {spec.window} by {', '.join(spec.keys)}",
+            "baselines": f"the baselines of {type(self.options.detector).__name__}",
+        }
+        for name, wanted in layouts.items():
+            if (stored := self.layout.first_value(self.spark, name, wanted)) != wanted:
+                raise IncompatibleCheckpoint(
+                    f"checkpoint version {self.options.checkpoint_version} holds {stored}, not {wanted}; "
+                    "choose a new checkpoint version or force a fresh start"
+                )

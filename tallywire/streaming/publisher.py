@@ -1,33 +1,44 @@
 """Publishing typed transactions to the log, keyed by account and in order of arrival."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallywire.operators.messages import encode
 from tallywire.operators.timeline import Timeline, count
-from tallywire.schemas import LOG_RECORD, TOPIC
-from tallywire.sources.log import KafkaTopic
+from tallywire.schemas import ARRIVAL_ORDER, LOG_RECORD, TOPIC
+from tallywire.sources.log import FolderLog, KafkaTopic
 from tallywire.storage.folders import materialize
 from tallywire.storage.tables import AppendTable
+from tallywire.streaming.runner import Target
+from tallywire.streaming.sinks import for_each_batch
 
 
-def publish_to_folder(transactions: DataFrame, path: str, delivery: str, partitions: int = 16) -> AppendTable:
-    """Append messages to a folder that stands in for the topic; publishing a ``delivery`` twice adds nothing.
+def publish_messages(transactions: DataFrame, log: KafkaTopic | FolderLog, delivery: str) -> None:
+    """Send ``transactions`` to ``log`` and return once all of them are stored.
 
-    A key always goes to the same partition, whose offsets continue from its end in order of arrival. The
-    order lies in the offsets, so a busy partition is still written by many tasks.
+    A folder takes each ``delivery`` exactly once. Kafka takes it at least once: a retried task sends again.
     """
-    log = AppendTable(transactions.sparkSession, path, LOG_RECORD)
-    messages = encode(transactions.withColumnRenamed("arrived_at", "log_time"), keep=["log_time"]).withColumns(
-        {"topic": F.lit(TOPIC), "log_partition": F.pmod(F.xxhash64("msg_key"), F.lit(partitions))}
-    )
-    records = Timeline.of(messages, ["log_partition"], ["log_time"]).before(log_offset=count()).rows()
-    if log.commits():
-        ends = materialize(log.read().groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end")))
-        continued = F.col("log_offset") + F.coalesce("end", F.lit(0))
-        records = records.join(ends, "log_partition", "left").withColumn("log_offset", continued)
-    log.append(records, delivery)
-    return log
+    if isinstance(log, KafkaTopic):
+        kafka_messages(transactions).write.format("kafka").options(**log.write_options()).save()
+        return
+    table = AppendTable(transactions.sparkSession, log.path, LOG_RECORD)
+    earlier = table.commits()
+    if delivery not in earlier:
+        table.append(log_records(transactions, log.partitions, table.read() if earlier else None), delivery)
+
+
+def keep_publishing(
+    transactions: DataFrame, log: KafkaTopic | FolderLog, feed: str, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Publish each batch of a stream as a delivery named after ``feed``. A new checkpoint needs a new name."""
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        publish_messages(batch, log, f"{feed}-{batch_id:012d}")
+
+    return for_each_batch(transactions, Target(feed, checkpoint, every), send)
 
 
 def kafka_messages(transactions: DataFrame) -> DataFrame:
@@ -35,15 +46,21 @@ def kafka_messages(transactions: DataFrame) -> DataFrame:
 
     Kafka keeps order only within what one producer sends, so here each key does go through one task.
     """
-    return (
-        encode(transactions, keep=["arrived_at"])
-        .repartition("msg_key")
-        .sortWithinPartitions("arrived_at")
-        .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-    )
-
-
-def publish_to_kafka(transactions: DataFrame, topic: KafkaTopic) -> None:
-    """Send the transactions and return once the brokers have acknowledged all of them."""
-    options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **topic.client_options()}
-    kafka_messages(transactions).write.format("kafka").options(topic=topic.topic, **options).save()
+    in_order = transactions.repartition("account_id").sortWithinPartitions(*ARRIVAL_ORDER)
+    return encode(in_order).toDF("key", "value")
+
+
+def log_records(transactions: DataFrame, partitions: int, earlier: DataFrame | None = None) -> DataFrame:
+    """The records that a log of ``partitions`` gains, after its ``earlier`` ones, from ``transactions``.
+
+    A key always goes to the same partition. The order of arrival lies in the offsets and not in the files,
+    so a busy partition is still written by many tasks.
+    """
+    placed = transactions.withColumn("log_partition", F.pmod(F.xxhash64("account_id"), F.lit(partitions)))
+    numbered = Timeline.of(placed, ["log_partition"], ARRIVAL_ORDER).before(log_offset=count()).rows()
+    if earlier is not None:
+        ends = materialize(earlier.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end")))
+        continued = F.col("log_offset") + F.coalesce("end", F.lit(0))
+        numbered = numbered.join(ends, "log_partition", "left").withColumn("log_offset", continued)
+    stamped = numbered.withColumns({"log_time": F.col("arrived_at"), "topic": F.lit(TOPIC)})
+    return encode(stamped, keep=["log_offset", "log_partition", "log_time", "topic"])

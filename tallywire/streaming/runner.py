@@ -1,6 +1,7 @@
 """Starting streaming queries and seeing them through."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,14 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallywire.functions.clock import interval
 from tallywire.session import SHUFFLE_PARTITIONS, is_local, overridden
 
-# Used where the session does not say otherwise: state off the heap, checkpointed as a log of changes,
-# and session windows merged before the shuffle so that a busy account does not swamp one task.
+# Used where the session does not say otherwise.
 _DEFAULT_SETTINGS = {
+    # State lives off the heap, is checkpointed as a log of changes, and is not looked up just to be counted.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Sessions are merged before the shuffle, so that a busy account does not swamp one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A cached batch lives too briefly to repay its compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # On one machine, Spark's default way to rename a checkpoint file starts several processes each time.
 _LOCAL_SETTINGS = {
@@ -25,16 +30,21 @@ _LOCAL_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _POLL_SECONDS = 0.25
 
 
 @dataclass(frozen=True)
 class Target:
-    """Where a query writes and how often it triggers. Without ``every`` it ends once it has caught up."""
+    """Where a query writes and how often it triggers. Without ``every`` it ends once it has caught up.
+
+    With ``idle_batches``, a batch also runs without new input, to close windows and to fire timers.
+    """
 
     output: str
     checkpoint: str
     every: timedelta | None = None
+    idle_batches: bool = True
 
     @classmethod
     def under(cls, root: str, name: str, every: timedelta | None = None) -> "Target":
@@ -66,17 +76,26 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: Target) -> Stre
         settings |= _LOCAL_SETTINGS
         # Every partition is a state store, and adaptive execution cannot merge those.
         settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": interval(target.every)} if target.every else {"availableNow": True}
-    with overridden(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}):
-        return writer.option("checkpointLocation", target.checkpoint).trigger(**trigger).start()
+    writer = writer.queryName(target.checkpoint).option("checkpointLocation", target.checkpoint).trigger(**trigger)
+    with overridden(spark, {**unset, _IDLE_BATCHES: str(target.idle_batches).lower()}):
+        return writer.start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
-    try:
+    with stopping(queries):
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+
+@contextmanager
+def stopping(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
+    """Let ``queries`` run for no longer than a block."""
+    try:
+        yield queries
     finally:
         stop_all(queries)
 

@@ -5,9 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywire.session import cached
+from tallywire.storage.folders import short_lived_scratch
 from tallywire.storage.tables import AppendTable, VersionedTable
 from tallywire.streaming.runner import Flow, Target, start
 
+BatchHandler = Callable[[DataFrame, int], None]
 CommitCheck = Callable[[DataFrame], None]
 
 COMPACT_EVERY = 20
@@ -28,29 +31,27 @@ def to_commits(
     return Flow(for_each_batch(stream, target, table.append_batch, mode), table.read)
 
 
-def to_upserts(
-    stream: DataFrame, target: Target, keys: Sequence[str], compact_every: int | None = COMPACT_EVERY
-) -> Flow:
+def to_upserts(stream: DataFrame, target: Target, keys: Sequence[str], compact_every: int = COMPACT_EVERY) -> Flow:
     """Keep the newest row per key of an aggregation. Each batch writes only the groups it changed."""
     table = VersionedTable(stream.sparkSession, target.output, stream.schema, keys, compact_every)
-    upsert = computed_once(table.upsert) if compact_every else table.upsert
-    return Flow(for_each_batch(stream, target, upsert, "update"), table.read)
+    return Flow(for_each_batch(stream, target, table.upsert, "update"), table.read)
 
 
-def for_each_batch(
-    stream: DataFrame, target: Target, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, target: Target, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
     """Hand every batch and its id to ``handle``, which must tolerate seeing one again."""
-    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), target)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(stream.sparkSession):
+            handle(batch, batch_id)
+
+    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), target)
 
 
-def computed_once(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def computed_once(handle: BatchHandler) -> BatchHandler:
     """Cache the batch for a handler that reads it more than once."""
 
-    def cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            handle(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            handle(batch, batch_id)
 
-    return cached
+    return handle_cached

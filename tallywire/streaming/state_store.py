@@ -1,0 +1,77 @@
+"""Account baselines in Spark's state store, where processing-time timers expire them.
+
+The store never sees a transaction. Each task first reduces its rows to one count and total per account, so
+even the busiest account reaches the state function as one row per task. The functions that run in tasks
+are closures, so executors do not need this package.
+"""
+
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tallywire.functions.clock import MILLISECOND
+
+_SUBTOTAL = "account_id string, amounts bigint, total double"
+_STATE = "running_count bigint, running_total double, saved_ms bigint"
+_BASELINE = "account_id string, running_count bigint, running_mean double"
+
+
+def earlier_baselines(amounts: DataFrame, expire_after: timedelta, now: datetime | None = None) -> DataFrame:
+    """For the accounts in each batch of a stream of ``amounts``, the baseline that earlier batches left.
+
+    An account without history gives no row, and neither does one that has been idle for ``expire_after``.
+    A replay can give ``now``, the time at which its batches count as processed.
+    """
+    carry = _state_function(expire_after // MILLISECOND, round(now.timestamp() * 1000) if now else None)
+    by_account = _subtotals(amounts).groupBy("account_id")
+    return by_account.applyInPandasWithState(
+        carry, _BASELINE, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
+
+
+def stored_baselines(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The baselines that a query on :func:`earlier_baselines` held after its last finished batch."""
+    state = spark.read.format("statestore").load(checkpoint).select("key.account_id", "value.groupState.*")
+    mean = F.col("running_total") / F.col("running_count")
+    return state.select("account_id", "running_count", mean.alias("running_mean"))
+
+
+def _subtotals(amounts: DataFrame) -> DataFrame:
+    """One row per account and task. On a stream, ``groupBy`` would keep a second state instead."""
+
+    def per_account(table: pa.Table, *aggregates: tuple[str, str]) -> pa.Table:
+        sums = table.group_by("account_id", use_threads=False).aggregate(list(aggregates))
+        return sums.rename_columns(["account_id", "amounts", "total"])
+
+    def summarise(batches):
+        parts = [per_account(pa.table(batch), ("amount", "count"), ("amount", "sum")) for batch in batches]
+        if parts:
+            yield from per_account(pa.concat_tables(parts), ("amounts", "sum"), ("total", "sum")).to_batches()
+
+    return amounts.select("account_id", "amount").mapInArrow(summarise, _SUBTOTAL)
+
+
+def _state_function(lifetime_ms: int, fixed_now_ms: int | None) -> Callable:
+    def carry(key, subtotals, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        now_ms = fixed_now_ms or state.getCurrentProcessingTimeMs()
+        count, total, saved_ms = state.getOption or (0, 0.0, now_ms)
+        # Spark fires no timer for a key that has rows in the batch, however long it was idle before.
+        if now_ms - saved_ms > lifetime_ms:
+            count, total = 0, 0.0
+        if count:
+            yield pd.DataFrame({"account_id": key, "running_count": count, "running_mean": total / count})
+        for part in subtotals:
+            count += int(part["amounts"].to_numpy().sum())
+            total += float(part["total"].to_numpy().sum())
+        state.update((count, total, now_ms))
+        state.setTimeoutDuration(lifetime_ms)
+
+    return carry

@@ -11,6 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywire.session import cached
 from tallywire.storage.tables import AppendTable, VersionedTable
 from tallywire.streaming.runner import Flow, Target
 from tallywire.streaming.sinks import COMPACT_EVERY, CommitCheck, computed_once, for_each_batch
@@ -59,14 +60,11 @@ def with_state(
     if initial_state is not None and not state.versions():
         state.replace(initial_state, 0)
 
-    @computed_once
-    def commit(results: DataFrame, batch_id: int) -> None:
-        output.append_batch(results.where(F.col("emit").isNotNull()).select("emit.*"), batch_id)
-        store(results.where(F.col("keep").isNotNull()).select("keep.*"), batch_id + 1)
-
     @computed_once
     def advance(batch: DataFrame, batch_id: int) -> None:
         known = state.read(before=batch_id + 1, matching=batch if step.state_keys else None)
-        commit(step.advance(batch, known), batch_id)
+        with cached(known), cached(step.advance(batch, known)) as results:
+            output.append_batch(results.where(F.col("emit").isNotNull()).select("emit.*"), batch_id)
+            store(results.where(F.col("keep").isNotNull()).select("keep.*"), batch_id + 1)
 
     return Flow(for_each_batch(step.prepare(stream), target, advance), output.read)

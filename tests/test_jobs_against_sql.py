@@ -26,12 +26,15 @@ from tests.support import assert_same_rows
 
 STATEMENTS = {
     live.rollups_and_alerts_job: live_sql.ROLLUPS_AND_ALERTS,
+    live.publish_then_stream: live_sql.PUBLISHED_ROLLUPS_AND_ALERTS,
     live.stream_windowed_rollups: live_sql.FINALISED_LOG_ROLLUPS,
     live.stream_anomaly_alerts: live_sql.LOG_ALERTS,
+    live.stream_baseline_trace: live_sql.LOG_VERDICTS,
     live.stream_live_rollup_upsert: live_sql.LIVE_ROLLUPS,
     live.wall_clock_state_expiry: live_sql.ALERTS_WITH_EXPIRY,
     live.live_broker_run: live_sql.ROLLUPS_AND_ALERTS,
     recovery.restart_rollups: recovery_sql.ROLLUPS_ACROSS_RESTART,
+    recovery.open_windows_at_stop: recovery_sql.OPEN_WINDOWS,
     recovery.restart_anomaly_alerts: recovery_sql.ALERTS_BY_RUN,
     recovery.crash_recovery_exactly_once: recovery_sql.ACCOUNT_CONTROLS,
     recovery.fresh_start_from_latest: recovery_sql.ALERTS_AFTER_FRESH_START,
