@@ -15,37 +15,31 @@ from tallywire.plans.catalogue import all_jobs
 from tallywire.schemas import POSTED_TRANSACTION, TOPIC
 from tallywire.session import build_session
 from tallywire.sources.log import FolderLog, KafkaTopic
-from tallywire.streaming.detectors import RunningMean
+from tallywire.streaming.detectors import ExpiringMean, RunningMean
 from tallywire.streaming.job import CHECKPOINT_VERSION, JobOptions, RevenueJob
-from tallywire.streaming.publisher import publish_to_folder, publish_to_kafka
+from tallywire.streaming.progress import logged_progress
+from tallywire.streaming.publisher import keep_publishing, publish_messages
+from tallywire.streaming.runner import await_all
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command, on the active Spark session if there is one."""
-    given = _parser().parse_args(arguments)
+    parser = argparse.ArgumentParser(prog="tallywire", description="Revenue rollups and anomaly alerts on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _declare_stream(commands.add_parser("stream", help="follow the transaction log and write rollups and alerts"))
+    _declare_publish(commands.add_parser("publish", help="send stored transactions to the log"))
+    _declare_run(commands.add_parser("run", help="run a ready-made job and store its result"))
+    commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
+    given = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallywire").setLevel(logging.INFO)
     given.command(given)
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
-
-
-def _seconds(text: str) -> timedelta:
-    if float(text) <= 0:
-        raise argparse.ArgumentTypeError("must be a positive number of seconds")
-    return timedelta(seconds=float(text))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallywire", description="Revenue rollups and anomaly alerts on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    stream = commands.add_parser("stream", help="follow the transaction log and write rollups and alerts")
-    stream.set_defaults(command=_stream)
-    _add_log_arguments(stream)
-    add = stream.add_argument
+def _declare_stream(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_stream)
+    _declare_log(parser)
+    add = parser.add_argument
     span = {"type": _seconds, "metavar": "SECONDS"}
     add("--root", required=True, help="folder for the tables and checkpoints")
     add("--start", choices=["earliest", "latest"], default="latest", help="where a new checkpoint begins")
@@ -53,8 +47,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--force-fresh-start", action="store_true", help="begin with new checkpoints and empty tables")
     add("--clear-output", action="store_true", help="carry on from the checkpoints into empty tables")
     add("--live-view", action="store_true", help="also keep a table that includes open windows")
-    add("--bounded", action="store_true", help="stop after catching up with the log")
-    add("--every", default=TRIGGER_INTERVAL, help="trigger interval", **span)
     add("--window", default=STANDARD_ROLLUP.window, help="length of a rollup window", **span)
     add("--lateness", default=STANDARD_ROLLUP.lateness, help="how long a window waits for stragglers", **span)
     add("--by-currency", action="store_true", help="keep currencies apart in the rollups")
@@ -64,44 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--skip-lost-records", action="store_true", help="carry on if Kafka no longer has unread records")
     add("--max-records-per-batch", type=int, help="work off a Kafka backlog in batches of this size")
 
-    publish = commands.add_parser("publish", help="send stored transactions to the log")
-    publish.set_defaults(command=_publish)
-    _add_log_arguments(publish)
-    publish.add_argument("transactions", help="Parquet file or folder of posted transactions")
-    publish.add_argument("--delivery", help="name under which a folder log takes them once (default: file name)")
-
-    run = commands.add_parser("run", help="run a ready-made job and store its result")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="see the command list")
-    run.add_argument("--data", required=True, help="folder of input tables")
-    run.add_argument("--result", required=True, help="new Parquet folder for the result")
-    run.add_argument("--root", help="folder in which the job keeps its own tables and checkpoints")
-
-    commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
-    return parser
-
-
-def _add_log_arguments(parser: argparse.ArgumentParser) -> None:
-    log = parser.add_mutually_exclusive_group(required=True)
-    log.add_argument("--servers", help="Kafka bootstrap servers")
-    log.add_argument("--log-folder", help="Parquet folder that stands in for the topic")
-    parser.add_argument("--topic", default=TOPIC)
-    parser.add_argument("--client-config", type=Path, help="file of name=value settings for the Kafka client")
-
-
-def _topic(given: argparse.Namespace, **reading) -> KafkaTopic:
-    lines = given.client_config.read_text().splitlines() if given.client_config else []
-    pairs = (line.split("=", 1) for line in lines if "=" in line and not line.lstrip().startswith("#"))
-    settings = {name.strip(): value.strip() for name, value in pairs}
-    return KafkaTopic(given.servers, given.topic, client_settings=settings, **reading)
-
 
 def _stream(given: argparse.Namespace) -> None:
-    if given.servers:
-        strict = not given.skip_lost_records
-        source = _topic(given, fail_on_data_loss=strict, max_records_per_batch=given.max_records_per_batch)
-    else:
-        source = FolderLog(given.log_folder)
+    strict = not given.skip_lost_records
+    source = _log(given, fail_on_data_loss=strict, max_records_per_batch=given.max_records_per_batch)
     keys = (*STANDARD_ROLLUP.keys, "currency") if given.by_currency else STANDARD_ROLLUP.keys
     rule = AnomalyRule(given.min_history, given.multiplier)
     options = JobOptions(
@@ -113,17 +71,38 @@ def _stream(given: argparse.Namespace) -> None:
         bounded=given.bounded,
         every=given.every,
         rollup=RollupSpec(keys, given.window, given.lateness),
-        detector=RunningMean(rule=rule, expire_after=given.expire_after),
+        detector=ExpiringMean(given.expire_after, rule=rule) if given.expire_after else RunningMean(rule=rule),
     )
-    RevenueJob(_session(), source, given.root, options).run()
+    spark = _session()
+    with logged_progress(spark):
+        RevenueJob(spark, source, given.root, options).run()
+
+
+def _declare_publish(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_publish)
+    _declare_log(parser)
+    parser.add_argument("transactions", help="Parquet file or folder of posted transactions")
+    parser.add_argument("--delivery", help="name under which a folder log takes them once (default: file name)")
+    parser.add_argument("--follow", metavar="CHECKPOINT", help="keep publishing the files added to the folder")
 
 
 def _publish(given: argparse.Namespace) -> None:
-    transactions = _session().read.schema(POSTED_TRANSACTION).parquet(given.transactions)
-    if given.servers:
-        publish_to_kafka(transactions, _topic(given))
-    else:
-        publish_to_folder(transactions, given.log_folder, given.delivery or Path(given.transactions).stem)
+    spark, name = _session(), given.delivery or Path(given.transactions).stem
+    if not given.follow:
+        publish_messages(spark.read.schema(POSTED_TRANSACTION).parquet(given.transactions), _log(given), name)
+        return
+    transactions = spark.readStream.schema(POSTED_TRANSACTION).parquet(given.transactions)
+    every = None if given.bounded else given.every
+    with logged_progress(spark):
+        await_all([keep_publishing(transactions, _log(given), name, given.follow, every)])
+
+
+def _declare_run(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_run)
+    parser.add_argument("job", choices=all_jobs(), metavar="job", help="see the command list")
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--result", required=True, help="new Parquet folder for the result")
+    parser.add_argument("--root", help="folder in which the job keeps its own tables and checkpoints")
 
 
 def _run(given: argparse.Namespace) -> None:
@@ -135,3 +114,32 @@ def _run(given: argparse.Namespace) -> None:
 def _list(given: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _declare_log(parser: argparse.ArgumentParser) -> None:
+    log = parser.add_mutually_exclusive_group(required=True)
+    log.add_argument("--servers", help="Kafka bootstrap servers")
+    log.add_argument("--log-folder", help="Parquet folder that stands in for the topic")
+    parser.add_argument("--topic", default=TOPIC)
+    parser.add_argument("--client-config", type=Path, help="file of name=value settings for the Kafka client")
+    parser.add_argument("--every", default=TRIGGER_INTERVAL, type=_seconds, metavar="SECONDS", help="trigger interval")
+    parser.add_argument("--bounded", action="store_true", help="stop after catching up with the input")
+
+
+def _log(given: argparse.Namespace, **reading) -> KafkaTopic | FolderLog:
+    if given.log_folder:
+        return FolderLog(given.log_folder)
+    lines = given.client_config.read_text().splitlines() if given.client_config else []
+    pairs = (line.split("=", 1) for line in lines if "=" in line and not line.lstrip().startswith("#"))
+    settings = {name.strip(): value.strip() for name, value in pairs}
+    return KafkaTopic(given.servers, given.topic, client_settings=settings, **reading)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _seconds(text: str) -> timedelta:
+    if float(text) <= 0:
+        raise argparse.ArgumentTypeError("must be a positive number of seconds")
+    return timedelta(seconds=float(text))

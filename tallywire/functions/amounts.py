@@ -23,6 +23,14 @@ def finite(amount: Column | str = "amount") -> Column:
     return F.when(is_finite(amount), _column(amount))
 
 
+def as_key(amount: Column | str = "amount") -> Column:
+    """``amount`` as text that is equal exactly for equal amounts and casts back without loss.
+
+    Spark shuffles anew for every step that groups by a double, but keeps a partitioning by text.
+    """
+    return (_column(amount) + 0.0).cast("string")
+
+
 def sum_where(condition: Column, amount: Column | str = "amount") -> Column:
     """The sum of the amounts for which ``condition`` holds, 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, _column(amount))), F.lit(0.0))

@@ -25,8 +25,8 @@ _SCORE_BINS = 100_000
 def transaction_facts(transactions: DataFrame) -> DataFrame:
     """The first finite arrival of each transaction id, with what its account had done before it.
 
-    ``usual_size`` is the mean of ln(1 + |amount|) over the ``prior_count`` earlier arrivals. ``twin`` is
-    the previous posting of the same magnitude in the same source system, if there is one.
+    ``size`` is ln(1 + |amount|) and ``usual_size`` its mean over the ``prior_count`` earlier arrivals.
+    ``twin`` is the previous posting of the same magnitude in the same source system, if there is one.
     """
     order = ["arrived_at", "amount", "event_time", "account_id", "source_system"]
     firsts = (
@@ -52,6 +52,7 @@ def transaction_facts(transactions: DataFrame) -> DataFrame:
             "event_time",
             "arrived_at",
             "prior_count",
+            F.log1p("magnitude").alias("size"),
             F.try_divide("prior_size", "prior_count").alias("usual_size"),
             F.when(alike, F.struct("previous.amount", "previous.event_time")).alias("twin"),
         )
@@ -64,8 +65,7 @@ def _features() -> dict[str, Column]:
     def ramp(value: Column, start: float) -> Column:
         return F.least(F.greatest(value - start, F.lit(0.0)), F.lit(1.0))
 
-    amount = F.col("amount")
-    size = F.log1p(F.abs(amount))
+    amount, size = F.col("amount"), F.col("size")
     trust = F.col("prior_count") / (F.col("prior_count") + 1)
     repeats = F.abs(elapsed("twin.event_time", "event_time")) <= micros(_REPEAT_WITHIN)
     features = {

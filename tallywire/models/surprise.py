@@ -69,7 +69,8 @@ def _score_cells(banded: DataFrame, traits: list[str]) -> DataFrame:
         .count()
         .repartition(*ACCOUNT)
         .withColumns({**chances, "others": others()})
-        .select(*ACCOUNT, *traits, (-F.ln(together)).alias("outlier_score"), F.least(*ranked)["trait"].alias("rarest_trait"))
+        .withColumns({"outlier_score": -F.ln(together), "rarest_trait": F.least(*ranked)["trait"]})
+        .select(*ACCOUNT, *traits, "outlier_score", "rarest_trait")
     )
 
 

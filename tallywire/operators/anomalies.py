@@ -24,11 +24,14 @@ class AnomalyRule:
     min_history: int = 5
     multiplier: float = 4
 
+    @property
+    def threshold(self) -> float:
+        """A hair above ``multiplier``, so that an exact tie is not flagged because of how a sum was rounded."""
+        return self.multiplier * (1 + 1e-11)
+
     def flags(self, baseline: str = "running_mean_before", amount: str = "amount") -> Column:
         """Whether a row with ``prior_count`` earlier amounts is an anomaly; null for a null amount."""
-        return (F.col("prior_count") >= self.min_history) & (
-            F.abs(amount) > self.multiplier * F.abs(baseline)
-        )
+        return (F.col("prior_count") >= self.min_history) & (F.abs(amount) > self.threshold * F.abs(baseline))
 
 
 STANDARD_RULE = AnomalyRule()

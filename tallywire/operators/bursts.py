@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tallywire.functions.clock import elapsed, micros
 from tallywire.operators.timeline import Timeline, highest
 
+CONTINUES_BURST = "_continues_burst"
 
-def with_burst_start(
-    timeline: Timeline, time: str, gap: timedelta, name: str, began: Column | None = None
-) -> Timeline:
+
+def with_burst_start(timeline: Timeline, time: str, gap: timedelta, name: str, began: Column | None = None) -> Timeline:
     """Add ``name``, the time at which each row's burst began. A pause above ``gap`` starts a new one.
 
-    The timeline must be ordered by ``time``. Give ``began`` if a row can stand for a longer stretch that
-    ends at its ``time``.
+    The timeline must be ordered by ``time``. Give ``began`` to hand down something other than its time from
+    the row that opens a burst; it must rise from burst to burst. ``CONTINUES_BURST`` marks the other rows.
     """
     continues = elapsed("_previous_time", time) <= micros(gap)
     start = F.when(continues, None).otherwise(F.col(time) if began is None else began)
-    return timeline.before(_previous_time=highest(time)).through(**{name: highest(start)})
+    after_pause = timeline.before(_previous_time=highest(time)).with_columns(**{CONTINUES_BURST: continues})
+    return after_pause.through(**{name: highest(start)})

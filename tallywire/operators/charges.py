@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.functions.amounts import as_key
 from tallywire.operators.anomalies import timed_amounts
-from tallywire.operators.bursts import with_burst_start
+from tallywire.operators.bursts import CONTINUES_BURST, with_burst_start
 from tallywire.operators.timeline import Timeline, count, lowest, total
 from tallywire.schemas import EVENT_FIELDS
 
@@ -20,23 +21,25 @@ def _account_postings(transactions: DataFrame) -> DataFrame:
 def duplicate_charges(transactions: DataFrame, gap: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Chains of equal charges, each at most ``gap`` after the last, that span several transaction ids."""
     keys = [*_CHANNEL, "amount"]
-    charges = _account_postings(transactions).where(
-        (F.col("amount") > 0) & F.col("transaction_id").isNotNull()
-    )
-    chains = with_burst_start(Timeline.of(charges, keys, ["event_time"]), "event_time", gap, "first_time")
-    opens_chain = F.col("since") == F.col("first_time")
+    charges = _account_postings(transactions).where((F.col("amount") > 0) & F.col("transaction_id").isNotNull())
+    timeline = Timeline.of(charges.withColumn("amount", as_key()), keys, ["event_time", "transaction_id"])
+    opening = F.struct("event_time", "transaction_id")
+    # Only the rows that continue a chain are aggregated, and those are few. Each knows the row that opened it.
+    repeats = with_burst_start(timeline, "event_time", gap, "first", opening).rows().where(CONTINUES_BURST)
+    other_id = F.nullif("transaction_id", "first.transaction_id")
     return (
-        chains.rows()
-        .groupBy(*keys, "first_time", "transaction_id")
-        .agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
-        .groupBy(*keys, "first_time")
-        .agg(
-            F.max("until").alias("last_time"),
-            F.count("*").alias("charge_count"),
-            F.min(F.when(opens_chain, F.col("transaction_id"))).alias("first_transaction_id"),
+        repeats.groupBy(*keys, "first")
+        .agg(F.max("event_time").alias("last_time"), F.count_distinct(other_id).alias("surplus"))
+        .where(F.col("surplus") > 0)
+        .withColumn("amount", F.col("amount").cast("double"))
+        .select(
+            *keys,
+            F.col("first.event_time").alias("first_time"),
+            "last_time",
+            (F.col("surplus") + 1).alias("charge_count"),
+            F.col("first.transaction_id").alias("first_transaction_id"),
+            (F.col("amount") * F.col("surplus")).alias("excess_amount"),
         )
-        .where(F.col("charge_count") > 1)
-        .withColumn("excess_amount", F.col("amount") * (F.col("charge_count") - 1))
     )
 
 
@@ -48,7 +51,7 @@ def unexplained_refunds(transactions: DataFrame) -> DataFrame:
     """
     is_refund = F.col("is_refund")
     rows = _account_postings(transactions).where(F.col("amount") != 0)
-    rows = rows.withColumns({"size": F.abs("amount"), "is_refund": F.col("amount") < 0})
+    rows = rows.withColumns({"size": as_key(F.abs("amount")), "is_refund": F.col("amount") < 0})
     reason = F.when(F.col("charges") == 0, "no_charge").otherwise("already_refunded")
     return (
         Timeline.of(rows, [*_CHANNEL, "size"], ["event_time", "is_refund", "transaction_id"], distinct=True)

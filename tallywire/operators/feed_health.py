@@ -33,15 +33,21 @@ def quality_profile(transactions: DataFrame) -> DataFrame:
 
 
 def conflicting_ids(transactions: DataFrame) -> DataFrame:
-    """The transaction ids that were sent with more than one content, and the fields that differ."""
+    """The transaction ids that were sent with more than one content, and the fields that differ.
+
+    A pass over hashes of the ids alone first rules out the great majority that were sent only once.
+    """
     fields = [name for name in EVENT_FIELDS if name != "transaction_id"]
 
     def differs(name: str) -> Column:
         some_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(some_null | (F.min(name) != F.max(name)), name)
 
+    identified = transactions.where(F.col("transaction_id").isNotNull())
+    identified = identified.withColumn("fingerprint", F.xxhash64("transaction_id"))
+    repeated = materialize(identified.groupBy("fingerprint").count().where("count > 1").drop("count"))
     versions = (
-        transactions.where(F.col("transaction_id").isNotNull())
+        identified.join(repeated, "fingerprint", "left_semi")
         .withColumn("amount", finite())
         .groupBy(*EVENT_FIELDS)
         .agg(F.count("*").alias("copies"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))

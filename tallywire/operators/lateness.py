@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywire.functions.amounts import finite, sum_where
+from tallywire.functions.amounts import finite, is_finite, sum_where
 from tallywire.functions.clock import MILLISECOND, elapsed, floor_time, micros, period_end, shift, utc_date
 from tallywire.functions.joins import join_on
 from tallywire.operators.quantiles import nearest_rank, values_at
@@ -24,32 +24,58 @@ def _in_batches(transactions: DataFrame, trigger: timedelta) -> DataFrame:
     return timed.withColumn("trigger_time", period_end("arrived_at", trigger))
 
 
-def _with_newest_seen(batched: DataFrame, keys: Sequence[str], batches_back: int) -> DataFrame:
-    """Add ``newest_seen``: the key's greatest event time in batches at least ``batches_back`` earlier.
+def _with_seen(batched: DataFrame, keys: Sequence[str], batches_back: int, **values: Column | str) -> DataFrame:
+    """Add the key's greatest of each of ``values`` in the batches at least ``batches_back`` earlier.
 
     The running maximum is taken over one row per trigger, a number that the calendar bounds.
     """
     batch = [*keys, "trigger_time"]
-    earlier = Window.partitionBy(*keys).orderBy("trigger_time")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -batches_back)
-    newest = batched.groupBy(*batch).agg(F.max("event_time").alias("newest"))
-    seen = newest.select(*batch, F.max("newest").over(earlier).alias("newest_seen"))
+    earlier = Window.partitionBy(*keys).orderBy("trigger_time").rowsBetween(Window.unboundedPreceding, -batches_back)
+    greatest = batched.groupBy(*batch).agg(*(F.max(value).alias(name) for name, value in values.items()))
+    seen = greatest.withColumns({name: F.max(name).over(earlier) for name in values})
     return join_on(batched, materialize(seen), batch)
 
 
+def _watermark(newest: str, spec: RollupSpec) -> Column:
+    return shift(floor_time(newest, MILLISECOND), -spec.lateness)
+
+
 def with_watermark(
     transactions: DataFrame, spec: RollupSpec = STANDARD_ROLLUP, trigger: timedelta = TRIGGER_INTERVAL
 ) -> DataFrame:
     """The rows that have an event time, with their window, ``trigger_time``, ``watermark`` and ``is_late``."""
     return (
-        _with_newest_seen(_in_batches(transactions, trigger), [], batches_back=2)
+        _with_seen(_in_batches(transactions, trigger), [], batches_back=2, newest_seen="event_time")
         .withColumn("window_start", floor_time("event_time", spec.window))
         .withColumn("window_end", shift("window_start", spec.window))
-        .withColumn("watermark", shift(floor_time("newest_seen", MILLISECOND), -spec.lateness))
+        .withColumn("watermark", _watermark("newest_seen", spec))
         .withColumn("is_late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
     )
 
 
+def fast_clock_losses(
+    transactions: DataFrame, spec: RollupSpec = STANDARD_ROLLUP, trigger: timedelta = TRIGGER_INTERVAL
+) -> DataFrame:
+    """The future-dated transactions that pushed the watermark past other rows, and what was lost to each.
+
+    A row counts as lost if it was dropped, but would have been kept had no event time exceeded its arrival.
+    """
+    seen = _with_seen(
+        _in_batches(transactions, trigger),
+        keys=[],
+        batches_back=2,
+        leader=F.struct("event_time", "arrived_at", "source_system", "transaction_id"),
+        credible=F.least("event_time", "arrived_at"),
+    )
+    window_end = period_end("event_time", spec.window)
+    return (
+        seen.where((window_end > _watermark("credible", spec)) & (window_end <= _watermark("leader.event_time", spec)))
+        .groupBy("leader")
+        .agg(F.count("*").alias("lost_count"), sum_where(is_finite(), F.abs("amount")).alias("lost_magnitude"))
+        .select("leader.*", "lost_count", "lost_magnitude")
+    )
+
+
 def delay_losses(transactions: DataFrame, minutes: Sequence[int] = (1, 3, 5, 10, 30, 120)) -> DataFrame:
     """The rows and the magnitude that each watermark delay in ``minutes`` would lose, per source system."""
 
@@ -96,7 +122,7 @@ def with_backwardness(transactions: DataFrame, keys: Sequence[str] = ()) -> Data
     Rows are sorted only within short batches of arrivals; earlier batches count through their maximum.
     Rows that arrive together are taken oldest first, so they never put each other behind.
     """
-    batched = _with_newest_seen(_in_batches(transactions, TRIGGER_INTERVAL), keys, batches_back=1)
+    batched = _with_seen(_in_batches(transactions, TRIGGER_INTERVAL), keys, batches_back=1, newest_seen="event_time")
     frontier = F.greatest("newest_seen", "newest_in_batch", "event_time")
     return (
         Timeline.of(batched, [*keys, "trigger_time"], ["arrived_at", "event_time"])

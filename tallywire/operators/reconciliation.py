@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywire.functions.amounts import money, sum_where
+from tallywire.functions.amounts import as_key, money, sum_where
 from tallywire.functions.clock import DAY, elapsed, micros, utc_date
 from tallywire.operators.anomalies import timed_amounts
 from tallywire.operators.matching import pair_in_turn
@@ -79,7 +79,7 @@ def match_postings(transactions: DataFrame, within: timedelta = DAY) -> DataFram
 
     One row per pair and per leftover on either side. Resends count once.
     """
-    rows = postings(transactions).withColumn("is_answer", is_ledger())
+    rows = postings(transactions).withColumns({"is_answer": is_ledger(), "amount": as_key()})
 
     def side(name: str, holds: Column) -> list[Column]:
         return [
@@ -100,7 +100,7 @@ def match_postings(transactions: DataFrame, within: timedelta = DAY) -> DataFram
             *side("source", ~is_ledger()),
             *side("ledger", is_ledger()),
         )
-        .withColumn("status", status)
+        .withColumns({"amount": F.col("amount").cast("double"), "status": status})
         .drop("pair")
     )
 

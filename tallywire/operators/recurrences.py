@@ -50,7 +50,7 @@ def accumulate(timeline: Timeline, compose: Compose, **parts: Column) -> DataFra
 
     piece = [*keys, SLICE]
     closes = F.lead(F.lit(True)).over(Window.partitionBy(*piece).orderBy(*order)).isNull()
-    narrow = timeline.sliced.select(*piece, *order, *names, closes.alias("_closes"))
+    narrow = timeline.slice_per_task().select(*piece, *order, *names, closes.alias("_closes"))
     by_slice = map_in_order(narrow, piece, order, kernel, added).where("_closes").select(*piece, *names)
     by_slice = by_slice.withColumn("_next", F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)))
     # Everything before a slice enters it as one leading row.
@@ -60,6 +60,7 @@ def accumulate(timeline: Timeline, compose: Compose, **parts: Column) -> DataFra
         .select(*keys, F.col("_next").alias(SLICE), *names)
     )
     seeded = timeline.sliced.withColumn("_own", F.lit(True)).unionByName(leading, allowMissingColumns=True)
+    seeded = seeded.repartitionById(timeline.slices, SLICE)
     sliced = map_in_order(seeded, piece, ["_own", *order], kernel, added).where("_own")
     return whole.unionByName(sliced.drop("_own", SLICE))
 

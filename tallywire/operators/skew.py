@@ -16,8 +16,7 @@ SLICE_ROWS = "spark.tallywire.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
 
 _SAMPLES_PER_SLICE = 50
-# Slices reach their tasks by hash, which is even only if each task gets several.
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 2
 
 
 @dataclass(frozen=True)

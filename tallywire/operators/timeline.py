@@ -77,7 +77,8 @@ class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order``, ascending with nulls first.
 
     ``whole`` holds the keys that one task can handle; however many steps follow, it is shuffled once.
-    ``sliced`` holds the oversized keys in ``slices`` pieces, and is None when there are none.
+    ``sliced`` holds the oversized keys in ``slices`` pieces, and is None when there are none. From the first
+    step on they are ``placed``, one to a task.
     """
 
     keys: tuple[str, ...]
@@ -85,11 +86,10 @@ class Timeline:
     whole: DataFrame
     sliced: DataFrame | None = None
     slices: int = 0
+    placed: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False
-    ) -> Timeline:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> Timeline:
         """Arrange ``rows``, counting copies once if ``distinct``.
 
         ``rows`` is read more than once, so anything costlier than a scan should be stored first.
@@ -108,6 +108,10 @@ class Timeline:
         """The rows with all columns added so far."""
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
+    def slice_per_task(self) -> DataFrame:
+        """The sliced rows, one slice to a task. Adaptive execution would merge slices that compress well."""
+        return self.sliced if self.placed else self.sliced.repartitionById(self.slices, SLICE)
+
     def before(self, **aggregates: Running) -> Timeline:
         """Add aggregates over the rows that precede each row."""
         return self._aggregate(aggregates, _earlier, [_earlier])
@@ -145,7 +149,7 @@ class Timeline:
         if self.sliced is None:
             return replace(self, order=tuple(order))
         sliced = cut_into_slices(self.sliced, [*self.keys, *order], self.slices)
-        return replace(self, order=tuple(order), sliced=sliced)
+        return replace(self, order=tuple(order), sliced=sliced, placed=False)
 
     def mark_last(self, name: str) -> Timeline:
         """Add a column that is true on the last row of each key."""
@@ -158,7 +162,7 @@ class Timeline:
             return replace(self, whole=whole)
         sliced = self._with_other_slices({name: count()}, [_later])
         closes = is_last([*self.keys, SLICE]) & F.col(f"_other_{name}").isNull()
-        return replace(self, whole=whole, sliced=sliced.withColumn(name, closes).drop(f"_other_{name}"))
+        return replace(self, whole=whole, sliced=sliced.withColumn(name, closes).drop(f"_other_{name}"), placed=True)
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         sliced = None if self.sliced is None else change(self.sliced)
@@ -170,23 +174,19 @@ class Timeline:
         if self.sliced is None:
             return replace(self, whole=whole)
         in_slice = frame([*self.keys, SLICE], self.order)
-        merged = {
-            name: each.merge(F.col(name), F.col(f"_other_{name}")) for name, each in aggregates.items()
-        }
+        merged = {name: each.merge(F.col(name), F.col(f"_other_{name}")) for name, each in aggregates.items()}
         sliced = (
             self._with_other_slices(aggregates, sides)
             .withColumns({name: each.of_rows.over(in_slice) for name, each in aggregates.items()})
             .withColumns(merged)
             .drop(*(f"_other_{name}" for name in aggregates))
         )
-        return replace(self, whole=whole, sliced=sliced)
+        return replace(self, whole=whole, sliced=sliced, placed=True)
 
     def _with_other_slices(self, aggregates: dict[str, Running], sides: list[Frame]) -> DataFrame:
         """The sliced rows with ``_other_<name>``: each aggregate over the key's slices on ``sides``."""
         piece = [*self.keys, SLICE]
-        parts = self.sliced.groupBy(*piece).agg(
-            *(each.of_rows.alias(name) for name, each in aggregates.items())
-        )
+        parts = self.sliced.groupBy(*piece).agg(*(each.of_rows.alias(name) for name, each in aggregates.items()))
 
         def beside(each: Running, name: str) -> Column:
             values = [each.of_parts(name).over(side(self.keys, [SLICE])) for side in sides]
@@ -199,4 +199,4 @@ class Timeline:
         )
         # Only the first and last key of a slice can continue elsewhere: at most two rows per slice.
         others = materialize(others.where("_continues").drop("_continues"))
-        return join_on(self.sliced, F.broadcast(others), piece, "left")
+        return join_on(self.slice_per_task(), F.broadcast(others), piece, "left")

@@ -31,17 +31,18 @@ def unmasked_anomalies(transactions: DataFrame, rule: AnomalyRule = STANDARD_RUL
     no_history = {"entry_count": F.lit(0).cast("long"), "entry_total": F.lit(0.0)}
     judged = _judge(timeline.whole.withColumns(no_history), ACCOUNT, rule).select(*columns)
     if timeline.sliced is not None:
-        sliced = _with_entries(timeline.sliced, _settle_entries(timeline.sliced, rule))
+        sliced = _with_entries(timeline, _settle_entries(timeline, rule))
         judged = judged.unionByName(_judge(sliced, _PIECE, rule).select(*columns))
     return judged.where(rule.flags())
 
 
-def _with_entries(sliced: DataFrame, entries: DataFrame) -> DataFrame:
+def _with_entries(timeline: Timeline, entries: DataFrame) -> DataFrame:
     # One row per slice of an oversized account, so the number of tasks bounds the broadcast.
-    return join_on(sliced, F.broadcast(entries.select(*_PIECE, "entry_count", "entry_total")), _PIECE)
+    entries = F.broadcast(entries.select(*_PIECE, "entry_count", "entry_total"))
+    return join_on(timeline.sliced, entries, _PIECE).repartitionById(timeline.slices, SLICE)
 
 
-def _settle_entries(sliced: DataFrame, rule: AnomalyRule) -> DataFrame:
+def _settle_entries(timeline: Timeline, rule: AnomalyRule) -> DataFrame:
     """The count and total of the unflagged amounts that precede each slice."""
     earlier = Window.partitionBy(*ACCOUNT).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     entry = {
@@ -54,7 +55,7 @@ def _settle_entries(sliced: DataFrame, rule: AnomalyRule) -> DataFrame:
     # The first slice goes alone, so that the others start from a realistic guess.
     ready = (F.col("entry_count") > 0) | (F.count("*").over(earlier) == 0)
     unknown = {"used_count": "long", "used_total": "double", "kept_count": "long", "kept_total": "double"}
-    pieces = sliced.select(*_PIECE).distinct()
+    pieces = timeline.sliced.select(*_PIECE).distinct()
     pieces = pieces.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
     while True:
         pieces = materialize(pieces.withColumns(entry).withColumn("due", ready & ~settled))
@@ -62,7 +63,7 @@ def _settle_entries(sliced: DataFrame, rule: AnomalyRule) -> DataFrame:
         if due.isEmpty():
             return pieces
         rejudged = (
-            _judge(_with_entries(sliced, due), _PIECE, rule)
+            _judge(_with_entries(timeline, due), _PIECE, rule)
             .groupBy(*_PIECE)
             .agg(
                 F.max("entry_count").alias("used_count"),
@@ -75,10 +76,10 @@ def _settle_entries(sliced: DataFrame, rule: AnomalyRule) -> DataFrame:
 
 
 def _judge(rows: DataFrame, keys: tuple[str, ...], rule: AnomalyRule) -> DataFrame:
-    return map_in_order(rows, keys, EVENT_ORDER, _history_kernel(rule.min_history, rule.multiplier), _HISTORY)
+    return map_in_order(rows, keys, EVENT_ORDER, _history_kernel(rule.min_history, rule.threshold), _HISTORY)
 
 
-def _history_kernel(min_history: int, multiplier: float) -> Kernel:
+def _history_kernel(min_history: int, threshold: float) -> Kernel:
     inputs = ("amount", OPENS, "entry_count", "entry_total")
 
     def kernel(batches):
@@ -92,7 +93,7 @@ def _history_kernel(min_history: int, multiplier: float) -> Kernel:
                 mean = kept_total / kept if kept else amount
                 counts.append(kept)
                 means.append(mean)
-                if kept < min_history or abs(amount) <= multiplier * abs(mean):
+                if kept < min_history or abs(amount) <= threshold * abs(mean):
                     kept, kept_total = kept + 1, kept_total + amount
             batch = batch.append_column("prior_count", pa.array(counts, pa.int64()))
             yield batch.append_column("running_mean_before", pa.array(means, pa.float64()))

@@ -2,6 +2,7 @@
 
 from tallywire.plans.common_sql import (
     ALERT,
+    BEYOND_ROUNDING,
     BY_ARRIVAL,
     BY_EVENT,
     FLAGGED,
@@ -67,7 +68,8 @@ labels AS (
 settings AS (SELECT min_history, unnest([2, 3, 4, 6, 8]) AS multiplier FROM unnest([3, 5, 10]) t(min_history)),
 trials AS (
     SELECT min_history, multiplier, spurious,
-           prior_count >= min_history AND abs(amount) > multiplier * abs(running_mean_before) AS flagged
+           prior_count >= min_history
+               AND abs(amount) > multiplier * {BEYOND_ROUNDING} * abs(running_mean_before) AS flagged
     FROM settings LEFT JOIN (SELECT * FROM {_JUDGED} LEFT JOIN labels USING (transaction_id)) ON true
 )
 SELECT min_history, multiplier, count(*) FILTER (flagged) AS flagged_count,
@@ -105,7 +107,7 @@ FROM taken
 WINDOW last_day AS (
     PARTITION BY account_id ORDER BY epoch_us(event_time) RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING
 )
-QUALIFY prior_count >= 5 AND abs(amount) > 4 * abs(trailing_mean)
+QUALIFY prior_count >= 5 AND abs(amount) > 4 * {BEYOND_ROUNDING} * abs(trailing_mean)
 """
 
 MEDIAN_OUTLIERS = f"""

@@ -12,6 +12,7 @@ from tallywire.schemas import ARRIVAL_ORDER
 from tallywire.sources.tables import read_table, stream_table
 from tallywire.storage.tables import publish
 from tallywire.streaming.detectors import RunningMean, SpellMean, WeightedMean, WindowSpikes, account_baselines
+from tallywire.streaming.runner import Target
 from tallywire.streaming.sinks import to_upserts
 from tallywire.streaming.stateful import Step, with_state
 
@@ -27,9 +28,10 @@ def stream_account_baselines(
     spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
     """Keep a table of each account's running count and mean up to date, across a restart at ``cutover``."""
-    into = target(spark, root, "account_baselines")
+    root = workspace(spark, root)
+    into = Target.under(root, "account_baselines")
     return postings_with_restart(
-        spark, data_dir, cutover, lambda postings: to_upserts(account_baselines(postings), into, ["account_id"])
+        spark, data_dir, root, cutover, lambda postings: to_upserts(account_baselines(postings), into, ["account_id"])
     )
 
 

@@ -18,7 +18,8 @@ BY_LOG = "log_time, log_partition, log_offset"
 BY_EVENT = "event_time NULLS FIRST, transaction_id NULLS FIRST, amount NULLS FIRST"
 BY_ARRIVAL = f"arrived_at, {BY_EVENT}"
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-FLAGGED = "prior_count >= 5 AND abs(amount) > 4 * abs(running_mean_before)"
+BEYOND_ROUNDING = "(1 + 1e-11)"
+FLAGGED = f"prior_count >= 5 AND abs(amount) > 4 * {BEYOND_ROUNDING} * abs(running_mean_before)"
 ALERT = "account_id, transaction_id, amount, running_mean_before"
 WINDOW_START = "time_bucket(INTERVAL 2 MINUTE, event_time)"
 WINDOW_END = f"{WINDOW_START} + INTERVAL 2 MINUTE"

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tallywire.operators import feed_health
 from tallywire.operators.messages import decode, field_census
 from tallywire.operators.rollups import flatten
-from tallywire.plans.replay import CUTOVER, postings_with_restart, target, workspace
+from tallywire.plans.replay import CUTOVER, postings_with_restart, workspace
 from tallywire.sources.csv_exports import unpack_exports
 from tallywire.sources.log import FolderLog
 from tallywire.sources.tables import read_table, stream_table
-from tallywire.storage.folders import scratch_folder
 from tallywire.streaming.csv_replay import replay_exports
 from tallywire.streaming.dedup import first_arrivals
 from tallywire.streaming.intake import POSITION, Intake
 from tallywire.streaming.publisher import publish_messages
+from tallywire.streaming.runner import Target
 from tallywire.streaming.sinks import to_commits
 
 
@@ -62,18 +62,19 @@ def validated_dedup_rollups(spark: SparkSession, data_dir: str, root: str | None
 
 def csv_export_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the archived CSV exports into keyed messages and return the transactions those hold."""
-    exports = f"{scratch_folder(spark, 'exports')}/files"
-    unpack_exports(read_table(spark, data_dir, "export_lines"), exports)
-    return decode(replay_exports(spark, exports, workspace(spark, root)).result())
+    root = workspace(spark, root)
+    unpack_exports(read_table(spark, data_dir, "export_lines"), f"{root}/exports")
+    return decode(replay_exports(spark, f"{root}/exports", root).result())
 
 
 def stream_dedup_transactions(
     spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
     """Keep the first arrival of each transaction id, remembering ids across a restart at ``cutover``."""
-    into = target(spark, root, "first_arrivals")
+    root = workspace(spark, root)
+    into = Target.under(root, "first_arrivals")
     return postings_with_restart(
-        spark, data_dir, cutover, lambda postings: to_commits(first_arrivals(postings), into, "update")
+        spark, data_dir, root, cutover, lambda postings: to_commits(first_arrivals(postings), into, "update")
     )
 
 

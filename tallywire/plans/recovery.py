@@ -40,10 +40,8 @@ def restart_anomaly_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
     """Stop the alert stream at ``cutover`` and restart it; ``run_no`` tells which run wrote each alert."""
-    replay = LogReplay(spark, data_dir, root, cutover)
-    first_run = replay.deliver(1, [ALERTS]).alert_table().commits()
-    table = replay.deliver(2, [ALERTS]).alert_table()
-    run_no = F.when(F.col("commit").isin(first_run), 1).otherwise(2)
+    table = LogReplay(spark, data_dir, root, cutover).deliver_all([ALERTS]).alert_table()
+    run_no = F.when(F.col("commit") == table.commits()[0], 1).otherwise(2)
     return table.read(with_commit=True).select(*ALERT_COLUMNS, run_no.alias("run_no"))
 
 

@@ -42,7 +42,7 @@ class LogReplay:
         self._spark = spark
         self._last = len(instants) + 1
         self.root = workspace(spark, root)
-        self.deliveries = Deliveries.cut_at(read_table(spark, data_dir, "txn_log"), "log_time", instants)
+        self.deliveries = Deliveries.cut_at(read_table(spark, data_dir, "txn_log"), "log_time", instants, self.root)
 
     def job(self, **options) -> RevenueJob:
         """The revenue job as a newly started process would find it."""
@@ -63,10 +63,10 @@ class LogReplay:
 
 
 def postings_with_restart(
-    spark: SparkSession, data_dir: str, cutover: datetime, start: Callable[[DataFrame], Flow]
+    spark: SparkSession, data_dir: str, root: str, cutover: datetime, start: Callable[[DataFrame], Flow]
 ) -> DataFrame:
     """Run a query on the postings that arrived before ``cutover``, restart it for the rest, and read its table."""
-    deliveries = Deliveries.cut_at(read_table(spark, data_dir, "posted_txns"), "arrived_at", [cutover])
+    deliveries = Deliveries.cut_at(read_table(spark, data_dir, "posted_txns"), "arrived_at", [cutover], root)
     deliveries.release(1)
     start(deliveries.stream()).wait()
     deliveries.release(2)

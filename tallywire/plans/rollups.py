@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import finite
+from tallywire.functions.clock import DAY
 from tallywire.operators import lateness
 from tallywire.operators.restatements import merge_late_rows, publish_rollups
-from tallywire.operators.rollups import account_sessions, flatten, hourly_figures, rollup, sliding_revenue
+from tallywire.operators.rollups import RollupSpec, account_sessions, flatten, hourly_figures, rollup, sliding_revenue
 from tallywire.plans.replay import REPLAY_TRIGGER, target, workspace
 from tallywire.sources.deliveries import Deliveries
 from tallywire.sources.tables import read_table, stream_table
@@ -23,9 +24,16 @@ def rollup_backfill(spark: SparkSession, data_dir: str, root: str | None = None)
     return publish(totals, f"{workspace(spark, root)}/rollups")
 
 
+def daily_rollup_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the totals per UTC day, account and source system, for readers who need no finer windows."""
+    totals = flatten(rollup(read_table(spark, data_dir, "posted_txns"), RollupSpec(window=DAY)))
+    return publish(totals, f"{workspace(spark, root)}/daily_rollups")
+
+
 def stream_rollups_late_drop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Catch up on a backlog one arrival day per batch, dropping the rows that fall behind the watermark."""
-    days = Deliveries.daily(read_table(spark, data_dir, "posted_txns"), "arrived_at")
+    root = workspace(spark, root)
+    days = Deliveries.daily(read_table(spark, data_dir, "posted_txns"), "arrived_at", root)
     # A stream with a backlog is never idle, and an idle batch would advance the watermark early. Instead, an
     # empty day after the last one closes the remaining windows.
     into = replace(target(spark, root, "caught_up_rollups"), every=REPLAY_TRIGGER, idle_batches=False)
@@ -76,6 +84,11 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_losses(read_table(spark, data_dir, "posted_txns"))
 
 
+def future_dated_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the postings from fast clocks that closed windows early, with the rows and money each one cost."""
+    return lateness.fast_clock_losses(read_table(spark, data_dir, "posted_txns"))
+
+
 def rollup_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct every version of each 2-minute total that the live view showed, trigger by trigger."""
     return lateness.rollup_versions(read_table(spark, data_dir, "posted_txns"))

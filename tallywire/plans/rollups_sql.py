@@ -108,3 +108,34 @@ SELECT source_system, arrival_date, count(*) AS row_count,
        count(*) FILTER (overtaken) AS out_of_order_count
 FROM delays GROUP BY source_system, arrival_date
 """
+
+DAILY_ROLLUPS = f"""
+WITH {POSTED},
+days AS (
+    SELECT event_time::DATE::TIMESTAMP AS window_start, (event_time::DATE + 1)::TIMESTAMP AS window_end,
+           account_id, source_system, sum(amount) AS total_amount, count(transaction_id) AS txn_count
+    FROM timed GROUP BY ALL
+)
+SELECT *, account_id || '_' || source_system || strftime(window_start, '_%Y%m%d000000') AS aggregation_id FROM days
+"""
+
+FAST_CLOCK_LOSSES = f"""
+WITH {POSTED},
+numbered AS (SELECT *, dense_rank() OVER (ORDER BY time_bucket(INTERVAL 30 SECOND, arrived_at)) AS batch FROM timed),
+seen AS (
+    SELECT amount, {WINDOW_END} + INTERVAL 3 MINUTE AS closes_at,
+           max([epoch_us(event_time), epoch_us(arrived_at)]) OVER earlier AS leader,
+           max(least(event_time, arrived_at)) OVER earlier AS credible
+    FROM numbered WINDOW earlier AS (ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+),
+losses AS (
+    SELECT make_timestamp(leader[1]) AS event_time, make_timestamp(leader[2]) AS arrived_at,
+           count(*) AS lost_count, coalesce(sum(abs(amount)), 0) AS lost_magnitude
+    FROM seen WHERE credible < closes_at AND closes_at <= make_timestamp(leader[1]) GROUP BY leader
+)
+SELECT event_time, arrived_at, source_system, transaction_id, lost_count, lost_magnitude
+FROM losses JOIN timed USING (event_time, arrived_at)
+QUALIFY row_number() OVER (
+    PARTITION BY event_time, arrived_at ORDER BY source_system DESC NULLS LAST, transaction_id DESC NULLS LAST
+) = 1
+"""

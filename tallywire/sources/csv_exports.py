@@ -7,6 +7,7 @@ from tallywire.functions.amounts import finite
 from tallywire.functions.clock import parse_instant
 from tallywire.functions.payloads import fields_of
 from tallywire.schemas import EVENT_FIELDS
+from tallywire.storage import folders
 
 _LAYOUT = ", ".join(f"{name} string" for name in (*EVENT_FIELDS, "unparsed"))
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "unparsed"}
@@ -14,10 +15,13 @@ _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def unpack_exports(lines: DataFrame, path: str) -> None:
-    """Write archived lines back to text files, in one folder per export. A long export gets several parts."""
+    """Write archived lines back to text files, once. Each export gets a folder, a long one with several parts."""
+    if folders.exists(lines.sparkSession, path):
+        return
     order = ["file_name", "line_no"]
     in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select("file_name", "line_text").write.partitionBy("file_name").text(path)
+    parent, name = path.rsplit("/", 1)
+    folders.Draft(in_order.select("file_name", "line_text"), parent, ("file_name",), "text").publish(name)
 
 
 def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,25 +11,28 @@ from tallywire.storage import folders
 
 
 class Deliveries:
-    """Recorded rows, numbered by ``delivery``, that are released in order into the folder ``inbox``."""
+    """Recorded rows, numbered by ``delivery``, that are released in order into the folder ``inbox``.
 
-    def __init__(self, rows: DataFrame, delivery: Column):
+    They are laid out under ``root`` once. A later replay there finds released what an earlier one released.
+    """
+
+    def __init__(self, rows: DataFrame, delivery: Column, root: str):
         self._spark = rows.sparkSession
         self._rows = rows
-        root = folders.scratch_folder(self._spark, "replay")
         self._waiting = f"{root}/waiting"
         self.inbox = folders.create(self._spark, f"{root}/inbox")
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        if not folders.exists(self._spark, self._waiting):
+            folders.Draft(rows.withColumn("delivery", delivery), root, ("delivery",)).publish("waiting")
 
     @classmethod
-    def cut_at(cls, rows: DataFrame, time: str, instants: Sequence[datetime]) -> "Deliveries":
+    def cut_at(cls, rows: DataFrame, time: str, instants: Sequence[datetime], root: str) -> "Deliveries":
         """Delivery 1 is what came before the first of ``instants``; each of them starts the next."""
-        return cls(rows, sum(((F.col(time) >= F.lit(cut)).cast("int") for cut in instants), F.lit(1)))
+        return cls(rows, sum(((F.col(time) >= F.lit(cut)).cast("int") for cut in instants), F.lit(1)), root)
 
     @classmethod
-    def daily(cls, rows: DataFrame, time: str) -> "Deliveries":
+    def daily(cls, rows: DataFrame, time: str, root: str) -> "Deliveries":
         """One delivery for each UTC date of ``time``."""
-        return cls(rows, F.unix_date(utc_date(time)))
+        return cls(rows, F.unix_date(utc_date(time)), root)
 
     def pending(self) -> list[int]:
         """The numbers of the deliveries that have rows and are not released yet."""

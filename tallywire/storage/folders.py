@@ -79,13 +79,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class Draft:
-    """A new Parquet folder, hidden from readers of ``parent`` until it is published."""
+    """A new folder of ``rows``, hidden from readers of ``parent`` until it is published."""
 
-    def __init__(self, rows: DataFrame, parent: str, partition_by: tuple[str, ...] = ()):
+    def __init__(self, rows: DataFrame, parent: str, partition_by: tuple[str, ...] = (), format: str = "parquet"):
         self._spark = rows.sparkSession
         self._parent = parent
         self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self.path)
+        rows.write.partitionBy(*partition_by).save(self.path, format)
 
     def publish(self, name: str) -> bool:
         """Give the folder its final name. If the name is taken, the earlier contents win."""
@@ -104,7 +104,7 @@ class Draft:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach. It is removed when the application ends."""
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    shared = _shared_folder(spark)
     if not shared:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
@@ -118,6 +118,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that a block made as soon as it ends, for work that repeats without end."""

@@ -1,7 +1,10 @@
 """One log line for every finished micro-batch, for those who operate a stream."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
 
 log = logging.getLogger(__name__)
@@ -30,3 +33,14 @@ class ProgressLog(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         if event.exception:
             log.error("query %s failed: %s", event.id, event.exception.splitlines()[0])
+
+
+@contextmanager
+def logged_progress(spark: SparkSession) -> Iterator[None]:
+    """Log the progress of the session's streams for the length of a block."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)

@@ -1,5 +1,6 @@
 """Starting streaming queries and seeing them through."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ _LOCAL_SETTINGS = {
 }
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _POLL_SECONDS = 0.25
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: Target) -> Stre
         settings |= _LOCAL_SETTINGS
         # Every partition is a state store, and adaptive execution cannot merge those.
         settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": interval(target.every)} if target.every else {"availableNow": True}
     writer = writer.queryName(target.checkpoint).option("checkpointLocation", target.checkpoint).trigger(**trigger)
-    with overridden(spark, {**unset, _IDLE_BATCHES: str(target.idle_batches).lower()}):
-        return writer.start()
+    with _STARTING:
+        unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        with overridden(spark, {**unset, _IDLE_BATCHES: str(target.idle_batches).lower()}):
+            return writer.start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

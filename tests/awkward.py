@@ -20,7 +20,8 @@ BURSTS = [-3 * 86_400, -2 * 86_400, -86_400, -82_800, -1_800, -240, 0, 1_800, 3_
 STEPS = [0, 0, 0, 0.000001, 30, 60, 119.999999, 120, 180, 240, 600]
 DELAYS = [0, 0, 0, 1, 30, 180, 181, 480, 90_000, -900]
 
-BROKEN_PAYLOADS = [None, b"", b" ", b"ping", b'"ping"', b"42", b"null", b"[]", b"{}", b'[{"amount": 1}]', b"\xc3\x01\xff"]
+NOT_JSON = [None, b"", b" ", b"ping"]
+BROKEN_PAYLOADS = [*NOT_JSON, b'"ping"', b"42", b"null", b"[]", b"{}", b'[{"amount": 1}]', b"\xc3\x01\xff"]
 BROKEN_FIELDS = [
     {"amount": "12.50"},
     {"amount": "-7", "account_id": None, "event_time": 1711929600123},

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tallywire.operators.skew import SLICE_ROWS
 from tallywire.session import build_session, overridden
 from tests.awkward import write_awkward_tables
-from tests.support import Tables, write_tables
+from tests.support import Feed, Tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
+            # Hundreds of short jobs: spare them the optimising compiler and the checksum files.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -36,6 +39,24 @@ def small_slices(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def root(tmp_path) -> str:
+    """A folder for a job's tables and checkpoints."""
+    return str(tmp_path / "root")
+
+
+@pytest.fixture
+def log(tmp_path) -> Feed:
+    """An empty transaction log."""
+    return Feed(tmp_path / "log", "txn_log")
+
+
+@pytest.fixture
+def feed(tmp_path) -> Feed:
+    """An empty folder of postings."""
+    return Feed(tmp_path / "postings", "posted_txns")
+
+
 @pytest.fixture(scope="session")
 def recorded() -> Tables:
     """A week of recorded feeds."""

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -10,7 +11,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallywire.sources.tables import TABLES
 
 MIDNIGHT = datetime(2024, 4, 1)
 
@@ -78,6 +81,44 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> Tables:
     return Tables(folder)
 
 
+def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
+    """``rows`` as a DataFrame with the schema of ``table``."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table])))
+
+
+class Feed:
+    """A folder to which a test adds rows of ``table``, one file at a time."""
+
+    def __init__(self, folder: Path, table: str):
+        folder.mkdir(parents=True)
+        self.path = str(folder)
+        self.rows: list[dict] = []
+        self._table = table
+        self._files = 0
+
+    def add(self, *rows: dict) -> None:
+        """Add a file that is newer than all before it."""
+        self._files += 1
+        self.rows += rows
+        hidden = Path(self.path, f".{self._files}.parquet")
+        write_rows(hidden, self._table, rows)
+        os.utime(hidden, (self._files, self._files))
+        hidden.rename(hidden.with_name(f"{self._files}.parquet"))
+
+    def send(self, *postings: dict) -> None:
+        """Add ``postings`` to a log as its next records."""
+        self.add(*(record(offset, payload(row)) for offset, row in enumerate(postings, start=len(self.rows))))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The rows as a stream with one batch per file."""
+        return spark.readStream.schema(TABLES[self._table]).option("maxFilesPerTrigger", 1).parquet(self.path)
+
+
+def snapshot(folder) -> dict[str, bytes]:
+    """Every file under ``folder`` with its contents."""
+    return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def at(seconds: float) -> datetime:
     """The time ``seconds`` after the midnight at which replays are cut."""
     return MIDNIGHT + timedelta(seconds=seconds)
@@ -126,6 +167,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     return table.cast(pa.schema(plain)).to_pylist()
 
 
+def tuples(result: DataFrame, *names: str) -> list[tuple]:
+    """Some columns of a result, sorted."""
+    return sorted((tuple(row.values()) for row in rows_of(result.select(*names))), key=lambda row: nulls_first(*row))
+
+
+def pick(row: dict, *names: str) -> dict:
+    """Some of a row's columns."""
+    return {name: row[name] for name in names}
+
+
 def nulls_first(*values) -> tuple:
     """A sort key that orders as Spark does: nulls first and text by its bytes."""
     return tuple((value is not None, value.encode() if isinstance(value, str) else value) for value in values)

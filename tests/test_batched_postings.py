@@ -3,8 +3,8 @@
 import pytest
 
 from tallywire.plans.reconciliation import reconcile_batched_postings
-from tests.support import assert_same_rows, grouped, posting, rows_of, write_tables
-from tests.test_jobs_against_loops import matched_postings
+from tests.loops import matched_postings
+from tests.support import assert_same_rows, grouped, pick, posting, rows_of, write_tables
 
 BOOKING = ["account_id", "currency", "ledger_transaction_id", "ledger_time", "ledger_amount"]
 
@@ -25,10 +25,8 @@ def test_batches_add_up_and_use_each_leftover_once(spark, tables):
     result = rows_of(reconcile_batched_postings(spark, tables.path))
     leftovers = grouped(matched_postings(tables), ["status"])
     bookings = grouped(result, BOOKING)
-    assert_same_rows(
-        [dict(zip(BOOKING, key)) for key in bookings],
-        [{name: (row | {"ledger_amount": row["amount"]})[name] for name in BOOKING} for row in leftovers["ledger_only",]],
-    )
+    unbooked = [pick(row | {"ledger_amount": row["amount"]}, *BOOKING) for row in leftovers["ledger_only",]]
+    assert_same_rows([dict(zip(BOOKING, key)) for key in bookings], unbooked)
     for rows in bookings.values():
         if rows[0]["status"] == "batched":
             assert len(rows) == rows[0]["batch_size"] > 1
@@ -54,7 +52,8 @@ def test_two_batches_can_share_a_burst_but_not_a_posting(spark, tmp_path):
 
 
 def test_sums_across_pauses_currencies_or_days_explain_nothing(spark, tmp_path):
-    sales = [posting("a", 1.0, 0), posting("b", 2.0, 10), posting("euro", 4.0, 20, currency="EUR"), posting("c", 8.0, 900)]
+    in_euros = posting("euro", 4.0, 20, currency="EUR")
+    sales = [posting("a", 1.0, 0), posting("b", 2.0, 10), in_euros, posting("c", 8.0, 900)]
     sums = [booked("early", 3.0, -5), booked("late", 3.0, 90_000), booked("mixed", 7.0, 60), booked("apart", 11.0, 950)]
     assert not any(members(spark, tmp_path, *sales, *sums).values())
 

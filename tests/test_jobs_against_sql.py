@@ -57,6 +57,7 @@ STATEMENTS = {
     offsets.sink_backlog: offsets_sql.BACKLOG,
     offsets.partition_key_skew: offsets_sql.PARTITION_LOAD,
     rollups.rollup_backfill: rollups_sql.ALL_ROLLUPS,
+    rollups.daily_rollup_backfill: rollups_sql.DAILY_ROLLUPS,
     rollups.stream_rollups_late_drop: rollups_sql.ROLLUPS_IN_DAILY_BATCHES,
     rollups.stream_hourly_from_rollups: rollups_sql.HOURLY_FIGURES,
     rollups.stream_sliding_revenue: rollups_sql.SLIDING_REVENUE,
@@ -64,6 +65,7 @@ STATEMENTS = {
     rollups.late_dropped_transactions: rollups_sql.LATE_ROWS,
     rollups.late_correction_merge: rollups_sql.RESTATED_ROLLUPS,
     rollups.watermark_delay_sweep: rollups_sql.DELAY_LOSSES,
+    rollups.future_dated_losses: rollups_sql.FAST_CLOCK_LOSSES,
     rollups.rollup_change_feed: rollups_sql.ROLLUP_VERSIONS,
     rollups.arrival_delay_profile: rollups_sql.DELAY_PROFILE,
     anomalies.anomaly_backfill: anomalies_sql.EVENT_ORDER_ALERTS,

@@ -10,7 +10,7 @@ import pytest
 from tallywire.models.peer_groups import FEATURES, PeerGroups
 from tallywire.models.training import load_parameters
 from tallywire.plans import models
-from tests.support import Tables, assert_same_rows, grouped, posting, rows_of, write_tables
+from tests.support import assert_same_rows, grouped, posting, rows_of, write_tables
 
 
 def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
@@ -93,7 +93,8 @@ def test_forecast_reports_actual_and_mean_revenue(spark, tables):
     result = rows_of(models.hourly_revenue_forecast(spark, tables.path))
     assert len(grouped(result, ["source_system", "hour_start"])) == len(result) == (96 if tables.postings() else 0)
     dollars = (row for row in tables.postings() if row["currency"] == "USD" and row["event_time"])
-    hours = grouped((row | {"hour": pd.Timestamp(row["event_time"]).floor("h")} for row in dollars), ["source_system", "hour"])
+    by_hour = (row | {"hour": pd.Timestamp(row["event_time"]).floor("h")} for row in dollars)
+    hours = grouped(by_hour, ["source_system", "hour"])
     for row in result:
         starts = (row["hour_start"] - pd.Timedelta(days=days) for days in range(7))
         actual, *earlier = (sum(each["amount"] for each in hours[row["source_system"], start]) for start in starts)
@@ -111,7 +112,8 @@ def test_forecast_beats_the_plain_mean(spark, scale):
 def test_forecast_ignores_the_target_day(spark, tmp_path):
     history = [posting(f"t{n}", 10.0 + n % 17, -997 * n) for n in range(1, 500)]
     quiet, busy = (
-        write_tables(tmp_path / str(amount), posted_txns=[*history, posting("today", amount, 60)]) for amount in (1.0, 1e6)
+        write_tables(tmp_path / str(amount), posted_txns=[*history, posting("today", amount, 60)])
+        for amount in (1.0, 1e6)
     )
     expected = rows_of(models.hourly_revenue_forecast(spark, quiet.path).drop("actual_amount"))
     assert_same_rows(models.hourly_revenue_forecast(spark, busy.path).drop("actual_amount"), expected)
@@ -135,5 +137,6 @@ def test_outlier_scores_notice_an_unusual_combination_of_usual_traits(spark, tmp
     tills = [posting(f"till{day}", 20.0, 86_400 * day) for day in range(0, 800, 2)]
     bills = [posting(f"bill{day}", 5_000.0, 86_400 * day, source_system="billing_sys") for day in range(1, 800, 2)]
     tables = write_tables(tmp_path, posted_txns=[*tills, *bills, posting("mixed", 5_000.0, 86_400 * 800)])
-    scores = dict(models.unsupervised_outlier_scores(spark, tables.path).select("transaction_id", "outlier_score").collect())
+    scored = models.unsupervised_outlier_scores(spark, tables.path)
+    scores = dict(scored.select("transaction_id", "outlier_score").collect())
     assert scores["mixed"] > max(scores["till400"], scores["bill401"]) + 2

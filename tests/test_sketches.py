@@ -68,13 +68,13 @@ def test_heavy_accounts_are_listed(spark, tables):
     assert_heavy_accounts(rows_of(reports.stream_heavy_accounts(spark, tables.path)), tables)
 
 
-def test_heavy_accounts_survive_more_accounts_than_counters_across_batches(spark, tmp_path):
+def test_heavy_accounts_survive_more_accounts_than_counters_across_batches(spark, tmp_path, root):
     accounts = ["early"] * 300 + ["steady" if n % 100 == 0 else f"ACC-{n}" for n in range(29_560)] + ["light"] * 140
     tables = write_tables(tmp_path, posted_txns=[posting("t", 1.0, n, account_id=a) for n, a in enumerate(accounts)])
-    feed = Deliveries.cut_at(read_table(spark, tables.path, "posted_txns"), "arrived_at", [at(9_000), at(20_000)])
+    feed = Deliveries.cut_at(read_table(spark, tables.path, "posted_txns"), "arrived_at", [at(9_000), at(20_000)], root)
     for number in feed.pending():
         feed.release(number)
-        days = to_upserts(daily_heavy_accounts(feed.stream()), Target.under(str(tmp_path), "heavy"), ["arrival_date"])
+        days = to_upserts(daily_heavy_accounts(feed.stream()), Target.under(root, "heavy"), ["arrival_date"])
         days.wait()
     listed = rows_of(days.read().select("arrival_date", "day_rows", F.inline("heavy")))
     assert {row["account_id"] for row in listed} == {"early", "steady"}
