@@ -33,9 +33,11 @@ def json_type(variant_schema: Column) -> Column:
     name = F.substring_index(variant_schema, "<", 1)
     return (
         F.when(name == "STRING", "string")
-        .when(~name.isin("VOID", "BOOLEAN", "ARRAY", "OBJECT"), "number")
         .when(name == "VOID", "null")
-        .otherwise(F.lower(name))
+        .when(name == "BOOLEAN", "boolean")
+        .when(name == "ARRAY", "array")
+        .when(name == "OBJECT", "object")
+        .when(name.isNotNull(), "number")
     )
 
 

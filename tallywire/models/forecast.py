@@ -7,7 +7,7 @@ that towards the plain mean by the share of their disagreement that noise does n
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions.clock import DAY, HOUR, floor_time, micros
@@ -21,7 +21,7 @@ def forecast_latest_day(transactions: DataFrame, currency: str = "USD", history_
     hours = _hourly_revenue(transactions, currency, target, timedelta(days=history_days))
     is_past = F.col("hour") < 0
 
-    def past(name: str):
+    def past(name: str) -> Column:
         return F.when(is_past, F.col(name))
 
     by_hour = hours.groupBy("source_system", F.pmod("hour", F.lit(24)).alias("hour_of_day")).agg(

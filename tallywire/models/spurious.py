@@ -4,8 +4,8 @@ import math
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +17,8 @@ from tallywire.operators.timeline import Timeline, count, highest, total
 from tallywire.storage.folders import materialize
 
 _REPEAT_WITHIN = timedelta(minutes=2)
-# The ridge penalty, in labelled rows: it matters for a few hundred verdicts and fades with more.
-_PENALTY = 2.0
+# The ridge penalty is this over the number of verdicts: it matters for a few hundred and fades with more.
+_PENALTY = 8.0
 _SCORE_BINS = 100_000
 
 
@@ -98,8 +98,10 @@ class SpuriousModel:
             "transaction_id", label.cast("double"), array_to_vector(F.array(*features.values())).alias("features")
         )
         size = spurious + genuine
+        # With so few features, Newton's method needs far fewer passes over the rows than gradient steps do.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY / size, maxIter=15, tol=1e-2)
         with training_set(rows, "transaction_id", size) as rows:
-            fitted = LogisticRegression(regParam=_PENALTY / size, maxIter=40, tol=1e-4).fit(rows)
+            fitted = logistic.fit(rows)
         intercept, *weights = reproducible([fitted.intercept, *fitted.coefficients.toArray()])
         return cls(intercept, dict(zip(features, weights)))
 

@@ -2,7 +2,8 @@
 
 Amount, time of day, source system and pace are cut into a few bands, which together form a cell. The
 chance of a cell is its share of the account's other transactions. Where those are few it falls back on the
-account's habits for each trait alone, and these fall back on the habits of all accounts.
+account's habits for each trait alone, and these fall back on the habits of all accounts. Bands of amounts
+grow e-fold, so the chance of one above the account's usual band is spread over that much more money.
 """
 
 import math
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import finite
 from tallywire.functions.clock import elapsed, micros, utc_hour
-from tallywire.functions.joins import join_on
 from tallywire.operators.anomalies import ACCOUNT
+from tallywire.operators.skew import find_hot_keys, join_salted
 from tallywire.operators.timeline import Timeline, highest
 from tallywire.schemas import EVENT_ORDER, SOURCE_SYSTEMS
 from tallywire.storage.folders import materialize
@@ -25,18 +26,19 @@ _CELL_PRIOR = 200
 
 _PACES = (timedelta(seconds=10), timedelta(minutes=2), timedelta(minutes=30), timedelta(hours=12))
 _LARGEST_BAND = 20
+_MISSING = _LARGEST_BAND + 1
 
 
 def _traits() -> dict[str, Column]:
-    """Each trait as the text of its band. A missing value is a band of its own."""
+    """Each trait as the number of its band. A missing value is a band of its own."""
     amount, pause = F.col("amount"), elapsed("previous_time", "event_time")
     bands = {
-        "amount": F.signum(amount).cast("int") * F.least(F.ceil(F.log1p(F.abs(amount))), F.lit(_LARGEST_BAND)),
+        "amount": F.signum(amount) * F.least(F.ceil(F.log1p(F.abs(amount))), F.lit(_LARGEST_BAND)),
         "hour": F.floor(utc_hour("event_time") / 6),
-        "source_system": F.when(F.col("source_system").isin(*SOURCE_SYSTEMS), F.col("source_system")),
+        "source_system": F.array_position(F.lit(list(SOURCE_SYSTEMS)), F.col("source_system")),
         "pace": sum((pause > micros(limit)).cast("int") for limit in _PACES),
     }
-    return {f"{name}_band": F.coalesce(band.cast("string"), F.lit("other")) for name, band in bands.items()}
+    return {f"{name}_band": F.coalesce(band.cast("int"), F.lit(_MISSING)) for name, band in bands.items()}
 
 
 def surprise_scores(transactions: DataFrame) -> DataFrame:
@@ -46,8 +48,9 @@ def surprise_scores(transactions: DataFrame) -> DataFrame:
     timeline = Timeline.of(rows, ACCOUNT, [*EVENT_ORDER, "source_system"])
     banded = timeline.before(previous_time=highest("event_time")).rows().withColumns(traits)
     banded = materialize(banded.drop("previous_time"))
-    cells = _score_cells(banded, list(traits))
-    return join_on(banded, cells, [*ACCOUNT, *traits]).select(*rows.columns, "outlier_score", "rarest_trait")
+    cell = [*ACCOUNT, *traits]
+    scored = join_salted(banded, _score_cells(banded, list(traits)), cell, "inner", find_hot_keys(banded, cell))
+    return scored.select(*rows.columns, "outlier_score", "rarest_trait")
 
 
 def _score_cells(banded: DataFrame, traits: list[str]) -> DataFrame:
@@ -63,13 +66,16 @@ def _score_cells(banded: DataFrame, traits: list[str]) -> DataFrame:
     }
     apart = math.prod(map(F.col, chances))
     together = (F.col("count") - 1 + _CELL_PRIOR * apart) / (F.col("others") + _CELL_PRIOR)
+    size = F.abs(F.nullif("amount_band", F.lit(_MISSING)))
+    weight, account = F.when(size.isNotNull(), F.col("count")), Window.partitionBy(*ACCOUNT)
+    widening = F.greatest(size - F.sum(size * weight).over(account) / F.sum(weight).over(account), F.lit(0.0))
     ranked = [F.struct(F.col(name).alias("chance"), F.lit(name.split("_band")[0]).alias("trait")) for name in chances]
     return (
         banded.groupBy(*ACCOUNT, *traits)
         .count()
         .repartition(*ACCOUNT)
         .withColumns({**chances, "others": others()})
-        .withColumns({"outlier_score": -F.ln(together), "rarest_trait": F.least(*ranked)["trait"]})
+        .withColumns({"outlier_score": widening - F.ln(together), "rarest_trait": F.least(*ranked)["trait"]})
         .select(*ACCOUNT, *traits, "outlier_score", "rarest_trait")
     )
 

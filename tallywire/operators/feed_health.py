@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import finite
 from tallywire.functions.clock import elapsed, floor_time, micros, utc_date
+from tallywire.operators.skew import find_hot_keys, join_salted
 from tallywire.schemas import EVENT_FIELDS, SOURCE_SYSTEMS
 from tallywire.storage.folders import materialize
 
@@ -47,7 +48,7 @@ def conflicting_ids(transactions: DataFrame) -> DataFrame:
     identified = identified.withColumn("fingerprint", F.xxhash64("transaction_id"))
     repeated = materialize(identified.groupBy("fingerprint").count().where("count > 1").drop("count"))
     versions = (
-        identified.join(repeated, "fingerprint", "left_semi")
+        join_salted(identified, repeated, ["fingerprint"], "left_semi", find_hot_keys(identified, ["fingerprint"]))
         .withColumn("amount", finite())
         .groupBy(*EVENT_FIELDS)
         .agg(F.count("*").alias("copies"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))

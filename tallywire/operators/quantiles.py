@@ -59,10 +59,13 @@ def with_sorted_median(rows: DataFrame, keys: Sequence[str], value: str, name: s
 
 
 def with_selected_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each group's ``size`` and median ``value`` without moving its rows. For a few very large groups."""
+    """Add each group's ``size`` and median ``value`` without moving its rows.
+
+    For hot groups only: their medians are broadcast, and there are fewer of them than tasks.
+    """
     middles = values_at(rows, keys, value, {"lower": nearest_rank(50), "upper": F.expr("size div 2 + 1")})
     medians = middles.select(*keys, "size", _halfway(F.col("lower"), F.col("upper")).alias(name))
-    return join_on(rows.drop("size"), materialize(medians), keys)
+    return join_on(rows.drop("size"), F.broadcast(materialize(medians)), keys)
 
 
 def _halfway(lower: Column, upper: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.joins import join_on
 from tallywire.operators.rollups import STANDARD_ROLLUP, RollupSpec, flatten, rollup
+from tallywire.storage.folders import materialize
 from tallywire.storage.tables import VersionedTable
 
 
@@ -33,11 +34,12 @@ def merge_late_rows(
 
     Only the restated groups are written. Merging under the same version again changes nothing.
     """
-    published = table.read(before=version).select(
+    corrections = materialize(_totals(late, spec))
+    published = table.read(before=version, matching=corrections).select(
         *spec.group, F.col("total_amount").alias("total_before"), F.col("txn_count").alias("count_before")
     )
     added, former = F.col("total_amount"), F.col("total_before")
-    restated = join_on(_totals(late, spec), published, spec.group, "left").withColumns(
+    restated = join_on(corrections, published, spec.group, "left").withColumns(
         {
             "total_amount": F.coalesce(former + added, former, added),
             "txn_count": F.col("txn_count") + F.coalesce("count_before", F.lit(0)),

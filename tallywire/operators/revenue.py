@@ -61,17 +61,18 @@ def hourly_leaders(transactions: DataFrame, places: int = 10) -> DataFrame:
         .agg(money(F.sum("amount")).alias("net_amount"), F.count("*").alias("row_count"))
     )
     best_first = Window.partitionBy(*board).orderBy(F.desc("net_amount"), "account_id")
-    leaders = nets.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= places)
+    ranked = nets.withColumn("rank_no", F.row_number().over(best_first))
+    leaders = materialize(ranked.where(F.col("rank_no") <= places))
     hour_before = nets.select(
         shift("hour_start", HOUR).alias("hour_start"), "currency", "account_id", F.col("net_amount").alias("then")
     )
-    leaders = materialize(join_on(leaders, hour_before, [*board, "account_id"], "left"))
+    returning = materialize(join_on(hour_before, leaders, [*board, "account_id"]))
     rivals = hour_before.withColumnsRenamed({"account_id": "rival", "then": "rival_then"})
     not_worse = (F.col("rival_then") > F.col("then")) | (
         (F.col("rival_then") == F.col("then")) & (F.col("rival") <= F.col("account_id"))
     )
     earlier_ranks = (
-        join_on(rivals, leaders, board)
+        join_on(rivals, returning, board)
         .where(not_worse)
         .groupBy(*board, "rank_no")
         .agg(F.count("*").alias("previous_rank"))

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywire.operators.anomalies import AnomalyRule, account_history, timed_amounts
+from tallywire.operators.skew import find_hot_keys, join_salted
 
 
 def latest_labels(reviews: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def backtest_rules(
     judged = account_history(timed_amounts(transactions)).rows()
     label = F.col("label")
 
-    def scorecard(rule: AnomalyRule):
+    def scorecard(rule: AnomalyRule) -> Column:
         flagged = rule.flags()
         return F.struct(
             F.lit(rule.min_history).alias("min_history"),
@@ -38,9 +39,9 @@ def backtest_rules(
         )
 
     scorecards = [scorecard(AnomalyRule(*setting)) for setting in product(histories, multipliers)]
-    hits = F.col("true_alerts")
+    by_id, hits = ["transaction_id"], F.col("true_alerts")
     return (
-        judged.join(latest_labels(reviews), "transaction_id", "left")
+        join_salted(judged, latest_labels(reviews), by_id, "left", find_hot_keys(transactions, by_id))
         .agg(F.array(*scorecards).alias("scorecards"))
         .select(F.inline("scorecards"))
         .withColumn("alert_precision", F.try_divide(hits, hits + F.col("false_alerts")))

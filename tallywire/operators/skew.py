@@ -1,4 +1,4 @@
-"""Finding keys that are too large for one task, and cutting them into consecutive slices."""
+"""Finding keys that are too large for one task, and spreading them by slices or by salt."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.functions.joins import join_on
 from tallywire.session import parallelism
 from tallywire.storage.folders import materialize
 
@@ -56,3 +57,13 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str], slices: int) -> DataF
     """
     spread = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(slices, *order, SLICE)
     return materialize(spread.withColumn(SLICE, F.spark_partition_id()))
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has one row per key, which is copied to each share of a ``hot`` key."""
+    if not hot:
+        return join_on(rows, lookup, keys, how)
+    shares = F.when(hot.condition, hot.slices).otherwise(1)
+    salted = rows.withColumn(SLICE, F.spark_partition_id() % shares)
+    copied = lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join_on(salted, copied, [*keys, SLICE], how).drop(SLICE)

@@ -8,11 +8,14 @@ def _batched(trigger: str) -> str:
 sliced AS (
     SELECT *, time_bucket(INTERVAL {trigger}, arrived_at) + INTERVAL {trigger} AS trigger_time FROM timed
 ),
-numbered AS (SELECT *, dense_rank() OVER (ORDER BY trigger_time) AS batch_no FROM sliced),
-seen AS (
-    SELECT *, max(event_time) OVER (ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS newest
-    FROM numbered
+frontiers AS (
+    SELECT trigger_time, max(max(event_time)) OVER earlier AS newest,
+           max(max([epoch_us(event_time), epoch_us(arrived_at)])) OVER earlier AS leader,
+           max(max(least(event_time, arrived_at))) OVER earlier AS credible
+    FROM sliced GROUP BY trigger_time
+    WINDOW earlier AS (ORDER BY trigger_time ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
 ),
+seen AS (SELECT * FROM sliced JOIN frontiers USING (trigger_time)),
 batched AS (
     SELECT *, date_trunc('millisecond', newest) - INTERVAL 3 MINUTE AS watermark,
            coalesce({WINDOW_END} <= watermark, false) AS is_late
@@ -120,18 +123,11 @@ SELECT *, account_id || '_' || source_system || strftime(window_start, '_%Y%m%d0
 """
 
 FAST_CLOCK_LOSSES = f"""
-WITH {POSTED},
-numbered AS (SELECT *, dense_rank() OVER (ORDER BY time_bucket(INTERVAL 30 SECOND, arrived_at)) AS batch FROM timed),
-seen AS (
-    SELECT amount, {WINDOW_END} + INTERVAL 3 MINUTE AS closes_at,
-           max([epoch_us(event_time), epoch_us(arrived_at)]) OVER earlier AS leader,
-           max(least(event_time, arrived_at)) OVER earlier AS credible
-    FROM numbered WINDOW earlier AS (ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
-),
+WITH {_batched("30 SECOND")},
 losses AS (
     SELECT make_timestamp(leader[1]) AS event_time, make_timestamp(leader[2]) AS arrived_at,
            count(*) AS lost_count, coalesce(sum(abs(amount)), 0) AS lost_magnitude
-    FROM seen WHERE credible < closes_at AND closes_at <= make_timestamp(leader[1]) GROUP BY leader
+    FROM batched WHERE is_late AND {WINDOW_END} > credible - INTERVAL 3 MINUTE GROUP BY leader
 )
 SELECT event_time, arrived_at, source_system, transaction_id, lost_count, lost_magnitude
 FROM losses JOIN timed USING (event_time, arrived_at)

@@ -81,11 +81,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 class Draft:
     """A new folder of ``rows``, hidden from readers of ``parent`` until it is published."""
 
-    def __init__(self, rows: DataFrame, parent: str, partition_by: tuple[str, ...] = (), format: str = "parquet"):
+    def __init__(self, rows: DataFrame, parent: str, partition_by: tuple[str, ...] = (), file_format: str = "parquet"):
         self._spark = rows.sparkSession
         self._parent = parent
         self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).save(self.path, format)
+        rows.write.partitionBy(*partition_by).save(self.path, file_format)
 
     def publish(self, name: str) -> bool:
         """Give the folder its final name. If the name is taken, the earlier contents win."""

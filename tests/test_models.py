@@ -10,7 +10,7 @@ import pytest
 from tallywire.models.peer_groups import FEATURES, PeerGroups
 from tallywire.models.training import load_parameters
 from tallywire.plans import models
-from tests.support import assert_same_rows, grouped, posting, rows_of, write_tables
+from tests.support import assert_same_rows, at, grouped, posting, rows_of, tuples, write_tables
 
 
 def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
@@ -89,6 +89,19 @@ def test_learned_scores_beat_the_amount_without_seeing_holdout_labels(spark, rec
     assert dict(again.collect()) == dict(zip(scored["transaction_id"], scored["score"]))
 
 
+@pytest.mark.parametrize(("spurious_amount", "expected"), [(9_000.0, (0, 1)), (20.0, (0.25, 0.25))])
+def test_verdicts_that_the_amount_explains_fully_or_not_at_all(spark, tmp_path, spurious_amount, expected):
+    spurious = {f"t{n}": n % 4 == 0 for n in range(200)}
+    postings = [posting(name, spurious_amount if spurious[name] else 20.0, 0, account_id=name) for name in spurious]
+    reviews = [
+        {"review_id": number, "transaction_id": name, "is_spurious": spurious[name], "reviewed_at": at(0)}
+        for number, name in enumerate(spurious)
+    ]
+    tables = write_tables(tmp_path, posted_txns=postings, txn_reviews=reviews)
+    scores = dict(tuples(models.learned_anomaly_scores(spark, tables.path), "label", "score"))
+    assert (scores[False], scores[True]) == pytest.approx(expected, abs=0.01)
+
+
 def test_forecast_reports_actual_and_mean_revenue(spark, tables):
     result = rows_of(models.hourly_revenue_forecast(spark, tables.path))
     assert len(grouped(result, ["source_system", "hour_start"])) == len(result) == (96 if tables.postings() else 0)

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.functions.joins import join_on
 from tallywire.operators.quantiles import nearest_rank, values_at, with_selected_median, with_sorted_median
 from tallywire.operators.recurrences import accumulate
-from tallywire.operators.skew import SLICE, find_hot_keys
+from tallywire.operators.skew import SLICE, find_hot_keys, join_salted
 from tallywire.operators.timeline import Timeline, count, highest, lowest, total
 from tallywire.session import overridden
 from tests.support import assert_same_rows, grouped, rows_of, tuples
@@ -51,6 +52,15 @@ def test_sliced_aggregates_equal_plain_windows(skewed, frame):
     assert_same_rows(sliced.rows(), rows_of(plain.rows()))
 
 
+def test_a_salted_join_spreads_hot_keys_and_keeps_every_row(spark, skewed):
+    lookup = spark.createDataFrame([("busy", 1), (None, 2), ("1", 3), ("absent", 4)], "key string, found int")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        salted = join_salted(skewed.repartition(8), lookup, ["key"], "left", find_hot_keys(skewed, ["key"]))
+        assert_same_rows(salted, rows_of(join_on(skewed, lookup, ["key"], "left")))
+        tasks = {task for key, task in tuples(salted, "key", F.spark_partition_id()) if key == "busy"}
+    assert len(tasks) > 2
+
+
 def test_a_recurrence_carries_across_slices_and_arrow_batches(spark, skewed):
     def compose(earlier, later):
         return earlier[0] * later[0] % 1_009, (earlier[1] * later[0] + later[1]) % 1_009
