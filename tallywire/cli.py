@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import signal
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -73,8 +75,7 @@ def _stream(given: argparse.Namespace) -> None:
         rollup=RollupSpec(keys, given.window, given.lateness),
         detector=ExpiringMean(given.expire_after, rule=rule) if given.expire_after else RunningMean(rule=rule),
     )
-    spark = _session()
-    with logged_progress(spark):
+    with _session() as spark, _until_interrupted(spark):
         RevenueJob(spark, source, given.root, options).run()
 
 
@@ -87,14 +88,14 @@ def _declare_publish(parser: argparse.ArgumentParser) -> None:
 
 
 def _publish(given: argparse.Namespace) -> None:
-    spark, name = _session(), given.delivery or Path(given.transactions).stem
-    if not given.follow:
-        publish_messages(spark.read.schema(POSTED_TRANSACTION).parquet(given.transactions), _log(given), name)
-        return
-    transactions = spark.readStream.schema(POSTED_TRANSACTION).parquet(given.transactions)
-    every = None if given.bounded else given.every
-    with logged_progress(spark):
-        await_all([keep_publishing(transactions, _log(given), name, given.follow, every)])
+    log, name = _log(given), given.delivery or Path(given.transactions).stem
+    with _session() as spark:
+        if not given.follow:
+            publish_messages(spark.read.schema(POSTED_TRANSACTION).parquet(given.transactions), log, name)
+            return
+        transactions = spark.readStream.schema(POSTED_TRANSACTION).parquet(given.transactions)
+        with _until_interrupted(spark):
+            await_all([keep_publishing(transactions, log, name, given.follow, None if given.bounded else given.every)])
 
 
 def _declare_run(parser: argparse.ArgumentParser) -> None:
@@ -108,7 +109,8 @@ def _declare_run(parser: argparse.ArgumentParser) -> None:
 def _run(given: argparse.Namespace) -> None:
     job = all_jobs()[given.job]
     options = {"root": given.root} if "root" in inspect.signature(job).parameters else {}
-    job(_session(), given.data, **options).write.parquet(given.result)
+    with _session() as spark:
+        job(spark, given.data, **options).write.parquet(given.result)
 
 
 def _list(given: argparse.Namespace) -> None:
@@ -135,8 +137,28 @@ def _log(given: argparse.Namespace, **reading) -> KafkaTopic | FolderLog:
     return KafkaTopic(given.servers, given.topic, client_settings=settings, **reading)
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    """The active session, or a new one that is stopped at the end."""
+    if active := SparkSession.getActiveSession():
+        yield active
+    else:
+        with build_session() as spark:
+            yield spark
+
+
+@contextmanager
+def _until_interrupted(spark: SparkSession) -> Iterator[None]:
+    """Log the progress of a block's streams, and let Ctrl+C end it without an error."""
+    # PySpark's own handler calls the JVM, which fails while this thread is waiting for it.
+    previous = signal.signal(signal.SIGINT, signal.default_int_handler)
+    try:
+        with logged_progress(spark):
+            yield
+    except KeyboardInterrupt:
+        logging.getLogger(__name__).info("interrupted; the next start resumes from the checkpoint")
+    finally:
+        signal.signal(signal.SIGINT, previous)
 
 
 def _seconds(text: str) -> timedelta:

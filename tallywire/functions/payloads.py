@@ -42,9 +42,8 @@ def json_type(variant_schema: Column) -> Column:
 
 
 def json_number(value: Column) -> Column:
-    """A variant as a double if it is a finite JSON number. Quoted numbers are not."""
-    is_number = json_type(F.schema_of_variant(value)) == "number"
-    return F.when(is_number, finite(F.try_variant_get(value, "$", "double")))
+    """A variant as a double if it is a JSON number. A quoted number keeps its quotes and so gives null."""
+    return F.to_json(value).try_cast("double")
 
 
 def event_json() -> Column:

@@ -46,14 +46,17 @@ def validate(records: DataFrame) -> DataFrame:
     parsed = records.select("*", fields_of(read_json("msg_value", f"{WIRE_EVENT}, unparsed string")))
     # Only a payload that raises a doubt is read a second time, with the JSON types of its values.
     doubtful = F.col("unparsed").isNotNull() | F.col("transaction_id").isNull() | ~is_finite()
-    unreadable = (
+    second_look = F.struct(*_typed(), doubtful.alias("doubtful"), F.when(doubtful, _as_sent()).alias("sent"))
+    reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty_payload")
-        .when(_as_sent().isNull(), "malformed_json")
-        .when(~json_type(F.schema_of_variant(_as_sent()["amount"])).isin("number", "null"), "bad_amount")
+        .when(F.col("doubtful") & F.col("sent").isNull(), "malformed_json")
+        .when(~json_type(F.col("amount_kind")).isin("number", "null"), "bad_amount")
+        .otherwise(_missing_field())
     )
-    typed = F.struct(*_typed(), F.when(doubtful, unreadable).alias("reason"))
-    return parsed.select(*records.columns, fields_of(typed)).withColumn(
-        "reason", F.coalesce("reason", _missing_field())
+    return (
+        parsed.select(*records.columns, fields_of(second_look))
+        .withColumn("amount_kind", F.schema_of_variant("sent.amount"))
+        .select(*records.columns, *EVENT_FIELDS, fields_of(F.struct(reason.alias("reason"))))
     )
 
 

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.functions.amounts import finite
 from tallywire.functions.payloads import fields_of, json_number, read_json
 
+# In both layouts the count and the mean are the last two items.
+_PLACES = {"count": -2, "mean": -1}
 _LARGEST_COUNT = 10**15
 
 
 def parse_saved_state(saved: DataFrame) -> DataFrame:
     """Add ``running_count``, ``running_mean`` and ``reason``: why a row is unusable, or null if it is sound."""
-    items = F.col("items")
-    parsed = saved.select("*", fields_of(F.struct(read_json("state_tuple", "array<variant>").alias("items"))))
-    count, mean = (json_number(F.try_element_at(items, F.lit(place))) for place in (-2, -1))
+    items, count = F.col("items"), F.col("count")
+    numbers = [json_number(F.try_element_at(items, F.lit(place))).alias(name) for name, place in _PLACES.items()]
     whole_count = F.when(count.between(1, _LARGEST_COUNT) & (count == F.rint(count)), count.try_cast("long"))
     reason = (
         F.when(items.isNull() | ~F.size(items).isin(2, 3), "bad_layout")
@@ -20,9 +22,10 @@ def parse_saved_state(saved: DataFrame) -> DataFrame:
         .when(F.col("running_mean").isNull(), "bad_mean")
     )
     return (
-        parsed.withColumns({"running_count": whole_count, "running_mean": mean})
-        .withColumn("reason", reason)
-        .drop("items")
+        saved.select("*", fields_of(F.struct(read_json("state_tuple", "array<variant>").alias("items"))))
+        .select("*", fields_of(F.struct(*numbers)))
+        .withColumns({"running_count": whole_count, "running_mean": finite("mean")})
+        .select(*saved.columns, "running_count", "running_mean", reason.alias("reason"))
     )
 
 

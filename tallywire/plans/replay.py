@@ -42,7 +42,8 @@ class LogReplay:
         self._spark = spark
         self._last = len(instants) + 1
         self.root = workspace(spark, root)
-        self.deliveries = Deliveries.cut_at(read_table(spark, data_dir, "txn_log"), "log_time", instants, self.root)
+        records = read_table(spark, data_dir, "txn_log")
+        self.deliveries = Deliveries.cut_at(records, "log_time", instants, f"{self.root}/replayed_log")
 
     def job(self, **options) -> RevenueJob:
         """The revenue job as a newly started process would find it."""
@@ -66,7 +67,8 @@ def postings_with_restart(
     spark: SparkSession, data_dir: str, root: str, cutover: datetime, start: Callable[[DataFrame], Flow]
 ) -> DataFrame:
     """Run a query on the postings that arrived before ``cutover``, restart it for the rest, and read its table."""
-    deliveries = Deliveries.cut_at(read_table(spark, data_dir, "posted_txns"), "arrived_at", [cutover], root)
+    postings = read_table(spark, data_dir, "posted_txns")
+    deliveries = Deliveries.cut_at(postings, "arrived_at", [cutover], f"{root}/replayed_postings")
     deliveries.release(1)
     start(deliveries.stream()).wait()
     deliveries.release(2)

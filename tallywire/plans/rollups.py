@@ -33,7 +33,7 @@ def daily_rollup_backfill(spark: SparkSession, data_dir: str, root: str | None =
 def stream_rollups_late_drop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Catch up on a backlog one arrival day per batch, dropping the rows that fall behind the watermark."""
     root = workspace(spark, root)
-    days = Deliveries.daily(read_table(spark, data_dir, "posted_txns"), "arrived_at", root)
+    days = Deliveries.daily(read_table(spark, data_dir, "posted_txns"), "arrived_at", f"{root}/replayed_days")
     # A stream with a backlog is never idle, and an idle batch would advance the watermark early. Instead, an
     # empty day after the last one closes the remaining windows.
     into = replace(target(spark, root, "caught_up_rollups"), every=REPLAY_TRIGGER, idle_batches=False)

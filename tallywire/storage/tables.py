@@ -93,23 +93,16 @@ class VersionedTable:
         return sorted({self._number(name) for name in folders.children(self.spark, self.path)})
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or was ``before`` a version; optionally only the keys in ``matching``.
-
-        The snapshot only loses its changed keys, which takes no shuffle while the changes are small.
-        """
+        """The table as it is now, or was ``before`` a version; optionally only the keys in ``matching``."""
         layers = self._layers(before)
         if not layers:
             nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nothing).limit(0)
-        rows = self._scan(layers[:1], matching).select(*self.schema.names)
-        if len(layers) == 1:
-            return rows
-        changes = self._scan(layers[1:], matching)
-        unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-        if len(layers) > 2:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            changes = changes.withColumn("version", F.row_number().over(newest_first)).where("version = 1")
-        return unchanged.unionByName(changes.drop("version"))
+        if matching is not None or len(layers) == 1:
+            return self._newest(layers, matching)
+        # The oldest layer only loses its changed keys, which takes no shuffle while the changes are small.
+        base, changes = self._newest(layers[:1]), self._newest(layers[1:])
+        return join_on(base, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table, as ``version`` or as the next free one."""
@@ -127,12 +120,15 @@ class VersionedTable:
         if self._compact_every and len(self._layers(version + 1)) > self._compact_every:
             self.replace(self.read(before=version + 1), version)
 
-    def _scan(self, layers: list[str], matching: DataFrame | None) -> DataFrame:
+    def _newest(self, layers: list[str], matching: DataFrame | None = None) -> DataFrame:
         stored = StructType(list(self.schema)).add("version", "long")
         rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in layers))
-        if matching is None:
-            return rows
-        return join_on(rows, matching.select(*self.keys).distinct(), self.keys, "left_semi")
+        if matching is not None:
+            rows = join_on(rows, matching.select(*self.keys).distinct(), self.keys, "left_semi")
+        if len(layers) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> None:
         draft = folders.Draft(rows, self.path, tuple(partition_by))

@@ -23,7 +23,7 @@ from tallywire.storage.tables import AppendTable
 from tallywire.streaming.runner import Flow, Target
 from tallywire.streaming.sinks import CommitCheck, computed_once, for_each_batch
 from tallywire.streaming.state_store import earlier_baselines, stored_baselines
-from tallywire.streaming.stateful import outcome, state_table, with_state
+from tallywire.streaming.stateful import Outcome, state_table, with_state
 
 _ALERT = "account_id string, transaction_id string, amount double"
 _ALERT_COLUMNS = ("account_id", "transaction_id", "amount")
@@ -35,33 +35,44 @@ def _amounts(stream: DataFrame, order: Sequence[str]) -> DataFrame:
     return stream.where(is_finite()).select(*dict.fromkeys([*_ALERT_COLUMNS, *order]))
 
 
+def _together(batch: DataFrame, state: DataFrame) -> DataFrame:
+    return batch.unionByName(state, allowMissingColumns=True).withColumn("is_new", F.col("running_count").isNull())
+
+
 def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-    return Timeline.of(rows.withColumn("is_new", F.col("running_count").isNull()), keys, ["is_new", *order])
+    return Timeline.of(rows, keys, ["is_new", *order])
+
 
+def _weight() -> Column:
+    """The number of amounts that a row stands for."""
+    return F.coalesce("running_count", F.lit(1))
 
-def _continued(batch: DataFrame, state: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-    return _in_order(batch.unionByName(state, allowMissingColumns=True), keys, order).mark_last("is_last")
+
+def _mass(amount: str = "amount") -> Column:
+    """The sum of the amounts that a row stands for."""
+    return F.coalesce(F.col("running_count") * F.col("running_mean"), amount)
 
 
 def _with_mean(timeline: Timeline, amount: str = "amount") -> Timeline:
-    """Add the baseline before each row, and turn ``running_count`` and ``running_mean`` into that after it."""
-    weight = F.coalesce("running_count", F.lit(1))
-    mass = F.coalesce(F.col("running_count") * F.col("running_mean"), amount)
-    prior_count = F.coalesce("prior_weight", F.lit(0))
-    return timeline.before(prior_weight=total(weight), prior_mass=total(mass)).with_columns(
-        prior_count=prior_count,
+    """Add the ``prior_count`` and ``running_mean_before`` that each row meets."""
+    return timeline.before(prior_weight=total(_weight()), prior_mass=total(_mass(amount))).with_columns(
+        prior_count=F.coalesce("prior_weight", F.lit(0)),
         running_mean_before=F.coalesce(F.col("prior_mass") / F.col("prior_weight"), amount),
-        running_count=prior_count + weight,
-        running_mean=(F.coalesce("prior_mass", F.lit(0.0)) + mass) / (prior_count + weight),
     )
 
 
+def _baselines_after(rows: DataFrame, keys: Sequence[str], amount: str = "amount") -> DataFrame:
+    count = F.sum(_weight())
+    return rows.groupBy(*keys).agg(count.alias("running_count"), (F.sum(_mass(amount)) / count).alias("running_mean"))
+
+
 def _detected_at() -> Column:
     return F.lit(datetime.now(UTC)).alias("detected_at")
 
 
-def _verdict(rule: AnomalyRule) -> list:
-    return [*_ALERT_COLUMNS, "running_mean_before", as_flag(rule.flags()), _detected_at(), "prior_count"]
+def _verdicts(rows: DataFrame, order: Sequence[str], rule: AnomalyRule, wanted: Column) -> DataFrame:
+    judged = _with_mean(_in_order(rows, ACCOUNT, order)).rows().where(wanted)
+    return judged.select(*_ALERT_COLUMNS, "running_mean_before", as_flag(rule.flags()), _detected_at(), "prior_count")
 
 
 @dataclass(frozen=True)
@@ -90,14 +101,10 @@ class RunningMean:
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _amounts(stream, self.order)
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        return outcome(
-            _with_mean(_continued(batch, state, ACCOUNT, self.order)).rows(),
-            emit_if=F.col("is_new") if self.trace else self.rule.flags(),
-            emit=_verdict(self.rule),
-            keep_if=F.col("is_last"),
-            keep=[*ACCOUNT, "running_count", "running_mean"],
-        )
+    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
+        rows = _together(batch, state)
+        wanted = F.col("is_new") if self.trace else self.rule.flags()
+        return Outcome(_verdicts(rows, self.order, self.rule, wanted), _baselines_after(rows, ACCOUNT))
 
 
 @dataclass(frozen=True)
@@ -121,11 +128,10 @@ class ExpiringMean:
 
         @computed_once
         def judge(batch: DataFrame, batch_id: int) -> None:
-            judged = _with_mean(_in_order(batch, ACCOUNT, self.order)).rows()
-            table.append_batch(judged.where(self.rule.flags()).select(*_verdict(self.rule)), batch_id)
+            table.append_batch(_verdicts(batch, self.order, self.rule, self.rule.flags()), batch_id)
 
         amounts = _amounts(transactions, self.order)
-        rows = amounts.unionByName(earlier_baselines(amounts, self.expire_after, self.now), allowMissingColumns=True)
+        rows = _together(amounts, earlier_baselines(amounts, self.expire_after, self.now))
         # Timers ask for idle batches for ever, so a bounded run has to do without them.
         return Flow(for_each_batch(rows, replace(target, idle_batches=bool(target.every)), judge), table.read)
 
@@ -148,19 +154,24 @@ class SpellMean:
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _amounts(stream, ARRIVAL_ORDER)
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        timeline = _continued(batch, state, ACCOUNT, ARRIVAL_ORDER)
-        spells = with_burst_start(
-            timeline, "arrived_at", self.idle, "spell_start", F.coalesce("began_at", "arrived_at")
-        )
-        judged = _with_mean(spells.split_by("spell_start")).rows()
+    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
+        timeline = _in_order(_together(batch, state), ACCOUNT, ARRIVAL_ORDER).mark_last("is_last")
+        began = F.coalesce("began_at", "arrived_at")
+        spells = with_burst_start(timeline, "arrived_at", self.idle, "spell_start", began).split_by("spell_start")
         idle_before = batch.agg(shift(F.max("arrived_at"), -self.idle)).scalar()
-        return outcome(
-            judged.withColumn("running_mean_before", without_noise("running_mean_before")),
+        count = F.col("prior_count") + _weight()
+        return Outcome.of_one_pass(
+            _with_mean(spells).rows().withColumn("running_mean_before", without_noise("running_mean_before")),
             emit_if=self.rule.flags(),
             emit=[*_ALERT_COLUMNS, "running_mean_before", "spell_start", _detected_at()],
             keep_if=F.col("is_last") & F.coalesce(F.col("arrived_at") >= idle_before, F.lit(True)),
-            keep=[*ACCOUNT, "running_count", "running_mean", F.col("spell_start").alias("began_at"), "arrived_at"],
+            keep=[
+                *ACCOUNT,
+                count.alias("running_count"),
+                ((F.coalesce("prior_mass", F.lit(0.0)) + _mass()) / count).alias("running_mean"),
+                F.col("spell_start").alias("began_at"),
+                "arrived_at",
+            ],
         )
 
 
@@ -178,7 +189,7 @@ class WeightedMean:
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _amounts(stream, ARRIVAL_ORDER)
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
+    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
         # A stretch of rows turns the baseline it meets into scale * baseline + offset. The very first
         # amount meets itself.
         def compose(earlier, later):
@@ -187,7 +198,7 @@ class WeightedMean:
 
         is_new = F.col("is_new")
         judged = accumulate(
-            _continued(batch, state, ACCOUNT, ARRIVAL_ORDER),
+            _in_order(_together(batch, state), ACCOUNT, ARRIVAL_ORDER).mark_last("is_last"),
             compose,
             rows=F.coalesce("running_count", F.lit(1)).cast("double"),
             origin=F.coalesce("running_mean", "amount"),
@@ -201,7 +212,7 @@ class WeightedMean:
                 "running_mean": F.col("scale") * F.col("origin") + F.col("offset"),
             }
         )
-        return outcome(
+        return Outcome.of_one_pass(
             judged,
             emit_if=self.rule.flags("weighted_mean_before"),
             emit=[*_ALERT_COLUMNS, "weighted_mean_before", _detected_at()],
@@ -227,16 +238,12 @@ class WindowSpikes:
         windows = flatten(rollup(timed_amounts(stream), STANDARD_ROLLUP, F.count("*").alias("row_count")))
         return windows.select("window_start", *self.state_keys, "total_amount", "row_count")
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        timeline = _continued(batch, state, self.state_keys, ["window_start"])
+    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
+        rows = _together(batch, state)
+        judged = _with_mean(_in_order(rows, self.state_keys, ["window_start"]), "total_amount").rows()
         history = [F.col("prior_count").alias("prior_windows"), F.col("running_mean_before").alias("mean_before")]
-        return outcome(
-            _with_mean(timeline, "total_amount").rows(),
-            emit_if=self.rule.flags(amount="total_amount"),
-            emit=[*batch.columns, *history, _detected_at()],
-            keep_if=F.col("is_last"),
-            keep=[*self.state_keys, "running_count", "running_mean"],
-        )
+        spikes = judged.where(self.rule.flags(amount="total_amount")).select(*batch.columns, *history, _detected_at())
+        return Outcome(spikes, _baselines_after(rows, self.state_keys, "total_amount"))
 
 
 def account_baselines(stream: DataFrame) -> DataFrame:

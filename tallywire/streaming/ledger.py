@@ -10,7 +10,7 @@ from tallywire.functions.clock import micros
 from tallywire.operators.reconciliation import is_ledger, postings, with_coverage
 from tallywire.operators.rollups import LATENESS
 from tallywire.schemas import EVENT_FIELDS, TRANSACTION
-from tallywire.streaming.stateful import outcome
+from tallywire.streaming.stateful import Outcome
 
 
 @dataclass(frozen=True)
@@ -32,10 +32,10 @@ class MissingEchoes:
     def prepare(self, stream: DataFrame) -> DataFrame:
         return postings(stream)
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
+    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
         rows = batch.where(~self._overdue(state)).unionByName(state)
         overdue = self._overdue(rows)
-        return outcome(
+        return Outcome.of_one_pass(
             with_coverage(rows, self.within),
             emit_if=overdue & F.col("is_uncovered"),
             emit=list(EVENT_FIELDS),

@@ -6,6 +6,8 @@ left, using operators that spread a busy key over many tasks. The state is a Par
 query's checkpoint, versioned by batch: a repeated batch starts from the same state and adds nothing.
 """
 
+from contextlib import ExitStack
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,24 @@ from tallywire.streaming.runner import Flow, Target
 from tallywire.streaming.sinks import COMPACT_EVERY, CommitCheck, computed_once, for_each_batch
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """The rows that a batch adds to the ``output`` and to the ``state``, and any work that they have in ``common``."""
+
+    output: DataFrame
+    state: DataFrame
+    common: DataFrame | None = None
+
+    @classmethod
+    def of_one_pass(cls, rows: DataFrame, emit_if: Column, emit: list, keep_if: Column, keep: list) -> "Outcome":
+        """Pick both from ``rows``, so that only the picked rows and columns have to be cached."""
+        both = rows.where(emit_if | keep_if).select(
+            F.when(emit_if, F.struct(*emit)).alias("emit"), F.when(keep_if, F.struct(*keep)).alias("keep")
+        )
+        output, state = (both.where(F.col(part).isNotNull()).select(f"{part}.*") for part in ("emit", "keep"))
+        return cls(output, state, both)
+
+
 class Step(Protocol):
     """What a stateful stream does with one batch."""
 
@@ -28,15 +48,8 @@ class Step(Protocol):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The rows and columns of the stream that the step needs."""
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        """The rows to output and the state to keep, put together by :func:`outcome`."""
-
-
-def outcome(rows: DataFrame, emit_if: Column, emit: list, keep_if: Column, keep: list) -> DataFrame:
-    """Both results of a step in one DataFrame, so that one pass over ``rows`` yields them."""
-    return rows.where(emit_if | keep_if).select(
-        F.when(emit_if, F.struct(*emit)).alias("emit"), F.when(keep_if, F.struct(*keep)).alias("keep")
-    )
+    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
+        """The rows to output and the state to keep."""
 
 
 def state_table(spark: SparkSession, step: Step, target: Target) -> VersionedTable:
@@ -62,9 +75,12 @@ def with_state(
 
     @computed_once
     def advance(batch: DataFrame, batch_id: int) -> None:
-        known = state.read(before=batch_id + 1, matching=batch if step.state_keys else None)
-        with cached(known), cached(step.advance(batch, known)) as results:
-            output.append_batch(results.where(F.col("emit").isNotNull()).select("emit.*"), batch_id)
-            store(results.where(F.col("keep").isNotNull()).select("keep.*"), batch_id + 1)
+        with ExitStack() as caches:
+            known = state.read(before=batch_id + 1, matching=batch if step.state_keys else None)
+            outcome = step.advance(batch, caches.enter_context(cached(known)))
+            if outcome.common is not None:
+                caches.enter_context(cached(outcome.common))
+            output.append_batch(outcome.output, batch_id)
+            store(outcome.state, batch_id + 1)
 
     return Flow(for_each_batch(step.prepare(stream), target, advance), output.read)
