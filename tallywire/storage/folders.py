@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, which names the same place to readers other than Spark's."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if there is no such folder."""
     files, location = _locate(spark, path)
