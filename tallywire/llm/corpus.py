@@ -15,6 +15,12 @@ TABLES = {
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
+_STAGING = {
+    # Shuffle files are freed as soon as the rows are stored, and Python workers get texts in small batches.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A corpus table with its declared schema."""
@@ -50,8 +56,8 @@ def shingles(words: Column, length: int) -> Column:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch space, and free the shuffle files that led to them straight away."""
-    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Compute ``rows`` once into shared scratch space, with little memory and disk."""
+    with overridden(rows.sparkSession, _STAGING):
         return materialize(rows)
 
 

@@ -13,7 +13,8 @@ from tallywire.llm.language import identify_language, train_language_model
 from tallywire.llm.repetition import judge_repetition
 from tallywire.llm.simhash import near_duplicate_groups
 from tallywire.llm.suffix_dedup import remove_repeated_strings
-from tallywire.llm.token_files import Tokenization, read_token_files, write_token_files
+from tallywire.llm.token_files import read_token_files, write_token_files
+from tallywire.llm.tokenization import Tokenization
 from tallywire.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tallywire.llm.window_dedup import remove_repeated_windows
 from tallywire.storage.folders import scratch_folder

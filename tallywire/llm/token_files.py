@@ -13,7 +13,6 @@ manifest, so they never see what a lost executor left behind.
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
@@ -23,41 +22,28 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallywire.llm.arrays import binary_array, offsets_of, ranges, split_words, text_pieces
+from tallywire.llm.arrays import binary_array, offsets_of, text_pieces
 from tallywire.llm.corpus import doc_id, staged, whole_text, with_total_before
 from tallywire.llm.simple8b import Packed, decode, encode
+from tallywire.llm.tokenization import Encoder, Tokenization
 from tallywire.session import parallelism
 from tallywire.storage import folders
 
 MAGIC = b"S8BTOK01"
 FRAME_TEXT_BYTES = 1 << 21
-CACHED_WORDS = 500_000
+SHARD_TEXT_BYTES = 1 << 28
 _FRAMES = "part int, file string, offset bigint, n_bytes bigint, crc32 bigint, n_docs bigint, n_tokens bigint"
 
 
-@dataclass(frozen=True)
-class Tokenization:
-    """A ``tokenizers`` file and the id that ends each document.
-
-    Set ``word_by_word`` only for a tokenizer that drops white space and never merges across it. Each distinct
-    word is then encoded once and remembered, which gives the same ids several times faster.
-    """
-
-    tokenizer_file: str
-    end_id: int
-    word_by_word: bool = False
-
-
 def write_token_files(
     docs: DataFrame, path: str, tokenization: Tokenization, order: Sequence[Column] | None = None
 ) -> None:
     """Encode every whole text and write the ids to the new folder ``path``, by ``order`` or else by ``doc_id``.
 
     A null or empty text is the end id alone. Every row is written, repeated ones too. Null ids come last, and
-    ties go by text. Other columns are ignored, and no rows give an empty manifest. Executors must reach
-    ``path`` through ``pyarrow.fs``; the tokenizer file is read only where this is called.
+    ties go by the text's CRC-32. Other columns are ignored, and no rows give an empty manifest. Executors must
+    reach ``path`` through ``pyarrow.fs``; the tokenizer file is read only where this is called.
     """
     spark = docs.sparkSession
     if folders.exists(spark, f"{path}/manifest"):
@@ -68,10 +54,16 @@ def write_token_files(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = text_pieces(batches, FRAME_TEXT_BYTES)
         if (first := next(pieces, None)) is not None:
-            yield _write_frames(chain([first], pieces), _Encoder(definition, tokenization), shards)
+            yield _write_frames(chain([first], pieces), Encoder(definition, tokenization), shards)
+        pa.default_memory_pool().release_unused()
 
     place = F.struct(*(order or [F.col("doc_id").isNull(), doc_id()]))
-    ordered = docs.select(place.alias("place"), doc_id(), whole_text()).orderBy("place", "text")
+    texts = docs.select(place.alias("place"), doc_id(), whole_text())
+    # Few large shards, so that a task meets most words many times.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, size // SHARD_TEXT_BYTES + 1)
+    keys = ["place", F.crc32("text")]
+    ordered = texts.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys, "text")
     frames = staged(ordered.drop("place").mapInArrow(write_shard, _FRAMES))
     manifest = with_total_before(frames, "start", F.col("n_tokens"), F.col("part"), F.col("offset"))
     manifest.write.parquet(f"{path}/manifest")
@@ -100,46 +92,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-class _Encoder:
-    """Turns texts into token ids within one task."""
-
-    def __init__(self, definition: str, tokenization: Tokenization):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenization = tokenization
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` end to end, and how many each has, the end id included."""
-        if self._tokenization.word_by_word:
-            words = split_words(texts)
-            pool, sizes = _joined(self._recall(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
-            ids = pool[ranges(offsets_of(sizes)[words.codes], sizes[words.codes])]
-            lengths = words.sum_by_text(sizes[words.codes])
-        else:
-            ids, lengths = _joined(self._encode(texts.to_pylist()))
-        return np.insert(ids, np.cumsum(lengths), self._tokenization.end_id), lengths + 1
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._encode([words[index] for index in missing])):
-            found[index] = ids
-            if len(self._known) < CACHED_WORDS:
-                self._known[words[index]] = ids
-        return found
-
-
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-
-
-def _write_frames(pieces: Iterator[pa.RecordBatch], encoder: _Encoder, shards: str) -> pa.RecordBatch:
+def _write_frames(pieces: Iterator[pa.RecordBatch], encoder: Encoder, shards: str) -> pa.RecordBatch:
     """Write one file with a frame for each piece, and return the frames' rows for the manifest."""
     part = TaskContext.get().partitionId()
     name = f"{part:06d}-{uuid.uuid4().hex}.s8b"
