@@ -58,9 +58,17 @@ def feed(tmp_path) -> Feed:
 
 
 @pytest.fixture(scope="session")
-def recorded() -> Tables:
+def data_folder() -> str:
+    """The folder that holds the test tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def recorded(data_folder) -> Tables:
     """A week of recorded feeds."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Tables(os.path.join(data_folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session")

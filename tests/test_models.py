@@ -1,7 +1,6 @@
 """The models are accurate on held-out data, repeatable, and do not see what they must not."""
 
 import math
-import os
 
 import numpy as np
 import pandas as pd
@@ -116,8 +115,8 @@ def test_forecast_reports_actual_and_mean_revenue(spark, tables):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_forecast_beats_the_plain_mean(spark, scale):
-    hours = pd.DataFrame(rows_of(models.hourly_revenue_forecast(spark, f"{os.environ['TEST_DATA_DIR']}/{scale}")))
+def test_forecast_beats_the_plain_mean(spark, data_folder, scale):
+    hours = pd.DataFrame(rows_of(models.hourly_revenue_forecast(spark, f"{data_folder}/{scale}")))
     errors = hours[["forecast_amount", "naive_amount"]].sub(hours["actual_amount"], axis=0).abs().mean()
     assert errors["forecast_amount"] < errors["naive_amount"]
 
