@@ -1,5 +1,6 @@
 """Groups of accounts that behave alike, found by k-means."""
 
+import warnings
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -52,6 +53,8 @@ class PeerGroups:
                 fitted = KMeans(k=groups, seed=SEED + attempt, tol=0.01, maxIter=50).fit(points)
                 if sum(map(bool, fitted.summary.clusterSizes)) >= min(groups, size):
                     break
+            else:
+                warnings.warn(f"some of the {groups} peer groups stayed empty in {_ATTEMPTS} fits", stacklevel=2)
         return cls(scale.means, scale.spreads, sorted(map(reproducible, fitted.clusterCenters())))
 
     @classmethod

@@ -25,15 +25,15 @@ _TRAIT_PRIOR = 5
 _CELL_PRIOR = 200
 
 _PACES = (timedelta(seconds=10), timedelta(minutes=2), timedelta(minutes=30), timedelta(hours=12))
-_LARGEST_BAND = 20
-_MISSING = _LARGEST_BAND + 1
+# Beyond the band of the largest double, which is 710.
+_MISSING = 1000
 
 
 def _traits() -> dict[str, Column]:
     """Each trait as the number of its band. A missing value is a band of its own."""
     amount, pause = F.col("amount"), elapsed("previous_time", "event_time")
     bands = {
-        "amount": F.signum(amount) * F.least(F.ceil(F.log1p(F.abs(amount))), F.lit(_LARGEST_BAND)),
+        "amount": F.signum(amount) * F.ceil(F.log1p(F.abs(amount))),
         "hour": F.floor(utc_hour("event_time") / 6),
         "source_system": F.array_position(F.lit(list(SOURCE_SYSTEMS)), F.col("source_system")),
         "pace": sum((pause > micros(limit)).cast("int") for limit in _PACES),
@@ -81,7 +81,7 @@ def _score_cells(banded: DataFrame, traits: list[str]) -> DataFrame:
 
 
 def _shares(banded: DataFrame, traits: list[str]) -> dict[str, Column]:
-    """For each trait, the share of all transactions that lie in a row's band. There are some sixty bands."""
+    """For each trait, the share of all transactions that lie in a row's band. There are under 1,500 bands."""
     counts = banded.unpivot([], traits, "trait", "band").groupBy("trait", "band").count().collect()
     size = sum(row["count"] for row in counts) / len(traits)
 
