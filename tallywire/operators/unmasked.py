@@ -6,6 +6,8 @@ again while the slices before them disprove the guess. Every pass settles at lea
 long history's mean barely moves, a handful of passes settle them all, and the result is the sequential one.
 """
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,22 +82,28 @@ def _judge(rows: DataFrame, keys: tuple[str, ...], rule: AnomalyRule) -> DataFra
 
 
 def _history_kernel(min_history: int, threshold: float) -> Kernel:
+    """Judges a whole batch from a guess of its verdicts, until the verdicts reproduce themselves.
+
+    A verdict depends only on earlier ones, so every turn settles at least one more, and the end is exact.
+    """
     inputs = ("amount", OPENS, "entry_count", "entry_total")
 
     def kernel(batches):
-        kept, kept_total = 0, 0.0
+        carried = (0.0, 0.0)
         for batch in batches:
-            counts, means = [], []
-            values = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
-            for amount, opens, entry_count, entry_total in zip(*values):
-                if opens:
-                    kept, kept_total = entry_count, entry_total
-                mean = kept_total / kept if kept else amount
-                counts.append(kept)
-                means.append(mean)
-                if kept < min_history or abs(amount) <= threshold * abs(mean):
-                    kept, kept_total = kept + 1, kept_total + amount
-            batch = batch.append_column("prior_count", pa.array(counts, pa.int64()))
-            yield batch.append_column("running_mean_before", pa.array(means, pa.float64()))
+            amounts, opens, *entries = (batch[name].to_numpy(zero_copy_only=False) for name in inputs)
+            accounts = np.cumsum(opens)
+            entry = np.vstack([carried, np.column_stack(entries)[opens]])[accounts]
+            kept, guess = np.ones(len(amounts), bool), None
+            while not np.array_equal(kept, guess):
+                added = np.column_stack([kept, amounts * kept])
+                previous = np.where(opens[:, None], 0.0, np.vstack([(0.0, 0.0), added[:-1]]))
+                history = entry + pd.DataFrame(previous).groupby(accounts).cumsum().to_numpy()
+                counts = history[:, 0].astype(np.int64)
+                means = np.where(counts > 0, history[:, 1] / counts.clip(1), amounts)
+                kept, guess = (counts < min_history) | (np.abs(amounts) <= threshold * np.abs(means)), kept
+            carried = history[-1] + added[-1]
+            batch = batch.append_column("prior_count", pa.array(counts))
+            yield batch.append_column("running_mean_before", pa.array(means))
 
     return kernel
