@@ -30,6 +30,7 @@ def test_batches_add_up_and_use_each_leftover_once(spark, tables):
     for rows in bookings.values():
         if rows[0]["status"] == "batched":
             assert len(rows) == rows[0]["batch_size"] > 1
+            assert all(row["source_time"] <= row["ledger_time"] for row in rows)
             assert sum(row["source_amount"] for row in rows) == pytest.approx(rows[0]["ledger_amount"], abs=1e-6)
         else:
             assert len(rows) == 1
@@ -62,3 +63,16 @@ def test_a_batch_can_be_of_any_size(spark, tmp_path, small_slices):
     sales = [posting(f"s{n}", 1.01 + n, n) for n in range(300)]
     found = members(spark, tmp_path, *sales, booked("all", round(sum(row["amount"] for row in sales), 2), 400))
     assert found == {"all": [row["transaction_id"] for row in sales]}
+
+
+def test_no_sale_is_later_than_the_posting_that_books_it(spark, tmp_path):
+    sales = [posting("a", 1.0, 0), posting("b", 2.0, 100), posting("c", 4.0, 200)]
+    found = members(spark, tmp_path, *sales, booked("premature", 7.0, 10), booked("proper", 7.0, 200))
+    assert found == {"premature": [], "proper": ["a", "b", "c"]}
+
+
+def test_a_batch_between_strays_is_found_even_after_losing_an_overlap(spark, tmp_path):
+    amounts = {"a": 1.0, "b": -50.0, "stray": 20.0, "c": 4.0, "d": 8.0, "other stray": 30.0}
+    sales = [posting(name, amount, seconds) for seconds, (name, amount) in enumerate(amounts.items())]
+    found = members(spark, tmp_path, *sales, booked("head", -49.0, 60), booked("middle", 12.0, 61))
+    assert found == {"head": ["a", "b"], "middle": ["c", "d"]}
