@@ -1,4 +1,4 @@
-"""The command line: ``stream``, ``publish``, ``run`` and ``list``."""
+"""The command line: ``stream``, ``publish``, ``archive``, ``run`` and ``list``."""
 
 import argparse
 import inspect
@@ -6,6 +6,7 @@ import logging
 import signal
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,12 +17,15 @@ from tallywire.operators.rollups import STANDARD_ROLLUP, TRIGGER_INTERVAL, Rollu
 from tallywire.plans.catalogue import all_jobs
 from tallywire.schemas import POSTED_TRANSACTION, TOPIC
 from tallywire.session import build_session
-from tallywire.sources.log import FolderLog, KafkaTopic
+from tallywire.sources.log import FolderLog, KafkaTopic, Topic
+from tallywire.storage import folders
+from tallywire.streaming.archive import ArchivedLog
+from tallywire.streaming.csv_replay import TimedReplay
 from tallywire.streaming.detectors import ExpiringMean, RunningMean
-from tallywire.streaming.job import CHECKPOINT_VERSION, JobOptions, RevenueJob
+from tallywire.streaming.job import ALERTS, CHECKPOINT_VERSION, ROLLUPS, JobOptions, RevenueJob
 from tallywire.streaming.progress import logged_progress
 from tallywire.streaming.publisher import keep_publishing, publish_messages
-from tallywire.streaming.runner import await_all
+from tallywire.streaming.runner import await_all, stopping
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="command")
     _declare_stream(commands.add_parser("stream", help="follow the transaction log and write rollups and alerts"))
     _declare_publish(commands.add_parser("publish", help="send stored transactions to the log"))
+    _declare_archive(commands.add_parser("archive", help="keep the log's raw records beyond its retention"))
     _declare_run(commands.add_parser("run", help="run a ready-made job and store its result"))
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
     given = parser.parse_args(arguments)
@@ -49,6 +54,15 @@ def _declare_stream(parser: argparse.ArgumentParser) -> None:
     add("--force-fresh-start", action="store_true", help="begin with new checkpoints and empty tables")
     add("--clear-output", action="store_true", help="carry on from the checkpoints into empty tables")
     add("--live-view", action="store_true", help="also keep a table that includes open windows")
+    add("--dead-letters", action="store_true", help="set unusable records aside in a table of their own")
+    add("--metrics", action="store_true", help="store the figures of every batch in a table")
+    add("--fixed-paths", action="store_true", help="keep the tables at one path, without renames, for object stores")
+    add("--rollup-topic", help="publish the rollups to this topic, or folder, instead of a table")
+    add("--alert-topic", help="publish the alerts to this topic, or folder, instead of a table")
+    add("--archive", metavar="ROOT", help="also read the records that the archive command has kept there")
+    add("--replay-exports", metavar="FOLDER", help="publish these CSV exports to the log while the job runs")
+    add("--replay-every", default=TimedReplay.pause, help="pause between the instalments of a replay", **span)
+    add("--instalments", type=int, default=TimedReplay.instalments, help="number of instalments of a replay")
     add("--window", default=STANDARD_ROLLUP.window, help="length of a rollup window", **span)
     add("--lateness", default=STANDARD_ROLLUP.lateness, help="how long a window waits for stragglers", **span)
     add("--by-currency", action="store_true", help="keep currencies apart in the rollups")
@@ -64,19 +78,50 @@ def _stream(given: argparse.Namespace) -> None:
     source = _log(given, fail_on_data_loss=strict, max_records_per_batch=given.max_records_per_batch)
     keys = (*STANDARD_ROLLUP.keys, "currency") if given.by_currency else STANDARD_ROLLUP.keys
     rule = AnomalyRule(given.min_history, given.multiplier)
+    topics = {ROLLUPS: given.rollup_topic, ALERTS: given.alert_topic}
     options = JobOptions(
         checkpoint_version=given.checkpoint_version,
         start=given.start,
         fresh_start=given.force_fresh_start,
         clear_output=given.clear_output,
         live_view=given.live_view,
-        bounded=given.bounded,
+        bounded=given.bounded and not given.replay_exports,
         every=given.every,
         rollup=RollupSpec(keys, given.window, given.lateness),
         detector=ExpiringMean(given.expire_after, rule=rule) if given.expire_after else RunningMean(rule=rule),
+        dead_letters=given.dead_letters,
+        metrics=given.metrics,
+        fixed_paths=given.fixed_paths,
+        topics={table: _beside(source, name) for table, name in topics.items() if name},
     )
     with _session() as spark, _until_interrupted(spark):
-        RevenueJob(spark, source, given.root, options).run()
+        if given.replay_exports and given.log_folder:
+            folders.create(spark, given.log_folder)
+        job = RevenueJob(spark, ArchivedLog(source, given.archive) if given.archive else source, given.root, options)
+        finish = job.catch_up if given.bounded and given.replay_exports else job.wait
+        with stopping(job.start()):
+            if given.replay_exports:
+                # A first look at the log fixes the start position before anything is published.
+                job.catch_up()
+                replay = TimedReplay(given.replay_exports, f"{given.root}/replay", given.instalments, given.replay_every)
+                replay.publish(spark, source)
+            finish()
+
+
+def _beside(source: Topic, name: str) -> Topic:
+    """Another topic on the same servers, or another folder."""
+    return replace(source, topic=name) if isinstance(source, KafkaTopic) else FolderLog(name, topic=Path(name).name)
+
+
+def _declare_archive(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_archive)
+    _declare_log(parser)
+    parser.add_argument("--root", required=True, help="folder for the archive and its checkpoint")
+
+
+def _archive(given: argparse.Namespace) -> None:
+    with _session() as spark, _until_interrupted(spark):
+        ArchivedLog(_log(given), given.root).start_archiving(spark, None if given.bounded else given.every).wait()
 
 
 def _declare_publish(parser: argparse.ArgumentParser) -> None:
@@ -128,7 +173,7 @@ def _declare_log(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--bounded", action="store_true", help="stop after catching up with the input")
 
 
-def _log(given: argparse.Namespace, **reading) -> KafkaTopic | FolderLog:
+def _log(given: argparse.Namespace, **reading) -> Topic:
     if given.log_folder:
         return FolderLog(given.log_folder)
     lines = given.client_config.read_text().splitlines() if given.client_config else []

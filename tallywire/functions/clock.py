@@ -13,6 +13,10 @@ MILLISECOND = timedelta(milliseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Spark's watermark never lies before 1970, so streams keep theirs this many Gregorian years ahead of the real time.
+WATERMARK_LEAD_YEARS = 2000
+WATERMARK_LEAD = WATERMARK_LEAD_YEARS // 400 * 146_097 * DAY
+
 _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywire.functions.clock import elapsed, micros
-from tallywire.operators.timeline import Timeline, highest
+from tallywire.operators.timeline import Timeline, count, highest
 
 CONTINUES_BURST = "_continues_burst"
 
@@ -19,5 +19,6 @@ def with_burst_start(timeline: Timeline, time: str, gap: timedelta, name: str, b
     """
     continues = elapsed("_previous_time", time) <= micros(gap)
     start = F.when(continues, None).otherwise(F.col(time) if began is None else began)
-    after_pause = timeline.before(_previous_time=highest(time)).with_columns(**{CONTINUES_BURST: continues})
-    return after_pause.through(**{name: highest(start)})
+    # Only one of several tied rows opens the burst, so later steps have to keep it in front of the others.
+    placed = timeline.before(_previous_time=highest(time), _burst_place=count()).refined_by("_burst_place")
+    return placed.with_columns(**{CONTINUES_BURST: continues}).through(**{name: highest(start)})

@@ -79,3 +79,14 @@ def daily_controls(rollups: DataFrame) -> DataFrame:
         F.min("window.start").alias("first_window"),
         F.max("window.start").alias("last_window"),
     )
+
+
+def table_controls(rows: DataFrame, table: str, transactions: Column, amount: str) -> DataFrame:
+    """One row of figures for a whole ``table``, with zeros if it is empty."""
+    return rows.agg(
+        F.lit(table).alias("output_table"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("account_id").alias("account_count"),
+        F.coalesce(F.sum(transactions), F.lit(0)).alias("txn_count"),
+        F.coalesce(F.sum(F.abs(amount)), F.lit(0.0)).alias("total_magnitude"),
+    )

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import as_key, money, sum_where
-from tallywire.functions.clock import DAY, elapsed, micros, utc_date
+from tallywire.functions.clock import DAY, utc_date
 from tallywire.operators.anomalies import timed_amounts
 from tallywire.operators.matching import pair_in_turn
-from tallywire.operators.timeline import Timeline, lowest
 from tallywire.schemas import EVENT_FIELDS, LEDGER_SYSTEM, SOURCE_SYSTEMS
 
 BOOK = ("account_id", "currency")
@@ -103,18 +102,3 @@ def match_postings(transactions: DataFrame, within: timedelta = DAY) -> DataFram
         .withColumns({"amount": F.col("amount").cast("double"), "status": status})
         .drop("pair")
     )
-
-
-def with_coverage(rows: DataFrame, within: timedelta) -> DataFrame:
-    """Add ``is_uncovered``: a selling posting that no equal ledger posting follows ``within`` time.
-
-    Only the next ledger posting can decide that, so equal postings are never paired with each other.
-    """
-    echo_time = F.when(F.col("is_echo"), F.col("event_time"))
-    in_time = F.coalesce(elapsed("event_time", "next_echo") <= micros(within), F.lit(False))
-    return (
-        Timeline.of(rows.withColumn("is_echo", is_ledger()), SAME_POSTING, ["event_time", "is_echo"])
-        .after(next_echo=lowest(echo_time))
-        .rows()
-        .select(*rows.columns, (~F.col("is_echo") & ~in_time).alias("is_uncovered"))
-    )

@@ -49,9 +49,10 @@ def accumulate(timeline: Timeline, compose: Compose, **parts: Column) -> DataFra
         return whole
 
     piece = [*keys, SLICE]
-    closes = F.lead(F.lit(True)).over(Window.partitionBy(*piece).orderBy(*order)).isNull()
-    narrow = timeline.slice_per_task().select(*piece, *order, *names, closes.alias("_closes"))
-    by_slice = map_in_order(narrow, piece, order, kernel, added).where("_closes").select(*piece, *names)
+    narrow = timeline.slice_per_task().select(*piece, *order, *names)
+    # The last row is picked after the scan, since a sort that spills may swap tied rows.
+    scanned = map_in_order(narrow, piece, order, kernel, added).withColumn("_turn", F.monotonically_increasing_id())
+    by_slice = scanned.groupBy(*piece).agg(*(F.max_by(name, "_turn").alias(name) for name in names))
     by_slice = by_slice.withColumn("_next", F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)))
     # Everything before a slice enters it as one leading row.
     leading = (

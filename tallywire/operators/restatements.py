@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywire.functions.joins import join_on
 from tallywire.operators.rollups import STANDARD_ROLLUP, RollupSpec, flatten, rollup
+from tallywire.schemas import EVENT_FIELDS
 from tallywire.storage.folders import materialize
 from tallywire.storage.tables import VersionedTable
 
@@ -27,15 +28,27 @@ def publish_rollups(transactions: DataFrame, path: str, spec: RollupSpec = STAND
     return table
 
 
+def correction_id(late: DataFrame) -> str:
+    """A name for a set of rows that depends on nothing but their contents."""
+    digests = F.xxhash64(F.to_json(F.struct(*EVENT_FIELDS[:-1], F.unix_micros("event_time")))).cast("decimal(20)")
+    count, checksum = late.agg(F.count("*"), F.sum(digests)).first()
+    return f"{count}x{int(checksum or 0) % 2**64:016x}"
+
+
 def merge_late_rows(
-    table: VersionedTable, late: DataFrame, version: int, spec: RollupSpec = STANDARD_ROLLUP
+    table: VersionedTable, late: DataFrame, name: str | None = None, spec: RollupSpec = STANDARD_ROLLUP
 ) -> None:
-    """Add ``late`` transactions to their groups, as ``version`` of the table, and note the former values.
+    """Add ``late`` transactions to their groups and note the former values. Only those groups are written.
 
-    Only the restated groups are written. Merging under the same version again changes nothing.
+    The table remembers the ``name`` of each set of corrections, by default :func:`correction_id`, and skips a
+    set that it has already taken.
     """
+    late = materialize(late.select(*EVENT_FIELDS))
+    name = name or correction_id(late)
+    if name in table.labels():
+        return
     corrections = materialize(_totals(late, spec))
-    published = table.read(before=version, matching=corrections).select(
+    published = table.read(matching=corrections).select(
         *spec.group, F.col("total_amount").alias("total_before"), F.col("txn_count").alias("count_before")
     )
     added, former = F.col("total_amount"), F.col("total_before")
@@ -46,4 +59,4 @@ def merge_late_rows(
             "change_kind": F.when(F.col("count_before").isNull(), "inserted").otherwise("updated"),
         }
     )
-    table.upsert(restated, version)
+    table.upsert(restated, table.versions()[-1] + 1, name)

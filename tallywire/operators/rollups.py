@@ -1,5 +1,6 @@
 """Revenue totals over windows of event time. The same code serves streams and batches."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import finite
-from tallywire.functions.clock import HOUR, interval, utc_digits
+from tallywire.functions.clock import HOUR, WATERMARK_LEAD, interval, shift, utc_digits
 
 # The live job's timing: window length, tolerated lateness, trigger interval and the idle limit of an account.
 WINDOW = timedelta(minutes=2)
@@ -39,16 +40,37 @@ def totals() -> list[Column]:
 
 
 def _watermarked(transactions: DataFrame, lateness: timedelta) -> DataFrame:
-    return transactions.where(F.col("event_time").isNotNull()).withWatermark("event_time", interval(lateness))
+    """The rows with an event time, and a watermark on ``time_ahead``, which leads that by ``WATERMARK_LEAD``."""
+    timed = transactions.where(F.col("event_time").isNotNull())
+    ahead = timed.withColumn("time_ahead", shift("event_time", WATERMARK_LEAD))
+    return ahead.withWatermark("time_ahead", interval(lateness))
 
 
-def rollup(transactions: DataFrame, spec: RollupSpec = STANDARD_ROLLUP, *extra: Column) -> DataFrame:
-    """Totals and ``extra`` aggregates per tumbling ``window`` and key, with a readable ``aggregation_id``."""
+def _in_windows(transactions: DataFrame, length: timedelta, step: timedelta, lateness: timedelta) -> DataFrame:
+    """Add the ``window`` in time ahead that is aligned to the epoch in real time."""
+    window = F.window("time_ahead", interval(length), interval(step), interval(WATERMARK_LEAD % step))
+    return _watermarked(transactions, lateness).select(*transactions.columns, window)
+
+
+def _in_real_time(window: str = "window") -> Column:
+    return F.struct(*(shift(f"{window}.{edge}", -WATERMARK_LEAD).alias(edge) for edge in ("start", "end")))
+
+
+def rollup(
+    transactions: DataFrame, spec: RollupSpec = STANDARD_ROLLUP, *extra: Column, row_id: Sequence[str] = ()
+) -> DataFrame:
+    """Totals and ``extra`` aggregates per tumbling ``window`` and key, with a readable ``aggregation_id``.
+
+    A stream's progress counts late partial totals. Given the columns of a unique ``row_id`` it counts late
+    rows instead, for the price of a shuffle and of holding the ids of open windows.
+    """
+    rows = _in_windows(transactions, spec.window, spec.window, spec.lateness)
     id_parts = [part for key in spec.keys for part in (F.col(key), F.lit("_"))]
     return (
-        _watermarked(transactions, spec.lateness)
-        .groupBy(F.window("event_time", interval(spec.window)), *spec.keys)
+        (rows.dropDuplicates(["window", *row_id]) if row_id else rows)
+        .groupBy("window", *spec.keys)
         .agg(*totals(), *extra)
+        .withColumn("window", _in_real_time())
         .withColumn("aggregation_id", F.concat(*id_parts, utc_digits("window.start")))
     )
 
@@ -62,17 +84,20 @@ def flatten(rollups: DataFrame) -> DataFrame:
     )
 
 
-def hourly_figures(rollups: DataFrame) -> DataFrame:
-    """Roll finalised rollups up again, per hour and source system."""
+def hourly_figures(transactions: DataFrame, spec: RollupSpec = STANDARD_ROLLUP) -> DataFrame:
+    """Roll the finalised rollups of ``transactions`` up again, per hour and source system."""
     return (
-        rollups.groupBy(F.window("window", interval(HOUR)).alias("hour_start"), "source_system")
+        _in_windows(transactions, spec.window, spec.window, spec.lateness)
+        .groupBy("window", *spec.keys)
+        .agg(*totals())
+        .groupBy(F.window("window", interval(HOUR)).alias("hour_start"), "source_system")
         .agg(
             F.count("*").alias("rollup_count"),
             F.sum("txn_count").alias("txn_count"),
             F.sum("total_amount").alias("total_amount"),
             F.max("total_amount").alias("peak_rollup_amount"),
         )
-        .withColumn("hour_start", F.col("hour_start.start"))
+        .withColumn("hour_start", shift("hour_start.start", -WATERMARK_LEAD))
     )
 
 
@@ -84,9 +109,10 @@ def sliding_revenue(
 ) -> DataFrame:
     """Totals per source system and currency over windows of ``length`` that start every ``step``."""
     return flatten(
-        _watermarked(transactions, lateness)
-        .groupBy(F.window("event_time", interval(length), interval(step)), "source_system", "currency")
+        _in_windows(transactions, length, step, lateness)
+        .groupBy("window", "source_system", "currency")
         .agg(*totals(), F.count_if(finite() < 0).alias("refund_count"))
+        .withColumn("window", _in_real_time())
     )
 
 
@@ -96,8 +122,9 @@ def account_sessions(
     """Totals per spell of an account's activity. A spell ends ``idle`` after its last transaction."""
     return (
         _watermarked(transactions, lateness)
-        .groupBy("account_id", F.session_window("event_time", interval(idle)))
+        .groupBy("account_id", F.session_window("time_ahead", interval(idle)))
         .agg(*totals())
+        .withColumn("session_window", _in_real_time("session_window"))
         .select(
             "account_id",
             F.col("session_window.start").alias("session_start"),

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywire.functions.joins import join_on
@@ -59,6 +59,20 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str], slices: int) -> DataF
     return materialize(spread.withColumn(SLICE, F.spark_partition_id()))
 
 
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's ``rows`` from zero. If any key is oversized, one range sort does that for all keys."""
+    if not find_hot_keys(rows, keys):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") - 1)
+    piece = [*keys, SLICE]
+    spread = rows.withColumn(SLICE, F.spark_partition_id())
+    ranged = spread.repartitionByRange(parallelism(rows.sparkSession), *keys, *order, SLICE)
+    turns = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stored = materialize(ranged.sortWithinPartitions(*keys, *order).withColumns(turns))
+    through = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy(SLICE))
+    shifts = materialize(stored.groupBy(*piece).agg((through - 1 - F.max(name)).alias("_shift")))
+    return join_on(stored, shifts, piece).withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, which is copied to each share of a ``hot`` key."""
     if not hot:

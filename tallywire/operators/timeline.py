@@ -89,12 +89,20 @@ class Timeline:
     placed: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> Timeline:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        distinct: bool = False,
+        sized_like: DataFrame | None = None,
+    ) -> Timeline:
         """Arrange ``rows``, counting copies once if ``distinct``.
 
-        ``rows`` is read more than once, so anything costlier than a scan should be stored first.
+        ``rows`` is read more than once, so anything costlier than a scan should be stored first. Or give
+        ``sized_like``, which is cheaper to read and has about as many rows of each key.
         """
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows if sized_like is None else sized_like, keys)
         whole = rows.where(~hot.condition) if hot else rows
         if distinct:
             whole = whole.repartition(*keys).distinct()
@@ -151,19 +159,6 @@ class Timeline:
         sliced = cut_into_slices(self.sliced, [*self.keys, *order], self.slices)
         return replace(self, order=tuple(order), sliced=sliced, placed=False)
 
-    def mark_last(self, name: str) -> Timeline:
-        """Add a column that is true on the last row of each key."""
-
-        def is_last(keys: Sequence[str]) -> Column:
-            return F.lead(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*self.order)).isNull()
-
-        whole = self.whole.withColumn(name, is_last(self.keys))
-        if self.sliced is None:
-            return replace(self, whole=whole)
-        sliced = self._with_other_slices({name: count()}, [_later])
-        closes = is_last([*self.keys, SLICE]) & F.col(f"_other_{name}").isNull()
-        return replace(self, whole=whole, sliced=sliced.withColumn(name, closes).drop(f"_other_{name}"), placed=True)
-
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
         sliced = None if self.sliced is None else change(self.sliced)
         return replace(self, whole=change(self.whole), sliced=sliced)

@@ -14,14 +14,15 @@ from tallywire.storage.tables import publish
 from tallywire.streaming.detectors import RunningMean, SpellMean, WeightedMean, WindowSpikes, account_baselines
 from tallywire.streaming.runner import Target
 from tallywire.streaming.sinks import to_upserts
-from tallywire.streaming.stateful import Step, with_state
 
 
-def _alerts(
-    spark: SparkSession, data_dir: str, root: str | None, table: str, step: Step, state: DataFrame | None = None
+def _across_restart(
+    spark: SparkSession, data_dir: str, root: str | None, cutover: datetime, table: str, rule: SpellMean | WeightedMean
 ) -> DataFrame:
-    postings = stream_table(spark, data_dir, "posted_txns")
-    return with_state(postings, step, target(spark, root, table), state).result().drop("detected_at")
+    root = workspace(spark, root)
+    into = Target.under(root, table)
+    alerts = postings_with_restart(spark, data_dir, root, cutover, lambda postings: rule.start(postings, into))
+    return alerts.drop("detected_at")
 
 
 def stream_account_baselines(
@@ -48,20 +49,25 @@ def migrate_saved_baselines(spark: SparkSession, data_dir: str, root: str | None
 def warm_start_anomaly_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Start the alert stream from saved baselines, so that accounts need not build their history again."""
     saved = current_baselines(parse_saved_state(read_table(spark, data_dir, "saved_baselines")))
-    alerts = _alerts(spark, data_dir, root, "warm_alerts", RunningMean(ARRIVAL_ORDER), saved)
-    return alerts.select(*ALERT_COLUMNS, "prior_count")
+    postings, into = stream_table(spark, data_dir, "posted_txns"), target(spark, root, "warm_alerts")
+    return RunningMean(ARRIVAL_ORDER).start(postings, into, saved=saved).result().select(*ALERT_COLUMNS, "prior_count")
 
 
-def stream_anomalies_idle_reset(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream alerts while forgetting an account's baseline after 30 minutes without an arrival."""
-    return _alerts(spark, data_dir, root, "spell_alerts", SpellMean())
+def stream_anomalies_idle_reset(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """Stream alerts, across a restart at ``cutover``, forgetting a baseline after 30 minutes without an arrival."""
+    return _across_restart(spark, data_dir, root, cutover, "spell_alerts", SpellMean())
 
 
-def stream_anomalies_weighted_mean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream alerts against an exponentially weighted mean, which follows an account whose amounts drift."""
-    return _alerts(spark, data_dir, root, "weighted_alerts", WeightedMean())
+def stream_anomalies_weighted_mean(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """Stream alerts, across a restart at ``cutover``, against a weighted mean that follows drifting amounts."""
+    return _across_restart(spark, data_dir, root, cutover, "weighted_alerts", WeightedMean())
 
 
 def stream_rollup_spike_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream alerts on finalised window totals, which catches bursts of ordinary amounts."""
-    return _alerts(spark, data_dir, root, "window_alerts", WindowSpikes())
+    postings = stream_table(spark, data_dir, "posted_txns")
+    return WindowSpikes().start(postings, target(spark, root, "window_alerts")).result().drop("detected_at")

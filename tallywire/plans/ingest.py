@@ -9,15 +9,15 @@ from tallywire.operators import feed_health
 from tallywire.operators.messages import decode, field_census
 from tallywire.operators.rollups import flatten
 from tallywire.plans.replay import CUTOVER, postings_with_restart, workspace
+from tallywire.schemas import POSITION
 from tallywire.sources.csv_exports import unpack_exports
 from tallywire.sources.log import FolderLog
 from tallywire.sources.tables import read_table, stream_table
 from tallywire.streaming.csv_replay import replay_exports
-from tallywire.streaming.dedup import first_arrivals
-from tallywire.streaming.intake import POSITION, Intake
+from tallywire.streaming.dedup import keep_first_arrivals
+from tallywire.streaming.intake import Intake
 from tallywire.streaming.publisher import publish_messages
 from tallywire.streaming.runner import Target
-from tallywire.streaming.sinks import to_commits
 
 
 def decode_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str, root: str | None = N
 
 def validated_dedup_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log into 2-minute totals that count neither broken messages nor resent transactions."""
-    intake = _validated_log(spark, data_dir, root)
-    intake.start_deduplication().wait()
+    intake = Intake(spark, workspace(spark, root))
+    intake.start_deduplication(stream_table(spark, data_dir, "txn_log")).wait()
     return flatten(intake.start_rollups().result())
 
 
@@ -73,9 +73,7 @@ def stream_dedup_transactions(
     """Keep the first arrival of each transaction id, remembering ids across a restart at ``cutover``."""
     root = workspace(spark, root)
     into = Target.under(root, "first_arrivals")
-    return postings_with_restart(
-        spark, data_dir, root, cutover, lambda postings: to_commits(first_arrivals(postings), into, "update")
-    )
+    return postings_with_restart(spark, data_dir, root, cutover, lambda postings: keep_first_arrivals(postings, into))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

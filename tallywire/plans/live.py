@@ -1,22 +1,33 @@
 """The revenue job on the transaction log."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywire.functions.amounts import without_noise
+from tallywire.operators.messages import decode
 from tallywire.operators.rollups import IDLE_LIMIT, flatten
 from tallywire.plans.replay import CATCH_UP, CUTOVER, REPLAY_TRIGGER, LogReplay, job_on_whole_log, workspace
-from tallywire.sources.log import FolderLog, KafkaTopic
-from tallywire.sources.tables import stream_table
+from tallywire.schemas import POSITION
+from tallywire.sources.csv_exports import unpack_exports
+from tallywire.sources.deliveries import Deliveries
+from tallywire.sources.log import BrokerFolder, FolderLog, KafkaTopic
+from tallywire.sources.tables import read_table, stream_table
 from tallywire.storage import folders
+from tallywire.storage.tables import AppendTable
+from tallywire.streaming.csv_replay import TimedReplay
 from tallywire.streaming.detectors import ExpiringMean, RunningMean
-from tallywire.streaming.job import ALERTS, LIVE_VIEW, ROLLUPS, JobOptions, RevenueJob
+from tallywire.streaming.job import ALERTS, DEAD_LETTERS, LIVE_VIEW, ROLLUPS, JobOptions, RevenueJob
 from tallywire.streaming.publisher import keep_publishing
 from tallywire.streaming.runner import await_all, stopping
 
 ALERT_COLUMNS = ("account_id", "transaction_id", "amount", "running_mean_before")
 
+_FIGURES = ("account_id", "window_start", "source_system", "total_amount", "txn_count", *ALERT_COLUMNS[1:])
+_FOLLOW = replace(CATCH_UP, bounded=False, every=REPLAY_TRIGGER)
+
 
 def finalised_rollups(job: RevenueJob) -> DataFrame:
     """A job's rollup table with plain window columns and without the time of writing."""
@@ -37,6 +48,19 @@ def _both_tables(job: RevenueJob) -> DataFrame:
     return rollups.unionByName(alerts, allowMissingColumns=True)
 
 
+def _denoised(figures: DataFrame) -> DataFrame:
+    return figures.withColumns({name: without_noise(name) for name in ("total_amount", "running_mean_before")})
+
+
+def _recorded_topic(spark: SparkSession, data_dir: str, root: str) -> BrokerFolder:
+    """The recorded log as a broker would serve it."""
+    topic = BrokerFolder(f"{root}/topics/input")
+    stored = AppendTable(spark, topic.path, topic.layout)
+    if not stored.commits():
+        stored.append(topic.to_layout(read_table(spark, data_dir, "txn_log")), "recorded")
+    return topic
+
+
 def rollups_and_alerts_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Catch up on the log with both branches at once and return the rollup and alert tables together."""
     job = job_on_whole_log(spark, data_dir, root)
@@ -113,14 +137,62 @@ def live_broker_run(
     """Run both branches on a timed trigger and return both tables once the job is stopped.
 
     With a ``broker`` the job follows that topic under ``options`` without end. Without one this is a
-    rehearsal: the recorded log stands in for the topic, and the job is stopped when it has gone idle.
+    rehearsal on a fast trigger: the recorded log is served in the broker's layout, and the job is stopped when
+    it has gone idle.
     """
-    if broker:
-        job = RevenueJob(spark, broker, workspace(spark, root), options)
-        job.run()
-        return _both_tables(job)
-    job = job_on_whole_log(spark, data_dir, root, bounded=False, every=REPLAY_TRIGGER)
-    with stopping(job.start()) as queries:
-        for query in queries:
-            query.processAllAvailable()
+    root = workspace(spark, root)
+    if not broker:
+        options = replace(options, start="earliest", every=REPLAY_TRIGGER)
+    job = RevenueJob(spark, broker or _recorded_topic(spark, data_dir, root), root, options)
+    finish = job.wait if broker else job.catch_up
+    with stopping(job.start()):
+        finish()
     return _both_tables(job)
+
+
+def topic_to_topic_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, broker: KafkaTopic | None = None
+) -> DataFrame:
+    """Publish the totals and alerts of one topic to two others, and return the messages that those then hold.
+
+    With a ``broker`` all three are on its servers. Otherwise folders in the broker's layout stand in for them.
+    """
+    root = workspace(spark, root)
+    topics = {
+        name: replace(broker or BrokerFolder(folders.create(spark, f"{root}/topics/{name}")), topic=name)
+        for name in (ROLLUPS, ALERTS)
+    }
+    job = RevenueJob(spark, broker or _recorded_topic(spark, data_dir, root), root, replace(CATCH_UP, topics=topics))
+    job.run()
+    messages = job.rollups().unionByName(job.alerts(), allowMissingColumns=True)
+    return _denoised(messages).select("topic", "msg_key", *_FIGURES, *POSITION)
+
+
+def timed_replay_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, pause: timedelta = timedelta(seconds=1)
+) -> DataFrame:
+    """Replay the CSV exports into the running job in timed instalments, and return its three tables."""
+    root = workspace(spark, root)
+    unpack_exports(read_table(spark, data_dir, "export_lines"), f"{root}/exports")
+    log = FolderLog(folders.create(spark, f"{root}/topic"))
+    job = RevenueJob(spark, log, root, replace(_FOLLOW, dead_letters=True))
+    with stopping(job.start()):
+        TimedReplay(f"{root}/exports", f"{root}/replay", instalments=3, pause=pause).publish(spark, log)
+        job.catch_up()
+    rejected = decode(job.table(DEAD_LETTERS).read(), keep=["reason"]).select(
+        F.lit(DEAD_LETTERS).alias("output_table"), "account_id", "transaction_id", "amount", "reason"
+    )
+    tables = _denoised(_both_tables(job)).unionByName(rejected, allowMissingColumns=True)
+    return tables.select("output_table", *_FIGURES, "reason")
+
+
+def stream_progress_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run both branches with one batch per day of the log, and return the figures stored for each batch."""
+    root = workspace(spark, root)
+    days = Deliveries.daily(read_table(spark, data_dir, "txn_log"), "log_time", f"{root}/replayed_days")
+    job = RevenueJob(spark, FolderLog(days.inbox), root, replace(_FOLLOW, idle_batches=False, metrics=True))
+    with stopping(job.start()):
+        for day in days.pending():
+            days.release(day)
+            job.catch_up()
+    return job.metrics.read().where(F.col("input_rows") > 0).drop("batch_id", "duration_ms")

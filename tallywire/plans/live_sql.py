@@ -3,17 +3,21 @@
 from tallywire.plans.common_sql import (
     ALERT,
     BY_ARRIVAL,
+    BY_EVENT,
     BY_LOG,
     CUTOVER,
     DECODED,
+    EARLIER_ROWS,
     FLAGGED,
     KEPT_ACROSS_RESTART,
     LOG_HISTORY,
     POSTED,
+    WINDOW_END,
     history,
     rollups,
     watermark,
 )
+from tallywire.plans.ingest_sql import ACCEPTED_EXPORT_LINES
 
 FINALISED_LOG_ROLLUPS = f"""
 WITH {DECODED}
@@ -62,3 +66,60 @@ lives AS (
 SELECT {ALERT}, prior_count, 'true' AS is_anomaly
 FROM {history("lives", BY_LOG, "account_id, after_expiry")} WHERE {FLAGGED}
 """
+
+_TOTALS = "account_id, window_start, source_system, total_amount, txn_count"
+
+PUBLISHED_MESSAGES = f"""
+WITH {DECODED}
+SELECT 'windowed_aggregates' AS topic, aggregation_id AS msg_key, {_TOTALS}
+FROM {rollups("decoded")} WHERE window_end <= {watermark("decoded")}
+UNION ALL BY NAME
+SELECT 'anomalies' AS topic, account_id AS msg_key, {ALERT}, log_partition, log_offset
+FROM {LOG_HISTORY} WHERE {FLAGGED}
+"""
+
+REPLAYED_EXPORT_TABLES = f"""
+WITH sent AS MATERIALIZED ({ACCEPTED_EXPORT_LINES}),
+usable AS (SELECT * FROM sent WHERE transaction_id IS NOT NULL AND account_id IS NOT NULL)
+SELECT 'windowed_aggregates' AS output_table, {_TOTALS}
+FROM {rollups("usable")} WHERE window_end <= {watermark("usable")}
+UNION ALL BY NAME
+SELECT 'anomalies' AS output_table, {ALERT}
+FROM {history("(SELECT * FROM usable WHERE amount IS NOT NULL)", BY_EVENT)} WHERE {FLAGGED}
+UNION ALL BY NAME
+SELECT 'dead_letters' AS output_table, account_id, transaction_id, amount,
+       CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id' ELSE 'missing_account_id' END AS reason
+FROM sent WHERE transaction_id IS NULL OR account_id IS NULL
+"""
+
+DAILY_BATCH_FIGURES = f"""
+WITH {DECODED},
+dated AS (SELECT *, log_time::DATE AS batch_date, {WINDOW_END} AS window_end FROM decoded),
+days AS (
+    SELECT batch_date, count(*) AS input_rows,
+           date_trunc('millisecond', max(max(event_time)) OVER (ORDER BY batch_date {EARLIER_ROWS}))
+               - INTERVAL 3 MINUTE AS watermark
+    FROM dated GROUP BY batch_date
+),
+batches AS (SELECT *, lag(watermark) OVER (ORDER BY batch_date) AS late_until FROM days),
+judged AS (SELECT *, coalesce(window_end <= late_until, false) AS is_late FROM dated JOIN batches USING (batch_date)),
+lives AS (
+    SELECT opened,
+           (SELECT min(batch_date) FROM batches WHERE batch_date >= opened AND watermark >= window_end) AS written
+    FROM (
+        SELECT window_end, min(batch_date) AS opened FROM judged WHERE NOT is_late AND window_end IS NOT NULL
+        GROUP BY window_end, account_id, source_system
+    )
+),
+accounts AS (SELECT min(batch_date) AS opened FROM dated WHERE amount IS NOT NULL GROUP BY account_id),
+alerts AS (SELECT log_time::DATE AS written FROM {LOG_HISTORY} WHERE {FLAGGED})
+SELECT 'windowed_agg_file' AS sink_name, batch_date, input_rows, watermark,
+       (SELECT count(*) FROM judged WHERE is_late AND judged.batch_date = days.batch_date) AS late_rows,
+       (SELECT count(*) FROM lives WHERE written = batch_date) AS output_rows,
+       (SELECT count(*) FROM lives WHERE opened <= batch_date AND coalesce(written > batch_date, true)) AS state_rows
+FROM days
+UNION ALL
+SELECT 'anomalies', batch_date, input_rows, NULL, 0, (SELECT count(*) FROM alerts WHERE written = batch_date),
+       (SELECT count(*) FROM accounts WHERE opened <= batch_date)
+FROM days
+"""

@@ -6,8 +6,7 @@ from tallywire.operators import charges, reconciliation
 from tallywire.operators.batched_postings import explain_batches
 from tallywire.plans.replay import target
 from tallywire.sources.tables import read_table, stream_table
-from tallywire.streaming.ledger import MissingEchoes
-from tallywire.streaming.stateful import with_state
+from tallywire.streaming.ledger import report_missing_echoes
 
 
 def reconcile_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def reconcile_batched_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_missing_ledger_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream an exception for each selling posting that the ledger does not echo within 10 minutes."""
     postings = stream_table(spark, data_dir, "posted_txns")
-    return with_state(postings, MissingEchoes(), target(spark, root, "missing_echoes")).result()
+    return report_missing_echoes(postings, target(spark, root, "missing_echoes")).result()
 
 
 def ledger_break_aging(spark: SparkSession, data_dir: str) -> DataFrame:

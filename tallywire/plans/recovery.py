@@ -2,25 +2,34 @@
 
 import logging
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tallywire.operators.controls import account_controls, check_published, daily_controls, record_fates
+from tallywire.functions.clock import DAY
+from tallywire.operators.controls import account_controls, check_published, daily_controls, record_fates, table_controls
 from tallywire.operators.messages import decode
 from tallywire.operators.rollups import STANDARD_ROLLUP, RollupSpec
 from tallywire.plans.live import ALERT_COLUMNS, finalised_rollups
 from tallywire.plans.replay import CUTOVER, LogReplay
+from tallywire.schemas import POSITION
+from tallywire.sources.log import FolderLog
 from tallywire.sources.tables import read_table
 from tallywire.storage.compaction import compact_rollups
-from tallywire.streaming.job import ALERTS, ROLLUPS
+from tallywire.storage.marked_table import read_marked
+from tallywire.storage.tables import batch_name
+from tallywire.streaming.archive import ArchivedLog
+from tallywire.streaming.job import ALERTS, ROLLUPS, RevenueJob
 from tallywire.streaming.layout import IncompatibleCheckpoint
-from tallywire.streaming.runner import stopping
+from tallywire.streaming.runner import Target, stopping
+from tallywire.streaming.sinks import to_commits
 
 log = logging.getLogger(__name__)
 
+_DRILL = "crash drill: stopping between write and commit"
+
 
 def restart_rollups(
     spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
@@ -40,34 +49,27 @@ def restart_anomaly_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
     """Stop the alert stream at ``cutover`` and restart it; ``run_no`` tells which run wrote each alert."""
-    table = LogReplay(spark, data_dir, root, cutover).deliver_all([ALERTS]).alert_table()
-    run_no = F.when(F.col("commit") == table.commits()[0], 1).otherwise(2)
+    table = LogReplay(spark, data_dir, root, cutover).deliver_all([ALERTS]).table(ALERTS)
+    run_no = F.when(F.col("commit") == batch_name(0), 1).otherwise(2)
     return table.read(with_commit=True).select(*ALERT_COLUMNS, run_no.alias("run_no"))
 
 
-class _CrashOnce:
-    """Fails the first batch of each table that has written rows, just before they would be committed."""
-
-    MESSAGE = "crash drill: stopping between write and commit"
-
-    def __init__(self):
-        self._crashed = set()
-
-    def __call__(self, written: DataFrame) -> None:
-        table = tuple(written.columns)
-        if table not in self._crashed and not written.isEmpty():
-            self._crashed.add(table)
-            raise RuntimeError(self.MESSAGE)
+def crash_before_commit(job: RevenueJob) -> None:
+    """Fail the next batch of each branch after its rows are written, however few. It is an error if one gets by."""
 
+    def crash(written: DataFrame) -> None:
+        raise RuntimeError(_DRILL)
 
-def _await_crashes(queries: list[StreamingQuery]) -> None:
-    with stopping(queries):
+    with stopping(job.start(before_commit=crash)) as queries:
         for query in queries:
             try:
                 query.awaitTermination()
             except StreamingQueryException as failure:
-                if _CrashOnce.MESSAGE not in str(failure):
+                if _DRILL not in str(failure):
                     raise
+                log.info("%s: crashed as planned", query.name)
+            else:
+                raise RuntimeError(f"{query.name} had no batch in which to crash")
 
 
 def crash_recovery_exactly_once(
@@ -77,7 +79,7 @@ def crash_recovery_exactly_once(
     replay = LogReplay(spark, data_dir, root, cutover)
     replay.deliver(1)
     replay.deliveries.release(2)
-    _await_crashes(replay.job().start(before_commit=_CrashOnce()))
+    crash_before_commit(replay.job())
     job = replay.job()
     job.run()
     return account_controls(job.rollups(), ROLLUPS, F.col("txn_count"), "total_amount").unionByName(
@@ -143,3 +145,45 @@ def log_control_totals(
     fates = record_fates(decode(read_table(spark, data_dir, "txn_log"), keep=["log_time"]), cutover)
     check_published(fates, job.rollups())
     return fates.drop("magnitude")
+
+
+def object_store_tables_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """Show what readers of the tables' fixed paths see before a fresh start, during its first batch, and after it."""
+    replay = LogReplay(spark, data_dir, root, cutover)
+
+    def seen(stage: str) -> DataFrame:
+        rollups, alerts = (read_marked(spark, f"{replay.root}/{table}") for table in (ROLLUPS, ALERTS))
+        both = table_controls(rollups, ROLLUPS, F.col("txn_count"), "total_amount").union(
+            table_controls(alerts, ALERTS, F.lit(1), "amount")
+        )
+        return both.select(F.lit(stage).alias("stage"), "*")
+
+    replay.deliver(1, fixed_paths=True)
+    stages = [seen("first")]
+    fresh = replay.job(fixed_paths=True, fresh_start=True, start="latest")
+    replay.deliveries.release(2)
+    crash_before_commit(fresh)
+    stages.append(seen("pending"))
+    fresh.run()
+    return reduce(DataFrame.union, [*stages, seen("second")])
+
+
+def archive_and_replay_log(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """Archive the log up to a day after ``cutover``, let it expire up to ``cutover``, and replay all its history."""
+    replay = LogReplay(spark, data_dir, root, cutover - 2 * DAY, cutover, cutover + DAY)
+    deliveries, history = replay.deliveries, ArchivedLog(FolderLog(replay.deliveries.inbox), replay.root)
+    for arriving in ([1], [2, 3]):
+        for number in arriving:
+            deliveries.release(number)
+        history.start_archiving(spark).wait()
+    deliveries.release(4)
+    for number in (1, 2):
+        deliveries.expire(number)
+    into = Target.under(replay.root, "replayed_records")
+    digests = [F.hex("msg_key").alias("key_hex"), F.sha2("msg_value", 256).alias("value_sha256")]
+    records = history.stream(spark, "earliest", f"{into.checkpoint}_start")
+    return to_commits(records.select(*POSITION, "log_time", "topic", *digests, "served_from"), into).result()

@@ -75,3 +75,31 @@ SELECT source_system, fate, count(*) AS record_count, sum(amount) AS total_amoun
        count(transaction_id) AS txn_count
 FROM fates GROUP BY ALL
 """
+
+
+def _table_figures(stage: str, condition: str) -> str:
+    """The figures of both tables after a job on only the records that meet ``condition``."""
+    records = f"(SELECT * FROM decoded WHERE {condition})"
+    return f"""
+SELECT '{stage}' AS stage, 'windowed_aggregates' AS output_table, count(*) AS row_count,
+       count(DISTINCT account_id) AS account_count, coalesce(sum(txn_count), 0)::BIGINT AS txn_count,
+       coalesce(sum(abs(total_amount)), 0) AS total_magnitude
+FROM {rollups(records)} WHERE window_end <= {watermark(records)}
+UNION ALL
+SELECT '{stage}', 'anomalies', count(*), count(DISTINCT account_id), count(*), coalesce(sum(abs(amount)), 0)
+FROM {history(f"(SELECT * FROM {records} WHERE amount IS NOT NULL)", BY_LOG)} WHERE {FLAGGED}"""
+
+
+FIGURES_AROUND_FRESH_START = f"""
+WITH {DECODED}
+{_table_figures("first", f"log_time < {CUTOVER}")}
+UNION ALL {_table_figures("pending", "false")}
+UNION ALL {_table_figures("second", f"log_time >= {CUTOVER}")}
+"""
+
+REPLAYED_RECORDS = f"""
+SELECT log_partition, log_offset, make_timestamp(epoch_us(log_time)) AS log_time, topic, hex(msg_key) AS key_hex,
+       sha256(msg_value) AS value_sha256,
+       CASE WHEN epoch_us(log_time) < epoch_us({CUTOVER} + INTERVAL 1 DAY) THEN 'archive' ELSE 'log' END AS served_from
+FROM txn_log
+"""

@@ -48,7 +48,7 @@ def stream_rollups_late_drop(spark: SparkSession, data_dir: str, root: str | Non
 
 def stream_hourly_from_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Roll finalised 2-minute totals up into hourly figures per source system, within one stream."""
-    hours = hourly_figures(rollup(stream_table(spark, data_dir, "posted_txns")))
+    hours = hourly_figures(stream_table(spark, data_dir, "posted_txns"))
     return to_parquet(hours, target(spark, root, "hourly_figures")).result()
 
 
@@ -75,7 +75,7 @@ def late_correction_merge(spark: SparkSession, data_dir: str, root: str | None =
     """Publish the totals that the live rollup would give, merge the late postings in, and show what changed."""
     postings = lateness.with_watermark(read_table(spark, data_dir, "posted_txns"))
     table = publish_rollups(postings.where(~F.col("is_late")), f"{workspace(spark, root)}/restated_rollups")
-    merge_late_rows(table, postings.where("is_late"), version=table.versions()[-1] + 1)
+    merge_late_rows(table, postings.where("is_late"))
     return table.read()
 
 

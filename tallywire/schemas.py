@@ -23,6 +23,9 @@ LOG_RECORD = (
     "topic string, msg_key binary, msg_value binary"
 )
 
+# What identifies a log record.
+POSITION = ("log_partition", "log_offset")
+
 # Orders in which an account's transactions can be judged. Text sorts bytewise and nulls come first.
 LOG_ORDER = ("log_time", "log_partition", "log_offset")
 EVENT_ORDER = ("event_time", "transaction_id", "amount")

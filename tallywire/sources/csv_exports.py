@@ -9,48 +9,64 @@ from tallywire.functions.payloads import fields_of
 from tallywire.schemas import EVENT_FIELDS
 from tallywire.storage import folders
 
-_LAYOUT = ", ".join(f"{name} string" for name in (*EVENT_FIELDS, "unparsed"))
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "unparsed"}
+_FIELD = r'''("(?:[^"]++|"")*+"|[^,"][^,]*+|)'''
+_RECORD = rf"\A{','.join([_FIELD] * len(EVENT_FIELDS))}\z"
+_HEADER = r'''\A("?)transaction_id\1(,|\z)'''
 _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def unpack_exports(lines: DataFrame, path: str) -> None:
-    """Write archived lines back to text files, once. Each export gets a folder, a long one with several parts."""
+    """Write archived lines back to text files, once. Each export gets a folder, a long one with several parts.
+
+    Folders are named by a hash, since a name can be anything. A table next to ``path`` holds the names.
+    """
     if folders.exists(lines.sparkSession, path):
         return
-    order = ["file_name", "line_no"]
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     parent, name = path.rsplit("/", 1)
-    folders.Draft(in_order.select("file_name", "line_text"), parent, ("file_name",), "text").publish(name)
+    exports = lines.withColumn("export", F.sha1("file_name"))
+    folders.Draft(exports.select("export", "file_name").distinct(), parent).publish(f"{name}_names")
+    in_order = exports.repartitionByRange("export", "line_no").sortWithinPartitions("export", "line_no")
+    folders.Draft(in_order.select("export", "line_text"), parent, ("export",), "text").publish(name)
 
 
 def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of every line of the files under ``path``, as they appear."""
+    """The ``file_path`` and ``line_text`` of every line of the files under ``path``, as they appear."""
     lines = spark.readStream.text(path, lineSep="\n", recursiveFileLookup=True)
-    # The name of an unpacked export is escaped twice: as a partition value and as part of a URI.
-    path = _unescaped(F.col("_metadata.file_path"))
-    unpacked_from = _unescaped(F.regexp_extract(path, "/file_name=([^/]+)/", 1))
-    name = F.coalesce(F.nullif(unpacked_from, F.lit("")), F.substring_index(path, "/", -1))
-    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
+
+
+def with_file_name(lines: DataFrame, path: str) -> DataFrame:
+    """Add the ``file_name`` of lines read under ``path``: that of the archived export, or else the file's own."""
+    escaped = F.substring_index("file_path", "/", -1)
+    own = F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), escaped)
+    if not folders.exists(lines.sparkSession, f"{path}_names"):
+        return lines.withColumn("file_name", own)
+    names = lines.sparkSession.read.schema("export string, file_name string").parquet(f"{path}_names")
+    exports = lines.withColumn("export", F.regexp_extract("file_path", "/export=([^/]+)/[^/]+$", 1))
+    return exports.join(names, "export", "left").withColumn("file_name", F.coalesce("file_name", own))
 
 
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each line, and a ``reason`` if it is unusable. Blanks and headers are skipped."""
+    """Add the typed fields of each line, and a ``reason`` if it is unusable. Blanks and headers are skipped.
+
+    Lines are split by a pattern, because ``from_csv`` lets a U+FFFF in one line damage the next.
+    """
     text = F.regexp_replace("line_text", r"\r\z", "")
-    split = lines.where(text != "").select("*", fields_of(F.from_csv(text, _LAYOUT, _DIALECT)))
-    fields = {name: F.nullif(F.col(name), F.lit("")) for name in EVENT_FIELDS}
+    parts = (F.regexp_extract(text, _RECORD, group).alias(name) for group, name in enumerate(EVENT_FIELDS, start=1))
+    records = lines.where((text != "") & ~text.rlike(_HEADER))
+    split = records.select("*", fields_of(F.struct(*parts, text.rlike(_RECORD).alias("is_record"))))
+    fields = {name: _unquoted(F.col(name)) for name in EVENT_FIELDS}
     amount = F.when(fields["amount"].rlike(_DECIMAL), finite(fields["amount"].try_cast("double")))
     time = parse_instant(fields["event_time"])
     reason = (
-        F.when(F.col("unparsed").isNotNull(), "wrong_field_count")
+        F.when(~F.col("is_record"), "wrong_field_count")
         .when(fields["amount"].isNotNull() & amount.isNull(), "bad_amount")
         .when(time.isNull(), "bad_event_time")
     )
     typed = {**fields, "amount": amount, "event_time": time, "reason": reason}
-    return split.where(~F.col("transaction_id").eqNullSafe("transaction_id")).select(
-        *lines.columns, *(column.alias(name) for name, column in typed.items())
-    )
+    return split.select(*lines.columns, *(column.alias(name) for name, column in typed.items()))

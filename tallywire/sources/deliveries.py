@@ -20,6 +20,7 @@ class Deliveries:
         self._spark = rows.sparkSession
         self._rows = rows
         self._waiting = f"{root}/waiting"
+        self._expired = f"{root}/expired"
         self.inbox = folders.create(self._spark, f"{root}/inbox")
         if not folders.exists(self._spark, self._waiting):
             folders.Draft(rows.withColumn("delivery", delivery), root, ("delivery",)).publish("waiting")
@@ -48,6 +49,15 @@ class Deliveries:
             self._rows.limit(0).write.parquet(source)
         folders.move(self._spark, source, target)
 
+    def released(self, number: int) -> DataFrame:
+        """Release a delivery and return its rows."""
+        self.release(number)
+        return self._spark.read.schema(self._rows.schema).parquet(f"{self.inbox}/{number}")
+
+    def expire(self, number: int) -> None:
+        """Take a released delivery out of the inbox, as a log's retention would. Its files are kept aside."""
+        folders.move(self._spark, f"{self.inbox}/{number}", f"{folders.create(self._spark, self._expired)}/{number}")
+
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
         return self._spark.readStream.schema(self._rows.schema).parquet(self.inbox, recursiveFileLookup=True)

@@ -13,6 +13,9 @@ from tallywire.storage.tables import VersionedTable
 
 Start = Literal["earliest", "latest"]
 
+# The columns that Spark's Kafka connector reads.
+BROKER_RECORD = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
 _LOG_END = "log_partition bigint, last_offset bigint, last_time timestamp"
 
 
@@ -60,6 +63,10 @@ class KafkaTopic:
         """Connector options for writing: all replicas acknowledge, and the client's retries keep the order."""
         return {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.client_options(), "topic": self.topic}
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that the topic holds now."""
+        return from_kafka(spark.read.format("kafka").options(**self.client_options(), subscribe=self.topic).load())
+
     def stream(self, spark: SparkSession, start: Start, bookmark: str) -> DataFrame:
         """The topic's records. The connector itself remembers where it started."""
         return from_kafka(spark.readStream.format("kafka").options(**self.read_options(start)).load())
@@ -81,19 +88,30 @@ def from_kafka(records: DataFrame) -> DataFrame:
 class FolderLog:
     """Log records in a Parquet file, or in a folder to which newer records are added as new files.
 
-    ``partitions`` matters only to a publisher.
+    ``partitions`` and ``topic`` matter only to a publisher.
     """
 
     path: str
     partitions: int = 16
+    topic: str = TOPIC
+
+    layout = LOG_RECORD
+
+    def from_layout(self, stored: DataFrame) -> DataFrame:
+        """The rows of the files as log records."""
+        return stored
+
+    def to_layout(self, records: DataFrame) -> DataFrame:
+        """Log records as rows of the files."""
+        return records
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the log holds now."""
-        return spark.read.schema(LOG_RECORD).parquet(as_pattern(self.path), recursiveFileLookup=True)
+        return self._records(spark.read)
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """All records, present and future, as a stream."""
-        return spark.readStream.schema(LOG_RECORD).parquet(as_pattern(self.path), recursiveFileLookup=True)
+        return self._records(spark.readStream)
 
     def stream(self, spark: SparkSession, start: Start, bookmark: str) -> DataFrame:
         """The records from ``start`` on. "latest" is the log's end at the first start, kept in ``bookmark``."""
@@ -112,3 +130,22 @@ class FolderLog:
             .where(F.col("last_offset").isNull() | ~was_there)
             .select(*records.columns)
         )
+
+    def _records(self, reader) -> DataFrame:
+        return self.from_layout(reader.schema(self.layout).parquet(as_pattern(self.path), recursiveFileLookup=True))
+
+
+class BrokerFolder(FolderLog):
+    """A folder that stands in for a Kafka topic, with the very columns that the connector delivers."""
+
+    layout = BROKER_RECORD
+
+    def from_layout(self, stored: DataFrame) -> DataFrame:
+        return from_kafka(stored)
+
+    def to_layout(self, records: DataFrame) -> DataFrame:
+        ordered = records.select("msg_key", "msg_value", "topic", "log_partition", "log_offset", "log_time")
+        return ordered.select(F.struct("*").cast(f"struct<{BROKER_RECORD}>").alias("record")).select("record.*")
+
+
+Topic = KafkaTopic | FolderLog

@@ -81,7 +81,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+    if not move(spark, draft, path):
+        files.delete(location, False)
+
+
+def first_text(spark: SparkSession, path: str, text: str) -> str:
+    """What the small file at ``path`` holds. It is created with ``text`` if there is none."""
+    if not exists(spark, path):
+        write_text(spark, path, text)
+    return read_text(spark, path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    files, location = _locate(spark, path)
+    files.create(location, False).close()
 
 
 class Draft:
@@ -93,6 +107,10 @@ class Draft:
         self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).save(self.path, file_format)
 
+    def part_files(self) -> list[str]:
+        """The paths of the files that were written."""
+        return [f"{self.path}/{name}" for name in children(self._spark, self.path)]
+
     def publish(self, name: str) -> bool:
         """Give the folder its final name. If the name is taken, the earlier contents win."""
         target = f"{self._parent}/{name}"

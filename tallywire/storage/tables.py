@@ -21,6 +21,18 @@ def _struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def batch_name(batch_id: int) -> str:
+    """The name of a micro-batch's commit. Such names sort as their batches do."""
+    return f"batch-{batch_id:012d}"
+
+
+def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The Parquet rows at ``paths``, of which there may be none."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 class AppendTable:
     """A table that grows by named commits. Any Parquet reader sees the name as a column ``commit``.
 
@@ -44,25 +56,37 @@ class AppendTable:
         """The names of the commits so far."""
         return [name.removeprefix("commit=") for name in folders.children(self.spark, self.path)]
 
-    def append(self, rows: DataFrame, commit: str) -> None:
-        """Add ``rows``, unless a commit of this name is already there."""
+    def append(self, rows: DataFrame, commit: str) -> bool:
+        """Add ``rows`` and return True, unless there are none or a commit of this name is already there."""
         draft = folders.Draft(rows.select(*self.schema.names), self.path)
+        files = draft.part_files()
         if self._before_commit:
-            self._before_commit(self.spark.read.schema(self.schema).parquet(f"{draft.path}/*.parquet"))
-        draft.publish(f"commit={commit}")
+            self._before_commit(read_folders(self.spark, self.schema, files))
+        # Only Spark's first task writes a file without having rows.
+        if len(files) < 2 and read_folders(self.spark, self.schema, files).isEmpty():
+            draft.discard()
+            return False
+        return draft.publish(f"commit={commit}")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the output of a micro-batch exactly once. Fits ``foreachBatch``."""
-        self.append(rows, f"batch-{batch_id:012d}")
+        self.append(rows, batch_name(batch_id))
+
+    def read_commit(self, commit: str) -> DataFrame:
+        """The rows of one commit; none if there is no such commit."""
+        path = f"{self.path}/commit={commit}"
+        return read_folders(self.spark, self.schema, [path] if folders.exists(self.spark, path) else [])
 
     def read(self, with_commit: bool = False) -> DataFrame:
         """All committed rows, optionally with the name of their ``commit``."""
         rows = self.spark.read.schema(StructType(list(self.schema)).add("commit", "string")).parquet(self.path)
         return rows if with_commit else rows.drop("commit")
 
-    def stream(self) -> DataFrame:
-        """The committed rows as a stream, for a further stage."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+    def stream(self, with_commit: bool = False) -> DataFrame:
+        """The committed rows as a stream, for a further stage, optionally with the name of their ``commit``."""
+        rows = self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        commit = F.regexp_extract("_metadata.file_path", "/commit=([^/]+)/[^/]+$", 1)
+        return rows.withColumn("commit", commit) if with_commit else rows
 
 
 class VersionedTable:
@@ -96,8 +120,7 @@ class VersionedTable:
         """The table as it is now, or was ``before`` a version; optionally only the keys in ``matching``."""
         layers = self._layers(before)
         if not layers:
-            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nothing).limit(0)
+            return read_folders(self.spark, self.schema, [])
         if matching is not None or len(layers) == 1:
             return self._newest(layers, matching)
         # The oldest layer only loses its changed keys, which takes no shuffle while the changes are small.
@@ -114,9 +137,14 @@ class VersionedTable:
         for name in [name for name in self._written if self._number(name) < oldest_needed]:
             self._written.pop(name).discard()
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
+    def labels(self) -> list[str]:
+        """The labels of the upserts since the newest snapshot."""
+        return [label for name in self._layers(None) if (label := name.partition("-changes-")[2])]
+
+    def upsert(self, rows: DataFrame, version: int, label: str = "") -> None:
         """Insert ``rows``, one per key, in place of those with the same key. Null keys match too."""
-        self._write(rows.select(*self.schema.names, F.lit(version).cast("long").alias("version")), version, "changes")
+        stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias("version"))
+        self._write(stamped, version, f"changes-{label}" if label else "changes")
         if self._compact_every and len(self._layers(version + 1)) > self._compact_every:
             self.replace(self.read(before=version + 1), version)
 
@@ -138,7 +166,7 @@ class VersionedTable:
     def _layers(self, before: int | None) -> list[str]:
         names = folders.children(self.spark, self.path)
         names = [name for name in names if before is None or self._number(name) < before]
-        start = max((at for at, name in enumerate(names) if name.endswith("snapshot")), default=0)
+        start = max((at for at, name in enumerate(names) if name.split("-")[1] == "snapshot"), default=0)
         return names[start:]
 
     @staticmethod

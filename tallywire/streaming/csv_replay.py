@@ -1,13 +1,19 @@
 """Turning a folder of CSV exports into messages."""
 
-from datetime import timedelta
+import time
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywire.operators.messages import encode
-from tallywire.sources.csv_exports import parse_export_lines, stream_export_lines
+from tallywire.operators.messages import decode, encode
+from tallywire.sources.csv_exports import parse_export_lines, stream_export_lines, with_file_name
+from tallywire.sources.deliveries import Deliveries
+from tallywire.sources.log import Topic
+from tallywire.storage import folders
 from tallywire.storage.tables import AppendTable
+from tallywire.streaming.publisher import publish_messages
 from tallywire.streaming.runner import Flow, Target
 from tallywire.streaming.sinks import computed_once, for_each_batch
 
@@ -22,7 +28,34 @@ def replay_exports(spark: SparkSession, exports: str, root: str, every: timedelt
     def route(batch: DataFrame, batch_id: int) -> None:
         usable = F.col("reason").isNull()
         messages.append_batch(encode(batch.where(usable)), batch_id)
-        quarantine.append_batch(batch.where(~usable), batch_id)
+        quarantine.append_batch(with_file_name(batch.where(~usable), exports), batch_id)
 
     lines = parse_export_lines(stream_export_lines(spark, exports))
     return Flow(for_each_batch(lines, target, route), messages.read)
+
+
+@dataclass(frozen=True)
+class TimedReplay:
+    """Publishes the CSV files under ``exports`` in order of event time, as ``instalments`` a ``pause`` apart.
+
+    The files present at the first start are cut into instalments of about equal size, kept under ``root``.
+    """
+
+    exports: str
+    root: str
+    instalments: int = 4
+    pause: timedelta = timedelta(seconds=30)
+
+    def publish(self, spark: SparkSession, log: Topic) -> None:
+        """Send the instalments that no earlier run has finished."""
+        accepted = decode(replay_exports(spark, self.exports, self.root).result())
+        moment, shares = F.unix_micros("event_time"), [done / self.instalments for done in range(self.instalments)]
+        starts = accepted.agg(F.percentile_approx(moment, shares)).first()[0] or []
+        number = sum(((moment >= start).cast("int") for start in starts[1:]), F.lit(1))
+        deliveries = Deliveries(accepted, number, f"{self.root}/instalments")
+        sent = set(map(int, folders.children(spark, f"{self.root}/sent")))
+        for turn, instalment in enumerate(sorted({*range(1, self.instalments + 1), *deliveries.pending()} - sent)):
+            time.sleep(self.pause.total_seconds() if turn else 0)
+            rows = deliveries.released(instalment).withColumn("arrived_at", F.lit(datetime.now(UTC)))
+            publish_messages(rows, log, f"instalment-{instalment:06d}")
+            folders.touch(spark, f"{self.root}/sent/{instalment}")

@@ -1,35 +1,50 @@
-"""Keeping only the first arrival of each transaction id, however much later it is sent again."""
+"""Keeping only the first arrival of each transaction id, however much later it is sent again.
+
+``dropDuplicates`` keeps an arbitrary row of a batch and shuffles every copy of an id to one task. Here the
+state is only a count per id, and an id is new while the batch holds all the rows that were ever counted for it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.storage.tables import AppendTable
+from tallywire.streaming.runner import Flow, Target
+from tallywire.streaming.sinks import for_each_batch
+from tallywire.streaming.stateful import with_recalled
+
 FIRST_ARRIVAL = ("arrived_at", "event_time", "amount", "account_id", "source_system", "currency")
 
 
-def sightings(stream: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row for each transaction id in a batch: its first row by ``order``, and whether it ``is_new``.
+def with_times_sent(stream: DataFrame) -> DataFrame:
+    """The stream to write in update mode and hand to :func:`sightings` batch by batch."""
+    return with_recalled(stream, lambda rows: rows.groupBy("transaction_id").agg(F.count("*").alias("times_sent")))
+
 
-    ``newest_event_time`` spans all of the id's rows. Write the result in update mode.
+def sightings(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each transaction id in a batch: the least of its rows by ``columns``, and whether it ``is_first``.
 
-    ``dropDuplicates`` keeps an arbitrary row of a batch and shuffles every copy. An aggregation picks the
-    first and merges copies before the shuffle. An id is new while all its rows bear one batch timestamp.
+    ``newest_event_time`` spans all of the id's rows in the batch.
     """
-    others = [name for name in stream.columns if name not in (*order, "transaction_id")]
     return (
-        stream.where(F.col("transaction_id").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
+        batch.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(
-            F.min(F.struct(*order, *others)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.min(F.when(F.col("is_new"), F.struct(*columns))).alias("first"),
+            (F.count_if("is_new") == F.max("times_sent")).alias("is_first"),
             F.max("event_time").alias("newest_event_time"),
         )
-        .select("transaction_id", "first.*", "is_new", "newest_event_time")
+        .select("transaction_id", "first.*", "is_first", "newest_event_time")
     )
 
 
-def first_arrivals(stream: DataFrame, order: Sequence[str] = FIRST_ARRIVAL) -> DataFrame:
-    """The first row of each transaction id, once. Write the result in update mode."""
-    return sightings(stream, order).where("is_new").select(*stream.columns)
+def keep_first_arrivals(stream: DataFrame, target: Target, order: Sequence[str] = FIRST_ARRIVAL) -> Flow:
+    """Append the first row by ``order`` of each transaction id to ``target``, once."""
+    table = AppendTable(stream.sparkSession, target.output, stream.schema)
+    columns = [name for name in dict.fromkeys([*order, *stream.columns]) if name != "transaction_id"]
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        table.append_batch(sightings(batch, columns).where("is_first"), batch_id)
+
+    return Flow(for_each_batch(with_times_sent(stream), target, append_new, "update"), table.read)

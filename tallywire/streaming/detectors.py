@@ -1,18 +1,19 @@
-"""The anomaly rule as steps of a stateful stream.
+"""The anomaly rule on a stream.
 
-In each of them an account's stored baseline joins the batch as one row that sorts before the new ones and
+In each variant an account's stored baseline joins the batch as one row that sorts before the new ones and
 stands for all it has absorbed. The result is therefore the same wherever arrivals are cut into batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallywire.functions.amounts import is_finite, without_noise
-from tallywire.functions.clock import shift
+from tallywire.functions.clock import micros
 from tallywire.operators.anomalies import ACCOUNT, STANDARD_RULE, AnomalyRule, as_flag, timed_amounts
 from tallywire.operators.bursts import with_burst_start
 from tallywire.operators.recurrences import accumulate
@@ -20,59 +21,26 @@ from tallywire.operators.rollups import IDLE_LIMIT, STANDARD_ROLLUP, flatten, ro
 from tallywire.operators.timeline import Timeline, total
 from tallywire.schemas import ARRIVAL_ORDER, LOG_ORDER
 from tallywire.storage.tables import AppendTable
+from tallywire.streaming.folds import Fold, Spells, WeightedMeans, reduced
 from tallywire.streaming.runner import Flow, Target
-from tallywire.streaming.sinks import CommitCheck, computed_once, for_each_batch
-from tallywire.streaming.state_store import earlier_baselines, stored_baselines
-from tallywire.streaming.stateful import Outcome, state_table, with_state
+from tallywire.streaming.sinks import Sink, computed_once, for_each_batch
+from tallywire.streaming.stateful import (
+    RunningTotals,
+    held_in_shards,
+    in_shards,
+    mass,
+    weight,
+    with_expiry_clock,
+    with_recalled,
+)
+
+BASELINE = "account_id string, running_count bigint, running_mean double"
 
 _ALERT = "account_id string, transaction_id string, amount double"
 _ALERT_COLUMNS = ("account_id", "transaction_id", "amount")
 _VERDICT = f"{_ALERT}, running_mean_before double, is_anomaly string, detected_at timestamp, prior_count bigint"
-_BASELINE = "running_count bigint, running_mean double"
-
-
-def _amounts(stream: DataFrame, order: Sequence[str]) -> DataFrame:
-    return stream.where(is_finite()).select(*dict.fromkeys([*_ALERT_COLUMNS, *order]))
-
-
-def _together(batch: DataFrame, state: DataFrame) -> DataFrame:
-    return batch.unionByName(state, allowMissingColumns=True).withColumn("is_new", F.col("running_count").isNull())
-
-
-def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-    return Timeline.of(rows, keys, ["is_new", *order])
-
-
-def _weight() -> Column:
-    """The number of amounts that a row stands for."""
-    return F.coalesce("running_count", F.lit(1))
-
-
-def _mass(amount: str = "amount") -> Column:
-    """The sum of the amounts that a row stands for."""
-    return F.coalesce(F.col("running_count") * F.col("running_mean"), amount)
-
-
-def _with_mean(timeline: Timeline, amount: str = "amount") -> Timeline:
-    """Add the ``prior_count`` and ``running_mean_before`` that each row meets."""
-    return timeline.before(prior_weight=total(_weight()), prior_mass=total(_mass(amount))).with_columns(
-        prior_count=F.coalesce("prior_weight", F.lit(0)),
-        running_mean_before=F.coalesce(F.col("prior_mass") / F.col("prior_weight"), amount),
-    )
-
-
-def _baselines_after(rows: DataFrame, keys: Sequence[str], amount: str = "amount") -> DataFrame:
-    count = F.sum(_weight())
-    return rows.groupBy(*keys).agg(count.alias("running_count"), (F.sum(_mass(amount)) / count).alias("running_mean"))
-
-
-def _detected_at() -> Column:
-    return F.lit(datetime.now(UTC)).alias("detected_at")
-
-
-def _verdicts(rows: DataFrame, order: Sequence[str], rule: AnomalyRule, wanted: Column) -> DataFrame:
-    judged = _with_mean(_in_order(rows, ACCOUNT, order)).rows().where(wanted)
-    return judged.select(*_ALERT_COLUMNS, "running_mean_before", as_flag(rule.flags()), _detected_at(), "prior_count")
+_ACCOUNT_TOTALS = RunningTotals(ACCOUNT)
+_BEFORE_ALL_TIMES = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -87,32 +55,34 @@ class RunningMean:
     trace: bool = False
 
     output_schema = _VERDICT
-    state_schema = f"account_id string, {_BASELINE}"
-    state_keys = ACCOUNT
 
-    def start(self, transactions: DataFrame, target: Target, before_commit: CommitCheck | None = None) -> Flow:
-        """Append the alerts on a stream of ``transactions`` to ``target``."""
-        return with_state(transactions, self, target, before_commit=before_commit)
+    def start(
+        self, transactions: DataFrame, target: Target, sink: Sink | None = None, saved: DataFrame | None = None
+    ) -> Flow:
+        """Append the alerts on a stream of ``transactions`` to ``target``, or to another ``sink``.
 
-    def baselines(self, spark: SparkSession, target: Target) -> DataFrame:
-        """The count and mean that the query on ``target`` holds for each account."""
-        return state_table(spark, self, target).read()
+        The rows of ``saved`` baselines are loaded at the first start only, but every start must pass some.
+        """
+        spark = transactions.sparkSession
+        wanted = F.col("is_new") if self.trace else self.rule.flags()
+        rows = _ACCOUNT_TOTALS.track(_amounts(transactions, self.order), None if saved is None else _once(saved, target))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _amounts(stream, self.order)
+        def judge(batch: DataFrame) -> DataFrame:
+            return _verdicts(_ACCOUNT_TOTALS.resolve(batch), self.order, self.rule, wanted, sized_like=batch)
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
-        rows = _together(batch, state)
-        wanted = F.col("is_new") if self.trace else self.rule.flags()
-        return Outcome(_verdicts(rows, self.order, self.rule, wanted), _baselines_after(rows, ACCOUNT))
+        return _judged(rows, target, judge, sink or AppendTable(spark, target.output, self.output_schema), "update")
+
+    def baselines(self, spark: SparkSession, target: Target) -> DataFrame:
+        """The count and mean that the query on ``target`` holds for each account."""
+        return _ACCOUNT_TOTALS.stored(spark, target.checkpoint)
 
 
 @dataclass(frozen=True)
 class ExpiringMean:
     """:class:`RunningMean` for accounts that are forgotten after ``expire_after`` of processing time.
 
-    Its baselines are in Spark's state store, whose timers release them even while no input comes. A replay
-    can give ``now``, the time at which its batches count as processed.
+    Timers release their baselines even while no input comes. A replay can give ``now``, the time at which its
+    batches count as processed; the timers then follow that clock too.
     """
 
     expire_after: timedelta = IDLE_LIMIT
@@ -122,22 +92,19 @@ class ExpiringMean:
 
     output_schema = _VERDICT
 
-    def start(self, transactions: DataFrame, target: Target, before_commit: CommitCheck | None = None) -> Flow:
-        """Append the alerts on a stream of ``transactions`` to ``target``."""
-        table = AppendTable(transactions.sparkSession, target.output, self.output_schema, before_commit)
-
-        @computed_once
-        def judge(batch: DataFrame, batch_id: int) -> None:
-            table.append_batch(_verdicts(batch, self.order, self.rule, self.rule.flags()), batch_id)
-
-        amounts = _amounts(transactions, self.order)
-        rows = _together(amounts, earlier_baselines(amounts, self.expire_after, self.now))
-        # Timers ask for idle batches for ever, so a bounded run has to do without them.
-        return Flow(for_each_batch(rows, replace(target, idle_batches=bool(target.every)), judge), table.read)
+    def start(self, transactions: DataFrame, target: Target, sink: Sink | None = None) -> Flow:
+        """Append the alerts on a stream of ``transactions`` to ``target``, or to another ``sink``."""
+        sink = sink or AppendTable(transactions.sparkSession, target.output, self.output_schema)
+        time = F.lit(self.now) if self.now else None
+        rows = _with_spells(_amounts(transactions, self.order), time, self.expire_after, target)
+        if not self.now:
+            # Timers on the real clock ask for idle batches for ever, so a bounded run has to do without them.
+            target = replace(target, idle_batches=bool(target.every))
+        return _judged(rows, target, lambda batch: _verdicts(batch, self.order, self.rule, self.rule.flags()), sink)
 
     def baselines(self, spark: SparkSession, target: Target) -> DataFrame:
         """The count and mean that the query on ``target`` holds for each account."""
-        return stored_baselines(spark, target.checkpoint)
+        return _spell_baselines(held_in_shards(spark, target.checkpoint))
 
 
 @dataclass(frozen=True)
@@ -148,31 +115,19 @@ class SpellMean:
     rule: AnomalyRule = STANDARD_RULE
 
     output_schema = f"{_ALERT}, running_mean_before double, spell_start timestamp, detected_at timestamp"
-    state_schema = f"account_id string, {_BASELINE}, began_at timestamp, arrived_at timestamp"
-    state_keys = ()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _amounts(stream, ARRIVAL_ORDER)
+    def start(self, postings: DataFrame, target: Target) -> Flow:
+        """Append the alerts on a stream of ``postings`` to ``target``. Ended spells leave the state."""
+        rows = _with_spells(_amounts(postings, ARRIVAL_ORDER), F.col("arrived_at"), self.idle, target)
+        return _judged(rows, target, self._judge, AppendTable(postings.sparkSession, target.output, self.output_schema))
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
-        timeline = _in_order(_together(batch, state), ACCOUNT, ARRIVAL_ORDER).mark_last("is_last")
-        began = F.coalesce("began_at", "arrived_at")
+    def _judge(self, batch: DataFrame) -> DataFrame:
+        last_arrival = F.coalesce("arrived_at", F.timestamp_micros(F.col("expires") - micros(self.idle)))
+        timeline = _in_order(batch.withColumn("arrived_at", last_arrival), ACCOUNT, ARRIVAL_ORDER)
+        began = F.coalesce(F.timestamp_micros("began"), "arrived_at")
         spells = with_burst_start(timeline, "arrived_at", self.idle, "spell_start", began).split_by("spell_start")
-        idle_before = batch.agg(shift(F.max("arrived_at"), -self.idle)).scalar()
-        count = F.col("prior_count") + _weight()
-        return Outcome.of_one_pass(
-            _with_mean(spells).rows().withColumn("running_mean_before", without_noise("running_mean_before")),
-            emit_if=self.rule.flags(),
-            emit=[*_ALERT_COLUMNS, "running_mean_before", "spell_start", _detected_at()],
-            keep_if=F.col("is_last") & F.coalesce(F.col("arrived_at") >= idle_before, F.lit(True)),
-            keep=[
-                *ACCOUNT,
-                count.alias("running_count"),
-                ((F.coalesce("prior_mass", F.lit(0.0)) + _mass()) / count).alias("running_mean"),
-                F.col("spell_start").alias("began_at"),
-                "arrived_at",
-            ],
-        )
+        judged = _with_mean(spells).rows().withColumn("running_mean_before", without_noise("running_mean_before"))
+        return judged.where(self.rule.flags())
 
 
 @dataclass(frozen=True)
@@ -183,13 +138,20 @@ class WeightedMean:
     rule: AnomalyRule = STANDARD_RULE
 
     output_schema = f"{_ALERT}, weighted_mean_before double, detected_at timestamp"
-    state_schema = f"account_id string, {_BASELINE}"
-    state_keys = ACCOUNT
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _amounts(stream, ARRIVAL_ORDER)
+    def start(self, postings: DataFrame, target: Target) -> Flow:
+        """Append the alerts on a stream of ``postings`` to ``target``."""
+        fold = WeightedMeans(self.pull, ARRIVAL_ORDER)
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
+        def recall(amounts: DataFrame) -> DataFrame:
+            times = {time: F.nvl(F.unix_micros(time), F.lit(_BEFORE_ALL_TIMES)) for time in ("arrived_at", "event_time")}
+            summaries = _per_task(amounts.withColumns({**times, "amounts": F.lit(1).cast("bigint")}), fold)
+            return in_shards(summaries, ACCOUNT, fold, target.checkpoint)
+
+        rows = with_recalled(_amounts(postings, ARRIVAL_ORDER), recall)
+        return _judged(rows, target, self._judge, AppendTable(postings.sparkSession, target.output, self.output_schema))
+
+    def _judge(self, batch: DataFrame) -> DataFrame:
         # A stretch of rows turns the baseline it meets into scale * baseline + offset. The very first
         # amount meets itself.
         def compose(earlier, later):
@@ -198,9 +160,9 @@ class WeightedMean:
 
         is_new = F.col("is_new")
         judged = accumulate(
-            _in_order(_together(batch, state), ACCOUNT, ARRIVAL_ORDER).mark_last("is_last"),
+            _in_order(batch, ACCOUNT, ARRIVAL_ORDER),
             compose,
-            rows=F.coalesce("running_count", F.lit(1)).cast("double"),
+            rows=weight().cast("double"),
             origin=F.coalesce("running_mean", "amount"),
             scale=F.when(is_new, 1.0 - self.pull).otherwise(1.0),
             offset=F.when(is_new, self.pull * F.col("amount")).otherwise(0.0),
@@ -208,17 +170,9 @@ class WeightedMean:
             {
                 "prior_count": F.col("rows_before"),
                 "weighted_mean_before": F.col("scale_before") * F.col("origin_before") + F.col("offset_before"),
-                "running_count": F.col("rows").cast("long"),
-                "running_mean": F.col("scale") * F.col("origin") + F.col("offset"),
             }
         )
-        return Outcome.of_one_pass(
-            judged,
-            emit_if=self.rule.flags("weighted_mean_before"),
-            emit=[*_ALERT_COLUMNS, "weighted_mean_before", _detected_at()],
-            keep_if=F.col("is_last"),
-            keep=[*ACCOUNT, "running_count", "running_mean"],
-        )
+        return judged.where(self.rule.flags("weighted_mean_before"))
 
 
 @dataclass(frozen=True)
@@ -231,23 +185,33 @@ class WindowSpikes:
         "window_start timestamp, account_id string, source_system string, total_amount double, "
         "row_count bigint, prior_windows bigint, mean_before double, detected_at timestamp"
     )
-    state_schema = f"account_id string, source_system string, {_BASELINE}"
-    state_keys = STANDARD_ROLLUP.keys
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        windows = flatten(rollup(timed_amounts(stream), STANDARD_ROLLUP, F.count("*").alias("row_count")))
-        return windows.select("window_start", *self.state_keys, "total_amount", "row_count")
+    def start(self, transactions: DataFrame, target: Target) -> Flow:
+        """Append the alerts on a stream of ``transactions`` to ``target``.
+
+        Finalising takes append mode and running totals take update mode, so one query feeds another through a
+        table of windows next to the output.
+        """
+        spark, totals = transactions.sparkSession, RunningTotals(STANDARD_ROLLUP.keys, "total_amount")
+        windows = flatten(rollup(timed_amounts(transactions), STANDARD_ROLLUP, F.count("*").alias("row_count")))
+        windows = windows.select("window_start", *totals.keys, "total_amount", "row_count")
+        between = replace(target, output=f"{target.output}_windows", checkpoint=f"{target.checkpoint}_windows")
+        finalised = AppendTable(spark, between.output, windows.schema)
+        feeder = Flow(for_each_batch(windows, between, finalised.append_batch), finalised.read)
+        if not target.every:
+            feeder.wait()
+
+        def judge(batch: DataFrame) -> DataFrame:
+            timeline = _in_order(totals.resolve(batch), totals.keys, ["window_start"], sized_like=batch)
+            spikes = _with_mean(timeline, "total_amount").rows().where(self.rule.flags(amount="total_amount"))
+            return spikes.withColumnsRenamed({"prior_count": "prior_windows", "running_mean_before": "mean_before"})
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
-        rows = _together(batch, state)
-        judged = _with_mean(_in_order(rows, self.state_keys, ["window_start"]), "total_amount").rows()
-        history = [F.col("prior_count").alias("prior_windows"), F.col("running_mean_before").alias("mean_before")]
-        spikes = judged.where(self.rule.flags(amount="total_amount")).select(*batch.columns, *history, _detected_at())
-        return Outcome(spikes, _baselines_after(rows, self.state_keys, "total_amount"))
+        alerts = AppendTable(spark, target.output, self.output_schema)
+        return replace(_judged(totals.track(finalised.stream()), target, judge, alerts, "update"), fed_by=[feeder.query])
 
 
 def account_baselines(stream: DataFrame) -> DataFrame:
-    """Each account's count and mean of finite amounts. Order plays no part, so Spark keeps this state."""
+    """Each account's count and mean of finite amounts, and when the last one arrived."""
     return (
         stream.where(is_finite())
         .groupBy(*ACCOUNT)
@@ -257,3 +221,74 @@ def account_baselines(stream: DataFrame) -> DataFrame:
             F.max("arrived_at").alias("last_arrived_at"),
         )
     )
+
+
+def _amounts(stream: DataFrame, order: Sequence[str]) -> DataFrame:
+    return stream.where(is_finite()).select(*dict.fromkeys([*_ALERT_COLUMNS, *order]))
+
+
+def _judged(
+    rows: DataFrame, target: Target, judge: Callable[[DataFrame], DataFrame], sink: Sink, mode: str = "append"
+) -> Flow:
+    """Append what ``judge`` makes of each batch to ``sink``, stamped with the time of detection."""
+
+    @computed_once
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink.append_batch(judge(batch).withColumn("detected_at", F.lit(datetime.now(UTC))), batch_id)
+
+    return Flow(for_each_batch(rows, target, handle, mode), sink.read)
+
+
+def _once(saved: DataFrame, target: Target) -> DataFrame:
+    """A stream of the baselines that were ``saved`` at the first start. The checkpoint lets it deliver them once."""
+    copy = AppendTable(saved.sparkSession, f"{target.checkpoint}_saved", BASELINE)
+    if not copy.commits():
+        copy.append(saved, "saved")
+    return copy.stream()
+
+
+def _per_task(rows: DataFrame, fold: Fold) -> DataFrame:
+    """Each task's rows, reduced. On a stream, ``groupBy`` would keep a second state instead."""
+    return rows.mapInPandas(lambda frames: reduced(fold, frames), rows.schema)
+
+
+def _with_spells(amounts: DataFrame, time: Column | None, idle: timedelta, target: Target) -> DataFrame:
+    """``amounts`` with the spells that they continue. Without a ``time`` of their own, the real clock counts."""
+    clock = GroupStateTimeout.ProcessingTimeTimeout if time is None else GroupStateTimeout.EventTimeTimeout
+    began = F.unix_micros(F.current_timestamp() if time is None else time)
+
+    def recall(shared: DataFrame) -> DataFrame:
+        single = {"began": began, "expires": began + micros(idle), "amounts": F.lit(1).cast("bigint")}
+        spells = shared.withColumns(single).select(*ACCOUNT, *single, F.col("amount").alias("total"))
+        spells = _per_task(spells, Spells())
+        if time is not None:
+            spells = with_expiry_clock(spells, idle)
+        return _spell_baselines(in_shards(spells, ACCOUNT, Spells(), target.checkpoint, clock), "began", "expires")
+
+    return with_recalled(amounts, recall)
+
+
+def _spell_baselines(spells: DataFrame, *more: str) -> DataFrame:
+    count = F.col("amounts")
+    return spells.select(*ACCOUNT, count.alias("running_count"), (F.col("total") / count).alias("running_mean"), *more)
+
+
+def _in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None
+) -> Timeline:
+    return Timeline.of(rows, keys, ["is_new", *order], sized_like=sized_like)
+
+
+def _with_mean(timeline: Timeline, amount: str = "amount") -> Timeline:
+    """Add the ``prior_count`` and ``running_mean_before`` that each row meets."""
+    return timeline.before(prior_weight=total(weight()), prior_mass=total(mass(amount))).with_columns(
+        prior_count=F.coalesce("prior_weight", F.lit(0)),
+        running_mean_before=F.coalesce(F.col("prior_mass") / F.col("prior_weight"), amount),
+    )
+
+
+def _verdicts(
+    rows: DataFrame, order: Sequence[str], rule: AnomalyRule, wanted: Column, sized_like: DataFrame | None = None
+) -> DataFrame:
+    judged = _with_mean(_in_order(rows, ACCOUNT, order, sized_like)).rows().where(wanted)
+    return judged.select("*", as_flag(rule.flags()))

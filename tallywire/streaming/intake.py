@@ -7,30 +7,35 @@ from pyspark.sql import functions as F
 
 from tallywire.operators.messages import repair, validate
 from tallywire.operators.rollups import STANDARD_ROLLUP, RollupSpec, rollup
-from tallywire.schemas import LOG_ORDER, LOG_RECORD, TRANSACTION
+from tallywire.schemas import EVENT_FIELDS, LOG_ORDER, LOG_RECORD, POSITION, TRANSACTION
 from tallywire.storage.tables import AppendTable
-from tallywire.streaming.dedup import sightings
+from tallywire.streaming.dedup import sightings, with_times_sent
 from tallywire.streaming.runner import Flow, Target
-from tallywire.streaming.sinks import computed_once, for_each_batch, to_commits, to_parquet
+from tallywire.streaming.sinks import computed_once, for_each_batch, to_parquet
 
-POSITION = ["log_partition", "log_offset"]
+DEAD_LETTER = f"{LOG_RECORD}, reason string"
 
 _ACCEPTED = f"log_partition bigint, log_offset bigint, log_time timestamp, {TRANSACTION}, repairs string"
-_DEAD_LETTER = f"{LOG_RECORD}, reason string"
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    """Validated records, of which only the rejected ones keep their payload."""
+    return validate(records).withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
 
 
 class Intake:
     """The tables under ``root`` through which log records become validated transactions.
 
-    Each ``start_*`` method is one query with its own checkpoint that feeds on the table before it. With a
-    trigger interval ``every`` they run side by side; without one, run them one after the other.
+    Each ``start_*`` method is one query with its own checkpoint. Start either the validation, which keeps all
+    accepted records, or the deduplication and the rollups that feed on it. With a trigger interval ``every``
+    those two run side by side; without one, run them one after the other.
     """
 
     def __init__(self, spark: SparkSession, root: str, every: timedelta | None = None):
         self._root = root
         self._every = every
         self.accepted = AppendTable(spark, self._target("accepted").output, _ACCEPTED)
-        self.dead_letters = AppendTable(spark, self._target("dead_letters").output, _DEAD_LETTER)
+        self.dead_letters = AppendTable(spark, self._target("dead_letters").output, DEAD_LETTER)
         self._deduplicated = AppendTable(spark, self._target("deduplicated").output, TRANSACTION)
 
     def start_validation(self, records: DataFrame) -> Flow:
@@ -43,30 +48,34 @@ class Intake:
             self.accepted.append_batch(batch.where(usable).withColumn("repairs", unrepaired), batch_id)
             self.dead_letters.append_batch(batch.where(~usable), batch_id)
 
-        rejected_payload = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-        judged = validate(records).withColumn("msg_value", rejected_payload)
-        return Flow(for_each_batch(judged, self._target("accepted"), route), self.dead_letters.read)
+        return Flow(for_each_batch(_judged(records), self._target("accepted"), route), self.dead_letters.read)
 
-    def start_deduplication(self) -> Flow:
-        """Pass on the first accepted record of each transaction id.
+    def start_deduplication(self, records: DataFrame) -> Flow:
+        """Set the dead letters aside and pass on the first accepted record of each transaction id.
 
         A resend is passed on without id or amount: it adds nothing, but its time still moves the watermark.
         """
-        seen = sightings(self.accepted.stream().drop("repairs"), LOG_ORDER)
-        is_new, counts = F.col("is_new"), F.col("counts")
+        is_first, counts, usable = F.col("is_first"), F.col("counts"), F.col("reason").isNull()
         roles = (
-            F.when(~is_new, F.array(F.lit(False)))
+            F.when(~is_first, F.array(F.lit(False)))
             .when(F.col("newest_event_time") > F.col("event_time"), F.array(F.lit(True), F.lit(False)))
             .otherwise(F.array(F.lit(True)))
         )
-        rows = seen.withColumn("counts", F.explode(roles)).withColumns(
-            {
-                "transaction_id": F.when(counts, F.col("transaction_id")),
-                "amount": F.when(counts, F.col("amount")),
-                "event_time": F.when(counts, F.col("event_time")).otherwise(F.col("newest_event_time")),
-            }
-        )
-        return to_commits(rows.select(*self._deduplicated.schema.names), self._target("deduplicated"), "update")
+        by_role = {
+            "transaction_id": F.when(counts, F.col("transaction_id")),
+            "amount": F.when(counts, F.col("amount")),
+            "event_time": F.when(counts, F.col("event_time")).otherwise(F.col("newest_event_time")),
+        }
+
+        @computed_once
+        def route(batch: DataFrame, batch_id: int) -> None:
+            seen = sightings(batch, [*LOG_ORDER, *EVENT_FIELDS[1:]])
+            self._deduplicated.append_batch(seen.withColumn("counts", F.explode(roles)).withColumns(by_role), batch_id)
+            self.dead_letters.append_batch(batch.where(~usable), batch_id)
+
+        judged = _judged(records).withColumn("transaction_id", F.when(usable, F.col("transaction_id")))
+        query = for_each_batch(with_times_sent(judged), self._target("deduplicated"), route, "update")
+        return Flow(query, self._deduplicated.read)
 
     def start_rollups(self, spec: RollupSpec = STANDARD_ROLLUP) -> Flow:
         """Append the finalised totals of the deduplicated transactions."""
@@ -85,7 +94,7 @@ class Intake:
 
     def unresolved(self) -> DataFrame:
         """The dead letters that have not been repaired."""
-        return self.dead_letters.read().join(self.repaired(), POSITION, "left_anti")
+        return self.dead_letters.read().join(self.repaired(), list(POSITION), "left_anti")
 
     def _target(self, name: str) -> Target:
         return Target.under(self._root, name, self._every)

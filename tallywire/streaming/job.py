@@ -1,32 +1,50 @@
 """The revenue job: one log in, a table of finalised rollups and a table of anomaly alerts out."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywire.functions.clock import DAY
-from tallywire.operators.messages import decode
+from tallywire.functions.clock import WATERMARK_LEAD, shift
+from tallywire.operators.messages import decode, validate
 from tallywire.operators.rollups import STANDARD_ROLLUP, TRIGGER_INTERVAL, RollupSpec, flatten, rollup
-from tallywire.schemas import LOG_ORDER
-from tallywire.sources.log import LogSource, Start
-from tallywire.storage.tables import AppendTable, VersionedTable
+from tallywire.schemas import EVENT_FIELDS, LOG_ORDER, POSITION
+from tallywire.sources.log import LogSource, Start, Topic
+from tallywire.storage.live_table import LiveTable
+from tallywire.storage.marked_table import MarkedTable
+from tallywire.storage.tables import AppendTable, batch_name
 from tallywire.streaming.detectors import ExpiringMean, RunningMean
+from tallywire.streaming.intake import DEAD_LETTER
 from tallywire.streaming.layout import IncompatibleCheckpoint, Layout
-from tallywire.streaming.runner import Flow, Target, await_all, stop_all
-from tallywire.streaming.sinks import CommitCheck, to_commits, to_upserts
+from tallywire.streaming.metrics import COUNT_STATE_ROWS, BatchMetrics, observed
+from tallywire.streaming.publisher import TopicSink
+from tallywire.streaming.runner import Target, await_all, stop_all
+from tallywire.streaming.sinks import CommitCheck, Sink, for_each_batch
 
 log = logging.getLogger(__name__)
 
 # The job's tables, the names of their checkpoints, and the current checkpoint version.
-ROLLUPS, ALERTS, LIVE_VIEW = "windowed_aggregates", "anomalies", "live_aggregates"
-CHECKPOINT_NAMES = {ROLLUPS: "windowed_agg_file", ALERTS: "anomalies", LIVE_VIEW: "windowed_agg_live"}
+ROLLUPS, ALERTS, LIVE_VIEW, DEAD_LETTERS = "windowed_aggregates", "anomalies", "live_aggregates", "dead_letters"
+CHECKPOINT_NAMES = {
+    ROLLUPS: "windowed_agg_file",
+    ALERTS: "anomalies",
+    LIVE_VIEW: "windowed_agg_live",
+    DEAD_LETTERS: "dead_letters",
+}
 CHECKPOINT_VERSION = "v2"
 
+# Raised whenever the library changes what the stored state means.
+_STATE_FORMAT = 2
+_ALERT_MESSAGE = (
+    "account_id string, transaction_id string, amount double, running_mean_before double, "
+    "log_partition bigint, log_offset bigint"
+)
+
 
 @dataclass(frozen=True)
 class JobOptions:
@@ -35,7 +53,12 @@ class JobOptions:
     ``start`` matters only when there is no checkpoint yet. ``fresh_start`` leaves checkpoints and tables
     behind together; ``clear_output`` only the tables. ``live_view`` also keeps a table that includes open
     windows. A ``bounded`` run ends when it has caught up with the log; otherwise the job triggers ``every``
-    so often until it is stopped.
+    so often until it is stopped. Without ``idle_batches``, windows close only when new records come.
+
+    ``dead_letters`` sets unusable records aside in a table of their own, so that they move no total, baseline
+    or watermark. ``metrics`` stores figures for every batch. With ``fixed_paths`` the appended tables stay at
+    ``<root>/<table>`` through resets and commit without renaming folders, as an object store needs. The rollups
+    or alerts go to a topic instead of a table if ``topics`` has one under that table's name.
     """
 
     checkpoint_version: str = CHECKPOINT_VERSION
@@ -47,6 +70,16 @@ class JobOptions:
     every: timedelta = TRIGGER_INTERVAL
     rollup: RollupSpec = STANDARD_ROLLUP
     detector: RunningMean | ExpiringMean = RunningMean()
+    idle_batches: bool = True
+    dead_letters: bool = False
+    metrics: bool = False
+    fixed_paths: bool = False
+    topics: Mapping[str, Topic] = field(default_factory=dict)
+
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables that the job writes."""
+        return [ROLLUPS, ALERTS, *[LIVE_VIEW] * self.live_view, *[DEAD_LETTERS] * self.dead_letters]
 
 
 class RevenueJob:
@@ -59,6 +92,7 @@ class RevenueJob:
 
     def __init__(self, spark: SparkSession, source: LogSource, root: str, options: JobOptions = JobOptions()):
         self.spark = spark
+        self.root = root
         self.options = options
         self.layout = Layout.open(
             spark, root, options.checkpoint_version, options.fresh_start, options.clear_output
@@ -73,80 +107,130 @@ class RevenueJob:
         self._check_state_layout()
         start = self.layout.first_value(spark, "start", options.start)
         records = source.stream(spark, start, f"{self.layout.checkpoints}/log_end")
-        self._transactions = decode(records, keep=LOG_ORDER)
+        self._records = observed(records) if options.metrics else records
+        self.metrics = BatchMetrics(spark, f"{self.layout.output}/batch_metrics")
+        self._queries: dict[str, StreamingQuery] = {}
+        if options.fixed_paths:
+            # Opening the tables is what makes a reset visible to their readers.
+            for table in options.tables:
+                self.table(table)
 
     def start(
         self, tables: Sequence[str] | None = None, before_commit: CommitCheck | None = None
     ) -> list[StreamingQuery]:
         """Start the queries of all tables, or only of ``tables``. See ``AppendTable`` for ``before_commit``."""
-        queries = []
+        self._queries = {}
         try:
-            for table in tables or [ROLLUPS, ALERTS, *([LIVE_VIEW] if self.options.live_view else [])]:
-                queries.append(self._start(table, before_commit).query)
+            for table in tables or self.options.tables:
+                self._queries[table] = self._start(table, self.table(table, before_commit))
         except BaseException:
-            stop_all(queries)
+            stop_all(list(self._queries.values()))
             raise
-        return queries
+        return list(self._queries.values())
 
     def run(self, tables: Sequence[str] | None = None, before_commit: CommitCheck | None = None) -> None:
-        """Start the queries and wait for them. If one fails, the others are stopped and its error raised."""
-        await_all(self.start(tables, before_commit))
+        """Start the queries and :meth:`wait` for them."""
+        self.start(tables, before_commit)
+        self.wait()
+
+    def wait(self) -> None:
+        """Wait for the started queries to end. If one fails, the others are stopped and its error raised."""
+        await_all(list(self._queries.values()), meanwhile=self._record_metrics)
+
+    def catch_up(self) -> None:
+        """Wait until the started queries have processed all that the log holds now."""
+        for query in self._queries.values():
+            query.processAllAvailable()
+        self._record_metrics()
+
+    def table(self, name: str, before_commit: CommitCheck | None = None) -> Sink:
+        """One of the job's tables, or the topic that takes its place."""
+        options, output = self.options, self._target(name).output
+        keys = ", ".join(f"{key} string" for key in options.rollup.keys)
+        totals = f"{keys}, total_amount double, txn_count bigint"
+        if topic := options.topics.get(name):
+            messages = {
+                ROLLUPS: ("aggregation_id", f"window_start timestamp, {totals}", ("window_start", *options.rollup.keys)),
+                ALERTS: ("account_id", _ALERT_MESSAGE, POSITION),
+            }
+            return TopicSink(self.spark, topic, self.layout.generation, *messages[name])
+        stamped = f"{totals}, aggregation_id string, batch_timestamp timestamp"
+        if name == LIVE_VIEW:
+            schema = f"window_start timestamp, window_end timestamp, {stamped}"
+            return LiveTable(self.spark, output, schema, options.rollup)
+        schemas = {
+            ROLLUPS: f"window struct<start: timestamp, end: timestamp>, {stamped}",
+            ALERTS: options.detector.output_schema,
+            DEAD_LETTERS: DEAD_LETTER,
+        }
+        if options.fixed_paths:
+            return MarkedTable(self.spark, f"{self.root}/{name}", schemas[name], self.layout.generation, before_commit)
+        return AppendTable(self.spark, output, schemas[name], before_commit)
 
     def rollups(self) -> DataFrame:
         """The committed totals of finalised windows."""
-        schema = f"window struct<start: timestamp, end: timestamp>, {self._rollup_fields()}"
-        return AppendTable(self.spark, self._target(ROLLUPS).output, schema).read()
+        return self.table(ROLLUPS).read()
 
     def live_rollups(self) -> DataFrame:
         """The newest totals of all windows, if the live view is on."""
-        schema = f"window_start timestamp, window_end timestamp, {self._rollup_fields()}"
-        return VersionedTable(self.spark, self._target(LIVE_VIEW).output, schema, self.options.rollup.group).read()
+        return self.table(LIVE_VIEW).read()
 
     def open_windows(self) -> DataFrame:
         """The totals that the rollup's checkpoint holds back until the watermark passes their window."""
         state = self.spark.read.format("statestore").load(self._target(ROLLUPS).checkpoint)
         held = [F.col("value.sum").alias("total_amount"), F.col("value.count").alias("txn_count")]
-        return flatten(state.select("key.*", *held))
-
-    def alert_table(self) -> AppendTable:
-        """The table of anomaly alerts, with one commit per batch."""
-        return AppendTable(self.spark, self._target(ALERTS).output, self.options.detector.output_schema)
+        edges = {edge: shift(edge, -WATERMARK_LEAD) for edge in ("window_start", "window_end")}
+        return flatten(state.select("key.*", *held)).withColumns(edges)
 
     def alerts(self) -> DataFrame:
         """The committed anomaly alerts."""
-        return self.alert_table().read()
+        return self.table(ALERTS).read()
 
     def baselines(self) -> DataFrame:
         """The count and mean that the job holds for each account."""
         return self.options.detector.baselines(self.spark, self._target(ALERTS))
 
-    def _start(self, table: str, before_commit: CommitCheck | None) -> Flow:
-        target, spec = self._target(table), self.options.rollup
+    def _start(self, table: str, sink: Sink) -> StreamingQuery:
+        target, options, rejected = self._target(table), self.options, F.col("reason").isNotNull()
+        if table == DEAD_LETTERS:
+            return for_each_batch(validate(self._records).where(rejected), target, sink.append_batch)
+        if options.dead_letters:
+            transactions = validate(self._records).where(~rejected).select(*LOG_ORDER, *EVENT_FIELDS)
+        else:
+            transactions = decode(self._records, keep=LOG_ORDER)
         if table == ALERTS:
-            return self.options.detector.start(self._transactions, target, before_commit)
-        totals = rollup(self._transactions, spec).withColumn("batch_timestamp", F.current_timestamp())
+            return options.detector.start(transactions, target, sink).query
+        totals = rollup(transactions, options.rollup, row_id=POSITION if options.metrics and table == ROLLUPS else ())
+        totals = totals.withColumn("batch_timestamp", F.current_timestamp())
         if table == LIVE_VIEW:
-            # A total changes only until its window closes, so the table is worth rewriting only once a day.
-            return to_upserts(flatten(totals), target, spec.group, compact_every=DAY // self.options.every + 1)
-        return to_commits(totals, target, before_commit=before_commit)
+            return for_each_batch(flatten(totals), target, sink.append_batch, "update")
+        return for_each_batch(flatten(totals) if table in options.topics else totals, target, sink.append_batch)
 
     def _target(self, table: str) -> Target:
         return Target(
             output=f"{self.layout.output}/{table}",
             checkpoint=f"{self.layout.checkpoints}/{CHECKPOINT_NAMES[table]}",
             every=None if self.options.bounded else self.options.every,
+            idle_batches=self.options.idle_batches,
+            settings=COUNT_STATE_ROWS if self.options.metrics else {},
         )
 
-    def _rollup_fields(self) -> str:
-        keys = ", ".join(f"{key} string" for key in self.options.rollup.keys)
-        return f"{keys}, total_amount double, txn_count bigint, aggregation_id string, batch_timestamp timestamp"
+    def _record_metrics(self) -> None:
+        for table, query in self._queries.items() if self.options.metrics else ():
+            self.metrics.record(CHECKPOINT_NAMES[table], query, partial(self._rows_written, table))
+
+    def _rows_written(self, table: str, batch_id: int) -> int | None:
+        """The size of a batch's commit. Topics and the live view have no commits to count."""
+        sink = self.table(table)
+        return sink.read_commit(batch_name(batch_id)).count() if isinstance(sink, AppendTable | MarkedTable) else None
 
     def _check_state_layout(self) -> None:
         """Spark compares only the types of stored keys, so it would take one grouping for another."""
         spec = self.options.rollup
         layouts = {
             "grouping": f"windows of {spec.window} by {', '.join(spec.keys)}",
-            "baselines": f"the baselines of {type(self.options.detector).__name__}",
+            "baselines": f"the baselines of {type(self.options.detector).__name__} in format {_STATE_FORMAT}",
+            "metrics": f"a job {'with' if self.options.metrics else 'without'} metrics",
         }
         for name, wanted in layouts.items():
             if (stored := self.layout.first_value(self.spark, name, wanted)) != wanted:

@@ -35,10 +35,12 @@ class Layout:
 
     def first_value(self, spark: SparkSession, name: str, value: str) -> str:
         """What the setting ``name`` was when these checkpoints were begun; ``value`` if that is now."""
-        path = f"{self.checkpoints}/{name}.txt"
-        if not folders.exists(spark, path):
-            folders.write_text(spark, path, value)
-        return folders.read_text(spark, path)
+        return folders.first_text(spark, f"{self.checkpoints}/{name}.txt", value)
+
+    @property
+    def generation(self) -> str:
+        """A name that changes with the checkpoint version and with every reset."""
+        return "-".join(self.output.split("/")[-3:])
 
 
 def _numbered(spark: SparkSession, parent: str, kind: str, advance: bool) -> str:

@@ -1,52 +1,44 @@
 """Reconciliation in real time."""
 
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallywire.functions.clock import micros
-from tallywire.operators.reconciliation import is_ledger, postings, with_coverage
+from tallywire.functions.amounts import as_key
+from tallywire.functions.clock import floor_time, micros, shift
+from tallywire.operators.reconciliation import BOOK, is_ledger, postings
 from tallywire.operators.rollups import LATENESS
-from tallywire.schemas import EVENT_FIELDS, TRANSACTION
-from tallywire.streaming.stateful import Outcome
+from tallywire.schemas import EVENT_FIELDS
+from tallywire.streaming.folds import AwaitedEchoes
+from tallywire.streaming.runner import Flow, Target
+from tallywire.streaming.sinks import to_commits
+from tallywire.streaming.stateful import in_shards, with_expiry_clock
 
 
-@dataclass(frozen=True)
-class MissingEchoes:
-    """A stream step that reports selling postings which the ledger does not echo ``within`` time.
+def report_missing_echoes(
+    transactions: DataFrame, target: Target, within: timedelta = timedelta(minutes=10), lateness: timedelta = LATENESS
+) -> Flow:
+    """Append the selling postings of a stream that the ledger does not echo ``within`` time.
 
-    Postings of both sides wait in the state until the watermark, which follows the slower side, passes
-    their deadline. One that arrives after that can no longer be judged and is dropped as late. An outer
-    join of two streams would do the same, but pairs every posting with every equal echo on the way.
-    """
-
-    within: timedelta = timedelta(minutes=10)
-    lateness: timedelta = LATENESS
-
-    output_schema = TRANSACTION
-    state_schema = TRANSACTION
-    state_keys = ()
+    Postings wait in the state store until the watermark, which follows the slower side, passes their deadline.
+    One that arrives after that is dropped, and counted as late in the query's progress. An outer join of two
+    streams would do the same, but pairs every posting with every equal echo on the way.
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return postings(stream)
-
-    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
-        rows = batch.where(~self._overdue(state)).unionByName(state)
-        overdue = self._overdue(rows)
-        return Outcome.of_one_pass(
-            with_coverage(rows, self.within),
-            emit_if=overdue & F.col("is_uncovered"),
-            emit=list(EVENT_FIELDS),
-            keep_if=~overdue,
-            keep=list(EVENT_FIELDS),
-        )
-
-    def _overdue(self, seen: DataFrame) -> Column:
-        """Whether a row's deadline is behind the watermark of ``seen``. Each side's newest row never is."""
-        time = F.unix_micros("event_time")
-        newest = seen.agg(F.max(F.when(is_ledger(), time)), F.max(F.when(~is_ledger(), time))).first()
-        if None in tuple(newest):
-            return F.lit(False)
-        return time + micros(self.within) < min(newest) - micros(self.lateness)
+    Postings meet per amount and period of length ``within``, so a busy account is spread over all tasks. An
+    echo is also sent to the period before its own. After a restart, Spark moves the watermark on only once both
+    sides have posted again.
+    """
+    deadline, period = shift("event_time", within), floor_time("event_time", within)
+    rows = postings(transactions).withColumns(
+        {"book": F.to_json(F.array(*BOOK, as_key())), "is_echo": is_ledger(), "expires": F.unix_micros(deadline)}
+    )
+    sales = rows.where(~is_ledger()).withColumn("period", period)
+    echoes = rows.where(is_ledger()).withColumn("period", F.explode(F.array(period, shift(period, -within))))
+    both = with_expiry_clock(sales, within + lateness).union(with_expiry_clock(echoes, within + lateness))
+    both = both.withColumn("period", F.unix_micros("period")).drop("event_time")
+    fold = AwaitedEchoes(micros(within))
+    missed = in_shards(both, ["book", "period"], fold, target.checkpoint, GroupStateTimeout.EventTimeTimeout)
+    event_time = F.timestamp_micros(F.col("expires") - micros(within))
+    return to_commits(missed.withColumn("event_time", event_time).select(*EVENT_FIELDS), target)

@@ -6,10 +6,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from tallywire.functions.clock import WATERMARK_LEAD_YEARS
 
 log = logging.getLogger(__name__)
 
 
+def watermark_of(batch: StreamingQueryProgress) -> str | None:
+    """A batch's watermark in real time, as ISO-8601 text; None while there is none."""
+    year, _, rest = batch.eventTime.get("watermark", "0").partition("-")
+    return f"{int(year) - WATERMARK_LEAD_YEARS:04d}-{rest}" if int(year) >= WATERMARK_LEAD_YEARS else None
+
+
+def late_rows(batch: StreamingQueryProgress) -> int:
+    """How many rows a batch's stateful operators dropped for being behind the watermark."""
+    return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+
+
 class ProgressLog(StreamingQueryListener):
     """Reports each batch's size, duration and watermark, and warns when rows were dropped for being late."""
 
@@ -18,7 +32,7 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         batch = event.progress
-        dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+        dropped = late_rows(batch)
         log.log(
             logging.WARNING if dropped else logging.INFO,
             "%s: batch %d read %d rows in %d ms, watermark %s, late groups dropped %d",
@@ -26,7 +40,7 @@ class ProgressLog(StreamingQueryListener):
             batch.batchId,
             batch.numInputRows,
             batch.batchDuration,
-            batch.eventTime.get("watermark", "none"),
+            watermark_of(batch) or "none",
             dropped,
         )
 

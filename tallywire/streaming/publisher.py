@@ -1,37 +1,61 @@
-"""Publishing typed transactions to the log, keyed by account and in order of arrival."""
+"""Publishing rows to a topic as keyed JSON messages, each key's in order."""
 
-from datetime import timedelta
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from tallywire.operators.messages import encode
-from tallywire.operators.timeline import Timeline, count
-from tallywire.schemas import ARRIVAL_ORDER, LOG_RECORD, TOPIC
-from tallywire.sources.log import FolderLog, KafkaTopic
-from tallywire.storage.folders import materialize
-from tallywire.storage.tables import AppendTable
+from pyspark.sql.types import StructType
+
+from tallywire.functions.payloads import event_json
+from tallywire.operators.skew import with_position
+from tallywire.schemas import ARRIVAL_ORDER
+from tallywire.session import cached
+from tallywire.sources.log import FolderLog, KafkaTopic, Topic
+from tallywire.storage import folders
+from tallywire.storage.tables import AppendTable, batch_name
 from tallywire.streaming.runner import Target
 from tallywire.streaming.sinks import for_each_batch
 
+_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
+@dataclass(frozen=True)
+class Envelope:
+    """How rows become messages: the ``key`` column, the JSON ``value``, and an ``order`` led by the log time."""
+
+    key: str = "account_id"
+    value: Callable[[], Column] = event_json
+    order: tuple[str, ...] = ARRIVAL_ORDER
 
-def publish_messages(transactions: DataFrame, log: KafkaTopic | FolderLog, delivery: str) -> None:
-    """Send ``transactions`` to ``log`` and return once all of them are stored.
+    def sealed(self) -> list[Column]:
+        """The key and the value in UTF-8."""
+        return [F.col(self.key).cast("binary").alias("msg_key"), self.value().cast("binary").alias("msg_value")]
+
+
+def publish_messages(rows: DataFrame, log: Topic, delivery: str, envelope: Envelope = Envelope()) -> None:
+    """Send ``rows``, by default posted transactions, to ``log`` and return once all of them are stored.
 
     A folder takes each ``delivery`` exactly once. Kafka takes it at least once: a retried task sends again.
     """
     if isinstance(log, KafkaTopic):
-        kafka_messages(transactions).write.format("kafka").options(**log.write_options()).save()
+        kafka_messages(rows, envelope).write.format("kafka").options(**log.write_options()).save()
         return
-    table = AppendTable(transactions.sparkSession, log.path, LOG_RECORD)
+    table = AppendTable(rows.sparkSession, log.path, log.layout)
     earlier = table.commits()
-    if delivery not in earlier:
-        table.append(log_records(transactions, log.partitions, table.read() if earlier else None), delivery)
+    if delivery in earlier:
+        return
+    ends = _end_offsets(table, log, len(earlier))
+    if table.append(log.to_layout(_log_records(rows, log, envelope, ends)), delivery):
+        note = json.dumps({"delivery": delivery, "ends_before": list(ends.items())})
+        folders.write_text(rows.sparkSession, _note_path(log, len(earlier) + 1), note)
 
 
 def keep_publishing(
-    transactions: DataFrame, log: KafkaTopic | FolderLog, feed: str, checkpoint: str, every: timedelta | None = None
+    transactions: DataFrame, log: Topic, feed: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish each batch of a stream as a delivery named after ``feed``. A new checkpoint needs a new name."""
 
@@ -41,26 +65,78 @@ def keep_publishing(
     return for_each_batch(transactions, Target(feed, checkpoint, every), send)
 
 
-def kafka_messages(transactions: DataFrame) -> DataFrame:
+def kafka_messages(rows: DataFrame, envelope: Envelope = Envelope()) -> DataFrame:
     """``key`` and ``value`` as the Kafka connector sends them.
 
-    Kafka keeps order only within what one producer sends, so here each key does go through one task.
+    Kafka keeps order only within what one producer sends, so here each key does go through one task. Messages
+    without a key have no order to keep, and are spread over all tasks.
+    """
+    spread = F.when(F.col(envelope.key).isNull(), F.xxhash64(*envelope.order))
+    in_order = rows.repartition(envelope.key, spread).sortWithinPartitions(*envelope.order)
+    return in_order.select(*envelope.sealed()).toDF("key", "value")
+
+
+@dataclass(frozen=True)
+class TopicSink:
+    """Publishes the ``fields`` of each batch of the stream named ``feed``, keyed by the column ``key``.
+
+    The fields named in ``identity`` tell one row from another, so that readers can drop a message sent twice.
+    """
+
+    spark: SparkSession
+    topic: Topic
+    feed: str
+    key: str
+    fields: str
+    identity: tuple[str, ...]
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Send the rows of a micro-batch."""
+        names = StructType.fromDDL(self.fields).names
+        envelope = Envelope(self.key, lambda: F.to_json(F.struct(*names), _JSON), ("sent_at", *self.identity))
+        with cached(rows.withColumn("sent_at", F.lit(datetime.now(UTC)))) as stamped:
+            # Counting also lets the stream's state advance when the topic already has this batch.
+            if stamped.count():
+                publish_messages(stamped, self.topic, f"{self.feed}-{batch_name(batch_id)}", envelope)
+
+    def read(self) -> DataFrame:
+        """The ``topic``, ``msg_key`` and fields of each row that was published, once."""
+        message = F.from_json(F.col("msg_value").cast("string"), self.fields, _JSON).alias("message")
+        messages = self.topic.read(self.spark).select("topic", F.col("msg_key").cast("string"), message)
+        return messages.select("topic", "msg_key", "message.*").dropDuplicates(list(self.identity))
+
+
+def _log_records(rows: DataFrame, log: FolderLog, envelope: Envelope, ends: Mapping[int, int]) -> DataFrame:
+    """The records that a folder gains from ``rows``, after the ``ends`` of its partitions.
+
+    A key always goes to the same partition. The order lies in the offsets and not in the files, so a busy
+    partition is still written by many tasks.
     """
-    in_order = transactions.repartition("account_id").sortWithinPartitions(*ARRIVAL_ORDER)
-    return encode(in_order).toDF("key", "value")
+    placed = rows.withColumn("_partition", F.pmod(F.xxhash64(envelope.key), F.lit(log.partitions)))
+    end = F.lit([ends.get(partition, 0) for partition in range(log.partitions)])[F.col("_partition")]
+    return with_position(placed, ["_partition"], envelope.order, "_position").select(
+        (F.col("_position") + end).alias("log_offset"),
+        F.col("_partition").alias("log_partition"),
+        F.col(envelope.order[0]).alias("log_time"),
+        F.lit(log.topic).alias("topic"),
+        *envelope.sealed(),
+    )
 
 
-def log_records(transactions: DataFrame, partitions: int, earlier: DataFrame | None = None) -> DataFrame:
-    """The records that a log of ``partitions`` gains, after its ``earlier`` ones, from ``transactions``.
+def _end_offsets(table: AppendTable, log: FolderLog, deliveries: int) -> dict[int, int]:
+    """The next offset of each partition, from the last delivery and the note of the ends before it.
 
-    A key always goes to the same partition. The order of arrival lies in the offsets and not in the files,
-    so a busy partition is still written by many tasks.
+    Only if a crash prevented that note is the whole topic scanned.
     """
-    placed = transactions.withColumn("log_partition", F.pmod(F.xxhash64("account_id"), F.lit(partitions)))
-    numbered = Timeline.of(placed, ["log_partition"], ARRIVAL_ORDER).before(log_offset=count()).rows()
-    if earlier is not None:
-        ends = materialize(earlier.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end")))
-        continued = F.col("log_offset") + F.coalesce("end", F.lit(0))
-        numbered = numbered.join(ends, "log_partition", "left").withColumn("log_offset", continued)
-    stamped = numbered.withColumns({"log_time": F.col("arrived_at"), "topic": F.lit(TOPIC)})
-    return encode(stamped, keep=["log_offset", "log_partition", "log_time", "topic"])
+    if not deliveries:
+        return {}
+    if folders.exists(table.spark, _note_path(log, deliveries)):
+        note = json.loads(folders.read_text(table.spark, _note_path(log, deliveries)))
+        ends, unseen = dict(note["ends_before"]), table.read_commit(note["delivery"])
+    else:
+        ends, unseen = {}, table.read()
+    return ends | dict(log.from_layout(unseen).groupBy("log_partition").agg(F.max("log_offset") + 1).collect())
+
+
+def _note_path(log: FolderLog, deliveries: int) -> str:
+    return f"{log.path}/_ends/{deliveries:012d}.json"

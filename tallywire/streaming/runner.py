@@ -1,9 +1,9 @@
 """Starting streaming queries and seeing them through."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +41,14 @@ class Target:
     """Where a query writes and how often it triggers. Without ``every`` it ends once it has caught up.
 
     With ``idle_batches``, a batch also runs without new input, to close windows and to fire timers.
+    ``settings`` apply to this query alone.
     """
 
     output: str
     checkpoint: str
     every: timedelta | None = None
     idle_batches: bool = True
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def under(cls, root: str, name: str, every: timedelta | None = None) -> "Target":
@@ -56,14 +58,15 @@ class Target:
 
 @dataclass(frozen=True)
 class Flow:
-    """A started query and the way to read what it has committed."""
+    """A started query, the way to read what it has committed, and any queries that write its input."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    fed_by: Sequence[StreamingQuery] = ()
 
     def wait(self) -> None:
         """Wait for the query to end, and raise its error if it failed."""
-        await_all([self.query])
+        await_all([*self.fed_by, self.query])
 
     def result(self) -> DataFrame:
         """Wait for the query to end and return its table."""
@@ -82,16 +85,17 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: Target) -> Stre
     writer = writer.queryName(target.checkpoint).option("checkpointLocation", target.checkpoint).trigger(**trigger)
     with _STARTING:
         unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-        with overridden(spark, {**unset, _IDLE_BATCHES: str(target.idle_batches).lower()}):
+        with overridden(spark, {**unset, **target.settings, _IDLE_BATCHES: str(target.idle_batches).lower()}):
             return writer.start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: Sequence[StreamingQuery], meanwhile: Callable[[], None] = lambda: None) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
     with stopping(queries):
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            meanwhile()
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Ways to store a stream, each exactly once across restarts."""
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,16 @@ CommitCheck = Callable[[DataFrame], None]
 COMPACT_EVERY = 20
 
 
+class Sink(Protocol):
+    """Where the batches of a stream go."""
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Take the rows of a micro-batch. Taking a batch again adds nothing for readers."""
+
+    def read(self) -> DataFrame:
+        """The rows taken so far."""
+
+
 def to_parquet(stream: DataFrame, target: Target) -> Flow:
     """Append with Spark's file sink, whose commit log ties the folder to this one checkpoint."""
     spark = stream.sparkSession
@@ -23,17 +34,15 @@ def to_parquet(stream: DataFrame, target: Target) -> Flow:
     return Flow(query, lambda: spark.read.schema(stream.schema).parquet(target.output))
 
 
-def to_commits(
-    stream: DataFrame, target: Target, mode: str = "append", before_commit: CommitCheck | None = None
-) -> Flow:
+def to_commits(stream: DataFrame, target: Target, mode: str = "append") -> Flow:
     """Append one folder per batch. Unlike the file sink, this can carry on into an empty table."""
-    table = AppendTable(stream.sparkSession, target.output, stream.schema, before_commit)
+    table = AppendTable(stream.sparkSession, target.output, stream.schema)
     return Flow(for_each_batch(stream, target, table.append_batch, mode), table.read)
 
 
-def to_upserts(stream: DataFrame, target: Target, keys: Sequence[str], compact_every: int = COMPACT_EVERY) -> Flow:
+def to_upserts(stream: DataFrame, target: Target, keys: Sequence[str]) -> Flow:
     """Keep the newest row per key of an aggregation. Each batch writes only the groups it changed."""
-    table = VersionedTable(stream.sparkSession, target.output, stream.schema, keys, compact_every)
+    table = VersionedTable(stream.sparkSession, target.output, stream.schema, keys, COMPACT_EVERY)
     return Flow(for_each_batch(stream, target, table.upsert, "update"), table.read)
 
 

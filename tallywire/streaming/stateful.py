@@ -1,86 +1,125 @@
-"""Order-dependent state on a stream, computed with DataFrames.
+"""Order-dependent work on a stream, with the state in Spark's state store.
 
-``applyInPandasWithState`` hands all of a key's rows to one Python task, so one busy account would set the
-pace of the whole job. Here a :class:`Step` combines a micro-batch with the state that the previous one
-left, using operators that spread a busy key over many tasks. The state is a Parquet table inside the
-query's checkpoint, versioned by batch: a repeated batch starts from the same state and adds nothing.
+A state function gets all of a key's rows in one task, so one busy account would set the pace of the whole job.
+Here the rows pass the state operator by. It sees only what each task has summarised of them, and adds to the
+batch what earlier batches left for the same keys. A batch handler then judges the rows with operators that
+spread a busy key over many tasks.
 """
 
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tallywire.session import cached
-from tallywire.storage.tables import AppendTable, VersionedTable
-from tallywire.streaming.runner import Flow, Target
-from tallywire.streaming.sinks import COMPACT_EVERY, CommitCheck, computed_once, for_each_batch
+from tallywire.functions.clock import DAY, interval, micros
+from tallywire.session import parallelism
+from tallywire.storage import folders
+from tallywire.streaming.folds import Fold, state_function
+
+STATE_SHARDS = "spark.tallywire.stateShards"
+_SHARDS_PER_CORE = 16
+_HUGE = 2.0**40
+# A watermark starts in 1970 and a pandas timestamp ends in 2262. Running a century ahead fits 1870 to 2160 in between.
+_LEAD, _EARLIEST, _LATEST = (micros(days * DAY) for days in (36_524, 1, 106_000))
+
+
+def with_recalled(rows: DataFrame, recall: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A stream of ``rows``, marked ``is_new``, together with what the stateful ``recall`` makes of them.
+
+    Both read one evenly spread shuffle, so the source is read and parsed once.
+    """
+    shared = rows.repartition(*rows.columns)
+    recalled = recall(shared).withColumn("is_new", F.lit(False))
+    return shared.withColumn("is_new", F.lit(True)).unionByName(recalled, allowMissingColumns=True)
+
+
+def weight() -> Column:
+    """The number of amounts that a row stands for."""
+    return F.coalesce("running_count", F.lit(1))
+
+
+def mass(amount: str = "amount") -> Column:
+    """The sum of the amounts that a row stands for."""
+    return F.coalesce(F.col("running_count") * F.col("running_mean"), amount)
 
 
 @dataclass(frozen=True)
-class Outcome:
-    """The rows that a batch adds to the ``output`` and to the ``state``, and any work that they have in ``common``."""
-
-    output: DataFrame
-    state: DataFrame
-    common: DataFrame | None = None
-
-    @classmethod
-    def of_one_pass(cls, rows: DataFrame, emit_if: Column, emit: list, keep_if: Column, keep: list) -> "Outcome":
-        """Pick both from ``rows``, so that only the picked rows and columns have to be cached."""
-        both = rows.where(emit_if | keep_if).select(
-            F.when(emit_if, F.struct(*emit)).alias("emit"), F.when(keep_if, F.struct(*keep)).alias("keep")
+class RunningTotals:
+    """The count and sum of ``amount`` per key, as a streaming aggregate in update mode.
+
+    That gives the totals through a batch, from which the batch's own are taken off again. Whole units,
+    fractions and huge amounts are summed apart, so that a spike does not round away what came before it.
+    """
+
+    keys: tuple[str, ...]
+    amount: str = "amount"
+
+    def track(self, rows: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
+        """The stream to hand to :meth:`resolve`. A stream of ``baselines`` adds history from elsewhere."""
+        unset = {"running_count": F.lit(None).cast("bigint"), "running_mean": F.lit(None).cast("double")}
+        rows = rows.withColumns(unset) if baselines is None else rows.unionByName(baselines, allowMissingColumns=True)
+        through = F.struct(*(F.sum(part).alias(name) for name, part in self._parts().items())).alias("through")
+        return with_recalled(rows, lambda shared: shared.groupBy(*self.keys).agg(through))
+
+    def resolve(self, batch: DataFrame) -> DataFrame:
+        """The batch's new rows, and for each key with a history one row of ``running_count`` and ``running_mean``."""
+        is_own = F.col("is_new") & F.col("running_count").isNull()
+        sums = (
+            (F.max(F.col("through")[name]) - F.sum(F.when(is_own, part))).alias(name)
+            for name, part in self._parts().items()
         )
-        output, state = (both.where(F.col(part).isNotNull()).select(f"{part}.*") for part in ("emit", "keep"))
-        return cls(output, state, both)
-
-
-class Step(Protocol):
-    """What a stateful stream does with one batch."""
-
-    output_schema: str
-    state_schema: str
-    state_keys: tuple[str, ...]
-    """With keys, a batch sees and updates only the state of its own keys; without, it replaces all state."""
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The rows and columns of the stream that the step needs."""
-
-    def advance(self, batch: DataFrame, state: DataFrame) -> Outcome:
-        """The rows to output and the state to keep."""
-
-
-def state_table(spark: SparkSession, step: Step, target: Target) -> VersionedTable:
-    """The state of ``step``. Version n is what the first n batches left."""
-    path = f"{target.checkpoint}/carried"
-    return VersionedTable(spark, path, step.state_schema, step.state_keys, COMPACT_EVERY)
-
-
-def with_state(
-    stream: DataFrame,
-    step: Step,
-    target: Target,
-    initial_state: DataFrame | None = None,
-    before_commit: CommitCheck | None = None,
-) -> Flow:
-    """Run ``step`` on every batch and append its output. ``initial_state`` is read at the first start only."""
-    spark = stream.sparkSession
-    output = AppendTable(spark, target.output, step.output_schema, before_commit)
-    state = state_table(spark, step, target)
-    store = state.upsert if step.state_keys else state.replace
-    if initial_state is not None and not state.versions():
-        state.replace(initial_state, 0)
-
-    @computed_once
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        with ExitStack() as caches:
-            known = state.read(before=batch_id + 1, matching=batch if step.state_keys else None)
-            outcome = step.advance(batch, caches.enter_context(cached(known)))
-            if outcome.common is not None:
-                caches.enter_context(cached(outcome.common))
-            output.append_batch(outcome.output, batch_id)
-            store(outcome.state, batch_id + 1)
-
-    return Flow(for_each_batch(step.prepare(stream), target, advance), output.read)
+        earlier = self._as_baselines(batch.groupBy(*self.keys).agg(*sums).where(F.col("running_count") > 0))
+        rows = batch.where(is_own).drop("through")
+        return rows.unionByName(earlier.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+
+    def stored(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The count and mean of each key after the last finished batch."""
+        totals = F.col("value").cast("struct<running_count: bigint, whole: double, fraction: double, huge: double>")
+        state = spark.read.format("statestore").load(checkpoint).select("key.*", totals.alias("totals"))
+        return self._as_baselines(state.select(*self.keys, "totals.*"))
+
+    def _parts(self) -> dict[str, Column]:
+        value = mass(self.amount)
+        usual = F.when(F.abs(value) < _HUGE, value).otherwise(0.0)
+        whole = F.rint(usual)
+        return {"running_count": weight(), "whole": whole, "fraction": usual - whole, "huge": value - usual}
+
+    def _as_baselines(self, totals: DataFrame) -> DataFrame:
+        mean = (F.col("fraction") + F.col("whole") + F.col("huge")) / F.col("running_count")
+        return totals.select(*self.keys, "running_count", mean.alias("running_mean"))
+
+
+def with_expiry_clock(rows: DataFrame, delay: timedelta) -> DataFrame:
+    """Give :func:`in_shards` an event-time clock that runs ``delay`` behind the greatest ``expires`` so far."""
+    ahead = F.least(F.greatest(F.col("expires") + _LEAD, F.lit(_EARLIEST)), F.lit(_LATEST))
+    return rows.withColumn("clock", F.timestamp_micros(ahead)).withWatermark("clock", interval(delay))
+
+
+def in_shards(
+    rows: DataFrame, keys: Sequence[str], fold: Fold, checkpoint: str, clock: str = GroupStateTimeout.NoTimeout
+) -> DataFrame:
+    """Run ``fold`` on a stream, for many keys per call.
+
+    Keys are hashed into shards, each one entry of the state store, and a batch loads only the shards that it
+    touches. Their number is ``STATE_SHARDS`` or follows the cluster's size, and the first start fixes it.
+    """
+    spark = rows.sparkSession
+    wanted = spark.conf.get(STATE_SHARDS, None) or max(
+        parallelism(spark), _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
+    )
+    shards = int(folders.first_text(spark, f"{checkpoint}/shards.txt", str(wanted)))
+    held = StructType.fromDDL(fold.state_schema)
+    columns = StructType([StructField(field.name, ArrayType(field.dataType)) for field in held])
+    advance = state_function(fold, held, clock, _LEAD)
+    by_shard = rows.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(shards))).groupBy("shard")
+    return by_shard.applyInPandasWithState(advance, fold.output_schema, columns, "append", clock)
+
+
+def held_in_shards(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rows that a query on :func:`in_shards` held after its last finished batch."""
+    shards = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
+    return shards.select(F.inline(F.arrays_zip(*shards.columns)))

@@ -20,6 +20,21 @@ def test_published_postings_come_out_as_rollups_and_alerts(spark, feed, root):
     assert tuples(spark.read.parquet(f"{output}/anomalies"), "transaction_id") == [("c",)]
 
 
+def test_exports_are_replayed_once_into_a_job_with_dead_letters(spark, tmp_path, root):
+    (tmp_path / "exports").mkdir()
+    lines = ["a,A,pos_sys,1,USD,2024-04-01T00:00:00", "b,,pos_sys,2,USD,2024-04-01T00:00:01", "broken"]
+    (tmp_path / "exports" / "day.csv").write_text("\n".join([*lines, "c,A,pos_sys,4,USD,2024-04-01T00:05:00"]))
+    replay = ["--replay-exports", f"{tmp_path}/exports", "--replay-every", "0.1", "--instalments", "3"]
+    log = ["--log-folder", f"{root}/topic", "--every", "0.1", "--bounded"]
+    for _ in range(2):
+        cli.main(["stream", *log, "--root", root, "--dead-letters", *replay])
+    output = Layout.open(spark, root, "v2").output
+    assert tuples(spark.read.parquet(f"{output}/windowed_aggregates"), "account_id", "total_amount") == [("A", 1.0)]
+    assert tuples(spark.read.parquet(f"{output}/dead_letters"), "msg_key", "reason") == [(None, "missing_account_id")]
+    assert tuples(spark.read.parquet(f"{root}/replay/quarantine"), "file_name", "line_text") == [("day.csv", "broken")]
+    assert spark.read.parquet(f"{root}/topic").count() == 3
+
+
 def test_a_ready_made_job_stores_its_result(spark, awkward, root):
     cli.main(["run", "rollup_backfill", "--data", awkward.path, "--root", root, "--result", f"{root}/result"])
     ((counted,),) = tuples(spark.read.parquet(f"{root}/result").groupBy().sum("txn_count"), "*")

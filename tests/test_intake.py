@@ -1,7 +1,7 @@
 """Dead letters and CSV exports. The broken messages and lines are made up for these tests."""
 
 from tallywire.operators.messages import decode
-from tallywire.sources.csv_exports import unpack_exports
+from tallywire.sources.csv_exports import parse_export_lines, unpack_exports
 from tallywire.streaming.csv_replay import replay_exports
 from tallywire.streaming.intake import Intake
 from tests.support import at, frame, payload, posting, record, tuples
@@ -30,8 +30,8 @@ def test_every_record_lands_in_one_table_once(spark, log, root):
 def test_a_resend_after_a_restart_adds_nothing_but_moves_the_watermark(spark, log, root):
     def totals() -> list[tuple]:
         intake = Intake(spark, root)
-        intake.start_validation(log.stream(spark)).wait()
-        intake.start_deduplication().wait()
+        intake.start_deduplication(log.stream(spark)).wait()
+        assert tuples(intake.dead_letters.read(), "log_offset", "reason") == [(2, "missing_transaction_id")]
         return tuples(intake.start_rollups().result(), "window.start", "total_amount", "txn_count")
 
     log.send(posting("a", 1.0, 0), posting("a", 50.0, 1), posting(None, 70.0, 2))
@@ -55,9 +55,15 @@ def test_each_export_is_replayed_once_and_bad_lines_keep_their_file_name(spark,
     assert quarantined == [("day 1+.csv", "wrong_field_count"), ("day2.csv", "bad_amount")]
 
 
-def test_an_archived_export_keeps_a_name_that_needs_escaping(spark, tmp_path, root):
-    name = "2024/03: 100% a+b.csv"
+def test_an_archived_export_keeps_a_long_name_that_needs_escaping(spark, tmp_path, root):
+    name = f"2024/03: 100% a+b{'é' * 250}.csv"
     archived = frame(spark, "export_lines", [{"file_name": name, "line_no": 1, "line_text": "x"}])
     unpack_exports(archived, f"{tmp_path}/in")
     replay_exports(spark, f"{tmp_path}/in", root).wait()
     assert tuples(spark.read.parquet(f"{root}/quarantine"), "file_name", "line_text") == [(name, "x")]
+
+
+def test_a_noncharacter_harms_neither_its_line_nor_the_next(spark):
+    ids = ["a\uffffb", "txn-12345"]
+    lines = frame(spark, "export_lines", [{"line_text": f"{name},A,s,1,USD,2024-04-01T00:00:00"} for name in ids])
+    assert tuples(parse_export_lines(lines.coalesce(1)), "transaction_id", "reason") == [(name, None) for name in ids]

@@ -33,6 +33,11 @@ STATEMENTS = {
     live.stream_live_rollup_upsert: live_sql.LIVE_ROLLUPS,
     live.wall_clock_state_expiry: live_sql.ALERTS_WITH_EXPIRY,
     live.live_broker_run: live_sql.ROLLUPS_AND_ALERTS,
+    live.topic_to_topic_job: live_sql.PUBLISHED_MESSAGES,
+    live.timed_replay_job: live_sql.REPLAYED_EXPORT_TABLES,
+    live.stream_progress_metrics: live_sql.DAILY_BATCH_FIGURES,
+    recovery.object_store_tables_job: recovery_sql.FIGURES_AROUND_FRESH_START,
+    recovery.archive_and_replay_log: recovery_sql.REPLAYED_RECORDS,
     recovery.restart_rollups: recovery_sql.ROLLUPS_ACROSS_RESTART,
     recovery.open_windows_at_stop: recovery_sql.OPEN_WINDOWS,
     recovery.restart_anomaly_alerts: recovery_sql.ALERTS_BY_RUN,

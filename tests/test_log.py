@@ -1,8 +1,11 @@
 """Writing to the log, and reaching it on Kafka. No broker is involved."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tallywire.operators.messages import decode
+from tallywire.session import overridden
 from tallywire.sources.log import FolderLog, KafkaTopic, from_kafka
 from tallywire.sources.tables import read_table
 from tallywire.streaming.publisher import kafka_messages, keep_publishing, publish_messages
@@ -33,6 +36,22 @@ def test_a_restarted_publisher_continues_the_offsets(spark, feed, root):
     assert tuples(published, "log_offset", "transaction_id") == [(0, "a"), (1, "b"), (2, "c")]
 
 
+def test_a_delivery_reads_no_more_than_the_one_before_it(spark, root):
+    topic = FolderLog(root)
+    for delivery, account in [("a", "ACC-0001"), ("b", "ACC-0002"), ("c", "ACC-0001")]:
+        if delivery == "c":
+            for part in Path(root, "commit=a").glob("*.parquet"):
+                part.write_bytes(b"made unreadable for the test")
+        publish_messages(frame(spark, "posted_txns", [posting("t", 1.0, 0, account_id=account)] * 2), topic, delivery)
+    assert tuples(spark.read.parquet(f"{root}/commit=c"), "log_offset") == [(2,), (3,)]
+
+
+def test_messages_without_a_key_are_sent_by_many_producers(spark):
+    rows = frame(spark, "posted_txns", [posting(f"t{n}", 1.0, n, account_id=None) for n in range(60)])
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert kafka_messages(rows).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_one_producer_sends_all_of_a_keys_messages_in_order(spark):
     rows = [posting(f"t{n}", float(-n), -n, account_id=f"ACC-{n % 3}") for n in range(60)]
     messages = kafka_messages(frame(spark, "posted_txns", rows).repartition(4))

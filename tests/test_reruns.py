@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, frame, posting, rows_of, tuples
 
 STORING_JOBS = [
     live.rollups_and_alerts_job,
+    live.topic_to_topic_job,
     recovery.restart_anomaly_alerts,
+    recovery.archive_and_replay_log,
     rollups.rollup_backfill,
     rollups.late_correction_merge,
     anomalies.anomaly_backfill,
@@ -35,11 +37,14 @@ def test_corrections_that_are_merged_twice_count_once(spark, root):
     table = publish_rollups(frame(spark, "posted_txns", [posting("a", 1.0, 0, account_id=None)]), root)
     late = frame(spark, "posted_txns", [posting("b", 2.0, 1, account_id=None), posting("c", None, 1)])
     for _ in range(2):
-        merge_late_rows(table, late, version=2)
+        merge_late_rows(table, late)
         assert tuples(table.read(), "account_id", "total_amount", "txn_count", "total_before", "change_kind") == [
             (None, 3.0, 2, 1.0, "updated"),
             ("ACC-0001", None, 1, None, "inserted"),
         ]
+    merge_late_rows(table, frame(spark, "posted_txns", [posting("d", 4.0, 2, account_id=None)]))
+    merge_late_rows(table, late.repartition(2))
+    assert tuples(table.read(), "total_amount") == [(None,), (7.0,)]
 
 
 def test_positions_outside_the_log_are_reported_and_can_stop_the_resume(spark, awkward, root):

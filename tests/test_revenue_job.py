@@ -10,10 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywire.operators.rollups import RollupSpec
-from tallywire.sources.log import FolderLog
+from tallywire.plans.recovery import crash_before_commit
+from tallywire.sources.log import BrokerFolder, FolderLog
 from tallywire.storage.compaction import compact_rollups
+from tallywire.storage.marked_table import read_marked
+from tallywire.streaming.archive import ArchivedLog
 from tallywire.streaming.detectors import ExpiringMean
-from tallywire.streaming.job import ALERTS, ROLLUPS, JobOptions, RevenueJob
+from tallywire.streaming.job import ALERTS, LIVE_VIEW, ROLLUPS, JobOptions, RevenueJob
 from tallywire.streaming.layout import IncompatibleCheckpoint
 from tallywire.streaming.runner import stopping
 from tests.support import at, posting, snapshot, tuples
@@ -33,6 +36,11 @@ def finished(job: RevenueJob, *tables: str) -> RevenueJob:
     return job
 
 
+def forget_last_batch(job: RevenueJob) -> None:
+    for commits in Path(job.layout.checkpoints).glob("*/commits"):
+        max(commits.glob("[0-9]")).unlink()
+
+
 def totals(job: RevenueJob) -> list[tuple]:
     return tuples(job.rollups(), "window.start", "total_amount")
 
@@ -86,8 +94,7 @@ def test_a_failing_branch_stops_the_other_and_is_made_up_for(spark, job, log):
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(job, log):
     log.send(*USUAL, posting("spike", 70.0, 300))
-    for commits in Path(finished(job()).layout.checkpoints).glob("*/commits"):
-        max(commits.glob("[0-9]")).unlink()
+    forget_last_batch(finished(job()))
     finished(job())
     log.send(posting("second spike", 81.0, 301))
     replayed = finished(job())
@@ -162,3 +169,59 @@ def test_an_idle_baseline_expires_while_no_input_comes(job, log):
     restarted = finished(job(detector=ExpiringMean()), ALERTS)
     assert not alerts(restarted)
     assert tuples(restarted.baselines(), "*") == [("ACC-0001", 1, 90.0)]
+
+
+def test_the_drill_crashes_each_branch_once_even_without_alerts(job, log, caplog):
+    log.send(*USUAL)
+    with caplog.at_level(logging.INFO, "tallywire"):
+        crash_before_commit(job())
+    assert caplog.text.count("crashed as planned") == 2
+    assert tuples(finished(job()).baselines(), "running_count") == [(5,)]
+    with pytest.raises(RuntimeError, match="no batch in which to crash"):
+        crash_before_commit(job())
+
+
+def test_a_long_run_rewrites_no_closed_window_and_leaves_no_empty_folder(job, log):
+    live, closed = job(bounded=False, every=timedelta(milliseconds=100), idle_batches=False), {}
+    with stopping(live.start([LIVE_VIEW, ALERTS])):
+        for number in range(8):
+            log.send(posting("on time", 1.0, 240 * number), posting("straggler", 2.0, 240 * number - 600))
+            live.catch_up()
+            closed, earlier = snapshot(f"{live.layout.output}/{LIVE_VIEW}/closed"), closed
+            assert earlier.items() <= closed.items()
+    assert closed and len(list(Path(live.layout.output, LIVE_VIEW, "open").iterdir())) == 2
+    assert not any(Path(live.layout.output, ALERTS).iterdir())
+    assert tuples(live.live_rollups(), "total_amount") == [(1.0,)] * 8 + [(2.0,)] * 8
+
+
+def test_a_replayed_batch_is_published_and_measured_once(spark, job, log, root):
+    options = {"metrics": True, "fixed_paths": True, "topics": {ALERTS: BrokerFolder(f"{root}/out", topic="alerts")}}
+    log.send(*USUAL, posting("spike", 70.0, 300))
+    forget_last_batch(finished(job(**options)))
+    replayed = finished(job(**options))
+    assert tuples(spark.read.parquet(f"{root}/out"), "topic", "key", "offset") == [("alerts", b"ACC-0001", 0)]
+    assert tuples(replayed.metrics.read(), "sink_name", "batch_id", "input_rows", "watermark", "output_rows") == [
+        ("anomalies", 0, 6, None, None),
+        ("windowed_agg_file", 0, 6, None, 0),
+        ("windowed_agg_file", 1, 0, at(120), 1),
+    ]
+    assert tuples(read_marked(spark, f"{root}/{ROLLUPS}"), "total_amount") == [(50.0,)]
+    job(**options, clear_output=True)
+    assert read_marked(spark, f"{root}/{ROLLUPS}").isEmpty()
+
+
+def test_the_job_reads_each_record_once_from_archive_and_log(spark, log, root):
+    history = ArchivedLog(FolderLog(log.path), root)
+
+    def baselines() -> list[tuple]:
+        run = finished(RevenueJob(spark, history, root, JobOptions(start="earliest", bounded=True)), ALERTS)
+        return tuples(run.baselines(), "running_count")
+
+    log.send(*USUAL)
+    log.send(posting("in both", 10.0, 5))
+    history.start_archiving(spark).wait()
+    Path(log.path, "1.parquet").unlink()
+    assert baselines() == [(6,)]
+    log.send(posting("archived during the replay", 10.0, 6))
+    history.start_archiving(spark).wait()
+    assert baselines() == [(7,)]

@@ -1,28 +1,40 @@
 """State that is carried from batch to batch gives the same result wherever the batches are cut."""
 
 import os
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from tallywire.plans import baselines_sql
+from tallywire.plans import baselines_sql, reconciliation_sql
+from tallywire.plans.live import wall_clock_state_expiry
 from tallywire.schemas import ARRIVAL_ORDER
 from tallywire.storage.folders import CHECKPOINT_DIR
-from tallywire.streaming.dedup import first_arrivals
-from tallywire.streaming.detectors import ExpiringMean, RunningMean, SpellMean, WeightedMean, WindowSpikes
-from tallywire.streaming.ledger import MissingEchoes
-from tallywire.streaming.runner import Target
-from tallywire.streaming.sinks import to_commits
-from tallywire.streaming.stateful import state_table, with_state
+from tallywire.streaming.dedup import keep_first_arrivals
+from tallywire.streaming.detectors import BASELINE, ExpiringMean, RunningMean, SpellMean, WeightedMean, WindowSpikes
+from tallywire.streaming.folds import WeightedMeans, reduced
+from tallywire.streaming.layout import Layout
+from tallywire.streaming.ledger import report_missing_echoes
+from tallywire.streaming.progress import late_rows
+from tallywire.streaming.runner import Target, stopping
+from tallywire.streaming.stateful import held_in_shards
 from tests.loops import running_alerts, weighted_alerts
 from tests.support import Feed, Tables, assert_same_rows, at, grouped, posting, tuples
 
 CUTS = [at(-86_000), at(60), at(1_900)]
 
 
-def deliver(feed: Feed, tables: Tables, time: str) -> None:
+def batches(tables: Tables, time: str) -> Iterable[list[dict]]:
     rows = tables.sql(f"SELECT * FROM posted_txns WHERE {time} IS NOT NULL")
     numbered = (row | {"batch": sum(row[time] >= cut for cut in CUTS)} for row in rows)
-    for batch in grouped(numbered, ["batch"], ["batch"]).values():
+    return grouped(numbered, ["batch"], ["batch"]).values()
+
+
+def deliver(feed: Feed, tables: Tables, time: str) -> None:
+    for batch in batches(tables, time):
         feed.add(*batch)
 
 
@@ -32,44 +44,94 @@ def target(root) -> Target:
 
 
 @pytest.mark.parametrize(
-    "detector", [RunningMean(ARRIVAL_ORDER), ExpiringMean(order=ARRIVAL_ORDER)], ids=["table", "store"]
+    "detector", [RunningMean(ARRIVAL_ORDER), ExpiringMean(order=ARRIVAL_ORDER)], ids=["lasting", "expiring"]
 )
 def test_running_means_match_a_loop_across_batches(spark, awkward, small_slices, feed, target, detector):
     deliver(feed, awkward, "arrived_at")
     scratch = set(os.listdir(spark.conf.get(CHECKPOINT_DIR)))
-    alerts = detector.start(feed.stream(spark), target).result()
-    assert_same_rows(alerts.drop("is_anomaly", "detected_at"), running_alerts(awkward))
+    flow = detector.start(feed.stream(spark), target)
+    assert_same_rows(flow.result().drop("is_anomaly", "detected_at"), running_alerts(awkward))
+    assert sum(batch.numInputRows for batch in flow.query.recentProgress) == len(feed.rows)
     assert set(os.listdir(spark.conf.get(CHECKPOINT_DIR))) == scratch
 
 
 @pytest.mark.parametrize(
-    ("step", "time", "expected"),
+    ("start", "time", "expected"),
     [
-        (WeightedMean(), "arrived_at", weighted_alerts),
-        (SpellMean(), "arrived_at", lambda tables: tables.sql(baselines_sql.SPELL_ALERTS)),
-        (WindowSpikes(), "event_time", lambda tables: tables.sql(baselines_sql.WINDOW_SPIKES)),
+        (WeightedMean().start, "arrived_at", weighted_alerts),
+        (SpellMean().start, "arrived_at", lambda tables: tables.sql(baselines_sql.SPELL_ALERTS)),
+        (WindowSpikes().start, "event_time", lambda tables: tables.sql(baselines_sql.WINDOW_SPIKES)),
+        (report_missing_echoes, "event_time", lambda tables: tables.sql(reconciliation_sql.MISSING_ECHOES)),
     ],
-    ids=["weighted", "spells", "windows"],
+    ids=["weighted", "spells", "windows", "echoes"],
+)
+def test_other_state_does_not_depend_on_the_cuts(spark, awkward, small_slices, feed, target, start, time, expected):
+    for batch in batches(awkward, time):
+        feed.add(*batch)
+        written = start(feed.stream(spark), target).result()
+    assert_same_rows(written.drop("detected_at"), expected(awkward))
+
+
+@pytest.fixture
+def spilling(spark) -> Iterator[None]:
+    """Make every sort spill after seven rows."""
+    key, settings = "spark.shuffle.spill.numElementsForceSpillThreshold", spark._jsc.sc().env().conf()
+    settings.set(key, "7")
+    yield
+    settings.remove(key)
+
+
+@pytest.mark.parametrize("sliced", [False, True], ids=["whole", "sliced"])
+@pytest.mark.parametrize(
+    ("detector", "mean"), [(SpellMean(), 32.5), (WeightedMean(), 100 - 90 * 0.9**20)], ids=["spells", "weighted"]
 )
-def test_other_baselines_do_not_depend_on_the_cuts(spark, awkward, small_slices, feed, target, step, time, expected):
-    deliver(feed, awkward, time)
-    assert_same_rows(with_state(feed.stream(spark), step, target).result().drop("detected_at"), expected(awkward))
+def test_copies_that_end_a_spilling_batch_all_count(spark, request, spilling, feed, target, sliced, detector, mean):
+    if sliced:
+        request.getfixturevalue("small_slices")
+    feed.add(*(posting("usual", 10.0, n // 20) for n in range(60)), *[posting("copy", 100.0, 60)] * 20)
+    feed.add(posting("spike", 1000.0, 61))
+    alerts = detector.start(feed.stream(spark), target).result().where("transaction_id = 'spike'")
+    assert tuples(alerts, alerts.columns[3]) == [(pytest.approx(mean),)]
+    (held,) = held_in_shards(spark, target.checkpoint).withColumnRenamed("amounts", "running_count").collect()
+    assert held.running_count == 81
+
+
+def test_a_huge_amount_does_not_blur_the_baseline_before_it(spark, feed, target):
+    feed.add(*(posting(f"usual{n}", 0.1, n) for n in range(5)))
+    feed.add(posting("spike", 0.5, 10), posting("absurd", 1e300, 11))
+    alerts = RunningMean(ARRIVAL_ORDER).start(feed.stream(spark), target).result()
+    assert tuples(alerts, "running_mean_before") == [(pytest.approx(0.1, rel=1e-12),), (pytest.approx(1 / 6),)]
+
+
+def test_a_busy_account_reaches_the_weighted_state_as_a_bounded_summary():
+    fold, amounts = WeightedMeans(0.5, ("time",)), np.random.default_rng(0).exponential(size=9000)
+    rows = pd.DataFrame({"account_id": None, "time": range(9000), "amount": amounts, "amounts": 1}).sample(frac=1)
+    summaries = [next(reduced(fold, [rows[task::3]])) for task in range(3)]
+    nothing = pd.DataFrame({"account_id": np.empty(0, object), "running_count": [], "running_mean": []})
+    _, held = fold.advance(nothing, next(reduced(fold, summaries)), 0)
+    assert max(map(len, summaries)) < 1100
+    assert held.values.tolist() == [[None, 9000, pytest.approx(pd.Series(amounts).ewm(1, adjust=False).mean()[8999])]]
 
 
 def test_idle_spells_leave_the_state(spark, feed, target):
     feed.add(posting("a", 1.0, 0, account_id="idle"), posting("b", 1.0, 1, account_id="on the limit"))
     feed.add(posting("c", 1.0, 1_801, account_id="active"))
     feed.add(posting("no amount", None, 9_000))
-    with_state(feed.stream(spark), SpellMean(), target).wait()
-    assert tuples(state_table(spark, SpellMean(), target).read(), "account_id") == [("active",), ("on the limit",)]
+    SpellMean().start(feed.stream(spark), target).wait()
+    assert tuples(held_in_shards(spark, target.checkpoint), "account_id") == [("active",), ("on the limit",)]
+
+
+def test_a_replay_releases_the_baselines_that_expire_on_its_own_clock(spark, recorded, root):
+    wall_clock_state_expiry(spark, recorded.path, root)
+    held = held_in_shards(spark, f"{Layout.open(spark, root, 'v2').checkpoints}/anomalies")
+    assert set(tuples(held.selectExpr("timestamp_micros(expires)"), "*")) == {(at(1_800),), (at(2_700),)}
 
 
 def test_saved_baselines_are_loaded_at_the_first_start_only(spark, feed, target):
-    step = RunningMean(ARRIVAL_ORDER)
     for name, amount, saved_mean in [("first", 70.0, 10.0), ("second", 81.0, 1e6)]:
         feed.add(posting(name, amount, len(feed.rows)))
-        saved = spark.createDataFrame([("ACC-0001", 5, saved_mean)], step.state_schema)
-        alerts = with_state(feed.stream(spark), step, target, saved).result()
+        saved = spark.createDataFrame([("ACC-0001", 5, saved_mean)], BASELINE)
+        alerts = RunningMean(ARRIVAL_ORDER).start(feed.stream(spark), target, saved=saved).result()
     assert tuples(alerts, "prior_count", "running_mean_before") == [(5, 10.0), (6, 20.0)]
 
 
@@ -77,20 +139,23 @@ def test_postings_wait_for_their_echo_until_the_slower_side_has_moved_on(spark,
     def booked(amount: float, seconds: float) -> dict:
         return posting(f"booked {amount}", amount, seconds, source_system="gl_sys")
 
-    def exceptions() -> list[tuple]:
-        return tuples(with_state(feed.stream(spark), MissingEchoes(), target).result(), "transaction_id")
+    def exceptions_and_drops() -> tuple[list[tuple], int]:
+        flow.query.processAllAvailable()
+        return tuples(flow.read(), "transaction_id"), sum(map(late_rows, flow.query.recentProgress))
 
     feed.add(posting("echoed", 1.0, 0), posting("too", 1.0, 0), posting("slow", 2.0, 0), posting("recent", 3.0, 5_000))
     feed.add(booked(1.0, 600), booked(2.0, 601))
-    assert exceptions() == []
-    feed.add(booked(4.0, 2_000))
-    assert exceptions() == [("slow",)]
-    waiting = state_table(spark, MissingEchoes(), target).read()
-    assert tuples(waiting, "transaction_id") == [("booked 4.0",), ("recent",)]
+    flow = report_missing_echoes(feed.stream(spark), replace(target, every=timedelta(milliseconds=100)))
+    with stopping([flow.query]):
+        assert exceptions_and_drops() == ([], 0)
+        feed.add(booked(4.0, 2_000), posting("too late", 5.0, -9_000))
+        assert exceptions_and_drops() == ([("slow",)], 1)
+    assert set(tuples(held_in_shards(spark, target.checkpoint), "transaction_id")) == {("booked 4.0",), ("recent",)}
 
 
 def test_a_resend_is_dropped_however_late_and_different(spark, feed, target):
     feed.add(posting("t", 2.0, 1), posting("t", 1.0, 0), posting("T", 3.0, 0), posting(None, 4.0, 0))
     feed.add(posting("t", 5.0, 30 * 86_400), posting("t", 1.0, 0), posting("", 6.0, 0))
-    firsts = to_commits(first_arrivals(feed.stream(spark)), target, "update").result()
+    firsts = keep_first_arrivals(feed.stream(spark), target).result()
     assert tuples(firsts, "transaction_id", "amount") == [("", 6.0), ("T", 3.0), ("t", 1.0)]
+    assert tuples(spark.read.format("statestore").load(target.checkpoint), "value.*") == [(1,), (1,), (1,), (4,)]

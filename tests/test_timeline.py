@@ -47,8 +47,8 @@ def test_copies_of_one_row_are_spread_too(spark, small_slices):
 @pytest.mark.parametrize("frame", [Timeline.before, Timeline.through, Timeline.after, Timeline.overall])
 def test_sliced_aggregates_equal_plain_windows(skewed, frame):
     aggregates = {"n": count("value"), "sum": total("value"), "top": highest("value"), "bottom": lowest("value")}
-    plain = frame(Timeline(("key",), ("time",), skewed), **aggregates).mark_last("is_last")
-    sliced = frame(Timeline.of(skewed, ["key"], ["time"]), **aggregates).mark_last("is_last")
+    plain = frame(Timeline(("key",), ("time",), skewed), **aggregates)
+    sliced = frame(Timeline.of(skewed, ["key"], ["time"]), **aggregates)
     assert_same_rows(sliced.rows(), rows_of(plain.rows()))
 
 
