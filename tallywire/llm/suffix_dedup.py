@@ -87,15 +87,16 @@ def _recurring_fragments(texts: DataFrame, search: SuffixSearch) -> DataFrame:
     """The fragments whose anchor occurs more than once in the corpus."""
 
     def hash_anchors(piece: pa.Array) -> Hashed:
-        rows, _, _, anchors = _anchor_runs(*flat_bytes(piece), search)
-        return Hashed(rows, anchors, anchors)
+        rows, _, _, periodic, anchors = _anchor_runs(*flat_bytes(piece), search)
+        # A fragment that may repeat itself holds its anchor twice.
+        return Hashed(*(np.repeat(column, 1 + periodic) for column in (rows, anchors, anchors)))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches, PIECE_BYTES):
             data, offsets = flat_bytes(piece["text"])
             runs = _anchor_runs(data, offsets, search)
             wanted = is_recurring(runs[0], runs[-1], piece["recurring"])
-            rows, starts, windows, anchors = (column[wanted] for column in runs)
+            rows, starts, windows, _, anchors = (column[wanted] for column in runs)
             sizes = windows + search.length - 1
             yield pa.record_batch(
                 {
@@ -113,8 +114,8 @@ def _recurring_fragments(texts: DataFrame, search: SuffixSearch) -> DataFrame:
 
 
 def _anchor_runs(data: np.ndarray, offsets: np.ndarray, search: SuffixSearch) -> tuple[np.ndarray, ...]:
-    """The text, first window, number of windows and anchor of every fragment."""
-    least = rolling_hashes(scramble(np.arange(256))[data], search.length - search.grams + 1)
+    """For every fragment: its text, first window and number of windows, whether it may be periodic, and its anchor."""
+    least = hashes = rolling_hashes(scramble(np.arange(256))[data], search.length - search.grams + 1)
     covered = 1
     while covered < search.grams:
         step = min(covered, search.grams - covered)
@@ -127,7 +128,11 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, search: SuffixSearch) ->
     cuts = (-((starts - ends) // search.grams)).clip(0)
     runs = np.repeat(np.arange(len(starts)), cuts)
     starts = starts[runs] + search.grams * ranges(np.zeros_like(cuts), cuts)
-    return rows[runs], starts, np.minimum(ends[runs] - starts, search.grams), scramble(least[starts])
+    windows = np.minimum(ends[runs] - starts, search.grams)
+    # Between two equal windows the anchor's gram drops out at the front, and yet the anchor stays.
+    leading = np.flatnonzero(hashes[: len(least)] == least)
+    periodic = np.searchsorted(leading, starts + windows - 1) > np.searchsorted(leading, starts)
+    return rows[runs], starts, windows, periodic, scramble(least[starts])
 
 
 def _without_crowds(fragments: DataFrame, search: SuffixSearch) -> DataFrame:

@@ -41,6 +41,7 @@ ODD_DOCUMENTS = [
     (8, "Two WORDS", "bb", "books"),
     (9, "12 345 -- ?! #*$ %&|<>", "bb", "é"),
     (10, "ab" * 300, "aa", "web"),
+    (15, "xyz" * 40, "aa", "web"),
     (11, "echo " * 200, "aa", "web"),
     (12, "same line here\n" * 5 + "same line here\r\n\n \n \n" + prose(12, 30), "aa", None),
     (13, "ÄÖÜ Straße İΣΑΣ 😀😀 a b c d e\x1cf ́g é \x00 漢字 it's <|endoftext|>x " * 8, "bb", "😀"),
