@@ -24,7 +24,7 @@ from tallywire.llm.corpus import doc_id, staged, whole_text
 UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
 # Training sees excerpts of these many characters, so that the model and its confidence suit short texts too.
-EXCERPT_SIZES = (12, 24, 48, 96, 192, 384)
+EXCERPT_SIZES = (4, 8, 16, 32, 96, 384)
 _BATCH = 32
 
 
@@ -196,7 +196,9 @@ def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, preci
 
     sharpness, half_trust = min(product(2 ** np.arange(-3, 6, 0.5), (0, 16, 64, 256)), key=loss)
     scores = _softmax(logits * _trust(counts, sharpness, half_trust)).max(axis=1)
-    order = np.argsort(-scores, kind="stable")
+    # Long excerpts are nearly always right and would hide the errors, so the shortest ones set the threshold.
+    shortest = np.argsort(counts, kind="stable")[: len(counts) // len(EXCERPT_SIZES) + 1]
+    order = shortest[np.argsort(-scores[shortest], kind="stable")]
     right = np.cumsum(logits.argmax(axis=1)[order] == labels[order])
     threshold = scores[order][right >= precision * np.arange(1, len(order) + 1)].min(initial=1.0)
     return replace(model, sharpness=sharpness, half_trust=half_trust, threshold=np.clip(threshold, 0.5, precision))

@@ -24,8 +24,8 @@ def test_scores_on_single_words_are_calibrated_and_doubtful_ones_rejected(spark,
     rows = identify_language(documents(spark, [word for word, _ in words]), model).orderBy("doc_id").collect()
     right = np.array([row.language == lang for row, (_, lang) in zip(rows, words)])
     accepted = np.array([row.accepted for row in rows])
-    assert np.mean([row.score for row in rows]) == pytest.approx(right.mean(), abs=0.08)
-    assert right[accepted].mean() > 0.9 > 0.6 > right[~accepted].mean()
+    assert np.mean([row.score for row in rows]) == pytest.approx(right.mean(), abs=0.04)
+    assert right[accepted].mean() > 0.98 > 0.8 > right[~accepted].mean()
 
 
 def test_only_texts_without_letters_are_undetermined(spark, odd):
