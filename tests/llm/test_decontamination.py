@@ -58,7 +58,7 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_and_no_other(spark)
 
 def test_items_of_any_length_are_found_at_any_offset_by_an_index_in_shares(spark):
     items = [prose(length, length) for length in (*range(5, 60), 400)]
-    texts = [f"{prose(-n, lead)} {item} {prose(-n, lead % 2)}" for n, item in enumerate(items) for lead in range(7)]
+    texts = [f"{prose(1000, lead)} {item} {prose(1001, lead % 2)}" for item in items for lead in range(7)]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, items), LeakSearch(index_rows=30_000))
     found = [[tuple(leak)[:2] for leak in row.leaks] for row in leaks.orderBy("doc_id").collect()]
     assert found == [[(number // 7, 1.0)] for number in range(len(texts))]

@@ -71,7 +71,7 @@ def test_the_removals_are_those_of_a_scan_in_order(spark, corpus):
 def test_crowded_anchors_and_small_indexes_change_nothing(spark, search):
     chance = random.Random(1)
     texts = ["".join(chance.choices("aé", k=chance.randint(0, 50))) for _ in range(40)]
-    texts += [f"{prose(seed, 3)} a common line {prose(-seed, 3)}" for seed in range(1, 60)]
+    texts += [f"{prose(seed, 3)} a common line {prose(100 + seed, 3)}" for seed in range(1, 60)]
     encoded = [text.encode() for text in texts]
     rows = remove_repeated_strings(documents(spark, texts), search).orderBy("doc_id").collect()
     for row, text, gone in zip(rows, encoded, removal_marks(encoded, search.length), strict=True):

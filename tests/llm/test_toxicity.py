@@ -58,7 +58,7 @@ def test_all_readings_at_once_weigh_the_same_as_one_by_one():
 
 
 def test_learned_insults_go_through_the_same_grammar(spark):
-    texts = [f"{prose(n, 20)} {f'grobz{prose(n, 1)} and grobz{prose(-n, 1)}' * (n % 4 == 0)}" for n in range(160)]
+    texts = [f"{prose(n, 20)} {f'grobz{prose(n, 1)} and grobz{prose(n + 1, 1)}' * (n % 4 == 0)}" for n in range(160)]
     docs = documents(spark, texts)
     model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
     probes = documents(spark, ["grobzish grobzer", "not grobzish grobzer", prose(999, 20)])
