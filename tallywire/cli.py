@@ -103,8 +103,8 @@ def _stream(given: argparse.Namespace) -> None:
             if given.replay_exports:
                 # A first look at the log fixes the start position before anything is published.
                 job.catch_up()
-                replay = TimedReplay(given.replay_exports, f"{given.root}/replay", given.instalments, given.replay_every)
-                replay.publish(spark, source)
+                pace = given.instalments, given.replay_every
+                TimedReplay(given.replay_exports, f"{given.root}/replay", *pace).publish(spark, source)
             finish()
 
 

@@ -65,7 +65,8 @@ class RunningMean:
         """
         spark = transactions.sparkSession
         wanted = F.col("is_new") if self.trace else self.rule.flags()
-        rows = _ACCOUNT_TOTALS.track(_amounts(transactions, self.order), None if saved is None else _once(saved, target))
+        history = None if saved is None else _once(saved, target)
+        rows = _ACCOUNT_TOTALS.track(_amounts(transactions, self.order), history)
 
         def judge(batch: DataFrame) -> DataFrame:
             return _verdicts(_ACCOUNT_TOTALS.resolve(batch), self.order, self.rule, wanted, sized_like=batch)
@@ -144,7 +145,8 @@ class WeightedMean:
         fold = WeightedMeans(self.pull, ARRIVAL_ORDER)
 
         def recall(amounts: DataFrame) -> DataFrame:
-            times = {time: F.nvl(F.unix_micros(time), F.lit(_BEFORE_ALL_TIMES)) for time in ("arrived_at", "event_time")}
+            missing = F.lit(_BEFORE_ALL_TIMES)
+            times = {time: F.coalesce(F.unix_micros(time), missing) for time in ("arrived_at", "event_time")}
             summaries = _per_task(amounts.withColumns({**times, "amounts": F.lit(1).cast("bigint")}), fold)
             return in_shards(summaries, ACCOUNT, fold, target.checkpoint)
 
@@ -207,7 +209,8 @@ class WindowSpikes:
             return spikes.withColumnsRenamed({"prior_count": "prior_windows", "running_mean_before": "mean_before"})
 
         alerts = AppendTable(spark, target.output, self.output_schema)
-        return replace(_judged(totals.track(finalised.stream()), target, judge, alerts, "update"), fed_by=[feeder.query])
+        flow = _judged(totals.track(finalised.stream()), target, judge, alerts, "update")
+        return replace(flow, fed_by=[feeder.query])
 
 
 def account_baselines(stream: DataFrame) -> DataFrame:

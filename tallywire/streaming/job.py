@@ -149,8 +149,9 @@ class RevenueJob:
         keys = ", ".join(f"{key} string" for key in options.rollup.keys)
         totals = f"{keys}, total_amount double, txn_count bigint"
         if topic := options.topics.get(name):
+            group = ("window_start", *options.rollup.keys)
             messages = {
-                ROLLUPS: ("aggregation_id", f"window_start timestamp, {totals}", ("window_start", *options.rollup.keys)),
+                ROLLUPS: ("aggregation_id", f"window_start timestamp, {totals}", group),
                 ALERTS: ("account_id", _ALERT_MESSAGE, POSITION),
             }
             return TopicSink(self.spark, topic, self.layout.generation, *messages[name])

@@ -17,7 +17,8 @@ def result(spark, tmp_path):
 
 
 def test_a_posting_falls_into_five_sliding_windows(result):
-    windows = result(rollups.stream_sliding_revenue, posting("a", 5.0, 0), posting("b", -2.0, 120), posting("c", 1.0, 900))
+    postings = posting("a", 5.0, 0), posting("b", -2.0, 120), posting("open", 1.0, 900)
+    windows = result(rollups.stream_sliding_revenue, *postings)
     assert tuples(windows, "window_start", "total_amount", "txn_count", "refund_count") == [
         (at(-480), 5.0, 1, 0),
         *((at(start), 3.0, 2, 1) for start in (-360, -240, -120, 0)),
@@ -75,4 +76,5 @@ def test_a_transaction_from_before_1970_is_published(spark, tmp_path):
     assert tuples(live.stream_windowed_rollups(spark, path), "window_start", "aggregation_id") == [
         (datetime(1969, 12, 31, 12), "ACC-0001_pos_sys_19691231120000")
     ]
-    assert tuples(recovery.log_control_totals(spark, path), "fate", "total_amount") == [("open", 1.0), ("published", 2.0)]
+    fates = recovery.log_control_totals(spark, path)
+    assert tuples(fates, "fate", "total_amount") == [("open", 1.0), ("published", 2.0)]
