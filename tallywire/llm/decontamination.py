@@ -91,9 +91,10 @@ def with_fingerprints(windows: DataFrame, widest: int) -> DataFrame:
     its own, so that its results are computed once and the whole tree stays in generated code.
     """
     carried, names = windows.columns, (f"sum_{number}" for number in count())
-    # A shorter window is filled up with equally many words of all zeros and all ones.
+    # A shorter window is filled up with equally many words of all zeros and all ones. Votes that cannot be null
+    # also keep the generated method small enough for the JVM to compile it.
     votes = [
-        F.when(F.col("size") > k, F.col("hashes")[F.col("offset") + k]).otherwise(F.lit(-(k % 2)).cast("bigint"))
+        F.coalesce(F.when(F.col("size") > k, F.col("hashes")[F.col("offset") + k]), F.lit(-(k % 2)).cast("bigint"))
         for k in range(widest)
     ]
     digits = [votes] + [[] for _ in range(1, widest.bit_length())]
