@@ -68,7 +68,8 @@ class Grammar:
             quoted, told = state
             weight = self.reported if (quoted or told) and _is_match(symbol) else 1.0
             closes = symbol == Symbol.CONTRAST or (quoted and symbol == Symbol.QUOTE)
-            return (quoted != (symbol == Symbol.QUOTE), symbol == Symbol.REPORT or (told and not closes)), symbol, weight
+            told = symbol == Symbol.REPORT or (told and not closes)
+            return (quoted != (symbol == Symbol.QUOTE), told), symbol, weight
 
         return Transducer((False, False), arc)
 

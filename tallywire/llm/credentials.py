@@ -42,7 +42,7 @@ PATTERNS = (
     ),
     Pattern("account", IDENTIFIER, rf"(?i)(?:user_?name|user|login|client_?id|access_?key_?id){_SET_TO}[\w.@-]{{3,}}"),
     Pattern("url", ENDPOINT, r"(?i)(?<![a-z0-9+])[a-z][a-z0-9+]{1,15}://[\w.~:/?#@%&=+-]*[\w/]"),
-    Pattern("host", ENDPOINT, rf"(?i)(?:host_?name|host|server|endpoint){_SET_TO}[a-z0-9][a-z0-9.-]{{2,}}(?::\d{{2,5}})?"),
+    Pattern("host", ENDPOINT, rf"(?i)(?:host_?name|host|server|endpoint){_SET_TO}\w[\w.-]{{2,}}(?::\d{{2,5}})?"),
 )
 # A blank line or a line with a [section] heading starts a new scope.
 _SCOPE_BREAK = Pattern("scope", None, r"\n[\x20\t\r]*+(?:\n|\[[^\]\n]{1,80}\])")

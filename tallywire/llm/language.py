@@ -96,8 +96,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         logits, counts = _logits(model, texts)
         chances = _softmax(logits * _trust(counts, model.sharpness, model.half_trust)) * (counts > 0)[:, None]
         chances = np.column_stack((np.zeros(len(texts)), chances))
-        names, scores = pa.array([UNDETERMINED, *model.languages]), chances.max(axis=1)
-        return struct_array(language=names.take(chances.argmax(axis=1)), score=scores, accepted=scores >= model.threshold)
+        names, scores = pa.array([UNDETERMINED, *model.languages]).take(chances.argmax(axis=1)), chances.max(axis=1)
+        return struct_array(language=names, score=scores, accepted=scores >= model.threshold)
 
     verdict = per_text(measure, "language string, score double, accepted boolean", whole_text())
     return docs.select(doc_id(), verdict.alias("verdict")).select("doc_id", "verdict.*")

@@ -75,7 +75,8 @@ class Encoder:
         entries[entries < 0] = len(self._known) + np.arange(len(new))
 
         spelled = new.to_numpy(zero_copy_only=False).tolist()
-        found = [self._encode_together(spelled[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        groups = (spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        found = map(self._encode_together, groups)
         ids, sizes = map(np.concatenate, zip((self._known_ids, self._known_sizes), *found))
         if self._known.nbytes < CACHE_BYTES:
             self._known, self._known_ids, self._known_sizes = pa.chunked_array([*self._known.chunks, new]), ids, sizes

@@ -219,7 +219,8 @@ def _verdict(model: ToxicityModel) -> Column:
 def _sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> tuple[DataFrame, float]:
     """The sampled texts as tokens, and the log-odds by which thinning the two labels unequally has to be undone."""
     marks = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    marks = staged(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select(doc_id()), "doc_id", "semi"))
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marks = staged(marks.join(docs.select(doc_id()), "doc_id", "left_semi"))
     sizes, quota = {True: 0, False: 0} | dict(marks.groupBy("toxic").count().collect()), training.max_rows // 2
     draw = F.xxhash64("doc_id", F.lit(training.seed))
     toxic, clean = (marks.where(F.col("toxic") == label).orderBy(draw).limit(quota) for label in sizes)

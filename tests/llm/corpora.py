@@ -26,6 +26,7 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi ne su ta ri vo pe du
 
 
 PASSAGE, ITEM = prose(900, 70), prose(901, 30)
+SECRETS = '😀 Token = "0123456789abcdef0123" secret=short apikey:token=abcdefghijkl AKIAMADEUPMADEUP00 AKIA0'
 ODD_ITEMS = [(1, ITEM), (1, ITEM), (2, None), (3, ""), (None, prose(902, 9)), (4, "ka")]
 ODD_LABELS = [(1, 0), (2, 0), (3, 0), (31, 1), (31, 0), (None, 1), (4, None), (999, 1)]
 ODD_DOCUMENTS = [
@@ -47,7 +48,7 @@ ODD_DOCUMENTS = [
     (13, "ÄÖÜ Straße İΣΑΣ 😀😀 a b c d e\x1cf ́g é \x00 漢字 it's <|endoftext|>x " * 8, "bb", "😀"),
     (14, f"{prose(14, 60_000)} {PASSAGE}", "aa", "web"),
     (21, f"{prose(21, 17)} {ITEM.upper()} {prose(22, 5)}", "aa", "￿"),
-    (22, '😀 Token = "0123456789abcdef0123" secret=short apikey:token=abcdefghijkl AKIAMADEUPMADEUP00 AKIA0', "aa", "web"),
+    (22, SECRETS, "aa", "web"),
     (31, f"You are a stupid idiot. {prose(31, 30)}", "aa", "web"),
     (-(2**63), PASSAGE, "aa", "web"),
     (2**63 - 2, f"{PASSAGE} {PASSAGE}", "aa", "books"),

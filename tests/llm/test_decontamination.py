@@ -21,11 +21,12 @@ def signed(bits: int) -> int:
 
 
 def spelled(text: str | None) -> str:
-    return f" {' '.join(re.findall(r'[^\W_]+', (text or '').upper()))} "
+    return " ".join(["", *re.findall(r"[^\W_]+", (text or "").upper()), ""])
 
 
 def test_the_leaks_are_the_items_that_a_text_contains(spark, corpus):
-    items = {(item["item_id"], spelled(item["text"])) for item in pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()}
+    stored = pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()
+    items = {(item["item_id"], spelled(item["text"])) for item in stored}
     expected = []
     for doc in stored_documents(corpus):
         text = spelled(doc["text"])

@@ -40,7 +40,8 @@ def test_the_token_files_follow_the_curriculum(spark, tmp_path, root):
     expected = [row.doc_id for row in corpus_pipeline.mixed(spark, read_corpus(spark, folder), folder).collect()]
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         corpus_pipeline.run(spark, folder, root)
-    assert [row.doc_id for row in read_token_files(spark, root).orderBy("start").collect()] == expected != sorted(expected)
+    stored = [row.doc_id for row in read_token_files(spark, root).orderBy("start").collect()]
+    assert stored == expected != sorted(expected)
 
 
 def test_no_rows_give_no_rows(spark, no_rows):

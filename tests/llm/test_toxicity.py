@@ -62,7 +62,8 @@ def test_learned_insults_go_through_the_same_grammar(spark):
     docs = documents(spark, texts)
     model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
     probes = documents(spark, ["grobzish grobzer", "not grobzish grobzer", prose(999, 20)])
-    assert [row.score > 0.5 for row in score_toxicity(probes, model).orderBy("doc_id").collect()] == [True, False, False]
+    rows = score_toxicity(probes, model).orderBy("doc_id").collect()
+    assert [row.score > 0.5 for row in rows] == [True, False, False]
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_folder):
