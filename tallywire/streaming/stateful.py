@@ -30,9 +30,10 @@ _LEAD, _EARLIEST, _LATEST = (micros(days * DAY) for days in (36_524, 1, 106_000)
 def with_recalled(rows: DataFrame, recall: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A stream of ``rows``, marked ``is_new``, together with what the stateful ``recall`` makes of them.
 
-    Both read one evenly spread shuffle, so the source is read and parsed once.
+    Both read one evenly spread shuffle, so the source is read and parsed once. Rows cross it as one struct, which
+    keeps the optimizer from tailoring it to either reader.
     """
-    shared = rows.repartition(*rows.columns)
+    shared = rows.select(F.struct("*").alias("row")).repartition("row").select("row.*")
     recalled = recall(shared).withColumn("is_new", F.lit(False))
     return shared.withColumn("is_new", F.lit(True)).unionByName(recalled, allowMissingColumns=True)
 
