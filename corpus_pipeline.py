@@ -45,8 +45,10 @@ def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | Non
     The ids follow the order in which ``docs`` is stored, so that the curriculum reaches the files.
     """
     path = path or scratch_folder(spark, "tokens")
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    write_token_files(docs, path, default_tokenization(), [F.length(stored_order[0]), *stored_order])
+    # Part files are numbered, so a longer name is a later one.
+    file = F.input_file_name()
+    stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
+    write_token_files(docs, path, default_tokenization(), stored_order)
     return token_digests(spark, path)
 
 
