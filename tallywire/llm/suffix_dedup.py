@@ -3,7 +3,8 @@
 Column-wise construction takes one pass per symbol of the longest string, so it wants short strings, and a
 cluster wants many independent indexes. Both come from cutting texts at minimizers. The anchor of a window is
 the least hash of the short grams in it, and consecutive windows with one anchor form a fragment. Equal windows
-have equal anchors, so they meet in one index, and an anchor that occurs only once needs none.
+have equal anchors, so they meet in one index. Copies of a fragment enter it once, and an anchor needs no index
+if nothing else has it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -32,7 +33,7 @@ from tallywire.llm.column_bwt import index_suffixes
 from tallywire.llm.corpus import doc_id, staged, whole_text
 from tallywire.storage import folders
 
-_FRAGMENTS = "anchor bigint, bytes binary, rank bigint, owner bigint, start int, windows int"
+_FRAGMENTS = "anchor bigint, bytes binary, rank bigint, owner bigint, start int, windows int, periodic boolean"
 _SPANS = "rank bigint, owner bigint, start int, windows int"
 _RESULT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
@@ -71,13 +72,22 @@ def remove_repeated_strings(docs: DataFrame, search: SuffixSearch = SuffixSearch
     folder = folders.as_uri(docs.sparkSession, folders.scratch_folder(docs.sparkSession, "bwt"))
 
     def find_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_first_windows(block, search, folder) for block in _blocks(batches, search.fragments_per_index))
+        waiting: list[pa.RecordBatch] = []
+        for block in _blocks(batches, search.fragments_per_index):
+            alone = _is_alone(block)
+            yield block.filter(alone).select(["rank", "owner", "start", "windows"])
+            waiting.append(block.filter(~alone))
+            if sum(map(len, waiting)) >= search.fragments_per_index:
+                yield _first_windows(pa.concat_batches(waiting), search, folder)
+                waiting = []
+        if any(map(len, waiting)):
+            yield _first_windows(pa.concat_batches(waiting), search, folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_repeats(piece, search.length) for piece in text_pieces(batches))
 
     by_anchor = _without_crowds(fragments, search).repartition("anchor").sortWithinPartitions("anchor")
-    firsts = by_anchor.mapInArrow(find_firsts, _SPANS)
+    firsts = by_anchor.withColumn("windows", F.length("bytes") - search.length + 1).mapInArrow(find_firsts, _SPANS)
     spans = firsts.withColumn("first", F.lit(True)).union(fragments.select(*firsts.columns, F.lit(False)))
     per_text = spans.groupBy("rank", "owner").agg(F.collect_set(F.struct("start", "windows", "first")).alias("spans"))
     return texts.join(staged(per_text), ["rank", "owner"], "left").mapInArrow(cut, _RESULT)
@@ -96,7 +106,7 @@ def _recurring_fragments(texts: DataFrame, search: SuffixSearch) -> DataFrame:
             data, offsets = flat_bytes(piece["text"])
             runs = _anchor_runs(data, offsets, search)
             wanted = is_recurring(runs[0], runs[-1], piece["recurring"])
-            rows, starts, windows, _, anchors = (column[wanted] for column in runs)
+            rows, starts, windows, periodic, anchors = (column[wanted] for column in runs)
             sizes = windows + search.length - 1
             yield pa.record_batch(
                 {
@@ -106,6 +116,7 @@ def _recurring_fragments(texts: DataFrame, search: SuffixSearch) -> DataFrame:
                     "owner": piece["owner"].take(rows),
                     "start": (starts - offsets[rows]).astype(np.int32),
                     "windows": windows.astype(np.int32),
+                    "periodic": periodic,
                 }
             )
 
@@ -143,15 +154,18 @@ def _without_crowds(fragments: DataFrame, search: SuffixSearch) -> DataFrame:
     """
 
     def earliest(rows: DataFrame) -> DataFrame:
-        places = rows.groupBy("anchor", "bytes").agg(F.min(F.struct("rank", "owner", "start")).alias("place"))
-        return places.select("anchor", "bytes", "place.*")
+        same = ["anchor", "bytes", "periodic"]
+        return rows.groupBy(same).agg(F.min(F.struct("rank", "owner", "start")).alias("place")).select(*same, "place.*")
 
     distinct = staged(earliest(fragments))
     crowded = staged(distinct.groupBy("anchor").count().where(F.col("count") > search.fragments_per_index))
     shifts = F.explode(F.sequence(F.lit(0), F.length("bytes") - search.length))
     window = F.substring("bytes", F.col("shift") + 1, search.length)
-    singles = distinct.join(crowded, "anchor", "left_semi").withColumn("shift", shifts).withColumns(
-        {"anchor": F.xxhash64(window), "bytes": window, "start": F.col("start") + F.col("shift")}
+    singles = (
+        distinct.join(crowded, "anchor", "left_semi")
+        .withColumn("shift", shifts)
+        .withColumns({"bytes": window, "periodic": F.lit(False), "start": F.col("start") + F.col("shift")})
+        .withColumn("anchor", F.xxhash64("bytes"))
     )
     return distinct if crowded.isEmpty() else distinct.join(crowded, "anchor", "left_anti").union(earliest(singles))
 
@@ -172,6 +186,12 @@ def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield held
 
 
+def _is_alone(block: pa.RecordBatch) -> np.ndarray:
+    """Which fragments can share a window neither with another one nor with themselves."""
+    sizes = np.diff(run_starts(block["anchor"].to_numpy()), append=len(block))
+    return np.repeat(sizes == 1, sizes) & ~block["periodic"].to_numpy(zero_copy_only=False)
+
+
 def _first_windows(block: pa.RecordBatch, search: SuffixSearch, folder: str) -> pa.RecordBatch:
     """The runs of windows in a block of fragments that are the earliest occurrence of their string."""
     data, offsets = flat_bytes(block["bytes"])
