@@ -23,7 +23,8 @@ def tables(spark, odd, tmp_path_factory) -> list:
 def test_each_filter_drops_only_its_own_cases(tables):
     ids = [bag(table, 1) for table in tables]
     assert ids[0] - ids[1] == {(31,): 1}
-    assert ids[1] - ids[2] == dict.fromkeys([(1,), (2,), (5,), (6,), (None,)], 1)
+    copies, blanks, doubled_passage = [(1,), (2,)], [(5,), (6,), (None,)], [(2**63 - 2,)]
+    assert ids[1] - ids[2] == dict.fromkeys(copies + blanks + doubled_passage, 1)
     assert ids[2] - ids[3] == {(21,): 1}
     assert all(tuple(table.columns) == DOCUMENT_COLUMNS for table in tables[:-1])
 
