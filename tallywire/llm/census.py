@@ -2,7 +2,8 @@
 
 A shuffled row per hash would cost more than the hash itself. Tasks therefore count their own hashes first,
 forward one entry for each distinct hash, and pack the entries of one bucket into one row. A hash that a third
-of the corpus holds adds one entry per packed batch to its bucket.
+of the corpus holds adds one entry per packed batch to its bucket. Entries that are ``settled`` as recurring
+travel back the same way, in buckets of owners.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +21,7 @@ from tallywire.session import parallelism
 
 BUCKET_ENTRIES = 1 << 20
 PIECE_BYTES = 1 << 19
+_PACKED = "bucket bigint, settled boolean, owners binary, hashes binary"
 
 
 class Hashed(NamedTuple):
@@ -52,31 +54,35 @@ def recurring_hashes(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * parallelism(texts.sparkSession), int(size / bytes_per_hash / BUCKET_ENTRIES) + 1)
 
+    def to_owners(owners: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        return _pack(scramble(owners) % np.uint64(buckets), owners, hashes, settled=True)
+
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owners, hashes, routes in _entries(batches, hash_parts):
             tally, delegates = _tally(owners, hashes)
-            settled = recurs(tally)
-            yield _pack(routes[delegates] % np.uint64(buckets), owners[delegates], hashes[delegates], False)
-            yield _pack(scramble(owners[settled]) % np.uint64(buckets), owners[settled], hashes[settled], True)
+            found = recurs(tally)
+            yield _pack(routes[delegates] % np.uint64(buckets), owners[delegates], hashes[delegates], settled=False)
+            yield to_owners(owners[found], hashes[found])
 
     def count_bucket(bucket: pa.Table) -> pa.Table:
         owners, hashes = _unpack(bucket.filter(pc.invert(bucket["settled"])))
         found = recurs(_tally(owners, hashes)[0])
-        settled_owners, settled_hashes = _unpack(bucket.filter(bucket["settled"]))
-        owners, (hashes,) = _grouped(np.append(owners[found], settled_owners), np.append(hashes[found], settled_hashes))
-        return pa.table({"owner": owners, "hashes": hashes})
+        counted = pa.table(to_owners(owners[found], hashes[found]))
+        return pa.concat_tables([counted.cast(bucket.schema), bucket.filter(bucket["settled"])])
 
-    packed = texts.select("owner", "text").mapInArrow(
-        count_locally, "bucket bigint, settled boolean, owners binary, hashes binary"
-    )
-    counted = packed.groupBy("bucket").applyInArrow(count_bucket, "owner bigint, hashes binary")
-    return staged(counted.groupBy("owner").agg(F.collect_set("hashes").alias("recurring")))
+    def hand_out(bucket: pa.Table) -> pa.Table:
+        owners, (hashes,) = _grouped(*_unpack(bucket))
+        return pa.table({"owner": owners, "recurring": hashes})
+
+    packed = texts.select("owner", "text").mapInArrow(count_locally, _PACKED)
+    settled = packed.groupBy("bucket").applyInArrow(count_bucket, _PACKED)
+    return staged(settled.groupBy("bucket").applyInArrow(hand_out, "owner bigint, recurring binary"))
 
 
 def is_recurring(rows: np.ndarray, hashes: np.ndarray, recurring: pa.Array) -> np.ndarray:
     """Which ``hashes`` are among those that the ``recurring`` column lists for their row."""
-    data, offsets = flat_bytes(recurring.flatten())
-    listed_rows = np.repeat(pc.list_parent_indices(recurring).to_numpy(), np.diff(offsets) // 8)
+    data, offsets = flat_bytes(recurring.fill_null(b""))
+    listed_rows = np.repeat(np.arange(len(recurring)), np.diff(offsets) // 8)
     listed = pa.array(data.view(np.uint64) + scramble(listed_rows))
     return pc.is_in(pa.array(hashes + scramble(rows)), listed).to_numpy(zero_copy_only=False)
 
