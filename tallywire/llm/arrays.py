@@ -64,6 +64,8 @@ def text_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTE
     for batch in batches:
         for low, high in piece_bounds(pc.binary_length(batch["text"]).to_numpy(), piece_bytes):
             yield batch[low:high]
+        # A worker lives on between tasks, and Arrow would otherwise keep its peak memory.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(measure: Callable[[pa.Array], pa.Array], result_type: str, texts: Column) -> Column:
