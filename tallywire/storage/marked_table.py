@@ -20,7 +20,7 @@ from tallywire.storage.tables import batch_name, read_folders
 
 
 class MarkedTable:
-    """The writer of one ``generation``. Opening it hides the rows of every other generation from readers."""
+    """The writer of one ``generation`` of the table at ``path``."""
 
     def __init__(
         self,
@@ -32,12 +32,18 @@ class MarkedTable:
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
+        self._path = path
+        self._generation = generation
         self._data = f"{path}/_data/{generation}"
         self._before_commit = before_commit
-        generations = _markers(spark, f"{path}/_generations")
-        if not generations or generations[max(generations)] != generation:
-            folders.first_text(spark, f"{self._data}/schema.json", self._schema.json())
-            folders.touch(spark, f"{path}/_generations/{len(generations) + 1:06d}={generation}")
+
+    def activate(self) -> None:
+        """Show readers this generation's rows from now on, and those of no other."""
+        folder = f"{self._path}/_generations"
+        generations = _markers(self._spark, folder)
+        if not generations or generations[max(generations)] != self._generation:
+            folders.first_text(self._spark, f"{self._data}/schema.json", self._schema.json())
+            folders.touch(self._spark, f"{folder}/{len(generations) + 1:06d}={self._generation}")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the output of a micro-batch exactly once: write it to a new folder, then mark that as committed."""

@@ -110,10 +110,9 @@ class RevenueJob:
         self._records = observed(records) if options.metrics else records
         self.metrics = BatchMetrics(spark, f"{self.layout.output}/batch_metrics")
         self._queries: dict[str, StreamingQuery] = {}
-        if options.fixed_paths:
-            # Opening the tables is what makes a reset visible to their readers.
-            for table in options.tables:
-                self.table(table)
+        for sink in map(self.table, options.tables if options.fixed_paths else ()):
+            if isinstance(sink, MarkedTable):
+                sink.activate()
 
     def start(
         self, tables: Sequence[str] | None = None, before_commit: CommitCheck | None = None
