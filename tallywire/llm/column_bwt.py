@@ -1,9 +1,10 @@
 """The Burrows-Wheeler transform and common prefixes of many short strings, built column by column.
 
-Step j inserts the suffix of length j of every string, which adds one symbol per string to the transform (Bauer,
-Cox and Rosone, 2013; Cox, Garofalo, Rosone and Sciortino, 2016). The transform and the common-prefix lengths
-live in files. A step reads the previous files front to back, writes the next ones with its rows merged in, and
-works out on the way where the following step's rows belong. It holds one chunk and a few numbers per string.
+The strings are read from their last column to their first. Each step inserts the suffix that starts in one
+column, which adds one symbol per string to the transform (Bauer, Cox and Rosone, 2013; Cox, Garofalo, Rosone and
+Sciortino, 2016). The transform and the common-prefix lengths live in files. A step reads the previous files front
+to back, writes the next ones with its rows merged in, and works out on the way where the following step's rows
+belong. It holds one chunk and a few numbers per string.
 """
 
 import uuid
@@ -20,7 +21,7 @@ _ALPHABET = np.arange(256, dtype=np.uint8)
 
 
 class SuffixIndex(NamedTuple):
-    """One row per suffix in sorted order, the empty ones included. Equal suffixes go by their string's number.
+    """One row per suffix in sorted order, the empty ones included. Of equal ones, the longer string's is first.
 
     ``bwt`` is the byte before the suffix and ``lcp`` the length of the prefix that it shares with the row
     above. The suffix is the last ``lengths`` bytes of string number ``strings``.
@@ -41,27 +42,40 @@ class _Insertions(NamedTuple):
     below: np.ndarray
 
 
+class _Chunk(NamedTuple):
+    """Consecutive rows, of which those at ``added`` are the step's insertions with the numbers ``slots``."""
+
+    symbols: np.ndarray
+    common: np.ndarray
+    added: np.ndarray
+    slots: np.ndarray
+
+
 def index_suffixes(data: np.ndarray, offsets: np.ndarray, folder_uri: str, chunk_rows: int = CHUNK_ROWS) -> SuffixIndex:
     """Index the strings that ``offsets`` delimit in ``data``. Working files come and go in ``folder_uri``."""
     sizes = np.diff(offsets)
-    numbers = np.arange(len(sizes))
-    nothing_shared = np.zeros(len(sizes), np.min_scalar_type(sizes.max(initial=0)))
-    new = _Insertions(numbers, numbers, nothing_shared, nothing_shared)
-    with closing(_Tape(folder_uri, np.uint8)) as bwt, closing(_Tape(folder_uri, nothing_shared.dtype)) as lcp:
-        total, column = 0, 0
-        while len(new.rows):
-            longer = sizes[new.strings] > column
-            symbols = np.full(len(new.rows), BOUNDARY, np.uint8)
-            symbols[longer] = data[offsets[new.strings[longer] + 1] - column - 1]
-            total, column = total + len(new.rows), column + 1
-            scan = _Scan(len(new.rows), nothing_shared.dtype)
+    by_size, dtype = np.argsort(-sizes, kind="stable"), np.min_scalar_type(sizes.max(initial=0))
+    new = _Insertions(np.empty(0, np.int64), by_size[:0], np.empty(0, dtype), np.empty(0, dtype))
+    with closing(_Tape(folder_uri, np.uint8)) as bwt, closing(_Tape(folder_uri, dtype)) as lcp:
+        total = begun = 0
+        for column in reversed(range(sizes.max(initial=-1) + 1)):
+            # A string joins, with its empty suffix, once the column reaches its end. That keeps the files short.
+            joining = np.arange(begun, np.count_nonzero(sizes >= column))
+            begun += len(joining)
+            nothing_shared = np.zeros(len(joining), dtype)
+            empty_suffixes = _Insertions(joining, by_size[joining], nothing_shared, nothing_shared)
+            new = _Insertions(*map(np.concatenate, zip(empty_suffixes, new._replace(rows=begun + new.rows))))
+            symbols = data[offsets[new.strings] + column - 1] if column else np.full(begun, BOUNDARY, np.uint8)
+            total += begun
+            scan = _Scan(begun, dtype)
             for low in range(0, total, chunk_rows):
-                scan.take(*_merge_chunk(bwt, lcp, new, symbols, low, min(low + chunk_rows, total)))
+                scan.take(_merge_chunk(bwt, lcp, new, symbols, low, min(low + chunk_rows, total)))
             bwt.turn()
             lcp.turn()
-            new = scan.next_insertions(new.strings, symbols, len(sizes))
+            new = scan.next_insertions(new.strings, symbols)
         transform, common = bwt.read(total), lcp.read(total)
-    return SuffixIndex(transform, common, *_locate_suffixes(transform, len(sizes)))
+    strings, lengths = _locate_suffixes(transform, len(sizes))
+    return SuffixIndex(transform, common, by_size[strings], lengths)
 
 
 class _Tape:
@@ -98,15 +112,12 @@ class _Tape:
             self._files.delete_file(opened[1])
 
 
-def _merge_chunk(
-    bwt: _Tape, lcp: _Tape, new: _Insertions, symbols: np.ndarray, low: int, high: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Write rows ``low`` to ``high`` of the next version, and return them with each one's insertion, or -1."""
+def _merge_chunk(bwt: _Tape, lcp: _Tape, new: _Insertions, symbols: np.ndarray, low: int, high: int) -> _Chunk:
+    """Write rows ``low`` to ``high`` of the next version."""
     first, last, first_above, last_above = np.searchsorted(new.rows, [low, high, low - 1, high - 1])
     added = new.rows[first:last] - low
-    insertions = np.full(high - low, -1, np.int32)
-    insertions[added] = np.arange(first, last)
-    carried_over, count = insertions < 0, high - low - len(added)
+    carried_over, count = np.ones(high - low, bool), high - low - len(added)
+    carried_over[added] = False
 
     transform, common = np.empty(high - low, np.uint8), np.empty(high - low, new.above.dtype)
     transform[carried_over], common[carried_over] = bwt.read(count), lcp.read(count)
@@ -114,7 +125,7 @@ def _merge_chunk(
     transform[added], common[added] = symbols[first:last], new.above[first:last]
     bwt.write(transform)
     lcp.write(common)
-    return transform, common, insertions
+    return _Chunk(transform, common, added, np.arange(first, last))
 
 
 class _Scan:
@@ -128,34 +139,40 @@ class _Scan:
         self._ranks = np.zeros(count, np.int64)
         self._above, self._below = np.zeros(count, dtype), np.zeros(count, dtype)
         self._passed = np.zeros(len(_ALPHABET), np.int64)
-        self._kept = np.empty(0, np.uint8), np.empty(0, dtype), np.empty(0, np.int32)
-
-    def take(self, *chunk: np.ndarray) -> None:
-        symbols, common, insertions = map(np.concatenate, zip(self._kept, chunk))
-        common = np.append(common, common[:1])
+        self._kept = _Chunk(np.empty(0, np.uint8), np.empty(0, dtype), np.empty(0, np.intp), np.empty(0, np.intp))
+
+    def take(self, chunk: _Chunk) -> None:
+        kept = self._kept
+        symbols = np.concatenate((kept.symbols, chunk.symbols))
+        common = np.concatenate((kept.common, chunk.common, chunk.common[:1]))
+        added = np.concatenate((kept.added, chunk.added + len(kept.symbols)))
+        slots = np.concatenate((kept.slots, chunk.slots))
         by_symbol = np.argsort(symbols, kind="stable")
         bounds = np.append(np.searchsorted(symbols, _ALPHABET, sorter=by_symbol), len(symbols))
+        is_added = np.zeros(len(symbols), bool)
+        is_added[added] = True
 
         # Bottom row first: ``reduceat`` then has next to nothing to do between one stretch and the next.
-        places = np.flatnonzero((insertions >= 0).take(by_symbol))
-        places = places[np.argsort(-by_symbol[places])]
-        rows = by_symbol[places]
-        slots, own = insertions[rows], symbols[rows].astype(np.intp)
-        self._ranks[slots] = self._passed[own] + places - bounds[own]
+        places = np.flatnonzero(is_added.take(by_symbol, mode="wrap"))
+        places, rows, upwards = places[np.argsort(-by_symbol[places])], added[::-1], slots[::-1]
+        own = symbols[rows].astype(np.intp)
+        self._ranks[upwards] = self._passed[own] + places - bounds[own]
         up, down = places > bounds[own], places + 1 < bounds[own + 1]
-        self._above[slots[up]] = 1 + _minima(common, by_symbol[places[up] - 1], rows[up])
-        self._below[slots[down]] = 1 + _minima(common, rows[down], by_symbol[places[down] + 1])
+        self._above[upwards[up]] = 1 + _minima(common, by_symbol[places[up] - 1], rows[up])
+        self._below[upwards[down]] = 1 + _minima(common, rows[down], by_symbol[places[down] + 1])
 
         counts = np.diff(bounds)
         latest = np.sort(by_symbol[bounds[1:][counts > 0] - 1])
+        waiting = np.flatnonzero(is_added[latest])
+        between = _minima(common, np.append(-1, latest[:-1]), latest)
         self._passed += counts - (counts > 0)
-        self._kept = symbols[latest], _minima(common, np.append(-1, latest[:-1]), latest), insertions[latest]
+        self._kept = _Chunk(symbols[latest], between, waiting, slots[np.searchsorted(added, latest[waiting])])
 
-    def next_insertions(self, strings: np.ndarray, symbols: np.ndarray, empty_suffixes: int) -> _Insertions:
-        """Where each suffix belongs once its symbol is put in front of it. Finished strings drop out."""
-        counts = self._passed + np.bincount(self._kept[0], minlength=len(_ALPHABET))
-        order = np.argsort(symbols, kind="stable")[: np.count_nonzero(symbols != BOUNDARY)]
-        rows = empty_suffixes + (np.cumsum(counts) - counts)[symbols[order]] + self._ranks[order]
+    def next_insertions(self, strings: np.ndarray, symbols: np.ndarray) -> _Insertions:
+        """Where each suffix belongs, among those that are not empty, once its symbol is put in front of it."""
+        counts = self._passed + np.bincount(self._kept.symbols, minlength=len(_ALPHABET))
+        order = np.argsort(symbols, kind="stable")
+        rows = (np.cumsum(counts) - counts)[symbols[order]] + self._ranks[order]
         return _Insertions(rows, strings[order], self._above[order], self._below[order])
 
 

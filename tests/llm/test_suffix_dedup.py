@@ -36,7 +36,8 @@ def kept_bytes(text: bytes, removed: bytearray) -> bytes:
 def check_index(strings: list[bytes], folder, chunk_rows: int) -> None:
     data, offsets = np.frombuffer(b"".join(strings), np.uint8), offsets_of(np.array([len(s) for s in strings], int))
     index = index_suffixes(data, offsets, folder.as_uri(), chunk_rows)
-    suffixes = sorted((s[start:], number, start) for number, s in enumerate(strings) for start in range(len(s) + 1))
+    suffixes = [(s[start:], number, start) for number, s in enumerate(strings) for start in range(len(s) + 1)]
+    suffixes.sort(key=lambda row: (row[0], -row[2], row[1]))
     assert list(zip(index.strings, index.lengths)) == [(number, len(suffix)) for suffix, number, _ in suffixes]
     assert index.bwt.tolist() == [strings[number][start - 1] if start else BOUNDARY for _, number, start in suffixes]
     assert index.lcp.tolist() == [len(commonprefix([a[0], b[0]])) for a, b in zip([(b"",), *suffixes], suffixes)]
