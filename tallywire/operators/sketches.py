@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywire.functions.amounts import is_finite
-from tallywire.functions.clock import DAY, HOUR, floor_time, interval, utc_date
+from tallywire.functions.clock import DAY, HOUR, WATERMARK_LEAD, floor_time, interval, shift, utc_date
 
 # 2**14 HyperLogLog registers: 8 KiB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -82,11 +82,12 @@ def daily_heavy_accounts(transactions: DataFrame, one_in: int = 100) -> DataFram
     leaders = F.expr(f"approx_top_k(account_id, {2 * one_in:d}, {counters:d})")
     return (
         transactions.where(F.col("account_id").isNotNull())
-        .withWatermark("arrived_at", interval(DAY))
-        .groupBy(F.window("arrived_at", interval(DAY)))
+        .withColumn("time_ahead", shift("arrived_at", WATERMARK_LEAD))
+        .withWatermark("time_ahead", interval(DAY))
+        .groupBy(F.window("time_ahead", interval(DAY), interval(DAY), interval(WATERMARK_LEAD % DAY)))
         .agg(F.count("*").alias("day_rows"), leaders.alias("leaders"))
         .select(
-            utc_date("window.start").alias("arrival_date"),
+            utc_date(shift("window.start", -WATERMARK_LEAD)).alias("arrival_date"),
             "day_rows",
             F.filter("leaders", lambda entry: entry["count"] >= 0.75 * F.col("day_rows") / one_in)
             .cast("array<struct<account_id: string, approx_rows: bigint>>")

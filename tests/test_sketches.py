@@ -79,3 +79,11 @@ def test_heavy_accounts_survive_more_accounts_than_counters_across_batches(spark
     listed = rows_of(days.read().select("arrival_date", "day_rows", F.inline("heavy")))
     assert {row["account_id"] for row in listed} == {"early", "steady"}
     assert_heavy_accounts(listed, tables)
+
+
+def test_heavy_accounts_are_listed_for_days_before_1970(spark, tmp_path):
+    rows = [posting("t", 1.0, -2_000_000_000, account_id="old"), posting("u", 1.0, 0, account_id="new")]
+    tables = write_tables(tmp_path, posted_txns=rows)
+    listed = rows_of(reports.stream_heavy_accounts(spark, tables.path))
+    assert {(row["account_id"], row["arrival_date"].year < 1970) for row in listed} == {("old", True), ("new", False)}
+    assert_heavy_accounts(listed, tables)
