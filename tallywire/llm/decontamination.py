@@ -4,8 +4,9 @@ Documents are read in windows the size of the items, each reduced to a SimHash o
 lookup (Norouzi et al., 2012) finds every item window within a Hamming radius. The passage that such a hit points
 to is then compared with the whole item, shingle by shingle.
 
-Item lengths are rounded down to a few window sizes, and a document's windows start every few words. The
-benchmark makes up for both by indexing an item's windows at every offset, so a verbatim item is always found.
+Item lengths are rounded down to a few window sizes, and the windows of both sides start at every word. A small
+edit can still move all of an item's windows out of the radius, so the passages that begin with one of its
+shingles are compared too. Thus every passage that is similar enough is found.
 """
 
 from dataclasses import dataclass
@@ -44,17 +45,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """For each row: ``row_key``, ``doc_id`` and its ``leaks`` as structs of ``item_id``, ``similarity``, ``start``.
 
     Words are runs of letters and digits, in any case, and ``start`` counts them. ``similarity`` is the share of
-    the item's shingle weight that the best passage holds. A shingle weighs less the more items have it, so a
-    common preamble is no leak by itself.
+    the item's shingle weight that the best passage holds, and a passage is up to half as long again as the item.
+    A shingle weighs less the more items have it, so a common preamble is no leak by itself.
 
     A null or empty text leaks nothing, and an item shorter than one shingle is never found. Null ids on either
     side pass through, a repeated item counts once, and repeated rows each get their result. Other columns are
     ignored. No items give no leaks, and no documents no rows.
     """
     items = staged(_distinct_items(benchmark, search))
+    weighted = staged(_weighted_shingles(items, search))
     # Inferring constraints through the layers of adders would take exponential time, and find none of use.
     with overridden(docs.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
-        passages = staged(_candidate_passages(docs, items, search))
+        hits = staged(_shingle_hits(docs, weighted, search))
+        # A text without any item's shingle has similarity zero throughout, whatever its fingerprints.
+        sharing = docs.select(row_key(), "text").join(staged(hits.select("row_key").distinct()), "row_key", "left_semi")
+        passages = staged(_candidate_passages(staged(sharing), items, search))
     held = F.aggregate(
         "weighted",
         F.lit(0.0),
@@ -62,7 +67,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     )
     compared = (
         passages.withColumn("shingles", shingles(F.col("passage"), search.shingle_words))
-        .join(staged(_weighted_shingles(items, search)), "item")
+        .join(weighted, "item")
+        .unionByName(_sharing_passages(hits, weighted, search), allowMissingColumns=True)
         .withColumn("similarity", F.round(held / F.col("total"), 9))
         .select("row_key", "similarity", "start", F.explode("item_ids").alias("item_id"))
     )
@@ -153,8 +159,15 @@ def _flips(search: LeakSearch) -> list[int]:
     return [sum(1 << bit for bit in chosen) for size in range(most + 1) for chosen in combinations(bits, size)]
 
 
-def _stride(size: int) -> int:
-    return size // 8 + 1
+def _margin() -> Column:
+    return (F.col("length") / 4).cast("int")
+
+
+def _windows(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """A row for each ``size`` and each ``offset`` at which that many ``words`` begin."""
+    last = F.size("words") - F.col("size")
+    sized = rows.withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
+    return sized.withColumn("offset", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
 
 def _words() -> Column:
@@ -166,10 +179,10 @@ def _with_hashes(rows: DataFrame) -> DataFrame:
 
 
 def _distinct_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """One row per wording, with the largest window size of which a copy at any offset holds a whole window."""
+    """One row per wording, with the largest window size that it fills."""
     worded = benchmark.select(F.col("item_id").cast("bigint"), _words()).distinct()
     length = F.size("words")
-    size = F.coalesce(*(F.when(length >= size + _stride(size) - 1, size) for size in reversed(WINDOW_SIZES)))
+    size = F.coalesce(*(F.when(length >= size, size) for size in reversed(WINDOW_SIZES)))
     items = worded.groupBy("words").agg(F.collect_list(F.struct("item_id"))["item_id"].alias("item_ids"))
     return items.where(length >= search.shingle_words).withColumns(
         {"item": F.unhex(F.md5(F.concat_ws(" ", "words"))), "length": length, "size": size}
@@ -186,10 +199,50 @@ def _weighted_shingles(items: DataFrame, search: LeakSearch) -> DataFrame:
         F.collect_list(F.struct("weight", "shingles")).alias("weighted"),
         F.sum(F.col("weight") * F.size("shingles")).alias("total"),
     )
-    return weighted.join(items.select("item", "item_ids"), "item")
+    return weighted.join(items.select("item", "item_ids", "length"), "item")
+
+
+def _shingle_hits(docs: DataFrame, weighted: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each ``offset`` at which a text has a ``shingle`` of any item."""
+    known = staged(weighted.select(F.explode(F.flatten("weighted.shingles")).alias("shingle")).distinct())
+    shingle = F.concat_ws(" ", F.slice("words", F.col("offset") + 1, F.col("size")))
+    windows = _windows(docs.select(row_key(), _words()), [search.shingle_words])
+    spelled = windows.select("row_key", "offset", shingle.alias("shingle"))
+
+    shares = max(ceil(known.count() / search.index_rows), 1)
+    share = F.pmod(F.xxhash64("shingle"), F.lit(shares))
+    found = (spelled.join(F.broadcast(known.where(share == number)), "shingle") for number in range(shares))
+    return reduce(DataFrame.union, found)
+
+
+def _sharing_passages(hits: DataFrame, weighted: DataFrame, search: LeakSearch) -> DataFrame:
+    """The rows of ``weighted``, with the item's ``shingles`` in each passage that begins with one of them.
 
+    Any other passage holds no more than the one that begins at its first shingle of the item.
+    """
+
+    def can_be_heaviest(tier: Column) -> Column:
+        lighter = F.filter("weighted", lambda other: other["weight"] <= tier["weight"])
+        most = F.aggregate(lighter, F.lit(0.0), lambda total, own: total + own["weight"] * F.size(own["shingles"]))
+        return F.round(most / F.col("total"), 9) >= search.min_similarity
+
+    # A text with only an item's common shingles cannot be similar enough, so a preamble pairs it with no item.
+    telling = F.explode(F.flatten(F.filter("weighted", can_be_heaviest)["shingles"])).alias("shingle")
+    pairs = hits.join(weighted.select("item", telling), "shingle").select("row_key", "item").distinct()
+    texts = hits.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("offset", "shingle"))).alias("hits"))
+    of_item = F.filter("hits", lambda hit: F.array_contains(F.flatten("weighted.shingles"), hit["shingle"]))
+    width = F.col("length") + 2 * _margin()
+
+    def passage(first: Column, at: Column) -> Column:
+        last = first["offset"] + width - search.shingle_words
+        inside = F.filter(F.slice("hits", at + 1, width), lambda hit: hit["offset"] <= last)
+        return F.struct(first["offset"].alias("start"), inside["shingle"].alias("shingles"))
 
-def _candidate_passages(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    paired = pairs.join(texts, "row_key").join(weighted, "item").withColumn("hits", of_item)
+    return paired.select("row_key", *weighted.columns, F.inline(F.transform("hits", passage)))
+
+
+def _candidate_passages(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The words at which each ``item`` might stand in a text, with a margin for words put in."""
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - F.col("size")))
     sizes = items.groupBy("size").agg(F.sum(F.col("length") - F.col("size") + 1).alias("windows")).collect()
@@ -197,19 +250,13 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, search: LeakSearch) -
     item_windows = with_fingerprints(_with_hashes(items).withColumn("offset", offsets), widest)
     indexed = staged(item_windows.select("item", "length", "size", "fingerprint", F.col("offset").alias("inset")))
 
-    grid = F.array(*(F.struct(F.lit(row.size), F.lit(_stride(row.size))) for row in sizes))
-    last = F.size("hashes") - F.col("size")
-    windows = (
-        _with_hashes(docs.select(row_key(), _words()))
-        .select("*", F.inline(grid.cast("array<struct<size:int,stride:int>>")))
-        .withColumn("offset", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, "stride"))))
-    )
+    windows = _windows(_with_hashes(texts.select("row_key", _words())), [row.size for row in sizes])
     windows = with_fingerprints(windows, widest)
 
     index_rows = sum(row.windows for row in sizes) * search.blocks * len(_flips(search))
     shares = max(ceil(index_rows / search.index_rows), 1)
     share = F.pmod(F.xxhash64("item", "inset"), F.lit(shares))
-    start, margin = F.greatest(F.col("offset") - F.col("inset"), F.lit(0)), (F.col("length") / 4).cast("int")
+    start, margin = F.greatest(F.col("offset") - F.col("inset"), F.lit(0)), _margin()
     passage = F.slice("words", F.greatest(start - margin, F.lit(0)) + 1, F.col("length") + 2 * margin)
     found = (
         within_radius(windows, indexed.where(share == number), search).select(

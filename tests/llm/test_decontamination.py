@@ -24,6 +24,31 @@ def spelled(text: str | None) -> str:
     return " ".join(["", *re.findall(r"[^\W_]+", (text or "").upper()), ""])
 
 
+def containment(item: list[str], text: list[str]) -> float:
+    """The largest share of the item's shingles in any passage of the text."""
+
+    def runs(words: list[str]) -> set:
+        return set(zip(*(words[shift:] for shift in range(5))))
+
+    own, width = runs(item), len(item) + len(item) // 4 * 2
+    return max(len(own & runs(text[at : at + width])) for at in range(len(text))) / len(own)
+
+
+def edited_copies(items: list[list[str]]) -> list[tuple[int, list[str]]]:
+    """Each item's number with texts that hold it altered, after 0 to 11 words. The edits are made up for the test."""
+    chance, copies = random.Random(0), []
+    for number, words in enumerate(items):
+        cut, half = (len(words) - 4) // 5, len(words) // 2
+        edits = [words[cut:], words[:-cut], words[cut + 1 :], words[half:] + words[:half]]
+        edits += [words[:half] + ["extra"] * (len(words) // 4 * 2 + more) + words[half:] for more in (0, 1)]
+        for at in (0, chance.randrange(len(words) - 3), len(words) - 3):
+            edits += [words[:at] + put + words[at + 3 :] for put in ([], ["some", "other", "words"])]
+        for edit in edits:
+            around = prose(chance.getrandbits(32), 20, "zhu qwe yx").split()
+            copies += [(number, around[:lead] + edit + around[11:] * (lead // 6)) for lead in range(12)]
+    return copies
+
+
 def test_the_leaks_are_the_items_that_a_text_contains(spark, corpus):
     stored = pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()
     items = {(item["item_id"], spelled(item["text"])) for item in stored}
@@ -74,3 +99,15 @@ def test_edited_items_go_but_fragments_and_shared_preambles_stay(spark):
     kept = drop_leaks(docs, benchmark(spark, items))
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [3, 4, 5]
+
+
+def test_edited_and_shortened_items_are_found_at_every_offset_as_by_brute_force(spark):
+    items = [prose(length, length).split() for length in range(11, 60, 4)]
+    copies = edited_copies(items)
+    shares = {(number, item): containment(items[item], text) for number, (item, text) in enumerate(copies)}
+    expected = {pair: round(share, 9) for pair, share in shares.items() if share >= 0.8}
+    docs = documents(spark, [" ".join(text) for _, text in copies])
+    rows = find_leaks(docs, benchmark(spark, [" ".join(item) for item in items])).collect()
+    found = {(row.doc_id, leak.item_id): leak.similarity for row in rows for leak in row.leaks}
+    assert len(found) == len(expected) < len(copies)
+    assert found == expected
