@@ -48,18 +48,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     the item's shingle weight that the best passage holds, and a passage is up to half as long again as the item.
     A shingle weighs less the more items have it, so a common preamble is no leak by itself.
 
-    A null or empty text leaks nothing, and an item shorter than one shingle is never found. Null ids on either
-    side pass through, a repeated item counts once, and repeated rows each get their result. Other columns are
-    ignored. No items give no leaks, and no documents no rows.
+    An item with fewer words than a shingle is one shingle, so it leaks wherever its words stand in a row. A text
+    or an item without words matches nothing. Null ids on either side pass through, a repeated item counts once,
+    and repeated rows each get their result. Other columns are ignored. No items give no leaks, and no documents
+    no rows.
     """
     items = staged(_distinct_items(benchmark, search))
     weighted = staged(_weighted_shingles(items, search))
+    # A shorter item is held whole or not at all, which its one shingle settles.
+    long_items = items.where(F.col("length") >= search.shingle_words)
     # Inferring constraints through the layers of adders would take exponential time, and find none of use.
     with overridden(docs.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
         hits = staged(_shingle_hits(docs, weighted, search))
         # A text without any item's shingle has similarity zero throughout, whatever its fingerprints.
         sharing = docs.select(row_key(), "text").join(staged(hits.select("row_key").distinct()), "row_key", "left_semi")
-        passages = staged(_candidate_passages(staged(sharing), items, search))
+        passages = staged(_candidate_passages(staged(sharing), long_items, search))
     held = F.aggregate(
         "weighted",
         F.lit(0.0),
@@ -163,6 +166,10 @@ def _margin() -> Column:
     return (F.col("length") / 4).cast("int")
 
 
+def _shingle_size(search: LeakSearch) -> Column:
+    return F.least("length", F.lit(search.shingle_words))
+
+
 def _windows(rows: DataFrame, sizes: list[int]) -> DataFrame:
     """A row for each ``size`` and each ``offset`` at which that many ``words`` begin."""
     last = F.size("words") - F.col("size")
@@ -184,7 +191,7 @@ def _distinct_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     length = F.size("words")
     size = F.coalesce(*(F.when(length >= size, size) for size in reversed(WINDOW_SIZES)))
     items = worded.groupBy("words").agg(F.collect_list(F.struct("item_id"))["item_id"].alias("item_ids"))
-    return items.where(length >= search.shingle_words).withColumns(
+    return items.where(length > 0).withColumns(
         {"item": F.unhex(F.md5(F.concat_ws(" ", "words"))), "length": length, "size": size}
     )
 
@@ -192,6 +199,7 @@ def _distinct_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 def _weighted_shingles(items: DataFrame, search: LeakSearch) -> DataFrame:
     """Each item's distinct shingles in tiers of equal inverse item frequency, and their ``total`` weight."""
     own = F.array_distinct(shingles(F.col("words"), search.shingle_words))
+    own = F.when(F.col("length") < search.shingle_words, F.array(F.concat_ws(" ", "words"))).otherwise(own)
     uses = items.select("item", F.explode(own).alias("shingle"))
     weights = uses.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     tiers = uses.join(weights, "shingle").groupBy("item", "weight").agg(F.collect_list("shingle").alias("shingles"))
@@ -206,7 +214,8 @@ def _shingle_hits(docs: DataFrame, weighted: DataFrame, search: LeakSearch) -> D
     """Each ``offset`` at which a text has a ``shingle`` of any item."""
     known = staged(weighted.select(F.explode(F.flatten("weighted.shingles")).alias("shingle")).distinct())
     shingle = F.concat_ws(" ", F.slice("words", F.col("offset") + 1, F.col("size")))
-    windows = _windows(docs.select(row_key(), _words()), [search.shingle_words])
+    sizes = [size for (size,) in weighted.select(_shingle_size(search)).distinct().collect()]
+    windows = _windows(docs.select(row_key(), _words()), sizes)
     spelled = windows.select("row_key", "offset", shingle.alias("shingle"))
 
     shares = max(ceil(known.count() / search.index_rows), 1)
@@ -234,7 +243,7 @@ def _sharing_passages(hits: DataFrame, weighted: DataFrame, search: LeakSearch)
     width = F.col("length") + 2 * _margin()
 
     def passage(first: Column, at: Column) -> Column:
-        last = first["offset"] + width - search.shingle_words
+        last = first["offset"] + width - _shingle_size(search)
         inside = F.filter(F.slice("hits", at + 1, width), lambda hit: hit["offset"] <= last)
         return F.struct(first["offset"].alias("start"), inside["shingle"].alias("shingles"))
 

@@ -55,7 +55,7 @@ def test_the_leaks_are_the_items_that_a_text_contains(spark, corpus):
     expected = []
     for doc in stored_documents(corpus):
         text = spelled(doc["text"])
-        inside = frozenset(item_id for item_id, item in items if len(item.split()) >= 5 and item in text)
+        inside = frozenset(item_id for item_id, item in items if item.split() and item in text)
         expected.append((doc["doc_id"], bool(inside), inside))
     rows = benchmark_leaks(spark, corpus).collect()
     assert bag([(r.doc_id, r.contaminated, frozenset(leak.item_id for leak in r.leaks)) for r in rows]) == bag(expected)
@@ -111,3 +111,13 @@ def test_edited_and_shortened_items_are_found_at_every_offset_as_by_brute_force(
     found = {(row.doc_id, leak.item_id): leak.similarity for row in rows for leak in row.leaks}
     assert len(found) == len(expected) < len(copies)
     assert found == expected
+
+
+def test_an_item_shorter_than_a_shingle_is_found_whole(spark):
+    # Items and texts are made up for the test.
+    items = ["zhu", "qwe yx", "red green blue", "one two three four", "天空为什么是蓝色的？", "?!"]
+    texts = [f"{prose(5, lead)} {item.upper()} {prose(6, lead)}" for item in items[:5] for lead in range(3)]
+    clean = ["zhuzhu", "yx qwe", "red green and blue", "one two three", "?!", "", None]
+    leaks = find_leaks(documents(spark, texts + clean), benchmark(spark, items), LeakSearch(index_rows=3))
+    found = [[tuple(leak) for leak in row.leaks] for row in leaks.orderBy("doc_id").collect()]
+    assert found == [[(number // 3, 1.0, number % 3)] for number in range(len(texts))] + [[]] * len(clean)

@@ -25,7 +25,8 @@ def test_each_filter_drops_only_its_own_cases(tables):
     assert ids[0] - ids[1] == {(31,): 1}
     copies, blanks, doubled_passage = [(1,), (2,)], [(5,), (6,), (None,)], [(2**63 - 2,)]
     assert ids[1] - ids[2] == dict.fromkeys(copies + blanks + doubled_passage, 1)
-    assert ids[2] - ids[3] == {(21,): 1}
+    with_one_word_item = {(1,): 1, (3,): 2, (14,): 1, (-(2**63),): 1, (None,): 1}
+    assert ids[2] - ids[3] == {(21,): 1, **with_one_word_item}
     assert all(tuple(table.columns) == DOCUMENT_COLUMNS for table in tables[:-1])
 
 
