@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from itertools import product
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,6 @@ from tallywire.llm.corpus import doc_id, staged, whole_text
 
 UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
-# Training sees excerpts of these many characters, so that the model and its confidence suit short texts too.
-EXCERPT_SIZES = (4, 8, 16, 32, 96, 384)
 _BATCH = 32
 
 
@@ -33,6 +32,11 @@ class LanguageTraining:
     """The model is fitted on at most ``max_rows`` labelled rows, shared evenly among the languages.
 
     A fifth of them calibrates the confidence and sets the least one at which ``precision`` is reached.
+
+    The rows are used whole, and are held in memory together. Each text is cut into consecutive excerpts of the
+    largest of ``excerpt_sizes``, in characters. Each of those also gives a random excerpt of every other size, so
+    that the model and its confidence suit short texts too. Fitting takes at least ``steps`` batches, and as many
+    more as it needs to see every excerpt.
     """
 
     max_rows: int = 3000
@@ -42,6 +46,7 @@ class LanguageTraining:
     learning_rate: float = 0.8
     precision: float = 0.99
     seed: int = 0
+    excerpt_sizes: tuple[int, ...] = (4, 8, 16, 32, 96, 384)
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ def train_language_model(labelled: DataFrame, training: LanguageTraining = Langu
 
     Without any other rows the model knows no language. Reruns on the same rows give the same model.
     """
-    excerpts = _sample_excerpts(labelled, training)
+    excerpts = _excerpts(_sample_rows(labelled, training), training.excerpt_sizes)
     languages, labels = np.unique(excerpts["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(training.seed)
     shape = (1 << training.bucket_bits, training.dimensions)
@@ -78,7 +83,7 @@ def train_language_model(labelled: DataFrame, training: LanguageTraining = Langu
     for label in range(len(languages)):
         reserved |= (labels == label) & np.isin(documents, np.unique(documents[labels == label])[4::5])
     _descend(model, texts.filter(~reserved), labels[~reserved], training, random)
-    return _calibrated(model, texts.filter(reserved), labels[reserved], training.precision)
+    return _calibrated(model, texts.filter(reserved), labels[reserved], training)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,7 +108,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(doc_id(), verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def _sample_excerpts(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
+def _sample_rows(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
     usable = labelled.select("lang", whole_text(), F.xxhash64("doc_id", "text", F.lit(training.seed)).alias("draw"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = staged(usable.groupBy("lang").count())
@@ -113,14 +118,23 @@ def _sample_excerpts(labelled: DataFrame, training: LanguageTraining) -> pa.Tabl
     # A row's place in a random order of its language, estimated without sorting.
     place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     drawn = usable.join(F.broadcast(sizes), "lang").where(place <= training.max_rows / max(languages, 1))
-
-    def excerpt(size: int):
-        starts = F.greatest(F.length("text") - size + 1, F.lit(1))
-        return F.substring("text", F.pmod(F.hash("draw", F.lit(size)), starts) + 1, size)
-
-    rows = drawn.select("lang", "draw", place.alias("place"), F.array(*map(excerpt, EXCERPT_SIZES)).alias("texts"))
-    sample = rows.orderBy("place", "lang", "draw").limit(training.max_rows)
-    excerpts = sample.select("lang", "draw", F.explode("texts").alias("text")).toArrow()
+    sample = drawn.withColumn("place", place).orderBy("place", "lang", "draw").limit(training.max_rows)
+    return sample.select("lang", "draw", "text").toArrow()
+
+
+def _excerpts(sample: pa.Table, sizes: tuple[int, ...]) -> pa.Table:
+    """A row for each excerpt of each ``text``. Those of the largest size cover it from end to end."""
+    longest, rows, texts = max(sizes), [], []
+    for row, (draw, stored) in enumerate(zip(sample["draw"].to_pylist(), sample["text"])):
+        text, random = stored.as_py(), np.random.default_rng(draw % 2**64)
+        for low in range(0, len(text), longest):
+            # The last piece reaches back, to be as long as the others.
+            piece = text[low : low + longest] if low + longest <= len(text) else text[-longest:]
+            starts = random.integers([max(len(piece) - size, 0) + 1 for size in sizes])
+            texts += [piece[start : start + size] for start, size in zip(starts, sizes)]
+            rows += [row] * len(sizes)
+    excerpts = sample.drop_columns("text").take(pa.array(rows, pa.int64()))
+    excerpts = excerpts.append_column("text", pa.array(texts, pa.string()))
     return excerpts.sort_by([(name, "ascending") for name in excerpts.column_names])
 
 
@@ -162,6 +176,14 @@ def _logits(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return sums / counts.clip(1)[:, None] @ model.output, counts
 
 
+def _batches(labels: np.ndarray, steps: int, random: np.random.Generator) -> np.ndarray:
+    """At least ``steps`` batches of row numbers, which hold every row and all labels equally often."""
+    counts = np.bincount(labels)
+    turns = _BATCH * ceil(max(counts.max() / _BATCH, steps / len(counts)))
+    rows = [np.resize(random.permutation(np.flatnonzero(labels == label)), turns) for label in range(len(counts))]
+    return random.permutation(np.concatenate(rows)).reshape(-1, _BATCH)
+
+
 def _descend(
     model: LanguageModel, texts: pa.Array, labels: np.ndarray, training: LanguageTraining, random: np.random.Generator
 ) -> None:
@@ -169,9 +191,8 @@ def _descend(
     words = split_words(texts)
     buckets, offsets = _subwords(words.vocabulary, len(model.embeddings))
     word_counts, subword_counts = np.diff(words.offsets), np.diff(offsets)
-    balance = 1 / np.bincount(labels)[labels]
-    batches = random.choice(len(texts), (training.steps, _BATCH), p=balance / balance.sum())
-    for rate, batch in zip(np.linspace(training.learning_rate, 0, training.steps, dtype=np.float32), batches):
+    batches = _batches(labels, training.steps, random)
+    for rate, batch in zip(np.linspace(training.learning_rate, 0, len(batches), dtype=np.float32), batches):
         codes = words.codes[ranges(words.offsets[batch], word_counts[batch])]
         used, columns = np.unique(buckets[ranges(offsets[codes], subword_counts[codes])], return_inverse=True)
         rows = np.repeat(np.repeat(np.arange(_BATCH), word_counts[batch]), subword_counts[codes])
@@ -184,8 +205,9 @@ def _descend(
         model.output[:] -= rate * (hidden.T @ errors) / np.sqrt(_BATCH, dtype=np.float32)
 
 
-def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, precision: float) -> LanguageModel:
+def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, training: LanguageTraining) -> LanguageModel:
     """Pick the scaling with the least loss on reserved excerpts, then the threshold that gives ``precision``."""
+    precision = training.precision
     logits, counts = _logits(model, texts)
     logits, labels, counts = logits[counts > 0], labels[counts > 0], counts[counts > 0]
     if not len(labels):
@@ -197,7 +219,7 @@ def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, preci
     sharpness, half_trust = min(product(2 ** np.arange(-3, 6, 0.5), (0, 16, 64, 256)), key=loss)
     scores = _softmax(logits * _trust(counts, sharpness, half_trust)).max(axis=1)
     # Long excerpts are nearly always right and would hide the errors, so the shortest ones set the threshold.
-    shortest = np.argsort(counts, kind="stable")[: len(counts) // len(EXCERPT_SIZES) + 1]
+    shortest = np.argsort(counts, kind="stable")[: len(counts) // len(training.excerpt_sizes) + 1]
     order = shortest[np.argsort(-scores[shortest], kind="stable")]
     right = np.cumsum(logits.argmax(axis=1)[order] == labels[order])
     threshold = scores[order][right >= precision * np.arange(1, len(order) + 1)].min(initial=1.0)

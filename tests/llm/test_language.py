@@ -28,6 +28,15 @@ def test_scores_on_single_words_are_calibrated_and_doubtful_ones_rejected(spark,
     assert right[accepted].mean() > 0.98 > 0.8 > right[~accepted].mean()
 
 
+def test_every_part_of_a_long_document_is_learned(spark):
+    # Made up for the test: each section has two letters of its own, so no other section tells its language.
+    sections = [prose(n, 150, f"{chr(0x4E00 + 2 * n)} {chr(0x4E01 + 2 * n)}") for n in range(60)]
+    rows = [(0, " ".join(sections[:30]), "aa"), (1, " ".join(sections[30:]), "bb")]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    identified = identify_language(documents(spark, sections), model).orderBy("doc_id").collect()
+    assert [row.language for row in identified] == ["aa"] * 30 + ["bb"] * 30
+
+
 def test_only_texts_without_letters_are_undetermined(spark, odd):
     rows = document_languages(spark, odd).collect()
     assert bag([(row.doc_id, row.lang_pred == "und") for row in rows]) == bag(
