@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallywire.operators.skew import SLICE_ROWS
+from tallywire.operators.skew import SLICE_ROWS, TASK_ROWS
 from tallywire.session import build_session, overridden
 from tests.awkward import write_awkward_tables
 from tests.support import Feed, Tables, write_tables
@@ -39,6 +39,13 @@ def small_slices(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def small_tasks(spark) -> Iterator[None]:
+    """Make a hundred rows fill a task."""
+    with overridden(spark, {TASK_ROWS: "100"}):
+        yield
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     """A folder for a job's tables and checkpoints."""

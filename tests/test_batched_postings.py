@@ -40,6 +40,14 @@ def test_batches_add_up_and_use_each_leftover_once(spark, tables):
         assert len(uses) <= len(unmatched[key])
 
 
+def test_bursts_are_explained_when_their_postings_fill_many_tasks(spark, tmp_path, small_tasks):
+    rows = []
+    for n in range(150):
+        rows += [posting(f"a{n}", n + 0.25, 600 * n), posting(f"b{n}", 1_000.5, 600 * n + 5)]
+        rows.append(booked(f"sum{n}", n + 1_000.75, 600 * n + 60))
+    assert members(spark, tmp_path, *rows) == {f"sum{n}": [f"a{n}", f"b{n}"] for n in range(150)}
+
+
 def test_a_burst_is_explained_around_a_posting_that_has_its_own_echo(spark, tmp_path):
     sales = [posting("a", 0.1, 0), posting("own", 7.0, 5), posting("b", 0.2, 10), posting("refund", -0.05, 20)]
     found = members(spark, tmp_path, *sales, *sales, booked("echo", 7.0, 30), booked("sum", 0.25, 60))

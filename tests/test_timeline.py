@@ -28,6 +28,25 @@ def test_only_keys_above_one_tasks_share_are_hot(skewed):
     assert find_hot_keys(skewed, ["time"]) is None
 
 
+@pytest.mark.parametrize(("size", "distinct"), [(500, False), (3_000, False), (3_000, True)])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, small_tasks, size, distinct):
+    rows = spark.range(size).select(F.floor(F.col("id") / 2).alias("key"), (F.col("id") % 2).alias("time"))
+    numbered = Timeline.of(rows, ["key"], ["time"], distinct).before(position=count()).rows()
+    result = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    assert len(result) == size
+    assert all(row["position"] == row["time"] for row in result)
+    assert max(map(len, grouped(result, ["task"]).values())) <= 200
+
+
+def test_a_key_that_overfills_a_task_is_sliced_however_small_its_share(spark, small_slices, small_tasks):
+    key = F.when(F.col("id") >= 250, F.col("id"))
+    rows = spark.range(5_000).select(key.alias("key"), F.col("id").alias("time"))
+    numbered = Timeline.of(rows, ["key"], ["time"]).before(position=count()).rows()
+    busy = grouped(rows_of(numbered.withColumn("task", F.spark_partition_id())), ["key"], ["time"])[None,]
+    assert [row["position"] for row in busy] == list(range(250))
+    assert max(map(len, grouped(busy, ["task"]).values())) <= 100
+
+
 def test_slices_are_consecutive_and_small(skewed):
     sliced = rows_of(Timeline.of(skewed, ["key"], ["time"]).sliced)
     assert max(map(len, grouped(sliced, [SLICE]).values())) < len(sliced) / 8
