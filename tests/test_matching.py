@@ -1,7 +1,7 @@
 """Requests and answers are paired as a plain queue pairs them, however many rows share a key."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
@@ -43,3 +43,17 @@ def test_single_pairs_and_long_queues_agree_with_a_loop(spark, request, sliced):
         groups[row.key, row.pair].add(row.transaction_id)
     assert len(paired) == len(moves)
     assert set(map(frozenset, groups.values())) == queued(rows)
+
+
+def test_no_task_pairs_more_than_its_fill_of_rows(spark, small_tasks):
+    number = F.col("id")
+    rows = spark.range(1_600).select(
+        F.floor(number / 2).alias("key"),
+        F.timestamp_seconds(number).alias("event_time"),
+        number.cast("string").alias("transaction_id"),
+        (number % 2 == 1).alias("is_answer"),
+    )
+    paired = pair_in_turn(rows, ["key"], timedelta(seconds=PATIENCE))
+    placed = paired.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.key, row.pair) for row in placed) == {(key, 1): 2 for key in range(800)}
+    assert max(Counter(row.task for row in placed).values()) <= 150
