@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywire.operators.matching import pair_in_turn
+from tallywire.operators.reconciliation import match_postings
 
 PATIENCE = 3
 
@@ -57,3 +58,20 @@ def test_no_task_pairs_more_than_its_fill_of_rows(spark, small_tasks):
     placed = paired.withColumn("task", F.spark_partition_id()).collect()
     assert Counter((row.key, row.pair) for row in placed) == {(key, 1): 2 for key in range(800)}
     assert max(Counter(row.task for row in placed).values()) <= 150
+
+
+@pytest.mark.parametrize("accounts", [800, 1])
+def test_no_task_puts_together_more_than_its_fill_of_postings(spark, small_slices, small_tasks, accounts):
+    number = F.col("id")
+    postings = spark.range(1_600).select(
+        number.cast("string").alias("transaction_id"),
+        (F.floor(number / 2) % accounts).cast("string").alias("account_id"),
+        F.when(number % 2 == 1, "gl_sys").otherwise("pos_sys").alias("source_system"),
+        F.lit(9.5).alias("amount"),
+        F.lit("USD").alias("currency"),
+        F.timestamp_seconds(number).alias("event_time"),
+    )
+    placed = match_postings(postings).withColumn("task", F.spark_partition_id()).collect()
+    pairs = Counter((row.source_transaction_id, row.ledger_transaction_id) for row in placed)
+    assert pairs == {(str(sale), str(sale + 1)): 1 for sale in range(0, 1_600, 2)}
+    assert 2 * max(Counter(row.task for row in placed).values()) <= 150

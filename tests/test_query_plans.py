@@ -6,6 +6,7 @@ import pytest
 
 from tallywire.operators.anomalies import find_anomalies
 from tallywire.operators.messages import decode
+from tallywire.operators.reconciliation import postings
 from tallywire.operators.rollups import rollup
 from tallywire.plans import anomalies, ingest, reconciliation
 from tallywire.sources.tables import read_table
@@ -41,6 +42,14 @@ def test_ordinary_keys_need_few_shuffles_and_no_join(spark, recorded, plan, job)
     assert not [step for step in steps if "Join" in step or "Cartesian" in step]
 
 
+def test_both_shuffles_of_matching_are_sized_by_the_rows(spark, recorded, plan, small_tasks):
+    filled = postings(read_table(spark, recorded.path, "posted_txns")).count() / 100
+    text = plan(reconciliation.reconcile_postings(spark, recorded.path))
+    tasks = [int(number) for number in re.findall(r"hashpartitioning\(.*, (\d+)\)", text)]
+    assert len(tasks) == 2
+    assert min(tasks) >= filled
+
+
 def test_the_rollup_parses_a_payload_once_and_sums_before_the_shuffle(spark, recorded, plan):
     text = plan(rollup(decode(read_table(spark, recorded.path, "txn_log"))))
     assert text.count("from_json") == 1
